@@ -1,0 +1,123 @@
+"""A map of all images in two dimensions on which neighbours stay close: t-SNE through landmarks.
+
+A bounded set of landmarks is laid out by t-SNE (van der Maaten and Hinton, 2008). Every row is then placed among the
+landmarks nearest to it, independently of the other rows, so the cost is linear in the table and nothing is shuffled.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pixelfold.functions import vectors
+from pixelfold.operators.clustering import seed_centres, squared_distances, tiles
+from pixelfold.operators.pca import leading_eigenvectors
+from pixelfold.operators.sampling import sample_vectors
+
+N_LANDMARKS = 768
+SAMPLE_ROWS_PER_LANDMARK = 8
+LANDMARK_PERPLEXITY = 10.0
+ITERATIONS = 400
+EXAGGERATED_ITERATIONS = 100
+EXAGGERATION = 12.0
+ANCHORS = 10
+ANCHOR_PERPLEXITY = 3.0
+PLACEMENT_ITERATIONS = 8
+
+
+def _affinities(squares: np.ndarray, perplexity: float) -> np.ndarray:
+    """Gaussian weights for each row of squared distances, as wide as gives ``perplexity`` effective neighbours."""
+    gaps = squares - squares.min(axis=1, keepdims=True)
+    gaps /= np.maximum(gaps.mean(axis=1, keepdims=True), np.finfo(float).tiny)
+    log_precision, step = np.zeros((len(gaps), 1)), 8.0
+    while step > 1e-3:
+        exponents = gaps * np.exp(log_precision)
+        weights = np.exp(-exponents)
+        total = weights.sum(axis=1, keepdims=True)
+        weights /= total
+        entropy = np.log(total) + (weights * exponents).sum(axis=1, keepdims=True)
+        log_precision += np.where(entropy > np.log(perplexity), step, -step)
+        step /= 2
+    return weights
+
+
+def _nearest(squares: np.ndarray, count: int, perplexity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of each row's ``count`` smallest squared distances, and their affinities."""
+    columns = np.argpartition(squares, count - 1)[:, :count]
+    return columns, _affinities(np.take_along_axis(squares, columns, axis=1), perplexity)
+
+
+def _tsne(points: np.ndarray) -> np.ndarray:
+    """Start from the first two principal components, which keeps the overall shape and makes the map repeatable."""
+    n_points = len(points)
+    if n_points == 1:
+        return np.zeros((1, 2))
+    squares = squared_distances(points, points)
+    np.fill_diagonal(squares, np.inf)
+    n_neighbours = min(int(3 * LANDMARK_PERPLEXITY), n_points - 1)
+    attraction = np.zeros((n_points, n_points), np.float32)
+    np.put_along_axis(attraction, *_nearest(squares, n_neighbours, n_neighbours / 3), axis=1)
+    attraction = (attraction + attraction.T) / (2 * n_points)
+
+    centred = np.pad(points - points.mean(axis=0), ((0, 0), (0, 1)))
+    positions = centred @ leading_eigenvectors(centred.T @ centred, 2)[1].T
+    positions = (positions * (1e-2 / positions[:, 0].std())).astype(np.float32)
+    velocity = np.zeros_like(positions)
+    for iteration in range(ITERATIONS):
+        exaggeration, momentum = (EXAGGERATION, 0.5) if iteration < EXAGGERATED_ITERATIONS else (1.0, 0.8)
+        kernel = 1 / (1 + squared_distances(positions, positions))
+        np.fill_diagonal(kernel, 0)
+        forces = (attraction - kernel / (exaggeration * kernel.sum())) * kernel
+        gradient = forces.sum(axis=1, keepdims=True) * positions - forces @ positions
+        velocity = momentum * velocity - n_points * gradient
+        positions += velocity
+    return positions.astype(np.float64)
+
+
+@dataclass(frozen=True)
+class Atlas:
+    """Landmarks in the reduced space and their positions on the map. It can place rows that it was not fitted on."""
+
+    landmarks: np.ndarray
+    positions: np.ndarray
+
+    @property
+    def nbytes(self) -> int:
+        return self.landmarks.nbytes + self.positions.nbytes
+
+    def place(self, points: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._place_tile(points[part]) for part in tiles(len(points), len(self.landmarks))])
+
+    def _place_tile(self, points: np.ndarray) -> np.ndarray:
+        """Settle each point where the pull of its anchors balances.
+
+        Far anchors pull weakly, as in t-SNE, so a point joins one group rather than the gap between two.
+        """
+        squares = squared_distances(points, self.landmarks)
+        columns, affinities = _nearest(squares, min(ANCHORS, len(self.landmarks)), ANCHOR_PERPLEXITY)
+        anchors, places = self.positions[columns], self.positions[squares.argmin(axis=1)]
+        for _ in range(PLACEMENT_ITERATIONS):
+            pulls = affinities / (1 + np.square(anchors - places[:, None]).sum(axis=2))
+            places = np.einsum("ij,ijk->ik", pulls, anchors) / pulls.sum(axis=1, keepdims=True)
+        return places
+
+
+def fit_atlas(
+    rows: DataFrame, key: str = "path", vector: str = "pca_features", n_landmarks: int = N_LANDMARKS
+) -> Atlas | None:
+    """Choose cluster centres as landmarks, which averages out noise, and lay them out. None if there are no rows."""
+    n_rows = rows.count()
+    if not n_rows:
+        return None
+    sample = sample_vectors(rows, key, vector, SAMPLE_ROWS_PER_LANDMARK * n_landmarks, n_rows)
+    landmarks = seed_centres(sample, n_landmarks)
+    return Atlas(landmarks, _tsne(landmarks))
+
+
+def place_on_map(rows: DataFrame, atlas: Atlas | None, vector: str = "pca_features") -> DataFrame:
+    """Replace the vector column with map coordinates ``x`` and ``y``."""
+    place = vectors.apply_model(vector, atlas, Atlas.place) if atlas else F.lit(None).cast("array<double>")
+    return rows.withColumns({"x": place[0], "y": place[1]}).drop(vector)

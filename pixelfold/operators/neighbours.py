@@ -1,0 +1,250 @@
+"""Exact nearest neighbours by Euclidean distance.
+
+A small set of items is broadcast and searched where the queries lie. A large one is divided into cells around
+pivots, as by Lu et al. (2012): a first look into its own cell gives each query a radius that must hold its
+neighbours, and it then visits only the cells that this radius reaches. Full cells and busy cells are split, so every
+task compares two bounded blocks, and it emits at most ``k`` rows per query, never the pairs.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pixelfold import runtime
+from pixelfold.batches import collect_if_small, small_table, to_lists, to_matrix
+from pixelfold.operators.clustering import Clusters, assign_clusters, seed_centres, squared_distances, tiles
+from pixelfold.operators.grouping import top_per_group
+from pixelfold.operators.sampling import sample_vectors
+from pixelfold.sources.tables import materialize
+
+NEIGHBOUR_FIELDS = "distance double, key string, label string"
+NEIGHBOURS_TYPE = f"array<struct<{NEIGHBOUR_FIELDS}>>"
+
+BROADCAST_BYTES = 128 * 2**20
+BLOCK_BYTES = 16 * 2**20
+CELLS_PER_BLOCK = 4
+MAX_CELLS = 1024
+SAMPLE_ROWS_PER_CELL = 32
+MAX_TASKS = 100_000
+
+QUERY_TILE = 256
+ITEM_TILE = 2048
+# Distances from a matrix product are this inexact at most, relative to the squared lengths involved.
+ROUNDING = 1e-12
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Items held in memory. ``names`` is sorted by key, and ``order`` says which of its rows each point is."""
+
+    names: pa.StructArray
+    order: np.ndarray
+    points: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table, k: int) -> _Block:
+        items = items.sort_by("key")
+        points = to_matrix(items["vector"])
+        # Of equal vectors only the first k can ever be chosen. Shuffling lets the first tile stand for all.
+        group = np.unique(points.view(f"V{points[0].nbytes}").ravel(), return_inverse=True)[1]
+        by_group = np.argsort(group, kind="stable")
+        order = np.random.RandomState(0).permutation(by_group[_positions(group[by_group]) < k])
+        points = points[order]
+        floors = (1 - ROUNDING) * np.square(points).sum(axis=1)
+        names = items.select(["key", "label"]).to_struct_array().combine_chunks()
+        return cls(names, order, np.column_stack([points, floors]))
+
+    @property
+    def nbytes(self) -> int:
+        return self.names.nbytes + self.order.nbytes + self.points.nbytes
+
+    def search(self, queries: np.ndarray, k: int, radii: np.ndarray | None = None) -> pa.ListArray:
+        """For each query, up to ``k`` nearest items within its radius, by rising distance and then key."""
+        limits = np.full(len(queries), np.inf) if radii is None else np.square(radii) * (1 + ROUNDING)
+        starts = range(0, len(queries), QUERY_TILE)
+        found = [self._search_tile(queries[at : at + QUERY_TILE], k, limits[at : at + QUERY_TILE]) for at in starts]
+        counts, squares, items = map(np.concatenate, zip(*found))
+        columns = [pa.array(np.sqrt(squares)), *self.names.take(items).flatten()]
+        return to_lists(pa.StructArray.from_arrays(columns, ["distance", "key", "label"]), counts)
+
+    def _search_tile(self, queries: np.ndarray, k: int, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A matrix product rules out nearly all items; the rest are measured exactly, so equal vectors tie."""
+        probes = np.column_stack([-2 * queries, np.ones(len(queries))])
+        offsets = (1 - ROUNDING) * np.square(queries).sum(axis=1)
+        owners, squares, items = np.empty(0, int), np.empty(0), np.empty(0, int)
+        for start in range(0, len(self.points), ITEM_TILE):
+            tile = self.points[start : start + ITEM_TILE]
+            floors = probes @ tile.T
+            if start == 0 and len(tile) >= k:
+                likely = tile[np.argpartition(floors, k - 1)[:, :k], :-1]
+                limits = np.minimum(limits, np.square(likely - queries[:, None]).sum(axis=2).max(axis=1))
+            rows, columns = np.divmod(np.flatnonzero(floors <= (limits - offsets)[:, None]), len(tile))
+            owners = np.r_[owners, rows]
+            squares = np.r_[squares, np.square(queries[rows] - tile[columns, :-1]).sum(axis=1)]
+            items = np.r_[items, self.order[start + columns]]
+
+            ranking = np.lexsort((items, squares, owners))
+            position = _positions(owners[ranking])
+            last, kept = ranking[position == k - 1], ranking[position < k]
+            limits[owners[last]] = squares[last]
+            owners, squares, items = owners[kept], squares[kept], items[kept]
+        return np.bincount(owners, minlength=len(queries)), squares, items
+
+
+def _positions(groups: np.ndarray) -> np.ndarray:
+    """For sorted group numbers, each element's position within its group."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The pivots, and for each the number of items nearest to it and the distance of the farthest."""
+
+    pivots: np.ndarray
+    sizes: np.ndarray
+    extents: np.ndarray
+
+    @property
+    def nbytes(self) -> int:
+        return self.pivots.nbytes + self.sizes.nbytes + self.extents.nbytes
+
+    def reached(self, queries: np.ndarray, radii: np.ndarray) -> pa.ListArray:
+        """The cells that may hold an item within each query's radius.
+
+        An item lies within its cell's extent, and beyond the plane halfway between its pivot and the query's.
+        """
+        spacing = np.sqrt(squared_distances(self.pivots, self.pivots))
+        parts = []
+        for part in tiles(len(queries), len(self.pivots)):
+            squares = squared_distances(queries[part], self.pivots)
+            slack = ROUNDING * np.add.outer(np.square(queries[part]).sum(axis=1), np.square(self.pivots).sum(axis=1))
+            radius = radii[part, None]
+            past_home = squares - squares.min(axis=1, keepdims=True)
+            near_plane = past_home - slack <= 2 * radius * (spacing[squares.argmin(axis=1)] + np.sqrt(slack) + ROUNDING)
+            reached = near_plane & (squares - slack <= np.square(radius + self.extents)) & (self.sizes > 0)
+            parts.append(to_lists(np.nonzero(reached)[1].astype(np.int32), reached.sum(axis=1)))
+        return pa.concat_arrays(parts)
+
+
+def _per_cell(rows: DataFrame, n_cells: int, *aggregates: Column) -> np.ndarray:
+    """One vector per aggregate, indexed by cell. There are at most ``MAX_CELLS`` rows to fetch."""
+    values = np.zeros((len(aggregates), n_cells))
+    cells, *columns = rows.groupBy("cell").agg(*aggregates).toArrow().columns
+    values[:, cells.to_numpy()] = [column.to_numpy() for column in columns]
+    return values
+
+
+def _visit(
+    visits: DataFrame,
+    items: DataFrame,
+    cells: _Cells,
+    block_rows: int,
+    whole_cell: bool,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Bring each visit together with one block of its cell's items, or with all, ``block_rows`` of each at a time."""
+    spark = visits.sparkSession
+    (n_visits,) = _per_cell(visits, len(cells.pivots), F.count("*"))
+    n_blocks = np.maximum(np.ceil(cells.sizes / block_rows), 1).astype(int)
+    n_lanes = np.maximum(np.ceil(n_visits / (1 if whole_cell else n_blocks) / block_rows), 1).astype(int)
+    splits = {"cell": np.arange(len(n_blocks)), "n_blocks": n_blocks, "n_lanes": n_lanes}
+    layout = F.broadcast(small_table(spark, "cell int, n_blocks int, n_lanes int", **splits))
+    n_tasks = int(min(n_blocks @ n_lanes, MAX_TASKS))
+
+    def one_of(count: str, key: str) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit(count)), count).cast("int")
+
+    def all_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def grouped(rows: DataFrame, block: Column, lane: Column):
+        placed = rows.join(layout, "cell").withColumn("block", block).withColumn("lane", lane)
+        group = ["cell", "block", "lane"]
+        return placed.drop("n_blocks", "n_lanes").repartition(n_tasks, *group).groupBy(group)
+
+    visit_block = all_of("n_blocks") if whole_cell else one_of("n_blocks", "query")
+    return (
+        grouped(visits, visit_block, one_of("n_lanes", "query"))
+        .cogroup(grouped(items.drop("distance"), one_of("n_blocks", "key"), all_of("n_lanes")))
+        .applyInArrow(compare, schema)
+    )
+
+
+def _search_cells(queries: DataFrame, items: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """``query`` and ``neighbours`` for rows of query and vector, among any number of items."""
+    n_items = items.count()
+    n_cells = min(math.ceil(CELLS_PER_BLOCK * n_items / block_rows), MAX_CELLS)
+    pivots = seed_centres(sample_vectors(items, "key", "vector", SAMPLE_ROWS_PER_CELL * n_cells, n_items), n_cells)
+    items, queries = (
+        materialize(assign_clusters(rows, Clusters(pivots, pivots), "vector"), "cells") for rows in (items, queries)
+    )
+    cells = _Cells(pivots, *_per_cell(items, len(pivots), F.count("*"), F.max("distance")))
+    shared_cells = runtime.broadcast(cells)
+
+    def find(visits: pa.Table, block: pa.Table, radii: np.ndarray | None = None) -> pa.ListArray:
+        if visits.num_rows and block.num_rows:
+            return _Block.of(block, k).search(to_matrix(visits["vector"]), k, radii)
+        fields = {"distance": pa.float64(), "key": pa.string(), "label": pa.string()}
+        return pa.array([[]] * visits.num_rows, pa.list_(pa.struct(fields)))
+
+    def bound(visits: pa.Table, block: pa.Table) -> pa.Table:
+        found = find(visits, block)
+        full = np.asarray(found.value_lengths()) == k
+        radii = np.full(visits.num_rows, np.inf)
+        radii[full] = np.asarray(found.values.field("distance"))[np.asarray(found.offsets)[1:][full] - 1]
+        reached = shared_cells.value.reached(to_matrix(visits["vector"]), radii) if visits.num_rows else []
+        bounded = visits.select(["query", "vector"]).append_column("radius", pa.array(radii))
+        return bounded.append_column("cells", pa.array(reached, pa.list_(pa.int32())))
+
+    def gather(visits: pa.Table, block: pa.Table) -> pa.Table:
+        found = find(visits, block, visits["radius"].to_numpy())
+        neighbours = pa.Table.from_struct_array(found.values)
+        return neighbours.add_column(0, "query", visits["query"].take(found.value_parent_indices()))
+
+    bounds_schema = f"{queries.select('query', 'vector').schema.toDDL()}, radius double, cells array<int>"
+    bounds = materialize(_visit(queries, items, cells, block_rows, False, bound, bounds_schema), "radii")
+    visits = bounds.select("query", "vector", "radius", F.explode("cells").alias("cell"))
+    found_schema = f"{queries.select('query').schema.toDDL()}, {NEIGHBOUR_FIELDS}"
+    found = _visit(visits, items, cells, block_rows, True, gather, found_schema)
+    neighbours = F.sort_array(F.collect_list(F.struct("distance", "key", "label")))
+    return top_per_group(found, ["query"], ["distance", "key"], k).groupBy("query").agg(neighbours.alias("neighbours"))
+
+
+def with_neighbours(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    width: int,
+    key: str = "path",
+    vector: str = "pca_features",
+    broadcast_bytes: int = BROADCAST_BYTES,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Add ``neighbours``: the distance, key and label of each query's ``k`` nearest items, ties to the smaller key.
+
+    ``items`` has the columns key (a unique string), label and vector. ``key`` and ``vector`` name the like columns
+    of ``queries``. All vectors must be usable and have ``width`` values.
+    """
+    items = items.select("key", "label", "vector")
+    row_bytes = width * np.dtype(np.float64).itemsize
+    few = collect_if_small(items, broadcast_bytes // row_bytes, 2 * broadcast_bytes)
+    if few is None:
+        probes = queries.select(F.col(key).alias("query"), F.col(vector).alias("vector"))
+        found = _search_cells(probes, items, k, max(block_bytes // row_bytes, 1))
+        return queries.join(found.withColumnRenamed("query", key).hint("merge"), key)
+    if not few.num_rows:
+        return queries.withColumn("neighbours", F.array().cast(NEIGHBOURS_TYPE))
+    block = runtime.broadcast(_Block.of(few, k))
+
+    def search(batch: pa.Array) -> pa.Array:
+        return block.value.search(to_matrix(batch), k)
+
+    return queries.withColumn("neighbours", runtime.batch_udf(search, NEIGHBOURS_TYPE, evaluate_once=True)(vector))
