@@ -184,7 +184,8 @@ def _search_cells(queries: DataFrame, items: DataFrame, k: int, block_rows: int)
     n_cells = min(math.ceil(CELLS_PER_BLOCK * n_items / block_rows), MAX_CELLS)
     pivots = seed_centres(sample_vectors(items, "key", "vector", SAMPLE_ROWS_PER_CELL * n_cells, n_items), n_cells)
     items, queries = (
-        materialize(assign_clusters(rows, Clusters(pivots, pivots), "vector"), "cells") for rows in (items, queries)
+        materialize(assign_clusters(rows, Clusters(pivots, pivots), "vector").withColumnRenamed("cluster", "cell"), "cells")
+        for rows in (items, queries)
     )
     cells = _Cells(pivots, *_per_cell(items, len(pivots), F.count("*"), F.max("distance")))
     shared_cells = runtime.broadcast(cells)

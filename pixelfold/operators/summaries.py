@@ -62,7 +62,7 @@ def _narrow_down(states: DataFrame, n_tasks: int, keys: Sequence[str], merge: Me
 
     states = states.withColumn("branch", F.spark_partition_id())
     while n_tasks > FAN_IN:
-        merged = F.arrow_udf(merge_states, "binary", F.ArrowUDFType.GROUPED_AGG)("state")
+        merged = F.arrow_udf(merge_states, "binary")("state")
         states = states.groupBy(*keys, F.floor(F.col("branch") / FAN_IN).alias("branch")).agg(merged.alias("state"))
         n_tasks = math.ceil(n_tasks / FAN_IN)
     return states.drop("branch")

@@ -10,8 +10,8 @@ from pixelfold.operators import approximate, pca, quantiles, scaling, validation
 from pixelfold.operators.pca import N_COMPONENTS
 from pixelfold.operators.recognition import split_by_path
 from pixelfold.plans import reduction
-from pixelfold.queries.inputs import EMBEDDING_WIDTH, FEATURE_VALUES_SQL, FEATURE_WIDTH, new_outputs, usable_features
-from pixelfold.sources.tables import read_table, write_parquet
+from pixelfold.queries.inputs import FEATURE_VALUES_SQL, new_outputs, usable_features
+from pixelfold.sources.tables import EMBEDDING_WIDTH, FEATURE_WIDTH, read_table, write_parquet
 from pixelfold.sources.wide_csv import to_wide
 
 FEATURE_VALIDATION_SQL = f"""

@@ -10,11 +10,9 @@ from pixelfold.operators.pca import N_COMPONENTS
 from pixelfold.operators.validation import usable_rows
 from pixelfold.plans.outputs import Outputs
 from pixelfold.sources.networks import LayerNetwork
-from pixelfold.sources.tables import read_table
+from pixelfold.sources.tables import FEATURE_WIDTH, read_table
 from pixelfold.sources.tree import FileTree, restore_tree
 
-FEATURE_WIDTH = 1280
-EMBEDDING_WIDTH = 64
 TRAINING_FOLDER = "scaled/Training"
 TEST_FOLDER = "scaled/Test"
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.operators import listings
-from pixelfold.queries.inputs import FEATURE_WIDTH, USABLE_FEATURES_SQL
-from pixelfold.sources.tables import read_table
+from pixelfold.queries.inputs import USABLE_FEATURES_SQL
+from pixelfold.sources.tables import FEATURE_WIDTH, read_table
 
 # The feature table names an image as <scheme>://<bucket>/<folder>/...
 STORE_SCHEME = "store"

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pixelfold import runtime
 from pixelfold.functions import paths, vectors
 from pixelfold.plans.reduction import fit_and_save
-from pixelfold.queries.inputs import FEATURE_VALUES_SQL, FEATURE_WIDTH, TRAINING_FOLDER, feature_network, new_outputs
-from pixelfold.sources.tables import read_table, stream_table
+from pixelfold.queries.inputs import FEATURE_VALUES_SQL, TRAINING_FOLDER, feature_network, new_outputs
+from pixelfold.sources.tables import FEATURE_WIDTH, read_table, stream_table
 from pixelfold.streaming.ingest import ArchiveIngest, FeatureIngest
 from pixelfold.streaming.monitoring import BucketStatus, UploadProgress
 from pixelfold.streaming.reduction import Projection, RunningReducer, RunningScaler

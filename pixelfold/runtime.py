@@ -105,7 +105,7 @@ def batch_udf(function: Callable[..., pa.Array], return_type: str, evaluate_once
     and from moving it behind a join, which would shuffle its input instead of its output.
     """
     ship_package(SparkSession.active())
-    udf = F.arrow_udf(function, return_type, F.ArrowUDFType.SCALAR)
+    udf = F.arrow_udf(function, return_type)
     return udf.asNondeterministic() if evaluate_once else udf
 
 

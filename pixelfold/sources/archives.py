@@ -54,7 +54,8 @@ def _opened(location: str, content: bytes | None) -> Iterator[BinaryIO]:
     else:
         filesystem, path = open_location(location)
         with filesystem.open_input_file(path) as stream:
-            yield stream
+            # zipfile probes before the start of a tiny archive, which Arrow's files do not allow.
+            yield stream if stream.size() > io.DEFAULT_BUFFER_SIZE else io.BytesIO(stream.read())
 
 
 def _member_name(entry: zipfile.ZipInfo) -> str:

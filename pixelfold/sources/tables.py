@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 
 from pixelfold import runtime, storage
 
+# Values per vector in a feature table, and in the table of other embeddings.
+FEATURE_WIDTH = 1280
+EMBEDDING_WIDTH = 64
+
 FILES_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 FEATURES_SCHEMA = "path string, label string, features array<float>"
 REDUCED_SCHEMA = "path string, label string, pca_features array<float>"
@@ -34,6 +38,8 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+FILES_PER_BATCH = 1000
+
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """Read a table whose schema is known, which saves the job that would infer it."""
@@ -48,16 +54,17 @@ def read_features(spark: SparkSession, location: str) -> DataFrame:
     return read_parquet(spark, location, FEATURES_SCHEMA)
 
 
-def stream_parquet(spark: SparkSession, location: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
-    """Read a Parquet file, or a folder that keeps receiving them, as a stream."""
+def stream_parquet(spark: SparkSession, location: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read a Parquet file, or a folder that keeps receiving them, as a stream. No file is too old to count."""
     # A plain path must be a folder for a stream. As a glob with one alternative, it may be a file as well.
     folder, slash, name = storage.literal(location.rstrip("/")).rpartition("/")
     pattern = folder + slash + "{" + name.replace(",", "\\,") + "}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(pattern)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, storage.join(data_dir, f"{name}.parquet"), SCHEMAS[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return stream_parquet(spark, storage.join(data_dir, f"{name}.parquet"), SCHEMAS[name], files_per_batch)
 
 
 def write_parquet(rows: DataFrame, location: str, legacy: bool = False) -> DataFrame:

@@ -119,7 +119,7 @@ class Folder:
         if draft != target:
             try:
                 self._filesystem.move(draft, target)
-            except IsADirectoryError:
+            except OSError:
                 self._filesystem.delete_file(draft)
                 raise
 

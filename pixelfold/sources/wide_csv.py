@@ -18,6 +18,7 @@ NUMBER_PATTERN = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|-?+I
 
 # A folder name holds 255 bytes, and Spark's escaping can triple a label.
 LONGEST_FOLDER_LABEL = 80
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def score_names(n_scores: int, prefix: str = "f_") -> list[str]:
@@ -67,7 +68,7 @@ def write_csv(reduced: DataFrame, location: str, n_scores: int, single_file: boo
 
 def _folder_name(label: Column) -> Column:
     shortened = F.concat(label.substr(1, 32), F.lit("-"), F.sha2(label, 256))
-    return F.when(F.octet_length(label) > LONGEST_FOLDER_LABEL, shortened).otherwise(label)
+    return F.when((F.octet_length(label) > LONGEST_FOLDER_LABEL) | (label == NULL_FOLDER), shortened).otherwise(label)
 
 
 def write_csv_by_class(reduced: DataFrame, location: str, n_scores: int) -> DataFrame:
