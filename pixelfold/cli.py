@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pixelfold.operators.pca import N_COMPONENTS
 from pixelfold.plans import extraction, reduction, staging, transfer, whole_run
 from pixelfold.plans.outputs import Outputs
+from pixelfold.plans.resumable import Slicing
 from pixelfold.sources.archives import DATASET_FOLDERS, find_archives
 from pixelfold.sources.images import ImageFiles
 from pixelfold.sources.networks import Network, load_network
@@ -35,6 +36,7 @@ OPTIONS = {
     "components": {"type": int, "default": N_COMPONENTS, "help": "how many to keep (default: %(default)s)"},
     "many-csv-files": {"action": "store_true", "help": "write the CSV export as many files instead of one"},
     "slices": {"type": int, "help": "commit features in this many slices, so that a stopped run can be resumed"},
+    "copy-slices": {"action": "store_true", "help": "with --slices, for a tree with too many files to index at once"},
     "strict": {"action": "store_true", "help": "fail on any problem file"},
 }
 TREE = ("root", "folder", "pattern")
@@ -54,7 +56,7 @@ def _run_options(options: argparse.Namespace) -> dict:
     return {
         "n_components": options.components,
         "single_file": not options.many_csv_files,
-        "resumable_slices": options.slices,
+        "slicing": Slicing(options.slices, in_place=not options.copy_slices) if options.slices else None,
     }
 
 
@@ -131,8 +133,8 @@ def recognize(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 COMMANDS: dict[Callable, tuple[str, ...]] = {
-    run: (*TREE, *NETWORK, *EXPORT, "slices"),
-    deploy: ("archives", "keep", *TREE, *NETWORK, *EXPORT, "slices"),
+    run: (*TREE, *NETWORK, *EXPORT, "slices", "copy-slices"),
+    deploy: ("archives", "keep", *TREE, *NETWORK, *EXPORT, "slices", "copy-slices"),
     audit: ("archives", "keep"),
     stage: ("archives", "keep", "root", "output"),
     count: ("roots",),

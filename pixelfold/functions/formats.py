@@ -8,78 +8,69 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Signatures, markers and header positions (from 1) laid down by the JPEG, PNG and BMP specifications.
-JPEG_SIGNATURE = b"\xff\xd8\xff"
-JPEG_START_OF_SCAN = b"\xff\xda"
-JPEG_FILL = b"\xff\xff"
-JPEG_END = b"\xff\xd9"
-PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-PNG_END = b"IEND\xae\x42\x60\x82"
+# Signatures, markers and header positions (from 1) laid down by the JPEG, PNG and BMP specifications, as SQL.
+JPEG_SIGNATURE = "X'FFD8FF'"
+JPEG_START_OF_SCAN = "X'FFDA'"
+JPEG_FILL = "X'FFFF'"
+JPEG_END = "X'FFD9'"
+JPEG_FIRST_SEGMENT_AT = 3
+JPEG_SMALLEST_SEGMENT = 4
+PNG_SIGNATURE = "X'89504E470D0A1A0A'"
+PNG_END = "X'49454E44AE426082'"
 PNG_BIT_DEPTH_AT = 25
 PNG_COLOUR_TYPE_AT = 26
 PNG_GREY = 0
 PNG_GREY_WITH_ALPHA = 4
-BMP_SIGNATURE = b"BM"
+BMP_SIGNATURE = "X'424D'"
 BMP_FILE_SIZE_AT = 3
 
-SMALLEST_JPEG_SEGMENT = 4
 
-
-def _starts_with(content: Column | str, signature: bytes) -> Column:
-    return F.startswith(content, F.lit(signature))
-
-
-def _number_at(content: Column | str, position: Column | int, size: int = 1) -> Column:
+def _number_at(content: str, position: str | int, size: int = 1) -> str:
     """The unsigned big-endian number at a position; null past the end of the file."""
-    return F.conv(F.hex(F.substring(content, position, size)), 16, 10).try_cast("bigint")
+    return f"try_cast(conv(hex(substring({content}, {position}, {size})), 16, 10) AS bigint)"
 
 
-def _jpeg_is_whole(content: Column | str) -> Column:
+def _jpeg_is_whole(content: str) -> str:
     """Whether an end marker follows the header. One inside the header only ends an embedded thumbnail."""
-
-    def skip_segment(position: Column, _step: Column) -> Column:
-        marker = F.substring(content, position, 2)
-        after_segment = (position + 2 + _number_at(content, position + 2, 2)).cast("int")
-        return (
-            F.when(marker == F.lit(JPEG_START_OF_SCAN), position)
-            .when(marker == F.lit(JPEG_FILL), position + 1)
-            .otherwise(after_segment)
-        )
-
-    size = F.length(content)
-    steps = F.array_repeat(F.lit(True), (size / SMALLEST_JPEG_SEGMENT).cast("int"))
-    after_header = F.substring(content, F.aggregate(steps, F.lit(3), skip_segment), size)
-    end = F.lit(JPEG_END)
+    end_of_header = f"""
+        aggregate(
+            array_repeat(true, int(length({content}) / {JPEG_SMALLEST_SEGMENT})),
+            {JPEG_FIRST_SEGMENT_AT},
+            (here, step) -> CASE substring({content}, here, 2)
+                WHEN {JPEG_START_OF_SCAN} THEN here
+                WHEN {JPEG_FILL} THEN here + 1
+                ELSE here + 2 + int({_number_at(content, "here + 2", 2)})
+            END
+        )"""
     # Nearly every file is settled by the first two tests, without walking its header.
-    return F.endswith(content, end) | (F.contains(content, end) & F.contains(after_header, end))
+    return f"""
+        endswith({content}, {JPEG_END})
+        OR contains({content}, {JPEG_END}) AND contains(substring({content}, {end_of_header}), {JPEG_END})"""
 
 
-def _bmp_is_whole(content: Column | str) -> Column:
-    declared_size = sum(_number_at(content, BMP_FILE_SIZE_AT + place) * 256**place for place in range(4))
-    return declared_size <= F.length(content)
+def _png_is_readable(content: str) -> str:
+    """Spark's decoder keeps the low byte of 16-bit grey samples, which would pass noise off as a picture."""
+    grey = f"{_number_at(content, PNG_COLOUR_TYPE_AT)} IN ({PNG_GREY}, {PNG_GREY_WITH_ALPHA})"
+    return f"contains({content}, {PNG_END}) AND NOT ({grey} AND {_number_at(content, PNG_BIT_DEPTH_AT)} = 16)"
 
 
-def _png_is_readable(content: Column | str) -> Column:
-    # Spark's decoder keeps the low byte of 16-bit grey samples, which would pass noise off as a picture.
-    deep_grey = (_number_at(content, PNG_BIT_DEPTH_AT) == 16) & declared_channels(content).isNotNull()
-    return F.contains(content, F.lit(PNG_END)) & ~deep_grey
+def _bmp_is_whole(content: str) -> str:
+    declared_size = " + ".join(f"{256**place} * {_number_at(content, BMP_FILE_SIZE_AT + place)}" for place in range(4))
+    return f"{declared_size} <= length({content})"
 
 
-def container_problem(content: Column | str) -> Column:
+def container_problem(content: str) -> Column:
     """``not_image`` without a JPEG, PNG or BMP signature, ``damaged`` if the file is cut short, else null."""
-
-    def unless(sound: Column) -> Column:
-        return F.when(sound, F.lit(None).cast("string")).otherwise("damaged")
-
-    return (
-        F.when(_starts_with(content, JPEG_SIGNATURE), unless(_jpeg_is_whole(content)))
-        .when(_starts_with(content, PNG_SIGNATURE), unless(_png_is_readable(content)))
-        .when(_starts_with(content, BMP_SIGNATURE), unless(_bmp_is_whole(content)))
-        .otherwise("not_image")
+    checks = {JPEG_SIGNATURE: _jpeg_is_whole, PNG_SIGNATURE: _png_is_readable, BMP_SIGNATURE: _bmp_is_whole}
+    cases = (
+        f"WHEN startswith(`{content}`, {signature}) THEN if({is_sound(f'`{content}`')}, NULL, 'damaged')"
+        for signature, is_sound in checks.items()
     )
+    return F.expr(f"CASE {' '.join(cases)} ELSE 'not_image' END")
 
 
-def declared_channels(content: Column | str) -> Column:
+def declared_channels(content: str) -> Column:
     """1 for a grey PNG and 4 for one that also has alpha, which decoded pixels do not always show; else null."""
-    colour_type = F.when(_starts_with(content, PNG_SIGNATURE), _number_at(content, PNG_COLOUR_TYPE_AT))
-    return F.when(colour_type == PNG_GREY, 1).when(colour_type == PNG_GREY_WITH_ALPHA, 4)
+    quoted = f"`{content}`"
+    colour_type = f"if(startswith({quoted}, {PNG_SIGNATURE}), {_number_at(quoted, PNG_COLOUR_TYPE_AT)}, NULL)"
+    return F.expr(f"CASE {colour_type} WHEN {PNG_GREY} THEN 1 WHEN {PNG_GREY_WITH_ALPHA} THEN 4 END")

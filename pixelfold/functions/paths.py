@@ -18,8 +18,8 @@ def segment(path: Column | str, position: int) -> Column:
 
 
 def parent_name(path: Column | str) -> Column:
-    """The name of the folder that holds a file, which is its class label."""
-    return segment(path, -2)
+    """The name of the folder that holds a file, which is its class label; null at the top level."""
+    return F.when(F.contains(path, F.lit("/")), F.substring_index(F.substring_index(path, "/", -2), "/", 1))
 
 
 def is_under(path: Column | str, *folders: str) -> Column:
@@ -36,7 +36,8 @@ def is_training(path: Column | str) -> Column:
 
 def is_hidden(path: Column | str) -> Column:
     """Whether any segment starts with an underscore or a dot."""
-    return F.regexp_like(path, F.lit("(^|/)[_.]"))
+    rooted = F.concat(F.lit("/"), path)
+    return rooted.contains("/_") | rooted.contains("/.")
 
 
 def escapes_root(path: Column | str) -> Column:

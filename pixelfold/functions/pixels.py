@@ -31,7 +31,9 @@ WEIGHT_SCALE = 2**22
 BGR_MODE = 16
 
 CHANNELS = ("red", "green", "blue")
-INPUTS_PER_BAND = 64
+INPUTS_PER_BAND = 16
+# A result can be a thousand times larger than its image, so results leave the worker in small batches.
+IMAGES_PER_BATCH = 128
 
 
 def is_valid(image: Column) -> Column:
@@ -104,8 +106,11 @@ def _rgb_pictures(images: pa.StructArray) -> Iterator[np.ndarray]:
 def map_pictures(image: Column, function: Callable[[Iterator[np.ndarray]], pa.Array], return_type: str) -> Column:
     """Apply a function to batches of height x width x RGB byte arrays. Grey is repeated and alpha is dropped."""
 
-    def transform_images(images: pa.Array) -> pa.Array:
-        return restore_nulls(function(_rgb_pictures(images.drop_null())), images)
+    def transform_images(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), IMAGES_PER_BATCH):
+                images = batch.slice(start, IMAGES_PER_BATCH)
+                yield restore_nulls(function(_rgb_pictures(images.drop_null())), images)
 
     valid = F.when(is_valid(image), F.struct(*(image[name].alias(name) for name in ("height", "width", "data"))))
     return runtime.batch_udf(transform_images, return_type, evaluate_once=True)(valid)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from typing import Any
 
@@ -17,30 +16,25 @@ from pixelfold.batches import from_matrix, restore_nulls, to_matrix
 ELEMENT_TYPES = {"float": np.float32, "double": np.float64}
 
 
-def is_usable(vector: Column | str, width: int) -> Column:
+def is_usable(vector: str, width: int) -> Column:
     """Whether a vector has exactly ``width`` values, all of them present and finite. Never null."""
     # Looking for NaN answers null if an element is null. Unlike a lambda, these tests stay in generated code.
-    whole = (F.array_size(vector) == width) & ~F.array_contains(vector, F.lit(math.nan).cast("float"))
-    return F.coalesce(whole & (F.array_max(vector) < math.inf) & (F.array_min(vector) > -math.inf), F.lit(False))
+    return F.expr(f"""(
+        array_size(`{vector}`) = {width} AND NOT array_contains(`{vector}`, float('NaN'))
+        AND array_max(`{vector}`) < float('Infinity') AND array_min(`{vector}`) > float('-Infinity')
+    ) IS TRUE""")
 
 
-def fault(vector: Column | str, width: int) -> Column:
+def fault(vector: str, width: int) -> Column:
     """The first thing wrong with a vector, as a struct of ``reason`` and ``first_bad_dim``; null if nothing is."""
-
-    def first(is_bad: Callable[[Column], Column]) -> Column:
-        return F.array_position(F.transform(vector, is_bad), True) - 1
-
-    def found(reason: str, position: Column | None = None) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), F.lit(position).cast("int").alias("first_bad_dim"))
-
-    first_null = first(lambda value: value.isNull())
-    first_not_finite = first(lambda value: F.isnan(value) | (F.abs(value) == math.inf))
-    return (
-        F.when(F.isnull(vector), found("null_vector"))
-        .when(F.array_size(vector) != width, found("wrong_length"))
-        .when(first_null >= 0, found("null_element", first_null))
-        .when(first_not_finite >= 0, found("not_finite", first_not_finite))
-    )
+    first_null = f"array_position(transform(`{vector}`, x -> x IS NULL), true) - 1"
+    first_not_finite = f"array_position(transform(`{vector}`, x -> isnan(x) OR abs(x) = float('Infinity')), true) - 1"
+    return F.expr(f"""CASE
+        WHEN `{vector}` IS NULL THEN ('null_vector', NULL)
+        WHEN array_size(`{vector}`) <> {width} THEN ('wrong_length', NULL)
+        WHEN {first_null} >= 0 THEN ('null_element', {first_null})
+        WHEN {first_not_finite} >= 0 THEN ('not_finite', {first_not_finite})
+    END""").cast("struct<reason: string, first_bad_dim: int>")
 
 
 def _sum_of(vector: Column | str, term: Callable[[Column], Column]) -> Column:

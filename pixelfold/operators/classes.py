@@ -30,7 +30,7 @@ def centroids(rows: DataFrame, width: int) -> DataFrame:
 
 def centroid_items(rows: DataFrame, width: int) -> DataFrame:
     """The centres of the labelled classes, as items for a neighbour search."""
-    return centroids(labelled(rows), width).select(F.col("label").alias("key"), "label", F.col("centroid").alias("vector"))
+    return centroids(labelled(rows), width).selectExpr("label AS key", "label", "centroid AS vector")
 
 
 def _with_distance_to_centre(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def closest_classes(rows: DataFrame, width: int, n: int = CLOSEST_CLASSES) -> Da
     return (
         with_neighbours(classes, classes, n + 1, width, key="key", vector="vector")
         .select("label", F.posexplode(others).alias("position", "other"))
-        .select("label", (F.col("position") + 1).alias("rank"), F.col("other.label").alias("other_label"), "other.distance")
+        .selectExpr("label", "position + 1 AS rank", "other.label AS other_label", "other.distance")
     )
 
 

@@ -67,7 +67,7 @@ def class_split_counts(files: DataFrame, training_folder: str, test_folder: str)
 def partition_sizes(files: DataFrame, n_partitions: int) -> DataFrame:
     """How many files and bytes each partition holds, empty partitions included."""
     held = files.select(F.spark_partition_id().alias("partition_no"), "length")
-    every = files.sparkSession.range(n_partitions, numPartitions=1).select(F.col("id").cast("int").alias("partition_no"))
+    every = files.sparkSession.range(n_partitions, numPartitions=1).selectExpr("int(id) AS partition_no")
     return (
         held.unionByName(every, allowMissingColumns=True)
         .groupBy("partition_no")

@@ -36,7 +36,8 @@ def network_output(image: Column, network: Network, batch_size: int = BATCH_SIZE
 
     def infer(pictures: Iterator[np.ndarray]) -> pa.Array:
         model, outputs = shared.value, []
-        while batch := [pixels.stretch(picture, model.input_size) for picture in itertools.islice(pictures, batch_size)]:
+        stretched = (pixels.stretch(picture, model.input_size) for picture in pictures)
+        while batch := list(itertools.islice(stretched, batch_size)):
             outputs.append(model(pixels.to_unit_range(np.stack(batch), model.dtype)).reshape(len(batch), -1))
         return from_matrix(np.concatenate(outputs or [np.empty((0, 0))], dtype=dtype))
 

@@ -25,7 +25,7 @@ EXAGGERATED_ITERATIONS = 100
 EXAGGERATION = 12.0
 ANCHORS = 10
 ANCHOR_PERPLEXITY = 3.0
-PLACEMENT_ITERATIONS = 8
+PLACEMENT_ITERATIONS = 2
 
 
 def _affinities(squares: np.ndarray, perplexity: float) -> np.ndarray:

@@ -28,10 +28,12 @@ NEIGHBOUR_FIELDS = "distance double, key string, label string"
 NEIGHBOURS_TYPE = f"array<struct<{NEIGHBOUR_FIELDS}>>"
 
 BROADCAST_BYTES = 128 * 2**20
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 8 * 2**20
 CELLS_PER_BLOCK = 4
 MAX_CELLS = 1024
 SAMPLE_ROWS_PER_CELL = 32
+# Comparisons reach tasks by hash; with spare tasks, few get more than one.
+TASKS_PER_COMPARISON = 2
 MAX_TASKS = 100_000
 
 QUERY_TILE = 256
@@ -157,7 +159,7 @@ def _visit(
     n_lanes = np.maximum(np.ceil(n_visits / (1 if whole_cell else n_blocks) / block_rows), 1).astype(int)
     splits = {"cell": np.arange(len(n_blocks)), "n_blocks": n_blocks, "n_lanes": n_lanes}
     layout = F.broadcast(small_table(spark, "cell int, n_blocks int, n_lanes int", **splits))
-    n_tasks = int(min(n_blocks @ n_lanes, MAX_TASKS))
+    n_tasks = int(min(TASKS_PER_COMPARISON * (n_blocks @ n_lanes), MAX_TASKS))
 
     def one_of(count: str, key: str) -> Column:
         return F.pmod(F.xxhash64(key, F.lit(count)), count).cast("int")
@@ -183,8 +185,9 @@ def _search_cells(queries: DataFrame, items: DataFrame, k: int, block_rows: int)
     n_items = items.count()
     n_cells = min(math.ceil(CELLS_PER_BLOCK * n_items / block_rows), MAX_CELLS)
     pivots = seed_centres(sample_vectors(items, "key", "vector", SAMPLE_ROWS_PER_CELL * n_cells, n_items), n_cells)
+    around_pivots = Clusters(pivots, pivots)
     items, queries = (
-        materialize(assign_clusters(rows, Clusters(pivots, pivots), "vector").withColumnRenamed("cluster", "cell"), "cells")
+        materialize(assign_clusters(rows, around_pivots, "vector").withColumnRenamed("cluster", "cell"), "cells")
         for rows in (items, queries)
     )
     cells = _Cells(pivots, *_per_cell(items, len(pivots), F.count("*"), F.max("distance")))

@@ -61,7 +61,9 @@ class Sketch:
         return self.points[:, max(-(-percent * n_points // 100) - 1, 0)]
 
 
-def profile_dimensions(rows: DataFrame, vector: str = "features", percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def profile_dimensions(
+    rows: DataFrame, vector: str = "features", percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Per dimension: exact counts of zero and saturated values, and approximate percentiles that occur in it."""
     schema = "dim int, n bigint, n_zero bigint, n_saturated bigint, " + ", ".join(f"p{p} double" for p in percentiles)
     sketch = summarize(rows, vector, Sketch.of, Sketch.merge)

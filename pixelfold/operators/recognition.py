@@ -54,9 +54,7 @@ def vote_of_neighbours(training: DataFrame, test: DataFrame, width: int, k: int
     return (
         with_neighbours(test, items, k, width)
         .withColumn("winner", F.array_max(F.transform(ballots, tally)))
-        .select(
-            "path", "label", F.col("winner.label").alias("predicted"), F.coalesce("winner.votes", F.lit(0)).alias("votes")
-        )
+        .selectExpr("path", "label", "winner.label AS predicted", "coalesce(winner.votes, 0) AS votes")
     )
 
 
@@ -129,11 +127,15 @@ def confusion(predictions: DataFrame) -> DataFrame:
     pairs = predictions.dropna(subset=["label", "predicted"]).groupBy("label", "predicted")
     n_images = F.col("n_images")
     # These windows run over counted pairs, so a partition has one row per class and not one per image.
-    shares = {f"share_of_{side}": n_images / F.sum(n_images).over(Window.partitionBy(side)) for side in ("label", "predicted")}
+    shares = {
+        f"share_of_{side}": n_images / F.sum(n_images).over(Window.partitionBy(side)) for side in ("label", "predicted")
+    }
     return pairs.agg(F.count("*").alias("n_images")).withColumns(shares)
 
 
-def compare_component_counts(training: DataFrame, test: DataFrame, counts: Sequence[int] = COMPONENT_COUNTS) -> DataFrame:
+def compare_component_counts(
+    training: DataFrame, test: DataFrame, counts: Sequence[int] = COMPONENT_COUNTS
+) -> DataFrame:
     """Nearest-centre accuracy with each number of leading scores. ``best`` marks the fewest that do as well as any.
 
     The centres in fewer dimensions are the beginnings of the full ones, so both splits are read only once.

@@ -77,9 +77,10 @@ def summarize(rows: DataFrame, vector: str, describe: Describe, merge: Merge) ->
             yield pa.record_batch({"state": [pickle.dumps(summary)]})
 
     vectors = rows.select(vector)
-    n_tasks = runtime.packed_task_count(vectors, PARTITIONS_PER_TASK)
-    states = runtime.map_batches(vectors.coalesce(n_tasks), describe_task, "state binary")
-    return _merge_states(_narrow_down(states, n_tasks, [], merge).toArrow()["state"], merge)
+    with runtime.defaults(rows.sparkSession):
+        n_tasks = runtime.packed_task_count(vectors, PARTITIONS_PER_TASK)
+        states = runtime.map_batches(vectors.coalesce(n_tasks), describe_task, "state binary")
+        return _merge_states(_narrow_down(states, n_tasks, [], merge).toArrow()["state"], merge)
 
 
 def sum_over_rows(

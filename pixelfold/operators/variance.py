@@ -37,7 +37,9 @@ def explained_variance(spark: SparkSession, reducer: Reducer) -> DataFrame:
     )
 
 
-def components_for_variance(spark: SparkSession, moments: Moments, targets: Sequence[int] = VARIANCE_TARGETS) -> DataFrame:
+def components_for_variance(
+    spark: SparkSession, moments: Moments, targets: Sequence[int] = VARIANCE_TARGETS
+) -> DataFrame:
     """The fewest components that keep each target percentage of the variance; null if nothing varies."""
     running = np.cumsum(moments.eigenvalues())
     n_components = reached_pct = None
@@ -83,7 +85,9 @@ def compare_fits(spark: SparkSession, before: Reducer, after: Reducer) -> DataFr
     )
 
 
-def summaries_by_group(rows: DataFrame, key: str, vector: str = "features", n_components: int = N_COMPONENTS) -> DataFrame:
+def summaries_by_group(
+    rows: DataFrame, key: str, vector: str = "features", n_components: int = N_COMPONENTS
+) -> DataFrame:
     """Fit each group of labelled rows on its own, and report its size and the variance that its components keep."""
 
     def report(moments: Moments) -> dict:

@@ -13,7 +13,7 @@ from pixelfold.operators import dataset
 from pixelfold.operators.images import problem_files
 from pixelfold.operators.inference import embed_images
 from pixelfold.plans.outputs import Outputs
-from pixelfold.sources.images import ImageFiles, broken_files, decode_tree, refuse_any
+from pixelfold.sources.images import ImageFiles, broken_files, decode_tree, decoding, refuse_any
 from pixelfold.sources.networks import Network
 from pixelfold.sources.tables import counted, write_parquet
 from pixelfold.sources.tree import FileTree, read_files
@@ -58,7 +58,8 @@ def extract_features(
 
     embedded = embed_images(decode_tree(spark, tree), network, partitions=partitions)
     features, stored = counted(embedded.join(broken, "path", "left_anti"))
-    features = write_parquet(features, outputs.features, legacy=True)
+    with decoding(spark):
+        features = write_parquet(features, outputs.features, legacy=True)
 
     n_images = stored.get["n_rows"]
     if n_images + set_aside.get["n_rows"] < n_scanned:
@@ -73,7 +74,8 @@ def extract_features(
 
 def validate_images(files: ImageFiles, quarantine: str, strict: bool = False) -> DataFrame:
     """Store the files that are no whole three-channel image with their problem. ``strict`` then fails on any."""
-    problems = write_parquet(problem_files(files), quarantine)
+    with decoding(files.files.sparkSession):
+        problems = write_parquet(problem_files(files), quarantine)
     if strict:
         refuse_any(problems)
     return problems

@@ -90,7 +90,8 @@ def unpack(
     """
     status = F.col("status")
     members = read_members(archives, folders).where(~status.isin("readable", "outside"))
-    named = members.withColumn("status", F.when((status == "good") & ~paths.is_plain("path"), "bad_name").otherwise(status))
+    ambiguous = (status == "good") & ~paths.is_plain("path")
+    named = members.withColumn("status", F.when(ambiguous, "bad_name").otherwise(status))
     outcomes = write_parquet(_write_members(_without_outranked(named, stored), destination), journal)
     entry_no = F.coalesce("entry_no", F.lit(WHOLE_ARCHIVE)).alias("entry_no")
     rejects = outcomes.where(status != "good").select("archive", entry_no, "path", status.alias("reason"))

@@ -46,7 +46,8 @@ def with_actions(sources: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _set_aside(uploads: DataFrame, quarantine: str) -> None:
     reason = F.when(F.col("content").isNull(), "failed").otherwise("bad_name").alias("reason")
-    write_parquet(uploads.select("upload_id", "path", "modification_time", "received_at", reason).distinct(), quarantine)
+    rejects = uploads.select("upload_id", "path", "modification_time", "received_at", reason)
+    write_parquet(rejects.distinct(), quarantine)
 
 
 def sync_table(target: KeyedTable, uploads: DataFrame, quarantine: str) -> DataFrame:
@@ -63,8 +64,7 @@ def sync_table(target: KeyedTable, uploads: DataFrame, quarantine: str) -> DataF
 
 def embed_files(files: DataFrame, network: Network, location: str) -> DataFrame:
     """Store the files' other columns with their label and either their ``features`` or their ``problem``."""
-    with runtime.temporary_folder(files.sparkSession, "spool") as spool:
-        source = ImageFiles.from_table(with_label(files), spool)
+    with ImageFiles.from_table(with_label(files)) as source:
         return write_parquet(source.measure(features=network_output(F.col("image"), network)), location)
 
 
@@ -88,7 +88,8 @@ def sync_tree_and_features(
         images = changes.where(tree.holds("path")).select("path", "content")
         embedded = embed_files(images, network, runtime.new_folder(spark, "embedded"))
         undecodable = F.col("problem").isNotNull()
-        write_parquet(embedded.where(undecodable).select("path", "label", "problem"), outputs.quarantine("changed_images"))
+        rejects = embedded.where(undecodable).select("path", "label", "problem")
+        write_parquet(rejects, outputs.quarantine("changed_images"))
         table.upsert(embedded.withColumn("deleted", undecodable))
         write_files(changes, tree.root)
     action = F.when(F.col("existed"), "updated").otherwise("inserted").alias("action")

@@ -13,7 +13,7 @@ from pixelfold.operators.pca import N_COMPONENTS, check_component_count
 from pixelfold.plans.extraction import Extraction, extract_features
 from pixelfold.plans.outputs import Outputs
 from pixelfold.plans.reduction import Reduction, export, reduce_features
-from pixelfold.plans.resumable import ResumableExtraction
+from pixelfold.plans.resumable import ResumableExtraction, Slicing
 from pixelfold.plans.staging import Staging, stage_archives
 from pixelfold.sources.archives import DATASET_FOLDERS
 from pixelfold.sources.networks import Network, output_width
@@ -63,17 +63,17 @@ def run(
     network: Network,
     n_components: int = N_COMPONENTS,
     single_file: bool = True,
-    resumable_slices: int | None = None,
+    slicing: Slicing | None = None,
 ) -> Run:
     """Write ``Results``, ``Results_PCA`` and ``Results_CSV`` under ``output``, and check that they agree.
 
-    With ``resumable_slices``, features are committed in that many slices, and calling this again after a stop
-    extracts only what is missing.
+    With ``slicing``, features are committed slice by slice, and calling this again after a stop extracts only what
+    is missing.
     """
     outputs, width = Outputs(output), output_width(network)
     check_component_count(n_components, width)
-    if resumable_slices:
-        extraction = ResumableExtraction(spark, tree, outputs, network, resumable_slices).finish()
+    if slicing:
+        extraction = ResumableExtraction(spark, tree, outputs, network, slicing).finish()
     else:
         extraction = extract_features(spark, tree, outputs, network)
     reduction = reduce_features(extraction.features, width, outputs, n_components)

@@ -10,6 +10,7 @@ from pixelfold.operators.pca import N_COMPONENTS
 from pixelfold.operators.recognition import split_by_path
 from pixelfold.plans.transfer import train_and_evaluate
 from pixelfold.queries.inputs import USABLE_SCORES_SQL, new_outputs, usable_features, usable_scores
+from pixelfold.sources.tables import materialize
 
 SCORE_VALUES_SQL = f"""
 SELECT label, training, unnest(v) AS x, (generate_subscripts(v, 1) - 1)::INT AS component FROM ({USABLE_SCORES_SQL})
@@ -159,6 +160,6 @@ def classifier_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's test accuracy with several numbers of components, to choose how many to keep."""
-    training, test = split_by_path(usable_features(spark, data_dir))
-    reducer = pca.fit_reducer(training, n_components=max(recognition.COMPONENT_COUNTS))
-    return recognition.compare_component_counts(pca.project(training, reducer), pca.project(test, reducer))
+    features = usable_features(spark, data_dir)
+    reducer = pca.fit_reducer(split_by_path(features)[0], n_components=max(recognition.COMPONENT_COUNTS))
+    return recognition.compare_component_counts(*split_by_path(materialize(pca.project(features, reducer), "scores")))

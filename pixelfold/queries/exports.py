@@ -49,7 +49,8 @@ FROM ({USABLE_SCORES_SQL}) GROUP BY 1
 
 def export_csv_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the usable rows as one CSV folder per class; returns each class's rows and checksum as read back."""
-    exported = wide_csv.write_csv_by_class(usable_scores(spark, data_dir), new_outputs(spark, "export").csv, N_COMPONENTS)
+    location = new_outputs(spark, "export").csv
+    exported = wide_csv.write_csv_by_class(usable_scores(spark, data_dir), location, N_COMPONENTS)
     checksum = F.sum(vectors.absolute_sum(F.array(*SCORE_NAMES)))
     return exported.groupBy("label").agg(F.count("*").alias("n_rows"), checksum.alias("abs_sum"))
 
@@ -57,7 +58,8 @@ def export_csv_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_WIDE_CSV_SQL = rf"""
 WITH split AS (
     SELECT *, regexp_extract(line_text, '^("([^"\\]|\\.)*"|[^,]*)') AS head,
-           [regexp_replace(field, '^"(.*)"$', '\1') FOR field IN string_split(line_text[length(head) + 2:], ',')] AS fields
+           string_split(line_text[length(head) + 2:], ',') AS raw_fields,
+           [regexp_replace(field, '^"(.*)"$', '\1') FOR field IN raw_fields] AS fields
     FROM export_lines WHERE line_text NOT IN ('', 'label,{",".join(SCORE_NAMES)}')
 )
 SELECT export_path, line_no,

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions import paths
 from pixelfold.operators import approximate, pca, quantiles, scaling, validation, variance
+from pixelfold.operators.mllib import StandardizedPCA
 from pixelfold.operators.pca import N_COMPONENTS
 from pixelfold.operators.recognition import split_by_path
 from pixelfold.plans import reduction
@@ -106,6 +108,13 @@ def reduce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduction.reduce_features(features, FEATURE_WIDTH, new_outputs(spark, "reduction")).reduced
 
 
+def reduce_ml_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scores through the MLlib stage: from arrays to ML vectors, reduced, and back to float arrays."""
+    features = usable_features(spark, data_dir).withColumn("features", array_to_vector("features"))
+    reduced = StandardizedPCA().fit(features).transform(features)
+    return reduced.select("path", "label", vector_to_array("pca_features", "float32").alias("pca_features"))
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the stored features, write and check both exports, and sum the run up in one row."""
     features, outputs = read_table(spark, data_dir, "image_features"), new_outputs(spark, "reduction")
@@ -152,7 +161,10 @@ def pca_sampled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components fitted on a sample, with the variance of all rows along each."""
     reducer, n_sampled = approximate.fit_on_sample(usable_features(spark, data_dir))
     return variance.components_table(spark, reducer).select(
-        "component", F.lit(n_sampled).cast("bigint").alias("n_sampled"), "loadings", F.col("eigenvalue").alias("variance")
+        "component",
+        F.lit(n_sampled).cast("bigint").alias("n_sampled"),
+        "loadings",
+        F.col("eigenvalue").alias("variance"),
     )
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold import runtime
+from pixelfold import runtime, storage
+from pixelfold.functions import paths
 from pixelfold.operators import dataset
 from pixelfold.plans import staging, sync
 from pixelfold.queries.inputs import SCANNED_FILES_SQL, TEST_FOLDER, TRAINING_FOLDER, image_tree, new_outputs
+from pixelfold.sources.archives import DATASET_FOLDERS
 from pixelfold.sources.tables import read_table
-from pixelfold.sources.tree import read_files
+from pixelfold.sources.tree import count_files, read_files
 
 FILE_SCAN_SQL = f"""
 SELECT path, label, modification_time, length, sha256(content) AS sha256
@@ -62,6 +64,20 @@ def class_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.class_split_counts(read_table(spark, data_dir, "image_files"), TRAINING_FOLDER, TEST_FOLDER)
 
 
+STORED_FILE_COUNTS_SQL = f"""
+SELECT dataset, count(path) AS n_files
+FROM unnest({list(DATASET_FOLDERS)}) folders(dataset) LEFT JOIN image_files ON starts_with(path, dataset || '/')
+GROUP BY dataset
+"""
+
+
+def stored_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the files really stored under each dataset folder, whatever their name or size, as a check on staging."""
+    root = image_tree(spark, data_dir, folder="").root
+    counts = count_files(spark, [storage.join(root, folder) for folder in DATASET_FOLDERS])
+    return counts.select(paths.segment("root", -1).alias("dataset"), "n_files")
+
+
 def rebalance_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the training images evenly over the partitions for inference, and report what each one holds."""
     files = dataset.scanned_files(read_table(spark, data_dir, "image_files"), TRAINING_FOLDER)
@@ -101,7 +117,7 @@ FROM decided
 def sync_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synchronise the uploads into a copy of the stored files, copying only what is new or changed."""
     target = sync.file_table(spark, runtime.new_folder(spark, "files"))
-    target.upsert(read_table(spark, data_dir, "image_files"))
+    target.insert(read_table(spark, data_dir, "image_files"))
     quarantine = new_outputs(spark, "sync").quarantine("uploads")
     files = sync.sync_table(target, read_table(spark, data_dir, "image_uploads"), quarantine)
     return files.select("path", "action", "modification_time", "length", "sha256")

@@ -21,8 +21,8 @@ INNER_LAYER = "bottleneck"
 
 def _report_on_files(spark: SparkSession, data_dir: str, report: Callable[[ImageFiles], DataFrame]) -> DataFrame:
     files = runtime.spread(dataset.scanned_files(read_table(spark, data_dir, "image_files")))
-    with runtime.temporary_folder(spark, "spool") as spool:
-        return materialize(report(ImageFiles.from_table(files, spool)), "report")
+    with ImageFiles.from_table(files) as source:
+        return materialize(report(source), "report")
 
 
 def image_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def image_validation(spark: SparkSession, data_dir: str, strict: bool = False) -
     """Quarantine the corrupt, grey and four-channel training files. ``strict`` fails instead, naming one."""
     files = runtime.spread(dataset.scanned_files(read_table(spark, data_dir, "image_files"), TRAINING_FOLDER))
     quarantine = new_outputs(spark, "validation").quarantine("images")
-    with runtime.temporary_folder(spark, "spool") as spool:
-        return validate_images(ImageFiles.from_table(files, spool), quarantine, strict)
+    with ImageFiles.from_table(files) as source:
+        return validate_images(source, quarantine, strict)
 
 
 def decoded_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ from pixelfold import runtime
 from pixelfold.functions import vectors
 from pixelfold.operators import inference, pca
 from pixelfold.plans import extraction, reduction, sync, transfer, whole_run
-from pixelfold.plans.resumable import ResumableExtraction
+from pixelfold.plans.resumable import ResumableExtraction, Slicing
 from pixelfold.queries.images import decoded_images
 from pixelfold.queries.inputs import TEST_FOLDER, TRAINING_FOLDER, feature_network, image_tree, new_outputs
 from pixelfold.sources.networks import Network, output_width
 from pixelfold.sources.tables import read_table, write_parquet
 from pixelfold.sources.tree import FileTree
 
-RESUMABLE_SLICES = 2
+HALVES = Slicing(2)
 
 
 def _with_score_norm(reduced: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def _with_score_norm(reduced: DataFrame) -> DataFrame:
 def extract_features(spark: SparkSession, data_dir: str, network: Network | None = None) -> DataFrame:
     """Store a labelled feature vector for every training image, by the given network or else the data folder's."""
     network = network or feature_network(spark, data_dir)
-    extracted = extraction.extract_features(spark, image_tree(spark, data_dir), new_outputs(spark, "extraction"), network)
+    tree, outputs = image_tree(spark, data_dir), new_outputs(spark, "extraction")
+    extracted = extraction.extract_features(spark, tree, outputs, network)
     return extracted.features.withColumn("feature_norm", vectors.norm("features"))
 
 
@@ -56,11 +57,11 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the length of every image's scores, and the ``attempt`` that extracted its features.
     """
     tree, network, outputs = image_tree(spark, data_dir), feature_network(spark, data_dir), new_outputs(spark, "run")
-    first_start = ResumableExtraction(spark, tree, outputs, network, RESUMABLE_SLICES)
+    first_start = ResumableExtraction(spark, tree, outputs, network, HALVES)
     for stored in first_start.steps():
         if not stored.where(F.col("problem").isNull()).isEmpty():
             break
-    reduced = whole_run.run(spark, tree, outputs.root, network, resumable_slices=RESUMABLE_SLICES).reduction.reduced
+    reduced = whole_run.run(spark, tree, outputs.root, network, slicing=HALVES).reduction.reduced
     attempts = first_start.progress.read().select("path", "attempt")
     return _with_score_norm(reduced).drop("pca_features").join(attempts, "path")
 
@@ -70,7 +71,7 @@ def merge_changed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tree = FileTree(image_tree(spark, data_dir, folder="").root, TRAINING_FOLDER)
     network, outputs = feature_network(spark, data_dir), new_outputs(spark, "merge")
     table = sync.feature_table(spark, runtime.new_folder(spark, "features"))
-    table.upsert(extraction.extract_features(spark, tree, outputs, network).features)
+    table.insert(extraction.extract_features(spark, tree, outputs, network).features)
     merged = sync.sync_tree_and_features(tree, table, read_table(spark, data_dir, "image_uploads"), network, outputs)
     return merged.select("path", "label", "features", vectors.norm("features").alias("feature_norm"), "action")
 

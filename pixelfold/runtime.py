@@ -9,7 +9,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -24,6 +24,14 @@ from pixelfold.batches import arrow_schema, to_batches
 
 MAX_BROADCAST_BYTES = 512 * 2**20
 
+# Settings for rows that are wide and costly. Small Arrow batches let the JVM read while Python computes, and a low
+# charge for opening a file lets a small table use more cores.
+WIDE_ROW_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -69,10 +77,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def defaults(spark: SparkSession, values: Mapping[str, str] = WIDE_ROW_SETTINGS) -> AbstractContextManager[None]:
+    """Like :func:`settings`, but whatever the caller has set stays in force."""
+    return settings(spark, {key: value for key, value in values.items() if spark.conf.get(key, None) is None})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a ``with`` block. The lineage stays, so blocks lost with an executor are recomputed."""
-    rows.persist()
+    with defaults(rows.sparkSession):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -98,7 +112,7 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def batch_udf(function: Callable[..., pa.Array], return_type: str, evaluate_once: bool = False) -> Callable[..., Column]:
+def batch_udf(function: Callable, return_type: str, evaluate_once: bool = False) -> Callable[..., Column]:
     """A column function that runs on Arrow batches.
 
     ``evaluate_once`` is for costly functions: it keeps the optimiser from copying the call into later expressions

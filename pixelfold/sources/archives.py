@@ -38,7 +38,15 @@ ENCRYPTED_FLAG = 0x1
 UTF8_NAME_FLAG = 0x800
 
 CHUNK_BYTES = 2**20
-FORMAT_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, ValueError, NotImplementedError)
+FORMAT_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    ValueError,
+    NotImplementedError,
+)
 
 
 def find_archives(spark: SparkSession, location: str, pattern: str = "*.zip") -> DataFrame:

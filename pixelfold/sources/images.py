@@ -6,16 +6,30 @@ each image, and only that leaves the task that decoded it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold import storage
+from pixelfold import runtime
 from pixelfold.functions import formats, pixels
 from pixelfold.sources.tables import materialize
 from pixelfold.sources.tree import FileTree, read_files, write_files
 
+# Spark lists in parallel from 33 folders on.
+SPOOL_FOLDER_BITS = 6
+
+
+def decoding(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a ``with`` block whose actions decode images.
+
+    The image source generates the code for its one row anew for every file, which takes three times as long as
+    decoding a small picture. Interpreting expressions instead costs next to nothing at one row per image.
+    """
+    return runtime.defaults(spark, {"spark.sql.codegen.factoryMode": "NO_CODEGEN"})
+
 
 def decode_tree(spark: SparkSession, tree: FileTree) -> DataFrame:
     """path, label and ``image`` of every file, as the decoder gives it. Files cut short may look valid here."""
@@ -64,18 +78,19 @@ class ImageFiles:
         return cls(read_files(spark, tree), decode_tree(spark, tree), F.col("path"))
 
     @classmethod
-    def from_table(cls, files: DataFrame, spool: str) -> ImageFiles:
-        """Decode bytes held in a table. The decoder reads only files, so they are first written to ``spool``.
+    @contextmanager
+    def from_table(cls, files: DataFrame) -> Iterator[ImageFiles]:
+        """Decode bytes held in a table. Results must be stored within the ``with`` block.
 
-        The folder must be new, visible to all executors, and stay until the results are stored.
+        The decoder reads only files, so for that time the executors spool the bytes to the shared folder.
         """
         spark = files.sparkSession
-        digest = F.sha2("path", 256)
-        name = F.concat(digest.substr(1, 1), F.lit("/"), digest)
-        whole = files.where(formats.container_problem("content").isNull())
-        storage.make_folder(spark, spool)
-        write_files(whole.withColumns({"path": name, "modification_time": F.lit(None).cast("timestamp")}), spool)
-        return cls(files, decode_tree(spark, FileTree(spool, pattern="*")), name)
+        name = F.concat_ws("/", F.shiftrightunsigned(F.xxhash64("path"), 64 - SPOOL_FOLDER_BITS), F.sha2("path", 256))
+        copies = files.select(name.alias("path"), F.lit(None).cast("timestamp").alias("modification_time"), "content")
+        with runtime.temporary_folder(spark, "spool") as spool:
+            write_files(copies, spool)
+            with decoding(spark):
+                yield cls(files, decode_tree(spark, FileTree(spool, pattern="*")), name)
 
     def where_path(self, condition: Column) -> ImageFiles:
         """The files of a tree whose ``path`` meets a condition. The others are never opened."""
@@ -101,7 +116,8 @@ class ImageFiles:
             formats.declared_channels("content").alias("_declared_channels"),
         )
         problem = F.coalesce("problem", F.when(F.col("nchannels").isNull(), "damaged"))
-        results = {"nchannels": F.coalesce("_declared_channels", "nchannels")} | {name: F.col(name) for name in measures}
+        channels = F.coalesce("_declared_channels", "nchannels")
+        results = {"nchannels": channels} | {name: F.col(name) for name in measures}
         # Spark sizes the measures by the encoded files, which would let it broadcast far more than it thinks.
         return checked.join(measured.hint("merge"), "_decoded_at", "left").select(
             *kept,

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from pixelfold import storage
 from pixelfold.batches import small_table
 from pixelfold.operators.grouping import top_per_group
-from pixelfold.sources.tables import counted, read_parquet
+from pixelfold.sources.tables import counted, write_parquet
 
 MAX_PARTS = 8
 
@@ -36,7 +36,7 @@ class KeyedTable:
 
     @property
     def version(self) -> int:
-        """How many upserts have been committed."""
+        """How many changes have been committed."""
         commits = storage.list_names(self.spark, storage.join(self.location, "commits"))
         return int(commits[-1].removesuffix(".json")) if commits else 0
 
@@ -51,20 +51,26 @@ class KeyedTable:
 
         A row whose optional ``deleted`` column is true removes its key.
         """
-        version = self.version
-        deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        columns = (F.col(field.name).cast(field.dataType) for field in self._fields)
-        part = self._write_part(rows.select(*columns, deleted.alias("deleted")))
+        version, part = self.version, self._write_part(rows)
+        if part["n_rows"]:
+            self._publish(version + 1, self._compacted([*self._parts(version), part]))
+        return self._read_part(part)
+
+    def insert(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`upsert` for keys that the table has never held. These join the first part and need no merging."""
+        version, part = self.version, self._write_part(rows)
         if part["n_rows"]:
-            parts = self._compacted([*self._parts(version), part])
-            storage.publish_bytes(self.spark, self._commit(version + 1), json.dumps(parts).encode())
+            first, *later = self._parts(version) or [{"folders": [], "n_rows": 0}]
+            self._publish(version + 1, [{name: first[name] + part[name] for name in part}, *later])
         return self._read_part(part)
 
     def unused_parts(self) -> list[str]:
         """Folders that the current version does not need, for a retention job to clear while no writer runs."""
-        used = {part["name"] for part in self._parts(self.version)}
-        names = storage.list_names(self.spark, storage.join(self.location, "parts"))
-        return [storage.join(self.location, "parts", name) for name in names if name not in used]
+        used = {name for part in self._parts(self.version) for name in part["folders"]}
+        return [self._folder(name) for name in storage.list_names(self.spark, self._folder()) if name not in used]
+
+    def _folder(self, name: str = "") -> str:
+        return storage.join(self.location, "parts", name)
 
     def _commit(self, version: int) -> str:
         return storage.join(self.location, "commits", f"{version:010d}.json")
@@ -72,22 +78,28 @@ class KeyedTable:
     def _parts(self, version: int) -> list[dict]:
         return json.loads(storage.read_bytes(self.spark, self._commit(version))) if version else []
 
+    def _publish(self, version: int, parts: list[dict]) -> None:
+        storage.publish_bytes(self.spark, self._commit(version), json.dumps(parts).encode())
+
     def _read_part(self, part: dict) -> DataFrame:
-        location = storage.join(self.location, "parts", part["name"])
-        return read_parquet(self.spark, location, f"{self._schema}, deleted boolean")
+        folders = (storage.literal(self._folder(name)) for name in part["folders"])
+        return self.spark.read.schema(f"{self._schema}, deleted boolean").parquet(*folders)
 
     def _write_part(self, rows: DataFrame) -> dict:
+        deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
+        columns = (F.col(field.name).cast(field.dataType) for field in self._fields)
+        rows, written = counted(rows.select(*columns, deleted.alias("deleted")))
         name = uuid.uuid4().hex
-        rows, written = counted(rows)
-        rows.write.parquet(storage.join(self.location, "parts", name))
-        return {"name": name, "n_rows": written.get["n_rows"]}
+        write_parquet(rows, self._folder(name))
+        return {"folders": [name], "n_rows": written.get["n_rows"]}
 
     def _overlay(self, parts: list[dict]) -> DataFrame:
         """The newest row of each key. The first and largest part is only filtered, so it need not be shuffled."""
         base, *later = map(self._read_part, parts)
         if not later:
             return base
-        changes = reduce(DataFrame.unionByName, (part.withColumn("_part_no", F.lit(no)) for no, part in enumerate(later)))
+        numbered = (part.withColumn("_part_no", F.lit(number)) for number, part in enumerate(later))
+        changes = reduce(DataFrame.unionByName, numbered)
         newest = top_per_group(changes, self._keys, [F.desc("_part_no")]) if len(later) > 1 else changes
         return newest.drop("_part_no").unionByName(base.join(changes.select(self._keys), self._keys, "left_anti"))
 

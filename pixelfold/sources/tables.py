@@ -39,6 +39,7 @@ SCHEMAS = {
 }
 
 FILES_PER_BATCH = 1000
+LEGACY_LAYOUT = {"spark.sql.parquet.writeLegacyFormat": "true"}
 
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
@@ -54,7 +55,9 @@ def read_features(spark: SparkSession, location: str) -> DataFrame:
     return read_parquet(spark, location, FEATURES_SCHEMA)
 
 
-def stream_parquet(spark: SparkSession, location: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, location: str, schema: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Read a Parquet file, or a folder that keeps receiving them, as a stream. No file is too old to count."""
     # A plain path must be a folder for a stream. As a glob with one alternative, it may be a file as well.
     folder, slash, name = storage.literal(location.rstrip("/")).rpartition("/")
@@ -73,7 +76,7 @@ def write_parquet(rows: DataFrame, location: str, legacy: bool = False) -> DataF
     ``legacy`` chooses the list layout that older Hive and Impala readers need. Spark takes it only from the session.
     """
     spark = rows.sparkSession
-    with runtime.settings(spark, {"spark.sql.parquet.writeLegacyFormat": "true"} if legacy else {}):
+    with runtime.defaults(spark), runtime.settings(spark, LEGACY_LAYOUT if legacy else {}):
         rows.write.mode("overwrite").parquet(location)
     return read_parquet(spark, location, rows.schema)
 

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import itertools
 import os
 import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold import runtime, storage
+from pixelfold.batches import small_table
 from pixelfold.functions import paths
+from pixelfold.sources.tables import read_parquet, write_parquet
 
+VERSION_FIELDS = "modification_time timestamp, length bigint"
 # Spark charges 4 MiB for opening a file, so a partition holds only about 32 small pictures. Tasks take several.
 PARTITIONS_PER_TASK = 32
+FOLDERS_PER_TASK = 256
+# On a mounted file system Hadoop looks for a checksum file beside each file, and fails if the name has a colon.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 @dataclass(frozen=True)
@@ -45,7 +52,7 @@ class FileTree:
         location = paths.decode_uri("_metadata.file_path")
         root = storage.qualify(spark, self.root).rstrip("/") + "/"
         files = (
-            reader.load(storage.literal(storage.join(self.root, self.folder)))
+            reader.load(storage.literal(storage.join(self.root, self.folder)), **NO_CHECKSUM_FILES)
             .select(
                 F.substr(location, F.lit(len(root) + 1)).alias("path"),
                 paths.parent_name(location).alias("label"),
@@ -56,21 +63,23 @@ class FileTree:
         )
         return files.coalesce(runtime.packed_task_count(files, PARTITIONS_PER_TASK))
 
+    def list(self, spark: SparkSession) -> DataFrame:
+        """The rows of :func:`read_files` without content, for a tree with more files than Spark's index can hold."""
+        top = storage.qualify(spark, storage.join(self.root, self.folder))
+        files = list_files(spark, [top]).select(
+            F.concat_ws("/", F.lit(self.folder.strip("/") or None), "path").alias("path"),
+            paths.parent_name(F.concat_ws("/", "root", "path")).alias("label"),
+            F.date_trunc("millisecond", "modification_time").alias("modification_time"),
+            "length",
+        )
+        return files.where(self.holds("path") & (F.col("length") > 0))
+
 
 def read_files(spark: SparkSession, tree: FileTree) -> DataFrame:
     """One row per file: path, label, modification_time, length, content. Bytes are read only if selected."""
     return tree.scan(spark, "binaryFile", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
-def count_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
-    """``root`` and ``n_files`` for each root, counting the files of any extension that a scan can see."""
-    counts = (
-        read_files(spark, FileTree(root, pattern="*")).select(F.lit(root).alias("root"), F.count("*").alias("n_files"))
-        for root in roots
-    )
-    return reduce(DataFrame.unionByName, counts)
-
-
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop location, for use in tasks."""
     scheme, _, rest = location.partition(":")
@@ -93,6 +102,11 @@ class Folder:
             raise ValueError(f"{path!r} is not a plain relative path")
         return posixpath.join(self._root, path)
 
+    def children(self, path: str) -> list[fs.FileInfo]:
+        """What lies directly in a subfolder, or in this folder for the empty path."""
+        folder = self._resolve(path) if path else self._root
+        return self._filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+
     def info(self, path: str) -> fs.FileInfo:
         return self._filesystem.get_file_info(self._resolve(path))
 
@@ -146,6 +160,45 @@ def restore_tree(files: DataFrame, root: str, folder: str) -> FileTree:
     return FileTree(root, folder)
 
 
+def _version(info: fs.FileInfo) -> dict:
+    return {"modification_time": info.mtime_ns // 1000, "length": info.size}
+
+
+def _list_folders(folders: Iterator[dict]) -> Iterator[dict]:
+    open_folder = functools.cache(Folder)
+    for folder in folders:
+        for info in open_folder(folder["location"]).children(folder["path"]):
+            entry = folder | {"path": posixpath.join(folder["path"], info.base_name)}
+            yield entry | _version(info) if info.is_file else entry
+
+
+def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+    """root, path, modification_time and length of every file under the roots, hidden and empty ones too.
+
+    Executors list one level of folders at a time into a table, so no machine ever holds the whole listing.
+    """
+    folder_schema = "root string, location string, path string"
+    schema = f"{folder_schema}, {VERSION_FIELDS}"
+    locations = [storage.qualify(spark, root) for root in roots]
+    folders, n_folders = small_table(spark, folder_schema, root=list(roots), location=locations, path=""), len(roots)
+    listing, is_folder = runtime.new_folder(spark, "listing"), F.col("length").isNull()
+    for depth in itertools.count():
+        n_tasks = max(min(n_folders, spark.sparkContext.defaultParallelism), n_folders // FOLDERS_PER_TASK)
+        found = Observation()
+        entries = runtime.map_records(folders.repartition(n_tasks), _list_folders, schema)
+        entries = write_parquet(entries.observe(found, F.count_if(is_folder).alias("n")), f"{listing}/depth={depth}")
+        folders, n_folders = entries.where(is_folder).select("root", "location", "path"), found.get["n"]
+        if not n_folders:
+            return read_parquet(spark, listing, schema).where(~is_folder).drop("location", "depth")
+
+
+def count_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+    """``root`` and ``n_files`` for each root, counting files of every name and size at any depth."""
+    every_root = small_table(spark, "root string", root=list(roots))
+    files = list_files(spark, roots).unionByName(every_root, allowMissingColumns=True)
+    return files.groupBy("root").agg(F.count("length").alias("n_files"))
+
+
 def look_up_files(wanted: DataFrame, root: str) -> DataFrame:
     """path, modification_time and length of the wanted paths that exist, without listing the tree."""
     location = storage.qualify(wanted.sparkSession, root)
@@ -154,9 +207,9 @@ def look_up_files(wanted: DataFrame, root: str) -> DataFrame:
         folder = Folder(location)
         for file in files:
             if (info := folder.info(file["path"])).is_file:
-                yield file | {"modification_time": info.mtime_ns // 1000, "length": info.size}
+                yield file | _version(info)
 
-    return runtime.map_records(wanted.select("path"), look_up, "path string, modification_time timestamp, length bigint")
+    return runtime.map_records(wanted.select("path"), look_up, f"path string, {VERSION_FIELDS}")
 
 
 def fetch_files(wanted: DataFrame, root: str) -> DataFrame:

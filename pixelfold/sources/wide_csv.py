@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold import storage
 
-DIALECT = {"header": True, "escape": "\\", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {"escape": "\\", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+SINGLE_FILE_NAME = "part-00000.csv"
 
 # What a well-formed line is made of. Spark's own parser is laxer and takes "1f" or "0x1p3" for numbers.
 LABEL_PATTERN = r'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?!")[^,]*+)'
@@ -40,30 +42,45 @@ def to_wide(
 
 def read_csv(spark: SparkSession, location: str, n_scores: int, multi_line: bool = False) -> DataFrame:
     """Read an export. ``multi_line`` allows line breaks in labels, at the price of one task per file."""
-    reader = spark.read.schema(wide_schema(n_scores)).options(**DIALECT, mode="FAILFAST", recursiveFileLookup=True)
+    reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST", recursiveFileLookup=True)
     if multi_line:
         reader = reader.options(multiLine=True, lineSep="\n")
-    return reader.csv(storage.literal(location))
+    return reader.csv(storage.literal(location), wide_schema(n_scores))
 
 
-def _write(wide: DataFrame, location: str, n_scores: int, folders: Sequence[str] = ()) -> DataFrame:
+def _export(wide: DataFrame, location: str, n_scores: int, write: Callable[[DataFrame, str], None]) -> DataFrame:
     labels = Observation()
-    observed = wide.observe(labels, F.count_if(F.col("label").rlike("[\r\n]")).alias("n_multi_line"))
-    writer = observed.write.mode("overwrite").options(**DIALECT, lineSep="\n", partitionOverwriteMode="static")
-    writer.partitionBy(*folders).csv(location)
+    write(wide.observe(labels, F.count_if(F.col("label").rlike("[\r\n]")).alias("n_multi_line")), location)
     return read_csv(wide.sparkSession, location, n_scores, multi_line=labels.get["n_multi_line"] > 0)
 
 
+def _write_many_files(wide: DataFrame, location: str, folders: Sequence[str] = ()) -> None:
+    writer = wide.write.mode("overwrite").options(**DIALECT, header=True, lineSep="\n", partitionOverwriteMode="static")
+    writer.partitionBy(*folders).csv(location)
+
+
+def _write_one_file(wide: DataFrame, location: str) -> None:
+    """All tasks format lines; the one task that a single file allows only copies them out."""
+    spark = wide.sparkSession
+    lines = wide.select(F.to_csv(F.struct("*"), DIALECT).alias("line"))
+    # The header goes in front of whichever row comes first. One row without a line makes sure that there is one.
+    at_least_one = lines.union(spark.range(1, numPartitions=1).select(F.lit(None)))
+    header = F.when(F.monotonically_increasing_id() == 0, ",".join(wide.columns))
+    text = at_least_one.repartition(1).select(F.concat_ws("\n", header, "line").alias("text"))
+    text.where(F.col("text") != "").write.mode("overwrite").text(location, compression="none", lineSep="\n")
+    (part,) = storage.list_names(spark, location)
+    storage.rename(spark, storage.join(location, part), storage.join(location, SINGLE_FILE_NAME))
+
+
 def write_csv(reduced: DataFrame, location: str, n_scores: int, single_file: bool = True) -> DataFrame:
     """Overwrite a folder with the wide form of label and pca_features, and return it as read back.
 
-    Labels lose the white space around them, and blank ones become null. One file needs one writing task; pass
-    ``single_file=False`` for a table too large for that.
+    Labels lose the white space around them, and blank ones become null. Pass ``single_file=False`` for a table too
+    large for one file.
     """
     label = F.nullif(F.btrim("label", F.lit(string.whitespace)), F.lit(""))
-    # Numbers become text before the shuffle, which leaves the single writer little to do but copy.
-    rows = reduced.select(label.alias("label"), F.col("pca_features").cast("array<string>"))
-    return _write(to_wide(rows.repartition(1) if single_file else rows, "pca_features", n_scores), location, n_scores)
+    wide = to_wide(reduced.withColumn("label", label), "pca_features", n_scores)
+    return _export(wide, location, n_scores, _write_one_file if single_file else _write_many_files)
 
 
 def _folder_name(label: Column) -> Column:
@@ -80,7 +97,7 @@ def write_csv_by_class(reduced: DataFrame, location: str, n_scores: int) -> Data
     label = F.nullif("label", F.lit(""))
     rows = reduced.select(label.alias("label"), _folder_name(label).alias("class"), "pca_features")
     wide = to_wide(rows.hint("rebalance", "class"), "pca_features", n_scores, keep=("label", "class"))
-    return _write(wide, location, n_scores, folders=["class"])
+    return _export(wide, location, n_scores, partial(_write_many_files, folders=["class"]))
 
 
 def parse_lines(lines: DataFrame, n_scores: int, text: str = "line_text") -> DataFrame:
@@ -93,7 +110,7 @@ def parse_lines(lines: DataFrame, n_scores: int, text: str = "line_text") -> Dat
     return (
         lines.where(~F.col(text).isin("", ",".join(["label", *names])))
         .withColumn("ok", F.col(text).rlike(well_formed))
-        .withColumn("_record", F.when(F.col("ok"), F.from_csv(text, wide_schema(n_scores), {"escape": "\\"})))
+        .withColumn("_record", F.when(F.col("ok"), F.from_csv(text, wide_schema(n_scores), DIALECT)))
         .withColumns(
             {
                 "label": F.col("_record.label"),

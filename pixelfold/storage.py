@@ -5,11 +5,17 @@ These helpers are for models and commit records. Bulk data always moves in Spark
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+# Bytes come back from a JVM call one by one. Above this size, a Spark job fetches them sooner.
+SMALL_FILE_BYTES = 2**20
+DELETING_THREADS = 8
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a folder's path or URI, skipping empty ones."""
@@ -57,6 +63,10 @@ def file_size(spark: SparkSession, location: str) -> int:
 
 
 def read_bytes(spark: SparkSession, location: str) -> bytes:
+    if file_size(spark, location) > SMALL_FILE_BYTES:
+        # Spark's reader gives no row for a hidden name, which then takes the slow way below.
+        if files := spark.read.format("binaryFile").load(literal(location)).select("content").collect():
+            return bytes(files[0].content)
     filesystem, path = _locate(spark, location)
     stream = filesystem.open(path)
     try:
@@ -75,13 +85,18 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a name that no other has."""
+    filesystem, path = _locate(spark, target)
+    if filesystem.exists(path) or not filesystem.rename(_locate(spark, source)[1], path):
+        raise FileExistsError(f"{target} was written by another job")
+
+
 def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. An existing file is never replaced."""
-    filesystem, path = _locate(spark, location)
-    draft = join(path.getParent().toString(), f".draft-{uuid.uuid4().hex}")
+    draft = join(posixpath.dirname(location) or ".", f".draft-{uuid.uuid4().hex}")
     write_bytes(spark, draft, content)
-    if filesystem.exists(path) or not filesystem.rename(_locate(spark, draft)[1], path):
-        raise FileExistsError(f"{location} was written by another job")
+    rename(spark, draft, location)
 
 
 class TemporaryFolder:
@@ -96,4 +111,7 @@ class TemporaryFolder:
         return self._location
 
     def __exit__(self, *_error) -> None:
+        with ThreadPoolExecutor(DELETING_THREADS) as pool:
+            children = self._filesystem.listStatus(self._path)
+            list(pool.map(lambda child: self._filesystem.delete(child.getPath(), True), children))
         self._filesystem.delete(self._path, True)

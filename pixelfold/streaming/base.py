@@ -16,6 +16,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,8 +45,7 @@ class StreamingJob(ABC):
         """Run a batch every ``interval``, such as ``"1 minute"``, or without one until all present input is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
-        defaults = {key: value for key, value in STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
-        with runtime.settings(self.spark, defaults):
+        with runtime.defaults(self.spark, runtime.WIDE_ROW_SETTINGS | STATE_ON_DISK):
             return writer.trigger(**trigger).start(checkpointLocation=self.location("Checkpoint"))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from pixelfold.streaming.base import StreamingJob
 
 PROGRESS_WINDOW = "1 hour"
 LATE_AFTER_SECONDS = 3600
+PROGRESS_SCHEMA = (
+    "window_start timestamp, dataset string, n_uploads bigint, n_failed bigint, n_late bigint, total_bytes bigint"
+)
 
 
 class UploadProgress(StreamingJob):
@@ -24,8 +27,7 @@ class UploadProgress(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "window_start timestamp, dataset string, n_uploads bigint, n_failed bigint, n_late bigint, total_bytes bigint"
-        self.progress = KeyedTable(spark, self.outputs.progress, schema, ["window_start", "dataset"])
+        self.progress = KeyedTable(spark, self.outputs.progress, PROGRESS_SCHEMA, ["window_start", "dataset"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay_micros = F.unix_micros("received_at") - F.unix_micros("modification_time")
@@ -67,7 +69,8 @@ class BucketStatus(StreamingJob):
         self.status = KeyedTable(spark, self.location("Status"), status, ["bucket_name"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*LISTING, "object_key").dropDuplicates().groupBy(LISTING).agg(F.count("*").alias("n_files"))
+        objects = stream.select(*LISTING, "object_key").dropDuplicates()
+        return objects.groupBy(LISTING).agg(F.count("*").alias("n_files"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.listing_sizes.upsert(batch).select("bucket_name")

@@ -51,8 +51,9 @@ def assert_scores(result, rows: list[dict], fit: Fit) -> None:
     assert_allclose(scores, fit.scores(column(rows, "features")), rtol=1e-6, atol=1e-6)
 
 
-def test_reduce_features(spark, data_dir, rows, fit):
-    assert_scores(features.reduce_features(spark, data_dir), rows, fit)
+@pytest.mark.parametrize("query", [features.reduce_features, features.reduce_ml_vectors])
+def test_reduce_features(spark, data_dir, rows, fit, query):
+    assert_scores(query(spark, data_dir), rows, fit)
 
 
 def test_project_test_split(spark, data_dir, rows, training_fit):
@@ -179,7 +180,8 @@ def test_component_count_selection(spark, data_dir, rows, training_fit):
     correct = {}
     for count in (2, 5, 10, 20, 50):
         known, unknown = (training_fit.scores(column(part, "features"), count) for part in (training, test))
-        correct[count] = (brute_force.nearest_mean(known, column(training, "label"), unknown) == column(test, "label")).sum()
+        predicted = brute_force.nearest_mean(known, column(training, "label"), unknown)
+        correct[count] = (predicted == column(test, "label")).sum()
     best = max(correct, key=correct.get)
     expected = [(count, len(test), n, n / len(test), count == best) for count, n in correct.items()]
     assert sorted(classes.component_count_selection(spark, data_dir).collect()) == expected

@@ -6,12 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from pixelfold import runtime
 from pixelfold.operators import approximate, pca, quantiles, scaling, summaries, variance
+from pixelfold.operators.mllib import StandardizedPCA
 from pixelfold.operators.pca import Moments, Reducer
 from pixelfold.operators.sampling import sample_rows
 from pixelfold.sources.model_files import load_model, save_model, to_bytes
@@ -49,6 +50,18 @@ def test_scores_and_variance_agree_with_mllib_up_to_sign(spark):
     assert_allclose(reducer.variance_ratios, model.stages[1].explainedVariance.toArray())
 
 
+def test_the_mllib_stage_is_fitted_saved_and_loaded_within_a_pipeline(spark, tmp_path):
+    fit = Fit(correlated(60, 8))
+    vectors = table_of(spark, fit.matrix).select("path", array_to_vector("features").alias("vector"))
+    stage = StandardizedPCA(k=3, inputCol="vector", outputCol="scores")
+    Pipeline(stages=[stage]).fit(vectors).save(str(tmp_path / "m"))
+    model = PipelineModel.load(str(tmp_path / "m"))
+    scored = model.transform(vectors).select("path", vector_to_array("scores").alias("scores"))
+    assert_allclose(matrix_of(scored, "scores"), fit.scores(fit.matrix, 3), atol=1e-10)
+    assert_allclose(model.stages[0].explainedVariance.toArray(), fit.eigenvalues[:3] / 8)
+    assert_allclose(model.stages[0].pc.toArray(), fit.components[:3].T, atol=1e-10)
+
+
 @pytest.mark.parametrize("partitions", [1, 11])
 def test_merging_through_deep_trees_changes_nothing(spark, monkeypatch, partitions):
     matrix = correlated(400, 12)
@@ -65,7 +78,8 @@ def test_groups_are_fitted_apart_even_if_one_holds_most_rows(spark, monkeypatch)
     groups = np.array(["hot"] * 170 + [None] * 20 + ["few"] * 9 + ["single"])
     table = spark.createDataFrame(pa.table({"group": groups, "label": groups, "features": matrix.tolist()}))
     monkeypatch.setattr(summaries, "FAN_IN", 2)
-    found = {row[0]: row[1:] for row in variance.summaries_by_group(table.repartition(7), "group", n_components=3).collect()}
+    result = variance.summaries_by_group(table.repartition(7), "group", n_components=3)
+    found = {row[0]: row[1:] for row in result.collect()}
     assert found.pop("single") == (1, 1, 0, None, None)
     assert found.keys() == {"hot", None, "few"}
     for group, summary in found.items():
@@ -143,7 +157,8 @@ def test_a_sampled_fit_keeps_nearly_all_variance(spark):
 
 def test_a_sample_has_its_size_is_uniform_and_ignores_partitioning(spark):
     first, second = (
-        [row.id for row in sample_rows(spark.range(50_000, numPartitions=n), "id", 1000, 50_000).collect()] for n in (1, 9)
+        [row.id for row in sample_rows(spark.range(50_000, numPartitions=n), "id", 1000, 50_000).collect()]
+        for n in (1, 9)
     )
     assert first == second
     assert len(set(first)) == 1000

@@ -114,7 +114,9 @@ def test_class_channel_stats(spark, data_dir, pictures):
         assert row[2:] == pytest.approx((len(groups[row.label]), len(values), values.mean(), std))
 
 
-@pytest.mark.parametrize(("query", "layer"), [(images.image_embed, "pooling"), (images.inner_layer_embed, "bottleneck")])
+@pytest.mark.parametrize(
+    ("query", "layer"), [(images.image_embed, "pooling"), (images.inner_layer_embed, "bottleneck")]
+)
 def test_embedding_of_decoded_images(spark, data_dir, layer_outputs, query, layer):
     assert_features(query(spark, data_dir), {key: value[layer] for key, value in layer_outputs.items()}, "image_id")
 
@@ -248,7 +250,7 @@ def test_archive_ingest(spark, data_dir, query):
 
 def test_archives_to_exports(spark, data_dir, features_of):
     staged = {path: data for path, (_, data) in brute_force.unpacked(read_rows(data_dir, "dataset_archives")).items()}
-    scanned = [path for path, data in staged.items() if path.startswith(TRAINING) and brute_force.is_scanned(path, data)]
+    scanned = [path for path in staged if path.startswith(TRAINING) and brute_force.is_scanned(path, staged[path])]
     features = matrix_of(features_of(staged))
     counts = len(staged), len(scanned), len(scanned) - len(features), len(features), len(set(labels_of(scanned)))
     (summary,) = runs.archives_to_exports(spark, data_dir).collect()

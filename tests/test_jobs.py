@@ -11,7 +11,7 @@ from pixelfold import cli, runtime
 from pixelfold.plans import reduction, sync, whole_run
 from pixelfold.plans.extraction import extract_features
 from pixelfold.plans.outputs import Outputs
-from pixelfold.plans.resumable import ResumableExtraction
+from pixelfold.plans.resumable import ResumableExtraction, Slicing
 from pixelfold.sources.model_files import load_model
 from pixelfold.sources.tree import FileTree, write_files
 from tests.support.brute_force import Fit
@@ -51,9 +51,9 @@ def assert_features(rows: dict[str, dict], pictures: dict[str, np.ndarray]) -> N
         assert_allclose(rows[path]["features"], expected_features(pixels), rtol=1e-4, atol=1e-5)
 
 
-@pytest.mark.parametrize("resumable_slices", [None, 3])
-def test_a_run_stores_three_outputs_that_agree_and_a_quarantine(spark, tree, outputs, network, resumable_slices):
-    done = whole_run.run(spark, tree, outputs.root, network, n_components=4, resumable_slices=resumable_slices)
+@pytest.mark.parametrize("slicing", [None, Slicing(3), Slicing(2, in_place=False)])
+def test_a_run_stores_three_outputs_that_agree_and_a_quarantine(spark, tree, outputs, network, slicing):
+    done = whole_run.run(spark, tree, outputs.root, network, n_components=4, slicing=slicing)
     features, reduced = stored(outputs.features), stored(outputs.reduced)
     assert_features(features, PICTURES)
     fit = Fit(np.array([features[path]["features"] for path in PICTURES]))
@@ -80,7 +80,7 @@ def test_an_empty_tree_gives_an_empty_feature_table(spark, tree, outputs, networ
 
 def test_a_restart_extracts_only_what_is_missing_or_changed(spark, tree, outputs, network):
     def start(model=network) -> ResumableExtraction:
-        return ResumableExtraction(spark, tree, outputs, model, n_slices=3)
+        return ResumableExtraction(spark, tree, outputs, model, Slicing(3))
 
     def attempts() -> dict[str, int]:
         return {path: row["attempt"] for path, row in by_key(start().progress.read()).items()}
@@ -143,7 +143,8 @@ def test_a_merge_inserts_updates_and_deletes_and_survives_a_stop(spark, tree, ou
     }
 
     version = table.version
-    assert {row.action for row in sync.sync_tree_and_features(tree, table, uploads, network, outputs).collect()} == {"kept"}
+    merged_again = sync.sync_tree_and_features(tree, table, uploads, network, outputs)
+    assert {row.action for row in merged_again.collect()} == {"kept"}
     assert table.version == version
 
 

@@ -12,6 +12,7 @@ CASES = [
     (files.scan_exclusions, files.SCAN_EXCLUSIONS_SQL),
     (files.dataset_profile, files.DATASET_PROFILE_SQL),
     (files.class_split_counts, files.CLASS_SPLIT_COUNTS_SQL),
+    (files.stored_file_counts, files.STORED_FILE_COUNTS_SQL),
     (files.sync_uploads, files.SYNC_UPLOADS_SQL),
     (listings.file_inventory, listings.FILE_INVENTORY_SQL),
     (listings.folder_inventory, listings.FOLDER_INVENTORY_SQL),

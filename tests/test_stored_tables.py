@@ -13,7 +13,7 @@ from pixelfold import storage
 from pixelfold.sources import keyed_table, wide_csv
 from pixelfold.sources.keyed_table import KeyedTable
 from pixelfold.sources.tables import check_row_counts, write_parquet
-from tests.support.tables import frame
+from tests.support.tables import frame, plan_of
 
 TROUBLE = [",", '"', "\\", " ", "#", "a", "\x01", "é", "\N{NO-BREAK SPACE}"]
 LEGACY_SETTING = "spark.sql.parquet.writeLegacyFormat"
@@ -98,6 +98,15 @@ def test_upserts_and_deletes_behave_like_a_dictionary_through_compactions(spark,
     assert table.unused_parts()
 
 
+def test_inserted_rows_are_read_without_a_join_and_can_be_replaced_later(spark, table):
+    for key in (1, 2):
+        table.insert(spark.createDataFrame([(key, 0)], "key int, value int"))
+    assert "Join" not in plan_of(table.read())
+    table.upsert(spark.createDataFrame([(2, 5)], "key int, value int"))
+    table.insert(spark.createDataFrame([(3, 0)], "key int, value int"))
+    assert sorted(table.read().collect()) == [(1, 0), (2, 5), (3, 0)]
+
+
 def test_a_failed_or_empty_upsert_leaves_the_old_table(spark, table):
     assert table.read().isEmpty()
     rows = spark.range(4, numPartitions=2).selectExpr("id AS key", "0 AS value")

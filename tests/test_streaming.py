@@ -21,7 +21,17 @@ from pixelfold.streaming.reduction import Projection, RunningReducer, RunningSca
 from tests.support.brute_force import Fit
 from tests.support.files import archive, picture, png, read_tree
 from tests.support.networks import expected_features
-from tests.support.tables import assert_same_rows, at, by_key, column, file_rows, rows_of, run_sql, to_arrow, write_tables
+from tests.support.tables import (
+    assert_same_rows,
+    at,
+    by_key,
+    column,
+    file_rows,
+    rows_of,
+    run_sql,
+    to_arrow,
+    write_tables,
+)
 
 MATRIX = np.random.default_rng(0).gamma(2, size=(30, 5)).astype(np.float32).astype(float)
 FEATURES = [(f"{index:02d}", "a", row) for index, row in enumerate(MATRIX.tolist())]
@@ -68,7 +78,8 @@ def expected_by_sql(folder: Path, table: str, batches: list[list[tuple]], sql: s
 
 def test_upload_progress_counts_late_repeats_once(spark, run_with_a_stop, tmp_path):
     first, failed = (1, "scaled/a", at(0.1), at(0.2), b"abc"), (2, "scaled/b", at(0.9), at(3), None)
-    batches = [[first, (3, "other", at(900), at(900), b"")], [failed, first], [failed, (4, "scaled/c", at(0), at(999), b"d")]]
+    recent, late = (3, "other", at(900), at(900), b""), (4, "scaled/c", at(0), at(999), b"d")
+    batches = [[first, recent], [failed, first], [failed, late]]
     job = run_with_a_stop(lambda folder: UploadProgress(spark, folder), "image_uploads", batches)
     expected = expected_by_sql(tmp_path, "image_uploads", batches, streams.UPLOAD_PROGRESS_SQL)
     assert_same_rows(job.result().toArrow(), expected)
@@ -78,8 +89,11 @@ def test_bucket_status_takes_rows_of_old_listings_late(spark, run_with_a_stop, t
     def listed(bucket: str, hour: int, keys: str) -> list[tuple]:
         return [(bucket, at(hour), key, 1, None) for key in keys]
 
-    batches = [listed("x", 3, "ab") + listed("y", 1, "a"), listed("x", 1, "a") + listed("z", 1, "ab"), listed("x", 2, "abcc")]
-    batches[2] += listed("x", 3, "bcd")
+    batches = [
+        listed("x", 3, "ab") + listed("y", 1, "a"),
+        listed("x", 1, "a") + listed("z", 1, "ab"),
+        listed("x", 2, "abcc") + listed("x", 3, "bcd"),
+    ]
     job = run_with_a_stop(lambda folder: BucketStatus(spark, folder), "bucket_listing", batches)
     expected = expected_by_sql(tmp_path, "bucket_listing", batches, streams.BUCKET_STATUS_SQL)
     assert_same_rows(job.result().toArrow(), expected)
@@ -91,7 +105,8 @@ def test_a_late_older_archive_overwrites_nothing(spark, run_with_a_stop, tmp_pat
         file_rows({"z.zip": archive([("scaled/b", b"z"), ("scaled/../x", b"")]), "bad.zip": b"no zip"}, hours=5),
         file_rows({"zz.zip": archive([("scaled/a", b"old"), ("scaled/b", b"old"), ("scaled/c", b"old")])}, hours=1),
     ]
-    job = run_with_a_stop(lambda folder: ArchiveIngest(spark, folder, str(tmp_path / "tree")), "dataset_archives", batches)
+    tree = str(tmp_path / "tree")
+    job = run_with_a_stop(lambda folder: ArchiveIngest(spark, folder, tree), "dataset_archives", batches)
     assert read_tree(tmp_path / "tree") == {"scaled/a": b"m", "scaled/b": b"z", "scaled/c": b"old"}
     assert [row.archive for row in job.result().orderBy("path").collect()] == ["m.zip", "z.zip", "zz.zip"]
     assert sorted(row.reason for row in job.quarantine.read().collect()) == ["unreadable", "unsafe"]

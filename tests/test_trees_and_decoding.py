@@ -1,6 +1,7 @@
 """Scanning folder trees and decoding what is in them. Every file here, sound or corrupted, is made up for the test."""
 
 import struct
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
@@ -14,7 +15,8 @@ from pixelfold.sources.tree import FileTree, Folder, count_files, open_location,
 from tests.support.files import bmp, jpeg, picture, png, read_tree, write_tree
 from tests.support.tables import at, by_key, file_rows, frame
 
-SCANNED = ["a b/1.jpg", "a b /1.jpg", "c/deep/2.jpg", "3.jpg", "k=v/4.jpg", "5%20+%/#?.jpg", "\U0001f34b/[6].jpg", "a:b/7.jpg"]
+SCANNED = ["a b/1.jpg", "a b /1.jpg", "c/deep/2.jpg", "3.jpg", "k=v/4.jpg", "5%20+%/#?.jpg", "\U0001f34b/[6].jpg"]
+SCANNED += ["a:b/12:30.jpg"]
 SKIPPED = ["c/2.JPG", "c/3.jpeg", "c/4.jpg.txt", "c/_5.jpg", "c/.6.jpg", "_h/7.jpg", ".h/8.jpg", "_k=v/9.jpg"]
 
 
@@ -75,8 +77,14 @@ def test_a_tree_knows_which_paths_its_scan_would_find(spark, root, pattern):
     assert by_key(held).keys() == by_key(read_files(spark, tree)).keys() != set()
 
 
-def test_count_files(spark, root):
-    assert dict(count_files(spark, [f"{root}/c", f"{root}/a b"]).collect()) == {f"{root}/c": 4, f"{root}/a b": 1}
+def test_counting_takes_in_hidden_and_empty_files(spark, root):
+    counts = {root: len(SCANNED + SKIPPED) + 1, f"{root}/c": 7, f"{root}/missing": 0}
+    assert dict(count_files(spark, list(counts)).collect()) == counts
+
+
+def test_listing_on_the_executors_finds_what_the_scan_finds(spark, root):
+    for tree in (FileTree(root), FileTree(root, "c", "*")):
+        assert by_key(tree.list(spark)) == by_key(read_files(spark, tree).drop("content"))
 
 
 def test_written_files_come_back_with_their_bytes_and_times(spark, tmp_path):
@@ -113,9 +121,8 @@ def test_local_locations_are_not_percent_decoded():
 @pytest.mark.parametrize("held_in", ["tree", "table"])
 def test_validation_names_each_problem(spark, samples, sample_tree, tmp_path, held_in):
     files = ImageFiles.in_tree(spark, sample_tree)
-    if held_in == "table":
-        files = ImageFiles.from_table(files.files, str(tmp_path / "spool"))
-    validate_images(files, str(tmp_path / "quarantine"))
+    with ImageFiles.from_table(files.files) if held_in == "table" else nullcontext(files) as source:
+        validate_images(source, str(tmp_path / "quarantine"))
     stored = {row.path: row.problem for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()}
     assert stored == {f"c/{name}.jpg": problem for name, (_, problem) in samples.items() if problem}
 
