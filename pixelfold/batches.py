@@ -65,7 +65,10 @@ def small_table(spark: SparkSession, ddl: str, **columns: Any) -> DataFrame:
 
 
 def collect_if_small(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table | None:
-    """All rows if they fit both bounds, else None. At most one row more than ``max_rows`` is ever fetched."""
+    """All rows if they fit both bounds, else None. At most one row more than ``max_rows`` is ever fetched.
+
+    This suits an aggregate, which it computes once. For a table that may be large, counting first is cheaper.
+    """
     head = rows.limit(max_rows + 1).toArrow()
     return head if head.num_rows <= max_rows and head.nbytes <= max_bytes else None
 

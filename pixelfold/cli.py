@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixelfold.operators.pca import N_COMPONENTS
 from pixelfold.plans import extraction, reduction, staging, transfer, whole_run
@@ -15,10 +17,11 @@ from pixelfold.plans.resumable import Slicing
 from pixelfold.sources.archives import DATASET_FOLDERS, find_archives
 from pixelfold.sources.images import ImageFiles
 from pixelfold.sources.networks import Network, load_network
-from pixelfold.sources.tables import FEATURE_WIDTH, read_features
+from pixelfold.sources.tables import FEATURE_WIDTH, read_features, write_parquet
 from pixelfold.sources.tree import FileTree, count_files
 
 SHOWN_ROWS = 50
+SHOWN_VALUES = 4
 
 OPTIONS = {
     "root": {"required": True, "help": "the top of the image tree; paths are reported relative to it"},
@@ -37,11 +40,17 @@ OPTIONS = {
     "many-csv-files": {"action": "store_true", "help": "write the CSV export as many files instead of one"},
     "slices": {"type": int, "help": "commit features in this many slices, so that a stopped run can be resumed"},
     "copy-slices": {"action": "store_true", "help": "with --slices, for a tree with too many files to index at once"},
+    "partitions": {"type": int, "help": "deal the images out to this many partitions before inference"},
+    "cache": {"action": "store_true", "help": "cache the features between the fit and the projection"},
+    "name": {"required": True, "help": "the module and name of a ready-made query, such as classes.knn_classify"},
+    "data": {"required": True, "help": "the folder that holds the standard tables"},
+    "save": {"help": "a Parquet table to overwrite with the whole result"},
     "strict": {"action": "store_true", "help": "fail on any problem file"},
 }
 TREE = ("root", "folder", "pattern")
 NETWORK = ("network", "layer")
 EXPORT = ("output", "components", "many-csv-files")
+RUN = (*TREE, *NETWORK, *EXPORT, "slices", "copy-slices", "partitions", "cache")
 
 
 def _tree(options: argparse.Namespace) -> FileTree:
@@ -57,6 +66,8 @@ def _run_options(options: argparse.Namespace) -> dict:
         "n_components": options.components,
         "single_file": not options.many_csv_files,
         "slicing": Slicing(options.slices, in_place=not options.copy_slices) if options.slices else None,
+        "partitions": options.partitions,
+        "cache": options.cache,
     }
 
 
@@ -132,9 +143,18 @@ def recognize(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"accuracy {evaluation.accuracy}; predictions in {outputs.predictions}"
 
 
+def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query and show its first rows, with vectors cut short."""
+    result = pkgutil.resolve_name(f"pixelfold.queries.{options.name}")(spark, options.data)
+    if options.save:
+        result = write_parquet(result, options.save)
+    vectors = [name for name, kind in result.dtypes if kind.startswith("array")]
+    return result.withColumns({name: F.slice(name, 1, SHOWN_VALUES) for name in vectors})
+
+
 COMMANDS: dict[Callable, tuple[str, ...]] = {
-    run: (*TREE, *NETWORK, *EXPORT, "slices", "copy-slices"),
-    deploy: ("archives", "keep", *TREE, *NETWORK, *EXPORT, "slices", "copy-slices"),
+    run: RUN,
+    deploy: ("archives", "keep", *RUN),
     audit: ("archives", "keep"),
     stage: ("archives", "keep", "root", "output"),
     count: ("roots",),
@@ -144,6 +164,7 @@ COMMANDS: dict[Callable, tuple[str, ...]] = {
     score: (*TREE, *NETWORK, "model", "output"),
     train: (*TREE, *NETWORK, "output", "components"),
     recognize: (*TREE, *NETWORK, "model", "output"),
+    query: ("name", "data", "save"),
 }
 
 

@@ -18,7 +18,7 @@ SEED = 0
 SAMPLE_SIZE = 5000
 PROJECTED_WIDTH = 256
 # The iterative fit refines this many directions per wanted component, and restarts after this many such blocks.
-OVERSAMPLING = 3
+OVERSAMPLING = 4
 BLOCKS_BEFORE_RESTART = 6
 
 

@@ -6,12 +6,13 @@ shuffle, and rows are never gathered by class.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelfold.functions import vectors
 from pixelfold.operators.grouping import attach_group_values, top_per_group
 from pixelfold.operators.neighbours import with_neighbours
+from pixelfold.sources.tables import materialize
 
 CLOSEST_CLASSES = 3
 TYPICAL_IMAGES = 5
@@ -40,7 +41,7 @@ def _with_distance_to_centre(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 def class_spread(rows: DataFrame, width: int) -> DataFrame:
     """Each class's size and centre, and the root mean square and the largest distance of its rows from the centre."""
-    classes = centroids(rows, width)
+    classes = materialize(centroids(rows, width), "centres")
     spread = (
         _with_distance_to_centre(rows, classes)
         .groupBy(F.col("label").alias("class"))
@@ -58,7 +59,7 @@ def typical_images(rows: DataFrame, width: int, n: int = TYPICAL_IMAGES) -> Data
 
 def closest_classes(rows: DataFrame, width: int, n: int = CLOSEST_CLASSES) -> DataFrame:
     """For each labelled class, the ``n`` others with the nearest centres; ties go to the smaller label."""
-    classes = centroid_items(rows, width)
+    classes = materialize(centroid_items(rows, width), "centres")
     others = F.slice(F.filter("neighbours", lambda other: other["key"] != F.col("key")), 1, n)
     return (
         with_neighbours(classes, classes, n + 1, width, key="key", vector="vector")
@@ -69,26 +70,23 @@ def closest_classes(rows: DataFrame, width: int, n: int = CLOSEST_CLASSES) -> Da
 
 def class_separation(rows: DataFrame) -> DataFrame:
     """One-way analysis of variance of each component: the share that lies between classes, and the F ratio."""
-    n, mean = F.col("n"), F.col("mean")
-    per_class = (
+    n, mean, between, within, n_classes = map(F.col, ("n", "mean", "between", "within", "n_classes"))
+    # The window runs over aggregates, so a partition has one row per class and not one per image.
+    component = Window.partitionBy("component")
+    mean_squares = F.try_divide(between, n_classes - 1), F.try_divide(within, F.col("n_rows") - n_classes)
+    return (
         labelled(rows)
         .select("label", F.posexplode("pca_features").alias("component", "score"))
         .groupBy("component", "label")
         .agg(F.count("*").alias("n"), F.avg("score").alias("mean"), F.var_pop("score").alias("variance"))
-    )
-    overall = per_class.groupBy("component").agg(
-        F.sum(n).alias("n_rows"),
-        F.count("*").alias("n_classes"),
-        (F.sum(n * mean) / F.sum(n)).alias("overall_mean"),
-        F.sum(n * F.col("variance")).alias("within"),
-    )
-    between, within, n_classes = F.col("between"), F.col("within"), F.col("n_classes")
-    mean_squares = F.try_divide(between, n_classes - 1), F.try_divide(within, F.col("n_rows") - n_classes)
-    # The broadcast side has one row per component.
-    return (
-        per_class.join(F.broadcast(overall), "component")
-        .groupBy("component", "n_rows", "n_classes", "within")
-        .agg(F.sum(n * F.pow(mean - F.col("overall_mean"), 2)).alias("between"))
+        .withColumn("offset", mean - F.sum(n * mean).over(component) / F.sum(n).over(component))
+        .groupBy("component")
+        .agg(
+            F.sum(n).alias("n_rows"),
+            F.count("*").alias("n_classes"),
+            F.sum(n * F.pow("offset", 2)).alias("between"),
+            F.sum(n * F.col("variance")).alias("within"),
+        )
         .select(
             "component",
             F.try_divide(between, between + within).alias("between_share"),

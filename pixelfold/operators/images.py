@@ -23,13 +23,13 @@ def resize_images(images: DataFrame, size: Size = INPUT_SIZE) -> DataFrame:
 
 def resize_digests(images: DataFrame, size: Size = INPUT_SIZE) -> DataFrame:
     """Replace every valid ``image`` with the channel sums and the SHA-256 of its stretched RGB bytes."""
-    stretched = F.col("image")
-    sums = {f"sum_{channel}": stretched["sums"][index] for index, channel in enumerate(CHANNELS)}
+    digest = F.col("digest")
+    sums = {f"sum_{channel}": digest["sums"][index] for index, channel in enumerate(CHANNELS)}
     return (
         valid_images(images)
-        .withColumn("image", pixels.resized_digest(F.col("image"), size))
-        .withColumns(sums | {"sha256": stretched["sha256"]})
-        .drop("image")
+        .withColumn("digest", pixels.resized_digest(F.col("image"), size))
+        .withColumns(sums | {"sha256": digest["sha256"]})
+        .drop("image", "digest")
     )
 
 

@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 def network_output(image: Column, network: Network, batch_size: int = BATCH_SIZE, element: str = "float") -> Column:
     """The network's flattened output for an image. Only ``batch_size`` tensors exist at a time in a task."""
-    log.info("using a %s", network)
+    log.info("using the %s", network)
     shared = runtime.broadcast(network)
     dtype = ELEMENT_TYPES[element]
 
@@ -60,15 +60,15 @@ def embed_images(
 def top_classes(images: DataFrame, network: Network, n: int = TOP_CLASSES) -> DataFrame:
     """Replace every valid ``image`` with ``n`` rows of rank, class_no and probability; ties go to the lower class."""
     kept = [name for name in images.columns if name != "image"]
-    classes = F.transform("image", lambda probability, index: F.struct((-probability).alias("key"), index.alias("no")))
+    classes = F.transform("probabilities", lambda value, index: F.struct((-value).alias("negated"), index.alias("no")))
     return (
         valid_images(images)
-        .withColumn("image", network_output(F.col("image"), network, element="double"))
+        .withColumn("probabilities", network_output(F.col("image"), network, element="double"))
         .select(*kept, F.posexplode(F.slice(F.sort_array(classes), 1, n)).alias("position", "class"))
         .select(
             *kept,
             (F.col("position") + 1).alias("rank"),
             F.col("class.no").alias("class_no"),
-            (-F.col("class.key")).alias("probability"),
+            (-F.col("class.negated")).alias("probability"),
         )
     )

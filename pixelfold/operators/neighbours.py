@@ -27,7 +27,7 @@ from pixelfold.sources.tables import materialize
 NEIGHBOUR_FIELDS = "distance double, key string, label string"
 NEIGHBOURS_TYPE = f"array<struct<{NEIGHBOUR_FIELDS}>>"
 
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 BLOCK_BYTES = 8 * 2**20
 CELLS_PER_BLOCK = 4
 MAX_CELLS = 1024
@@ -180,9 +180,8 @@ def _visit(
     )
 
 
-def _search_cells(queries: DataFrame, items: DataFrame, k: int, block_rows: int) -> DataFrame:
+def _search_cells(queries: DataFrame, items: DataFrame, n_items: int, k: int, block_rows: int) -> DataFrame:
     """``query`` and ``neighbours`` for rows of query and vector, among any number of items."""
-    n_items = items.count()
     n_cells = min(math.ceil(CELLS_PER_BLOCK * n_items / block_rows), MAX_CELLS)
     pivots = seed_centres(sample_vectors(items, "key", "vector", SAMPLE_ROWS_PER_CELL * n_cells, n_items), n_cells)
     around_pivots = Clusters(pivots, pivots)
@@ -229,20 +228,25 @@ def with_neighbours(
     width: int,
     key: str = "path",
     vector: str = "pca_features",
+    n_items: int | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``neighbours``: the distance, key and label of each query's ``k`` nearest items, ties to the smaller key.
 
     ``items`` has the columns key (a unique string), label and vector. ``key`` and ``vector`` name the like columns
-    of ``queries``. All vectors must be usable and have ``width`` values.
+    of ``queries``. All vectors must be usable and have ``width`` values. Pass ``n_items`` if there may be many.
     """
     items = items.select("key", "label", "vector")
     row_bytes = width * np.dtype(np.float64).itemsize
-    few = collect_if_small(items, broadcast_bytes // row_bytes, 2 * broadcast_bytes)
+    max_rows = broadcast_bytes // row_bytes
+    few = None if (n_items or 0) > max_rows else collect_if_small(items, max_rows, 2 * broadcast_bytes)
     if few is None:
+        if n_items is None:
+            items = materialize(items, "items")
+            n_items = items.count()
         probes = queries.select(F.col(key).alias("query"), F.col(vector).alias("vector"))
-        found = _search_cells(probes, items, k, max(block_bytes // row_bytes, 1))
+        found = _search_cells(probes, items, n_items, k, max(block_bytes // row_bytes, 1))
         return queries.join(found.withColumnRenamed("query", key).hint("merge"), key)
     if not few.num_rows:
         return queries.withColumn("neighbours", F.array().cast(NEIGHBOURS_TYPE))

@@ -55,6 +55,19 @@ class Moments:
             total += matrix
         return cls(scaler, total)
 
+    def __reduce__(self) -> tuple:
+        """The products are symmetric, so only one triangle travels between tasks."""
+        if not self._is_square:
+            return Moments, (self.scaler, self.spread)
+        return Moments._from_triangle, (self.scaler, self.spread[np.tri(self.scaler.width, dtype=bool)])
+
+    @classmethod
+    def _from_triangle(cls, scaler: Scaler, values: np.ndarray) -> Moments:
+        lower = np.tri(scaler.width, dtype=bool)
+        products = np.empty(lower.shape)
+        products[lower] = products.T[lower] = values
+        return cls(scaler, products)
+
     @property
     def _is_square(self) -> bool:
         return len(self.spread) == self.scaler.width

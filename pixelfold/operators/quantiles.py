@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from pixelfold.batches import small_table
-from pixelfold.operators.summaries import summarize
+from pixelfold.operators.summaries import Report, summarize_dimensions
 
 # The ceiling of the network's last activation.
 SATURATION = 6.0
 PERCENTILES = (50, 90, 99)
 SKETCH_POINTS = 2048
+DIMENSIONS_PER_RUN = 32
 
 
 def _middle_ranks(count: int) -> np.ndarray:
@@ -56,6 +56,11 @@ class Sketch:
         points = np.stack([thin(np.concatenate(rows)) for rows in zip(*(part.points for part in parts))])
         return cls(count, sum(part.n_zero for part in parts), sum(part.n_saturated for part in parts), points)
 
+    def split(self) -> Iterator[tuple[int, Sketch]]:
+        for first in range(0, len(self.points), DIMENSIONS_PER_RUN):
+            run = slice(first, first + DIMENSIONS_PER_RUN)
+            yield first, Sketch(self.count, self.n_zero[run], self.n_saturated[run], self.points[run])
+
     def percentile(self, percent: int) -> np.ndarray:
         n_points = self.points.shape[1]
         return self.points[:, max(-(-percent * n_points // 100) - 1, 0)]
@@ -65,16 +70,11 @@ def profile_dimensions(
     rows: DataFrame, vector: str = "features", percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Per dimension: exact counts of zero and saturated values, and approximate percentiles that occur in it."""
+
+    def columns(sketch: Sketch) -> dict:
+        counts = {"n": sketch.count, "n_zero": sketch.n_zero, "n_saturated": sketch.n_saturated}
+        values = {f"p{percent}": sketch.percentile(percent) for percent in percentiles}
+        return {"dim": np.arange(len(sketch.points))} | counts | values
+
     schema = "dim int, n bigint, n_zero bigint, n_saturated bigint, " + ", ".join(f"p{p} double" for p in percentiles)
-    sketch = summarize(rows, vector, Sketch.of, Sketch.merge)
-    if sketch is None:
-        return small_table(rows.sparkSession, schema)
-    return small_table(
-        rows.sparkSession,
-        schema,
-        dim=np.arange(len(sketch.points)),
-        n=sketch.count,
-        n_zero=sketch.n_zero,
-        n_saturated=sketch.n_saturated,
-        **{f"p{percent}": sketch.percentile(percent) for percent in percentiles},
-    )
+    return summarize_dimensions(rows, vector, Sketch.of, Sketch.merge, Sketch.split, Report(schema, columns))

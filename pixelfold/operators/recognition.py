@@ -52,7 +52,7 @@ def vote_of_neighbours(training: DataFrame, test: DataFrame, width: int, k: int
         return F.struct(votes.alias("votes"), (-position).alias("nearness"), label.alias("label"))
 
     return (
-        with_neighbours(test, items, k, width)
+        with_neighbours(test, items, k, width, n_items=items.count())
         .withColumn("winner", F.array_max(F.transform(ballots, tally)))
         .selectExpr("path", "label", "winner.label AS predicted", "coalesce(winner.votes, 0) AS votes")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.batches import small_table
 from pixelfold.functions import paths, vectors
-from pixelfold.operators.summaries import summarize, summarize_groups
+from pixelfold.operators.summaries import Report, summarize, summarize_groups
 
 STATISTICS_SCHEMA = "dim int, n bigint, mean double, std double, min_value double, max_value double"
 
@@ -107,9 +107,8 @@ def statistics_table(spark: SparkSession, scaler: Scaler | None) -> DataFrame:
 def split_drift(rows: DataFrame, width: int, vector: str = "features") -> DataFrame:
     """Each dimension's mean and spread in both splits, and how far the test mean lies off in training deviations."""
     by_split = rows.withColumn("training", paths.is_training("path"))
-    statistics = summarize_groups(
-        by_split, "training", vector, Scaler.of, Scaler.merge, Scaler.statistics, STATISTICS_SCHEMA
-    )
+    report = Report(STATISTICS_SCHEMA, Scaler.statistics)
+    statistics = summarize_groups(by_split, "training", vector, Scaler.of, Scaler.merge, report)
     every_dim = rows.sparkSession.range(width, numPartitions=1).select(F.col("id").cast("int").alias("dim"))
     training, std = F.col("training"), F.when(F.col("n") > 1, F.col("std"))
     return (

@@ -10,6 +10,7 @@ import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import Any, TypeVar
 
 import numpy as np
@@ -20,21 +21,43 @@ from pyspark.sql import functions as F
 
 from pixelfold import runtime
 from pixelfold.batches import arrow_schema, to_batches, to_matrix, to_table
+from pixelfold.sources.tables import materialize
 
 Summary = TypeVar("Summary")
 Describe = Callable[[np.ndarray], Summary]
 Merge = Callable[[Sequence[Summary]], Summary]
+# What a task makes of its batches: pairs of a key and a summary.
+DescribeTask = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[Any, Summary]]]
 
 FAN_IN = 16
 FAN_IN_WITHIN_TASK = 8
+# Up to this many summaries are fetched as they are, which saves a small table the shuffle.
+MAX_FETCHED = 8
 # A summary can take megabytes, so on a large table each task reads several partitions for the one that it emits.
 PARTITIONS_PER_TASK = 8
 
 
-def _merge_stream(summaries: Iterable[Summary], merge: Merge) -> Summary | None:
+@dataclass(frozen=True)
+class Report:
+    """How to turn a summary into rows: ``columns`` gives them as :func:`pixelfold.batches.to_table` takes them."""
+
+    schema: str
+    columns: Callable[[Any], dict]
+
+
+def _merge_all(summaries: Sequence[Summary], merge: Merge) -> Summary | None:
+    return merge(summaries) if len(summaries) > 1 else next(iter(summaries), None)
+
+
+def _merge_states(states: pa.Array | pa.ChunkedArray, merge: Merge) -> Summary | None:
+    return _merge_all([pickle.loads(state.as_buffer()) for state in states], merge)
+
+
+def _describe_all(batches: Iterable[pa.Array], describe: Describe, merge: Merge) -> Summary | None:
     """Merge as a balanced tree, so that memory and accumulated error grow only with the logarithm of the count."""
     levels: list[list[Summary]] = []
-    for summary in summaries:
+    for vectors in filter(len, batches):
+        summary = describe(to_matrix(vectors))
         for level in levels:
             level.append(summary)
             if len(level) < FAN_IN_WITHIN_TASK:
@@ -46,46 +69,57 @@ def _merge_stream(summaries: Iterable[Summary], merge: Merge) -> Summary | None:
     return _merge_all(list(itertools.chain(*levels)), merge)
 
 
-def _merge_all(summaries: Sequence[Summary], merge: Merge) -> Summary | None:
-    return merge(summaries) if len(summaries) > 1 else next(iter(summaries), None)
-
-
-def _merge_states(states: pa.Array | pa.ChunkedArray, merge: Merge) -> Summary | None:
-    return _merge_all([pickle.loads(state.as_buffer()) for state in states], merge)
+def _states(rows: DataFrame, key_type: str, describe_task: DescribeTask, merge: Merge, most: int) -> DataFrame:
+    """Rows of ``key`` and a pickled ``state``, merged until each key has at most ``most`` of them.
 
+    If the rows have a ``key`` themselves, each task gets them sorted by it.
+    """
+    ddl = f"key {key_type}, state binary"
+    schema = arrow_schema(ddl)
 
-def _narrow_down(states: DataFrame, n_tasks: int, keys: Sequence[str], merge: Merge) -> DataFrame:
-    """Merge the states of neighbouring tasks until each key has at most ``FAN_IN``."""
+    def task_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return to_batches(({"key": key, "state": pickle.dumps(item)} for key, item in describe_task(batches)), schema)
 
     def merge_states(group: pa.Array) -> bytes:
         return pickle.dumps(_merge_states(group, merge))
 
+    n_branches = runtime.packed_task_count(rows, PARTITIONS_PER_TASK)
+    rows = rows.coalesce(n_branches)
+    states = runtime.map_batches(rows.sortWithinPartitions("key") if "key" in rows.columns else rows, task_states, ddl)
     states = states.withColumn("branch", F.spark_partition_id())
-    while n_tasks > FAN_IN:
+    while n_branches > most:
         merged = F.arrow_udf(merge_states, "binary")("state")
-        states = states.groupBy(*keys, F.floor(F.col("branch") / FAN_IN).alias("branch")).agg(merged.alias("state"))
-        n_tasks = math.ceil(n_tasks / FAN_IN)
+        states = states.groupBy("key", F.floor(F.col("branch") / FAN_IN).alias("branch")).agg(merged.alias("state"))
+        n_branches = math.ceil(n_branches / FAN_IN)
     return states.drop("branch")
 
 
+def _reports(rows: DataFrame, key_type: str, describe_task: DescribeTask, merge: Merge, report: Report) -> DataFrame:
+    """``key`` and the report of each key's summary, made on the executors and stored so as to be made only once."""
+    ddl = f"key {key_type}, {report.schema}"
+    schema = arrow_schema(ddl)
+
+    def report_group(group: pa.Table) -> pa.Table:
+        return to_table({"key": group["key"][0].as_py()} | report.columns(_merge_states(group["state"], merge)), schema)
+
+    with runtime.defaults(rows.sparkSession):
+        states = _states(rows, key_type, describe_task, merge, FAN_IN)
+        return materialize(states.groupBy("key").applyInArrow(report_group, ddl), "summaries")
+
+
 def summarize(rows: DataFrame, vector: str, describe: Describe, merge: Merge) -> Summary | None:
     """The summary of all vectors, or None if there are none. ``rows`` should be a scan of a stored table."""
 
-    def describe_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = _merge_stream((describe(to_matrix(batch[0])) for batch in batches if batch.num_rows), merge)
-        if summary is not None:
-            yield pa.record_batch({"state": [pickle.dumps(summary)]})
+    def describe_task(batches: Iterator[pa.RecordBatch]) -> list[tuple[int, Summary]]:
+        summary = _describe_all((batch[0] for batch in batches), describe, merge)
+        return [] if summary is None else [(0, summary)]
 
-    vectors = rows.select(vector)
     with runtime.defaults(rows.sparkSession):
-        n_tasks = runtime.packed_task_count(vectors, PARTITIONS_PER_TASK)
-        states = runtime.map_batches(vectors.coalesce(n_tasks), describe_task, "state binary")
-        return _merge_states(_narrow_down(states, n_tasks, [], merge).toArrow()["state"], merge)
+        states = _states(rows.select(F.col(vector).alias("vector")), "int", describe_task, merge, MAX_FETCHED)
+        return _merge_states(states.toArrow()["state"], merge)
 
 
-def sum_over_rows(
-    rows: DataFrame, vector: str, model: Any, terms: Callable[[Any, np.ndarray], tuple]
-) -> tuple | None:
+def sum_over_rows(rows: DataFrame, vector: str, model: Any, terms: Callable[[Any, np.ndarray], tuple]) -> tuple | None:
     """Add up ``terms(model, matrix)``, a tuple of numbers or arrays, over all batches: one pass of an iterative fit."""
     shared = runtime.broadcast(model)
     try:
@@ -97,44 +131,44 @@ def sum_over_rows(
 
 
 def summarize_groups(
-    rows: DataFrame,
-    key: str,
-    vector: str,
-    describe: Describe,
-    merge: Merge,
-    report: Callable[[Summary], dict],
-    report_schema: str,
+    rows: DataFrame, key: str, vector: str, describe: Describe, merge: Merge, report: Report
 ) -> DataFrame:
-    """Summarise each group's vectors, and let executors turn every summary into rows of the key and a report.
+    """Each group's key with the report on its vectors.
 
-    ``report`` gives columns as :func:`pixelfold.batches.to_table` takes them. A group is described by all the tasks
-    that read it, so one that holds most of the rows is no slower than the others.
+    A group is described by all the tasks that read it, so one that holds most of the rows is no slower than others.
     """
-    key_field = f"`{key}` {rows.schema[key].dataType.simpleString()}"
-    state_schema, result_schema = (arrow_schema(f"{key_field}, {ddl}") for ddl in ("state binary", report_schema))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Any, pa.Array]]:
         for batch in batches:
-            encoded = pc.run_end_encode(batch[key])
+            encoded = pc.run_end_encode(batch["key"])
             bounds = itertools.pairwise([0, *encoded.run_ends.to_pylist()])
             for value, (start, stop) in zip(encoded.values.to_pylist(), bounds):
-                yield value, batch[vector][start:stop]
+                yield value, batch["vector"][start:stop]
 
-    def group_states(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def describe_task(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Any, Summary]]:
         for value, group in itertools.groupby(runs(batches), key=lambda run: run[0]):
-            summary = _merge_stream((describe(to_matrix(vectors)) for _, vectors in group), merge)
-            yield {key: value, "state": pickle.dumps(summary)}
+            yield value, _describe_all((vectors for _, vectors in group), describe, merge)
 
-    def report_group(group: pa.Table) -> pa.Table:
-        return to_table({key: group[key][0].as_py()} | report(_merge_states(group["state"], merge)), result_schema)
-
-    vectors = rows.select(key, vector)
-    n_tasks = runtime.packed_task_count(vectors, PARTITIONS_PER_TASK)
-    # Sorting within the task means that it holds one group's summary at a time.
-    states = runtime.map_batches(
-        vectors.coalesce(n_tasks).sortWithinPartitions(key),
-        lambda batches: to_batches(group_states(batches), state_schema),
-        f"{key_field}, state binary",
-    )
-    narrowed = _narrow_down(states, n_tasks, [key], merge)
-    return narrowed.groupBy(key).applyInArrow(report_group, f"{key_field}, {report_schema}")
+    keyed, key_type = rows.select(key, vector).toDF("key", "vector"), rows.schema[key].dataType.simpleString()
+    return _reports(keyed, key_type, describe_task, merge, report).withColumnRenamed("key", key)
+
+
+def summarize_dimensions(
+    rows: DataFrame,
+    vector: str,
+    describe: Describe,
+    merge: Merge,
+    split: Callable[[Summary], Iterable[tuple[int, Summary]]],
+    report: Report,
+) -> DataFrame:
+    """The report on a summary that treats each dimension alone, and can so be merged by many tasks at once.
+
+    ``split`` cuts a summary into runs of dimensions, each with its first one. The report's ``dim`` counts within a run.
+    """
+
+    def describe_task(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple[int, Summary]]:
+        summary = _describe_all((batch[0] for batch in batches), describe, merge)
+        return [] if summary is None else split(summary)
+
+    reports = _reports(rows.select(F.col(vector).alias("vector")), "int", describe_task, merge, report)
+    return reports.withColumn("dim", F.col("key") + F.col("dim")).drop("key")

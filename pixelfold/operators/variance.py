@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.batches import small_table
 from pixelfold.operators.pca import N_COMPONENTS, Moments, Reducer
-from pixelfold.operators.summaries import summarize_groups
+from pixelfold.operators.summaries import Report, summarize_groups
 
 VARIANCE_TARGETS = (50, 80, 90, 95, 99)
 ROUNDING_SLACK = 1e-10
@@ -90,7 +90,7 @@ def summaries_by_group(
 ) -> DataFrame:
     """Fit each group of labelled rows on its own, and report its size and the variance that its components keep."""
 
-    def report(moments: Moments) -> dict:
+    def columns(moments: Moments) -> dict:
         n_varying = int(moments.scaler.varying.sum())
         percentages = 100 * moments.eigenvalues() / (n_varying or np.nan)
         return {
@@ -101,7 +101,7 @@ def summaries_by_group(
         }
 
     schema = "n_images bigint, n_varying int, first_component_pct double, explained_variance_pct double"
-    fits = summarize_groups(rows, key, vector, Moments.of, Moments.merge, report, schema)
+    fits = summarize_groups(rows, key, vector, Moments.of, Moments.merge, Report(schema, columns))
     classes = rows.select(F.col(key).alias("_group"), "label").distinct().groupBy("_group").count()
     return fits.join(classes, F.col(key).eqNullSafe(F.col("_group"))).select(
         key, "n_images", F.col("count").alias("n_classes"), "n_varying", "first_component_pct", "explained_variance_pct"

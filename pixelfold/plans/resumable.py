@@ -59,7 +59,7 @@ class ResumableExtraction:
         self._spark, self._tree, self._outputs, self._network = spark, tree, outputs, network
         self._n_slices = slicing.n_slices
         self._in_place = ImageFiles.in_tree(spark, tree) if slicing.in_place else None
-        self._files = self._in_place.files.drop("content") if self._in_place else tree.list(spark)
+        self._files = self._in_place.files.drop("content") if self._in_place else tree.listing(spark)
         location = storage.join(outputs.progress, network.fingerprint)
         self.progress = KeyedTable(spark, location, PROGRESS_SCHEMA, ["path"])
 
@@ -104,7 +104,7 @@ class ResumableExtraction:
             return nullcontext(self._in_place.where_path(in_slice))
         pending = listing.where(in_slice & F.col("pending")).select(self._files.columns)
         n_tasks = max(self._spark.sparkContext.defaultParallelism, piece.n_pending // FILES_PER_TASK)
-        return ImageFiles.from_table(fetch_files(pending.repartition(n_tasks), self._tree.root))
+        return ImageFiles.from_table(fetch_files(pending.repartition(n_tasks), self._tree.root), piece.n_pending)
 
     def _plan_slices(self, listing: DataFrame) -> list[Row]:
         """At most ``n_slices`` ranges of positions that share out the pending files, from the listing alone."""

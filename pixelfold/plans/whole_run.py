@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelfold import storage
+from pixelfold import runtime, storage
 from pixelfold.batches import small_table
 from pixelfold.operators.pca import N_COMPONENTS, check_component_count
 from pixelfold.plans.extraction import Extraction, extract_features
@@ -64,19 +65,24 @@ def run(
     n_components: int = N_COMPONENTS,
     single_file: bool = True,
     slicing: Slicing | None = None,
+    partitions: int | None = None,
+    cache: bool = False,
 ) -> Run:
     """Write ``Results``, ``Results_PCA`` and ``Results_CSV`` under ``output``, and check that they agree.
 
     With ``slicing``, features are committed slice by slice, and calling this again after a stop extracts only what
-    is missing.
+    is missing. Without it, ``partitions`` deals the images out evenly before inference, which pays if a few files
+    take most of the time. ``cache`` keeps the features on the executors between the fit and the projection, which
+    pays if storage is slow.
     """
     outputs, width = Outputs(output), output_width(network)
     check_component_count(n_components, width)
     if slicing:
         extraction = ResumableExtraction(spark, tree, outputs, network, slicing).finish()
     else:
-        extraction = extract_features(spark, tree, outputs, network)
-    reduction = reduce_features(extraction.features, width, outputs, n_components)
+        extraction = extract_features(spark, tree, outputs, network, partitions)
+    with runtime.cached(extraction.features) if cache else nullcontext():
+        reduction = reduce_features(extraction.features, width, outputs, n_components)
     export(reduction, outputs, single_file)
     check_row_counts(reduction.reducer.scaler.count, feature=extraction.features)
     finished = Run(extraction, reduction, outputs)

@@ -7,9 +7,10 @@ import math
 import tempfile
 import threading
 import uuid
+import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -32,8 +33,14 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
+_lock = threading.Lock()
 _shipped_to: set[str] = set()
-_shipping = threading.Lock()
+_held_settings: dict[tuple[int, str], tuple[str | None, list[str]]] = {}
+_broadcasts: dict[tuple[str, int], Broadcast] = {}
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="pixelfold-"))
         folder = context.getCheckpointDir()
@@ -62,24 +69,39 @@ def temporary_folder(spark: SparkSession, purpose: str) -> storage.TemporaryFold
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a ``with`` block and put the caller's back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
+def _setting(spark: SparkSession, key: str, value: str, override: bool) -> Iterator[None]:
+    """Blocks in different threads, such as those of streams, may end in any order. The last restores the setting."""
+    with _lock:
+        current = spark.conf.get(key, None)
+        original, held = _held_settings.setdefault((id(spark), key), (current, []))
+        value = value if override or current is None else current
         spark.conf.set(key, value)
+        held.append(value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
+        with _lock:
+            held.remove(value)
+            if not held:
+                del _held_settings[id(spark), key]
+            if held or original is not None:
+                spark.conf.set(key, held[-1] if held else original)
             else:
-                spark.conf.set(key, value)
+                spark.conf.unset(key)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str], override: bool = True) -> Iterator[None]:
+    """Change session settings for a ``with`` block and put the caller's back afterwards."""
+    with ExitStack() as stack:
+        for key, value in values.items():
+            stack.enter_context(_setting(spark, key, value, override))
+        yield
 
 
 def defaults(spark: SparkSession, values: Mapping[str, str] = WIDE_ROW_SETTINGS) -> AbstractContextManager[None]:
     """Like :func:`settings`, but whatever the caller has set stays in force."""
-    return settings(spark, {key: value for key, value in values.items() if spark.conf.get(key, None) is None})
+    return settings(spark, values, override=False)
 
 
 @contextmanager
@@ -96,7 +118,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the workers, once per application."""
     context = spark.sparkContext
-    with _shipping:
+    with _lock:
         if context.applicationId in _shipped_to:
             return
         package = Path(__file__).parent
@@ -152,9 +174,17 @@ def check_broadcast_size(nbytes: int, what: str) -> None:
 
 
 def broadcast(model: Any) -> Broadcast:
-    """Send a model to the workers after checking its ``nbytes``. Each worker loads it once, for all its tasks."""
-    check_broadcast_size(model.nbytes, type(model).__name__)
-    return SparkSession.active().sparkContext.broadcast(model)
+    """Send a model to the workers after checking its ``nbytes``. Each worker loads it once, for all its tasks.
+
+    A model must not change afterwards: asking again, as every batch of a stream does, gives the same broadcast.
+    """
+    context = SparkSession.active().sparkContext
+    key = context.applicationId, id(model)
+    if key not in _broadcasts:
+        check_broadcast_size(model.nbytes, type(model).__name__)
+        _broadcasts[key] = context.broadcast(model)
+        weakref.finalize(model, _broadcasts.pop, key, None)
+    return _broadcasts[key]
 
 
 def partition_count(rows: DataFrame) -> int:
@@ -169,7 +199,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def packed_task_count(scan: DataFrame, partitions_per_task: int) -> int:
-    """How many tasks remain when each reads several partitions, without leaving cores idle."""
+    """How many tasks remain when each reads several partitions: whole waves of them, to leave no core idle."""
     partitions = max(partition_count(scan), 1)
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return min(partitions, max(cores, math.ceil(partitions / partitions_per_task)))
+    return min(partitions, cores * math.ceil(partitions / partitions_per_task / cores))

@@ -6,20 +6,26 @@ each image, and only that leaves the task that decoded it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold import runtime
+from pixelfold import runtime, storage
 from pixelfold.functions import formats, pixels
-from pixelfold.sources.tables import materialize
+from pixelfold.sources.tables import materialize, write_parquet
 from pixelfold.sources.tree import FileTree, read_files, write_files
 
-# Spark lists in parallel from 33 folders on.
-SPOOL_FOLDER_BITS = 6
+Transformation = Callable[[DataFrame], DataFrame]
+
+FILES_PER_LOT = 2_000_000
+# Spark lists in parallel from 33 folders on, which pays only if they hold many files.
+FOLDERS_PER_LOT = 64
+FILES_PER_FOLDER = 256
 
 
 def decoding(spark: SparkSession) -> AbstractContextManager[None]:
@@ -64,37 +70,58 @@ def read_images(spark: SparkSession, tree: FileTree, on_error: str = "fail") ->
     return images.where(F.when(valid, True).otherwise(failure))
 
 
+def _map_spooled_images(spark: SparkSession, spool: str, results: str, transform: Transformation) -> DataFrame:
+    """Lots are decoded one after another, so that Spark's index of files never holds more than one."""
+    lots = storage.list_names(spark, spool)
+    if len(lots) <= 1:
+        return transform(decode_tree(spark, FileTree(spool, pattern="*")))
+    table = storage.join(results, uuid.uuid4().hex)
+    for lot in lots:
+        write_parquet(transform(decode_tree(spark, FileTree(spool, lot, "*"))), storage.join(table, f"lot={lot}"))
+    return spark.read.parquet(storage.literal(table)).drop("lot")
+
+
 @dataclass(frozen=True)
 class ImageFiles:
-    """Rows of files, each with a unique ``path`` and its ``content``, together with their decoded images."""
+    """Rows of files, each with a unique ``path`` and its ``content``, together with a way to decode them.
+
+    ``map_images`` applies a transformation to the decoded images, among which a file has the path ``decoded_at``.
+    """
 
     files: DataFrame
-    images: DataFrame
     decoded_at: Column
+    map_images: Callable[[Transformation], DataFrame]
 
     @classmethod
     def in_tree(cls, spark: SparkSession, tree: FileTree) -> ImageFiles:
         """Decode the files of a tree where they lie."""
-        return cls(read_files(spark, tree), decode_tree(spark, tree), F.col("path"))
+        return cls(read_files(spark, tree), F.col("path"), decode_tree(spark, tree).transform)
 
     @classmethod
     @contextmanager
-    def from_table(cls, files: DataFrame) -> Iterator[ImageFiles]:
-        """Decode bytes held in a table. Results must be stored within the ``with`` block.
+    def from_table(cls, files: DataFrame, n_files: int | None = None) -> Iterator[ImageFiles]:
+        """Decode bytes held in a table of ``n_files`` rows. Results must be stored within the ``with`` block.
 
         The decoder reads only files, so for that time the executors spool the bytes to the shared folder.
         """
         spark = files.sparkSession
-        name = F.concat_ws("/", F.shiftrightunsigned(F.xxhash64("path"), 64 - SPOOL_FOLDER_BITS), F.sha2("path", 256))
+        n_files = files.count() if n_files is None else n_files
+        lot = F.pmod(F.xxhash64("path", F.lit("lot")), 1 + n_files // FILES_PER_LOT)
+        folder = F.pmod(F.xxhash64("path"), min(1 + n_files // FILES_PER_FOLDER, FOLDERS_PER_LOT))
+        name = F.concat_ws("/", lot, folder, F.sha2("path", 256))
         copies = files.select(name.alias("path"), F.lit(None).cast("timestamp").alias("modification_time"), "content")
-        with runtime.temporary_folder(spark, "spool") as spool:
+        with runtime.temporary_folder(spark, "spool") as spool, runtime.temporary_folder(spark, "decoded") as results:
             write_files(copies, spool)
             with decoding(spark):
-                yield cls(files, decode_tree(spark, FileTree(spool, pattern="*")), name)
+                yield cls(files, name, partial(_map_spooled_images, spark, spool, results))
 
     def where_path(self, condition: Column) -> ImageFiles:
         """The files of a tree whose ``path`` meets a condition. The others are never opened."""
-        return ImageFiles(self.files.where(condition), self.images.where(condition), self.decoded_at)
+
+        def map_chosen(transform: Transformation) -> DataFrame:
+            return self.map_images(lambda images: transform(images.where(condition)))
+
+        return ImageFiles(self.files.where(condition), self.decoded_at, map_chosen)
 
     def measure(self, **measures: Column) -> DataFrame:
         """The files without their content, with ``problem``, ``nchannels`` and each measure of the column ``image``.
@@ -103,10 +130,9 @@ class ImageFiles:
         then null.
         """
         image = F.col("image")
-        measured = self.images.where(pixels.is_valid(image)).select(
-            F.col("path").alias("_decoded_at"),
-            image["nChannels"].alias("nchannels"),
-            *(measure.alias(name) for name, measure in measures.items()),
+        columns = {"_decoded_at": F.col("path"), "nchannels": image["nChannels"]} | measures
+        measured = self.map_images(
+            lambda images: images.where(pixels.is_valid(image)).withColumns(columns).select(*columns)
         )
         kept = [name for name in self.files.columns if name != "content"]
         checked = self.files.select(

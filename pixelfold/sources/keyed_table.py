@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import json
 import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixelfold import storage
 from pixelfold.batches import small_table
-from pixelfold.operators.grouping import top_per_group
 from pixelfold.sources.tables import counted, write_parquet
 
 MAX_PARTS = 8
@@ -37,8 +38,13 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """How many changes have been committed."""
-        commits = storage.list_names(self.spark, storage.join(self.location, "commits"))
-        return int(commits[-1].removesuffix(".json")) if commits else 0
+
+        def is_missing(version: int) -> bool:
+            return not storage.exists(self.spark, self._commit(version))
+
+        # Commits are numbered without gaps, so a search finds the last without listing what a stream has piled up.
+        bound = next(2**power for power in itertools.count() if is_missing(2**power))
+        return bisect.bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
 
     def read(self) -> DataFrame:
         parts = self._parts(self.version)
@@ -100,8 +106,11 @@ class KeyedTable:
             return base
         numbered = (part.withColumn("_part_no", F.lit(number)) for number, part in enumerate(later))
         changes = reduce(DataFrame.unionByName, numbered)
-        newest = top_per_group(changes, self._keys, [F.desc("_part_no")]) if len(later) > 1 else changes
-        return newest.drop("_part_no").unionByName(base.join(changes.select(self._keys), self._keys, "left_anti"))
+        unchanged = base.join(changes.select(self._keys), self._keys, "left_anti")
+        if len(later) > 1:
+            newest = F.max("_part_no").over(Window.partitionBy(self._keys))
+            changes = changes.withColumn("_newest", newest).where(F.col("_part_no") == F.col("_newest"))
+        return changes.select(base.columns).unionByName(unchanged)
 
     def _compacted(self, parts: list[dict]) -> list[dict]:
         """Merge the newest parts once there are too many. A large part is rewritten only when the rest rival it."""

@@ -21,8 +21,8 @@ from pixelfold.functions import paths
 from pixelfold.sources.tables import read_parquet, write_parquet
 
 VERSION_FIELDS = "modification_time timestamp, length bigint"
-# Spark charges 4 MiB for opening a file, so a partition holds only about 32 small pictures. Tasks take several.
-PARTITIONS_PER_TASK = 32
+# A task gets up to about 4,000 small pictures or 1 GiB of large ones. Left alone, Spark would give it 32 files.
+PARTITIONS_PER_TASK = 8
 FOLDERS_PER_TASK = 256
 # On a mounted file system Hadoop looks for a checksum file beside each file, and fails if the name has a colon.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -61,9 +61,10 @@ class FileTree:
             # Spark skips hidden names itself, except those that look like a partition, such as _old=1.
             .where(~paths.is_hidden("path"))
         )
-        return files.coalesce(runtime.packed_task_count(files, PARTITIONS_PER_TASK))
+        with runtime.defaults(spark):
+            return files.coalesce(runtime.packed_task_count(files, PARTITIONS_PER_TASK))
 
-    def list(self, spark: SparkSession) -> DataFrame:
+    def listing(self, spark: SparkSession) -> DataFrame:
         """The rows of :func:`read_files` without content, for a tree with more files than Spark's index can hold."""
         top = storage.qualify(spark, storage.join(self.root, self.folder))
         files = list_files(spark, [top]).select(

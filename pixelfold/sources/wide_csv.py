@@ -67,7 +67,8 @@ def _write_one_file(wide: DataFrame, location: str) -> None:
     at_least_one = lines.union(spark.range(1, numPartitions=1).select(F.lit(None)))
     header = F.when(F.monotonically_increasing_id() == 0, ",".join(wide.columns))
     text = at_least_one.repartition(1).select(F.concat_ws("\n", header, "line").alias("text"))
-    text.where(F.col("text") != "").write.mode("overwrite").text(location, compression="none", lineSep="\n")
+    writer = text.where(F.col("text") != "").write.mode("overwrite").option("maxRecordsPerFile", 0)
+    writer.text(location, compression="none", lineSep="\n")
     (part,) = storage.list_names(spark, location)
     storage.rename(spark, storage.join(location, part), storage.join(location, SINGLE_FILE_NAME))
 

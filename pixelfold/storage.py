@@ -99,6 +99,21 @@ def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     rename(spark, draft, location)
 
 
+class RollingFiles:
+    """Publishes new files, and of those that it has published itself keeps only the latest ``n_kept``."""
+
+    def __init__(self, spark: SparkSession, n_kept: int):
+        self._spark, self._n_kept = spark, n_kept
+        self._published: list[str] = []
+
+    def publish(self, location: str, content: bytes) -> None:
+        publish_bytes(self._spark, location, content)
+        self._published.append(location)
+        if len(self._published) > self._n_kept:
+            filesystem, path = _locate(self._spark, self._published.pop(0))
+            filesystem.delete(path, False)
+
+
 class TemporaryFolder:
     """A newly made, uniquely named folder under ``parent`` that is removed when the ``with`` block ends."""
 

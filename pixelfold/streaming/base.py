@@ -45,7 +45,11 @@ class StreamingJob(ABC):
         """Run a batch every ``interval``, such as ``"1 minute"``, or without one until all present input is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
-        with runtime.defaults(self.spark, runtime.WIDE_ROW_SETTINGS | STATE_ON_DISK):
+        settings = runtime.WIDE_ROW_SETTINGS | STATE_ON_DISK
+        if runtime.is_single_machine(self.spark):
+            # Every partition has a state store to commit in each batch, and Spark's default of 200 suits a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with runtime.defaults(self.spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=self.location("Checkpoint"))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

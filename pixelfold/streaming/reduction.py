@@ -18,12 +18,16 @@ from pixelfold.sources.model_files import Model
 from pixelfold.sources.tables import REDUCED_SCHEMA, read_parquet
 from pixelfold.streaming.base import StreamingJob
 
+# A repeated batch needs the model before it, and a reader may still be loading an older one.
+KEPT_MODELS = 5
+
 
 class ModelHistory(Generic[Model]):
-    """A folder with one saved model for each batch that changed it, named by the batch."""
+    """A folder of models named by the batch that made them. The last name is the current model."""
 
     def __init__(self, spark: SparkSession, folder: str, kind: type[Model]):
         self._spark, self._folder, self._kind = spark, folder, kind
+        self._files = storage.RollingFiles(spark, KEPT_MODELS)
 
     def latest(self, before: int | None = None) -> Model | None:
         """The newest model, or the newest from an earlier batch than ``before``."""
@@ -35,7 +39,7 @@ class ModelHistory(Generic[Model]):
         """Save a batch's model, unless an earlier try at the same batch got that far."""
         location = storage.join(self._folder, self._name(batch_id))
         if not storage.exists(self._spark, location):
-            storage.publish_bytes(self._spark, location, model_files.to_bytes(model))
+            self._files.publish(location, model_files.to_bytes(model))
 
     @staticmethod
     def _name(batch_id: int) -> str:

@@ -35,6 +35,13 @@ def matrix_of(result, name: str) -> np.ndarray:
     return column(rows_of(result.orderBy("path")), name)
 
 
+@pytest.fixture
+def deep_trees(monkeypatch):
+    """Make a handful of partitions merge through as many levels as thousands would."""
+    for name, value in {"FAN_IN": 2, "MAX_FETCHED": 1, "PARTITIONS_PER_TASK": 1}.items():
+        monkeypatch.setattr(summaries, name, value)
+
+
 def test_scores_and_variance_agree_with_mllib_up_to_sign(spark):
     table = table_of(spark, correlated(300, 20))
     stages = [
@@ -63,21 +70,18 @@ def test_the_mllib_stage_is_fitted_saved_and_loaded_within_a_pipeline(spark, tmp
 
 
 @pytest.mark.parametrize("partitions", [1, 11])
-def test_merging_through_deep_trees_changes_nothing(spark, monkeypatch, partitions):
+def test_merging_through_deep_trees_changes_nothing(spark, deep_trees, partitions):
     matrix = correlated(400, 12)
-    monkeypatch.setattr(summaries, "FAN_IN", 2)
-    monkeypatch.setattr(summaries, "PARTITIONS_PER_TASK", 1)
     with runtime.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         moments = pca.fit_moments(table_of(spark, matrix, partitions))
     assert moments.scaler.count == 400
     assert_allclose(moments.correlation(), np.corrcoef(matrix.T), atol=1e-12)
 
 
-def test_groups_are_fitted_apart_even_if_one_holds_most_rows(spark, monkeypatch):
+def test_groups_are_fitted_apart_even_if_one_holds_most_rows(spark, deep_trees):
     matrix = correlated(200, 12)
     groups = np.array(["hot"] * 170 + [None] * 20 + ["few"] * 9 + ["single"])
     table = spark.createDataFrame(pa.table({"group": groups, "label": groups, "features": matrix.tolist()}))
-    monkeypatch.setattr(summaries, "FAN_IN", 2)
     result = variance.summaries_by_group(table.repartition(7), "group", n_components=3)
     found = {row[0]: row[1:] for row in result.collect()}
     assert found.pop("single") == (1, 1, 0, None, None)
@@ -165,10 +169,9 @@ def test_a_sample_has_its_size_is_uniform_and_ignores_partitioning(spark):
     assert np.histogram(first, 5, (0, 50_000))[0].min() > 160
 
 
-def test_percentiles_stay_within_their_rank_error_through_many_merges(spark, monkeypatch):
+def test_percentiles_stay_within_their_rank_error_through_many_merges(spark, deep_trees):
     n_rows = 300_000
     table = spark.range(n_rows, numPartitions=6).selectExpr("array(id, -id * id, if(id < 200000, 0, 6)) AS features")
-    monkeypatch.setattr(summaries, "FAN_IN", 2)
     with runtime.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3001"}):
         rising, falling, two_values = quantiles.profile_dimensions(table).orderBy("dim").collect()
     assert two_values == (2, n_rows, 200_000, 100_000, 0, 6, 6)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
-from pixelfold import cli, runtime
+from pixelfold import cli
 from pixelfold.plans import reduction, sync, whole_run
 from pixelfold.plans.extraction import extract_features
 from pixelfold.plans.outputs import Outputs
@@ -51,9 +51,11 @@ def assert_features(rows: dict[str, dict], pictures: dict[str, np.ndarray]) -> N
         assert_allclose(rows[path]["features"], expected_features(pixels), rtol=1e-4, atol=1e-5)
 
 
-@pytest.mark.parametrize("slicing", [None, Slicing(3), Slicing(2, in_place=False)])
-def test_a_run_stores_three_outputs_that_agree_and_a_quarantine(spark, tree, outputs, network, slicing):
-    done = whole_run.run(spark, tree, outputs.root, network, n_components=4, slicing=slicing)
+@pytest.mark.parametrize(
+    "options", [{"partitions": 5, "cache": True}, {"slicing": Slicing(3)}, {"slicing": Slicing(2, in_place=False)}]
+)
+def test_a_run_stores_three_outputs_that_agree_and_a_quarantine(spark, tree, outputs, network, options):
+    done = whole_run.run(spark, tree, outputs.root, network, n_components=4, **options)
     features, reduced = stored(outputs.features), stored(outputs.reduced)
     assert_features(features, PICTURES)
     fit = Fit(np.array([features[path]["features"] for path in PICTURES]))
@@ -171,13 +173,6 @@ def test_a_model_updated_in_any_batches_equals_a_fresh_fit(spark, tmp_path):
     assert_allclose(updated.project(matrix), Fit(matrix).scores(matrix, 4), atol=1e-9)
 
 
-def test_temporary_folders_are_removed_and_lie_in_the_shared_folder(spark):
-    with runtime.temporary_folder(spark, "test") as folder:
-        assert folder.startswith(runtime.shared_folder(spark))
-        assert Path(folder.removeprefix("file:")).is_dir()
-    assert not Path(folder.removeprefix("file:")).exists()
-
-
 def test_the_command_line_from_an_archive_to_predictions(spark, tmp_path, capsys):
     colours = {"red": [220, 30, 30], "green": [30, 220, 30], "blue": [30, 30, 220]}
     members = [
@@ -205,3 +200,10 @@ def test_the_command_line_from_an_archive_to_predictions(spark, tmp_path, capsys
     assert "accuracy1.0" in output_of(f"{recognize} NETWORK")
     with pytest.raises(ValueError, match="another network"):
         output_of(f"{recognize} --network @/network_layers.parquet")
+
+
+def test_the_command_line_runs_and_saves_a_ready_made_query(spark, tmp_path, capsys):
+    data = write_tables(tmp_path / "data", image_features=[("a.jpg", "plum", [1, 2, 3, 4, 5, 6])])
+    cli.main(["query", "--name", "exports.feature_table_roundtrip", "--data", data, "--save", str(tmp_path / "saved")])
+    assert "[1.0, 2.0, 3.0, 4.0]" in capsys.readouterr().out
+    assert stored(str(tmp_path / "saved"))["a.jpg"]["features"] == [1, 2, 3, 4, 5, 6]

@@ -117,6 +117,14 @@ def test_a_failed_or_empty_upsert_leaves_the_old_table(spark, table):
     assert (table.version, [row.value for row in table.read().collect()]) == (1, [0] * 4)
 
 
+def test_rolling_files_remove_only_their_own(spark, tmp_path):
+    (tmp_path / "0").write_bytes(b"from an earlier run")
+    files = storage.RollingFiles(spark, n_kept=2)
+    for name in "1234":
+        files.publish(str(tmp_path / name), b"")
+    assert storage.list_names(spark, str(tmp_path)) == ["0", "3", "4"]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     storage.publish_bytes(spark, str(tmp_path / "record"), b"first")
     with pytest.raises(FileExistsError):

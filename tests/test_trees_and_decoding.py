@@ -84,7 +84,7 @@ def test_counting_takes_in_hidden_and_empty_files(spark, root):
 
 def test_listing_on_the_executors_finds_what_the_scan_finds(spark, root):
     for tree in (FileTree(root), FileTree(root, "c", "*")):
-        assert by_key(tree.list(spark)) == by_key(read_files(spark, tree).drop("content"))
+        assert by_key(tree.listing(spark)) == by_key(read_files(spark, tree).drop("content"))
 
 
 def test_written_files_come_back_with_their_bytes_and_times(spark, tmp_path):
@@ -118,10 +118,12 @@ def test_local_locations_are_not_percent_decoded():
     assert open_location("file:/data/50%20off")[1] == "/data/50%20off"
 
 
-@pytest.mark.parametrize("held_in", ["tree", "table"])
-def test_validation_names_each_problem(spark, samples, sample_tree, tmp_path, held_in):
+@pytest.mark.parametrize("held_in", ["tree", "table", "large table"])
+def test_validation_names_each_problem(spark, samples, sample_tree, tmp_path, monkeypatch, held_in):
+    if held_in == "large table":
+        monkeypatch.setattr("pixelfold.sources.images.FILES_PER_LOT", 10)
     files = ImageFiles.in_tree(spark, sample_tree)
-    with ImageFiles.from_table(files.files) if held_in == "table" else nullcontext(files) as source:
+    with nullcontext(files) if held_in == "tree" else ImageFiles.from_table(files.files) as source:
         validate_images(source, str(tmp_path / "quarantine"))
     stored = {row.path: row.problem for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()}
     assert stored == {f"c/{name}.jpg": problem for name, (_, problem) in samples.items() if problem}
