@@ -18,11 +18,9 @@ ELEMENT_TYPES = {"float": np.float32, "double": np.float64}
 
 def is_usable(vector: str, width: int) -> Column:
     """Whether a vector has exactly ``width`` values, all of them present and finite. Never null."""
-    # Looking for NaN answers null if an element is null. Unlike a lambda, these tests stay in generated code.
-    return F.expr(f"""(
-        array_size(`{vector}`) = {width} AND NOT array_contains(`{vector}`, float('NaN'))
-        AND array_max(`{vector}`) < float('Infinity') AND array_min(`{vector}`) > float('-Infinity')
-    ) IS TRUE""")
+    # The overlap is null if an element is. Unlike a lambda, this stays in generated code and reads the values once.
+    not_finite = "array(float('NaN'), float('Infinity'), float('-Infinity'))"
+    return F.expr(f"(array_size(`{vector}`) = {width} AND NOT arrays_overlap(`{vector}`, {not_finite})) IS TRUE")
 
 
 def fault(vector: str, width: int) -> Column:

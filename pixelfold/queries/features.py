@@ -125,9 +125,9 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the test split, by a model that was fitted on the training split, saved and reloaded."""
-    training, test = split_by_path(usable_features(spark, data_dir))
+    training, test = split_by_path(read_table(spark, data_dir, "image_features"))
     reducer = reduction.fit_and_save(training, FEATURE_WIDTH, new_outputs(spark, "fit").model("reducer"))
-    return pca.project(test, reducer)
+    return pca.project(validation.usable_rows(test, "features", FEATURE_WIDTH), reducer)
 
 
 def update_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:

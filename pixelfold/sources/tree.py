@@ -51,16 +51,12 @@ class FileTree:
         reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
         location = paths.decode_uri("_metadata.file_path")
         root = storage.qualify(spark, self.root).rstrip("/") + "/"
-        files = (
-            reader.load(storage.literal(storage.join(self.root, self.folder)), **NO_CHECKSUM_FILES)
-            .select(
-                F.substr(location, F.lit(len(root) + 1)).alias("path"),
-                paths.parent_name(location).alias("label"),
-                *columns,
-            )
-            # Spark skips hidden names itself, except those that look like a partition, such as _old=1.
-            .where(~paths.is_hidden("path"))
+        files = reader.load(storage.literal(storage.join(self.root, self.folder)), **NO_CHECKSUM_FILES).select(
+            F.substr(location, F.lit(len(root) + 1)).alias("path"), paths.parent_name(location).alias("label"), *columns
         )
+        # Spark skips hidden names itself, except those that look like a partition, such as _old=1. Tying this test
+        # to a data column, which is never null, makes it run in the tasks instead of file by file during planning.
+        files = files.where(~paths.is_hidden("path") | F.col(files.columns[2]).isNull())
         with runtime.defaults(spark):
             return files.coalesce(runtime.packed_task_count(files, PARTITIONS_PER_TASK))
 

@@ -43,6 +43,11 @@ def test_neighbours_are_exact_with_ties_to_the_smaller_key(spark, limits, n_item
         assert_allclose([neighbour["distance"] for neighbour in neighbours], gaps[nearest], rtol=1e-12)
 
 
+def test_searching_cells_for_no_queries_gives_no_rows(spark):
+    items = scores_table(spark, blobs(20, seed=1)).toDF("key", "label", "vector")
+    assert with_neighbours(scores_table(spark, np.zeros((0, 4))), items, 5, 4, n_items=20, broadcast_bytes=0).isEmpty()
+
+
 @pytest.mark.parametrize("max_broadcast", [1000, 4])
 def test_group_values_reach_every_row_however_many_groups_there_are(spark, max_broadcast):
     rows = spark.range(300).selectExpr("id", "CASE WHEN id < 100 THEN -1 WHEN id < 290 THEN id DIV 2 END AS key")
