@@ -85,11 +85,7 @@ def abbreviated(text: str, width: int = PREVIEW_WIDTH) -> Column:
     return F.when(F.length(text) > width, cut).otherwise(F.col(text))
 
 
-def preview(reduced: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows of a reduced table by path, so that every call shows the same ones, with long cells cut."""
-    return (
-        reduced.select("path", "label", F.array_size("pca_features").alias("n_scores"))
-        .orderBy("path")
-        .limit(n)
-        .select("path", abbreviated("path").alias("path_shown"), abbreviated("label").alias("label_shown"), "n_scores")
-    )
+def preview(rows: DataFrame, n: int = PREVIEW_ROWS, order_by: str | None = None) -> DataFrame:
+    """Any ``n`` rows, or always the same ones by a unique column, with each text cut short as ``<name>_shown``."""
+    first = (rows.orderBy(order_by) if order_by else rows).limit(n)
+    return first.withColumns({f"{name}_shown": abbreviated(name) for name, kind in rows.dtypes if kind == "string"})

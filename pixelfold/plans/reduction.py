@@ -22,6 +22,7 @@ SUMMARY_SCHEMA = (
     "n_loaded bigint, n_images bigint, n_classes bigint, input_dim int, output_dim int, "
     "explained_variance_pct double, parquet_location string, csv_location string"
 )
+SHOWN_SCORES = 3
 
 log = logging.getLogger(__name__)
 
@@ -63,12 +64,14 @@ def reduce_features(features: DataFrame, width: int, outputs: Outputs, n_compone
 
 
 def export(reduction: Reduction, outputs: Outputs, single_file: bool = True) -> None:
-    """Write the wide CSV from the stored scores, and check that both hold every row that was fitted."""
+    """Write the wide CSV from the stored scores, check that both hold every fitted row, and log a few of these."""
     reducer = reduction.reducer
     csv = wide_csv.write_csv(reduction.reduced, outputs.csv, reducer.n_components, single_file)
     check_row_counts(reducer.scaler.count, parquet=reduction.reduced, csv=csv)
     if log.isEnabledFor(logging.INFO):
-        log.info("first rows:\n%s", dataset.preview(reduction.reduced).drop("path").toPandas().to_string(index=False))
+        first_scores = F.slice("pca_features", 1, SHOWN_SCORES).alias("first_scores")
+        sample = dataset.preview(reduction.reduced).select("path_shown", "label_shown", first_scores)
+        log.info("sample rows:\n%s", sample.toPandas().to_string(index=False))
 
 
 def summarize_run(features: DataFrame, reduction: Reduction, outputs: Outputs) -> DataFrame:

@@ -15,6 +15,7 @@ from pixelfold.functions import paths
 from pixelfold.operators.grouping import top_per_group
 from pixelfold.plans.outputs import Outputs
 from pixelfold.sources.archives import DATASET_FOLDERS, inflate, read_members
+from pixelfold.sources.keyed_table import KeyedTable
 from pixelfold.sources.tables import counted, write_parquet
 from pixelfold.sources.tree import Folder
 
@@ -50,16 +51,17 @@ def audit_archives(archives: DataFrame, folders: tuple[str, ...] = DATASET_FOLDE
     return read_members(archives, folders).groupBy("archive").agg(readable.alias("readable"), *columns)
 
 
-def _without_outranked(members: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Keep one good member per name, unless the stored manifest has a better one. Refused members all pass."""
-    good = F.col("status") == "good"
-    contest = ["path", F.when(~good, F.struct("archive", "entry_no"))]
-    winners = top_per_group(members, contest, [F.desc(name) for name in PRECEDENCE])
-    if stored is None:
-        return winners
-    holders = stored.select(F.col("path").alias("held_path"), F.struct(*PRECEDENCE).alias("held_by"))
-    outranked = good & (F.col("path") == F.col("held_path")) & (F.struct(*PRECEDENCE) <= F.col("held_by"))
-    return winners.join(holders, outranked, "left_anti")
+def _winners(members: DataFrame) -> DataFrame:
+    """Keep one good member per name. Refused members all pass."""
+    contest = ["path", F.when(F.col("status") != "good", F.struct("archive", "entry_no"))]
+    return top_per_group(members, contest, [F.desc(name) for name in PRECEDENCE])
+
+
+def _not_outranked(members: DataFrame, manifest: KeyedTable) -> DataFrame:
+    """Drop the good members for whose name the manifest has the same or a better one."""
+    holders = manifest.look_up(members).select(F.col("path").alias("held_path"), F.struct(*PRECEDENCE).alias("held_by"))
+    outranked = (F.col("path") == F.col("held_path")) & (F.struct(*PRECEDENCE) <= F.col("held_by"))
+    return members.join(holders, outranked & (F.col("status") == "good"), "left_anti")
 
 
 def _write_members(members: DataFrame, destination: str) -> DataFrame:
@@ -82,17 +84,20 @@ def _write_members(members: DataFrame, destination: str) -> DataFrame:
 
 
 def unpack(
-    archives: DataFrame, destination: str, folders: tuple[str, ...], journal: str, stored: DataFrame | None = None
+    archives: DataFrame, destination: str, folders: tuple[str, ...], journal: str, manifest: KeyedTable | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Write the winning members as files; returns their manifest rows, and the rejects with their reason.
 
-    Both are read from a table written to ``journal``, so using them writes no file a second time.
+    Both are read from a table written to ``journal``, so using them writes no file a second time. ``manifest``
+    lists the files of earlier deliveries, which only a better member may replace.
     """
     status = F.col("status")
     members = read_members(archives, folders).where(~status.isin("readable", "outside"))
     ambiguous = (status == "good") & ~paths.is_plain("path")
-    named = members.withColumn("status", F.when(ambiguous, "bad_name").otherwise(status))
-    outcomes = write_parquet(_write_members(_without_outranked(named, stored), destination), journal)
+    winners = _winners(members.withColumn("status", F.when(ambiguous, "bad_name").otherwise(status)))
+    if manifest and manifest.version:
+        winners = _not_outranked(write_parquet(winners, storage.join(journal, "winners")), manifest)
+    outcomes = write_parquet(_write_members(winners, destination), storage.join(journal, "outcomes"))
     entry_no = F.coalesce("entry_no", F.lit(WHOLE_ARCHIVE)).alias("entry_no")
     rejects = outcomes.where(status != "good").select("archive", entry_no, "path", status.alias("reason"))
     return outcomes.where(status == "good").drop("status"), rejects

@@ -56,7 +56,7 @@ def sync_table(target: KeyedTable, uploads: DataFrame, quarantine: str) -> DataF
     Returns every file now stored, with a ``sha256`` for its content and its ``action``: ``kept`` if it had no upload.
     """
     _set_aside(uploads.where(F.col("content").isNull()), quarantine)
-    decisions = with_actions(current_uploads(uploads), target.read())
+    decisions = with_actions(current_uploads(uploads), target.look_up(uploads))
     target.upsert(decisions.where(F.col("action") != "skipped"))
     stored = target.read().withColumn("sha256", F.sha2("content", 256)).drop("content")
     return stored.join(decisions.select("path", "action"), "path", "left").fillna("kept", ["action"])
@@ -82,7 +82,7 @@ def sync_tree_and_features(
     _set_aside(uploads.where(F.col("content").isNull() | ~storable), outputs.quarantine("uploads"))
     sources = current_uploads(uploads.where(storable))
     decisions = with_actions(sources, look_up_files(uploads.where(storable).select("path").distinct(), tree.root))
-    before = table.read().select("path", F.lit(True).alias("existed"))
+    before = table.look_up(uploads).select("path", F.lit(True).alias("existed"))
     with runtime.temporary_folder(spark, "changes") as folder:
         changes = write_parquet(decisions.where(F.col("action") != "skipped"), folder)
         images = changes.where(tree.holds("path")).select("path", "content")

@@ -101,6 +101,6 @@ def stage_and_run(
     """Unpack archives under the tree's root, then :func:`run` on the tree."""
     spark = archives.sparkSession
     staging = stage_archives(archives, tree.root, Outputs(output), folders)
-    if not storage.exists(spark, storage.join(tree.root, tree.folder)):
+    if not storage.exists(spark, tree.location):
         raise ValueError(f"the archives hold no images under {tree.folder!r}")
     return staging, run(spark, tree, output, network, **run_options)

@@ -87,4 +87,6 @@ FROM reduced_features ORDER BY path LIMIT 5
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable five-row preview of the reduced table."""
-    return dataset.preview(read_table(spark, data_dir, "reduced_features"))
+    reduced = read_table(spark, data_dir, "reduced_features")
+    sized = reduced.select("path", "label", F.array_size("pca_features").alias("n_scores"))
+    return dataset.preview(sized, order_by="path").select("path", "path_shown", "label_shown", "n_scores")

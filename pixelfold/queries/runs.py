@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold import runtime
+from pixelfold import runtime, storage
 from pixelfold.functions import vectors
 from pixelfold.operators import inference, pca
 from pixelfold.plans import extraction, reduction, sync, transfer, whole_run
@@ -69,6 +69,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_changed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training features, then take in the uploads, running the network only on new and replaced files."""
     tree = FileTree(image_tree(spark, data_dir, folder="").root, TRAINING_FOLDER)
+    storage.make_folder(spark, tree.location)
     network, outputs = feature_network(spark, data_dir), new_outputs(spark, "merge")
     table = sync.feature_table(spark, runtime.new_folder(spark, "features"))
     table.insert(extraction.extract_features(spark, tree, outputs, network).features)

@@ -130,7 +130,7 @@ def ship_package(spark: SparkSession) -> None:
                     bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
             location = new_folder(spark, package.name) + ".zip"
             storage.write_bytes(spark, location, content.getvalue())
-            context.addPyFile(storage.qualify(spark, location))
+            context.addPyFile(storage.to_uri(spark, location))
         _shipped_to.add(context.applicationId)
 
 

@@ -52,6 +52,10 @@ class KeyedTable:
             return small_table(self.spark, self._schema)
         return self._overlay(parts).where(~F.col("deleted")).drop("deleted")
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys are in ``wanted``. If that is a small stored table, this one is scanned but not moved."""
+        return self.read().join(wanted.select(self._keys), self._keys, "left_semi")
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored.
 

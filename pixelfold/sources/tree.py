@@ -39,6 +39,10 @@ class FileTree:
     folder: str = ""
     pattern: str = f"*{paths.IMAGE_SUFFIX}"
 
+    @property
+    def location(self) -> str:
+        return storage.join(self.root, self.folder)
+
     def holds(self, path: Column | str) -> Column:
         """Whether a non-empty file at this path under ``root`` would belong to the tree."""
         return paths.is_under(path, self.folder) & paths.name_matches(path, self.pattern) & ~paths.is_hidden(path)
@@ -51,7 +55,7 @@ class FileTree:
         reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
         location = paths.decode_uri("_metadata.file_path")
         root = storage.qualify(spark, self.root).rstrip("/") + "/"
-        files = reader.load(storage.literal(storage.join(self.root, self.folder)), **NO_CHECKSUM_FILES).select(
+        files = reader.load(storage.literal(self.location), **NO_CHECKSUM_FILES).select(
             F.substr(location, F.lit(len(root) + 1)).alias("path"), paths.parent_name(location).alias("label"), *columns
         )
         # Spark skips hidden names itself, except those that look like a partition, such as _old=1. Tying this test
@@ -62,7 +66,7 @@ class FileTree:
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """The rows of :func:`read_files` without content, for a tree with more files than Spark's index can hold."""
-        top = storage.qualify(spark, storage.join(self.root, self.folder))
+        top = storage.qualify(spark, self.location)
         files = list_files(spark, [top]).select(
             F.concat_ws("/", F.lit(self.folder.strip("/") or None), "path").alias("path"),
             paths.parent_name(F.concat_ws("/", "root", "path")).alias("label"),

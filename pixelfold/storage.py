@@ -38,6 +38,12 @@ def qualify(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def to_uri(spark: SparkSession, location: str) -> str:
+    """The qualified location percent-encoded, for the few calls that take a strict URI."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toUri().toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _locate(spark, location)
     return filesystem.exists(path)

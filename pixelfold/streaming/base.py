@@ -28,6 +28,8 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.outputs = Outputs(folder)
+        # Ship from the caller's session now, not from the separate one in which batches run.
+        runtime.ship_package(spark)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, whose output goes to :meth:`store`."""

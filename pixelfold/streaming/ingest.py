@@ -28,7 +28,7 @@ class ArchiveIngest(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The manifest is committed last, so a repeated batch writes again whatever it may have left half done.
         with runtime.temporary_folder(self.spark, "journal") as journal:
-            written, rejects = staging.unpack(batch, self._destination, self._folders, journal, self.manifest.read())
+            written, rejects = staging.unpack(batch, self._destination, self._folders, journal, self.manifest)
             self.quarantine.upsert(rejects)
             self.manifest.upsert(written)
 
@@ -54,7 +54,7 @@ class FeatureIngest(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         version = F.struct(*sync.UPLOAD_ORDER)
-        held = self.features.read().select(F.col("path").alias("held_path"), version.alias("held_version"))
+        held = self.features.look_up(batch).select(F.col("path").alias("held_path"), version.alias("held_version"))
         outdated = (F.col("path") == F.col("held_path")) & (version <= F.col("held_version"))
         with runtime.temporary_folder(self.spark, "uploads") as work:
             fresh = sync.current_uploads(batch).join(held, outdated, "left_anti")

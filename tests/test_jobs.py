@@ -54,8 +54,11 @@ def assert_features(rows: dict[str, dict], pictures: dict[str, np.ndarray]) -> N
 @pytest.mark.parametrize(
     "options", [{"partitions": 5, "cache": True}, {"slicing": Slicing(3)}, {"slicing": Slicing(2, in_place=False)}]
 )
-def test_a_run_stores_three_outputs_that_agree_and_a_quarantine(spark, tree, outputs, network, options):
-    done = whole_run.run(spark, tree, outputs.root, network, n_components=4, **options)
+def test_a_run_stores_three_outputs_that_agree_and_a_quarantine(spark, tree, outputs, network, options, caplog):
+    with caplog.at_level("INFO", "pixelfold"):
+        done = whole_run.run(spark, tree, outputs.root, network, n_components=4, **options)
+    for report in ("2 weight arrays", "extracted 12 images of 4 classes", "4 components explain", "sample rows"):
+        assert report in caplog.text
     features, reduced = stored(outputs.features), stored(outputs.reduced)
     assert_features(features, PICTURES)
     fit = Fit(np.array([features[path]["features"] for path in PICTURES]))

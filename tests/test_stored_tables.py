@@ -107,6 +107,14 @@ def test_inserted_rows_are_read_without_a_join_and_can_be_replaced_later(spark,
     assert sorted(table.read().collect()) == [(1, 0), (2, 5), (3, 0)]
 
 
+def test_looking_up_stored_keys_shuffles_nothing(spark, table, tmp_path):
+    table.insert(spark.range(100).selectExpr("id AS key", "0 AS value"))
+    table.upsert(spark.createDataFrame([(2, 5)], "key int, value int"))
+    found = table.look_up(write_parquet(spark.createDataFrame([(1,), (2,), (-1,)], "key int"), str(tmp_path / "keys")))
+    assert "hashpartitioning" not in plan_of(found)
+    assert sorted(found.collect()) == [(1, 0), (2, 5)]
+
+
 def test_a_failed_or_empty_upsert_leaves_the_old_table(spark, table):
     assert table.read().isEmpty()
     rows = spark.range(4, numPartitions=2).selectExpr("id AS key", "0 AS value")
