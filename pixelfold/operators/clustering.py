@@ -7,6 +7,7 @@ cold start would need dozens.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,10 +66,15 @@ def seed_centres(sample: np.ndarray, n_clusters: int) -> np.ndarray:
         return distinct
     random = np.random.RandomState(SEED)
     chosen = [random.choice(len(distinct), p=copies / copies.sum())]
-    gaps = squared_distances(distinct[chosen], distinct)[0]
+    lengths = np.square(distinct).sum(axis=1)
+
+    def gaps_to(rows: Sequence[int]) -> np.ndarray:
+        return np.maximum(-2 * distinct[rows] @ distinct.T + lengths + lengths[rows, None], 0)
+
+    gaps = gaps_to(chosen)[0]
     while len(chosen) < n_clusters and (weights := gaps * copies).any():
         trials = random.choice(len(distinct), 2 + int(math.log(n_clusters)), p=weights / weights.sum())
-        trial_gaps = np.minimum(squared_distances(distinct, distinct[trials]).T, gaps)
+        trial_gaps = np.minimum(gaps_to(trials), gaps)
         best = np.argmin(trial_gaps @ copies)
         chosen.append(trials[best])
         gaps = trial_gaps[best]

@@ -50,6 +50,18 @@ def _nearest(squares: np.ndarray, count: int, perplexity: float) -> tuple[np.nda
     return columns, _affinities(np.take_along_axis(squares, columns, axis=1), perplexity)
 
 
+def _gradient(positions: np.ndarray, attraction: np.ndarray, exaggeration: float) -> np.ndarray:
+    """Each point is pulled by its neighbours and pushed by all others, through the kernel ``1 / (1 + distance^2)``."""
+    lengths, ones = np.square(positions).sum(axis=1), np.ones(len(positions), positions.dtype)
+    kernel = np.column_stack([positions, lengths, ones]) @ np.vstack([-2 * positions.T, ones, lengths + 1])
+    np.reciprocal(kernel, out=kernel)
+    np.fill_diagonal(kernel, 0)
+    forces = kernel * (-1 / (exaggeration * kernel.sum()))
+    forces += attraction
+    forces *= kernel
+    return forces.sum(axis=1, keepdims=True) * positions - forces @ positions
+
+
 def _tsne(points: np.ndarray) -> np.ndarray:
     """Start from the first two principal components, which keeps the overall shape and makes the map repeatable."""
     n_points = len(points)
@@ -68,10 +80,7 @@ def _tsne(points: np.ndarray) -> np.ndarray:
     velocity = np.zeros_like(positions)
     for iteration in range(ITERATIONS):
         exaggeration, momentum = (EXAGGERATION, 0.5) if iteration < EXAGGERATED_ITERATIONS else (1.0, 0.8)
-        kernel = 1 / (1 + squared_distances(positions, positions))
-        np.fill_diagonal(kernel, 0)
-        forces = (attraction - kernel / (exaggeration * kernel.sum())) * kernel
-        gradient = forces.sum(axis=1, keepdims=True) * positions - forces @ positions
+        gradient = _gradient(positions, attraction, exaggeration)
         velocity = momentum * velocity - n_points * gradient
         positions += velocity
     return positions.astype(np.float64)

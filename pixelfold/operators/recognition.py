@@ -1,4 +1,4 @@
-"""Recognising classes from reduced features, to judge how much of the pictures these keep.
+"""Recognising classes from reduced features, to measure how much of the pictures these keep.
 
 ``training`` and ``test`` are usable rows of path, label and pca_features. Unlabelled training rows are ignored, and
 no prediction looks at a test row's label or path.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -138,26 +139,23 @@ def compare_component_counts(
 ) -> DataFrame:
     """Nearest-centre accuracy with each number of leading scores. ``best`` marks the fewest that do as well as any.
 
-    The centres in fewer dimensions are the beginnings of the full ones, so both splits are read only once.
+    The centres in fewer dimensions are the beginnings of the full ones, so they are computed only once. The test
+    rows are read once per count, and should be stored.
     """
     counts = sorted(set(counts))
     classes = materialize(centroid_items(training, counts[-1]), "centres")
-    judged = labelled(test)
-    for count in counts:
-        leading = judged.withColumn("leading", F.slice("pca_features", 1, count))
+
+    def trial(count: int) -> DataFrame:
+        queries = labelled(test).withColumn("pca_features", F.slice("pca_features", 1, count))
         items = classes.withColumn("vector", F.slice("vector", 1, count))
-        judged = (
-            with_neighbours(leading, items, 1, count, vector="leading")
-            .withColumn(f"correct_{count}", F.get("neighbours", 0)["label"] == F.col("label"))
-            .drop("leading", "neighbours")
+        return with_neighbours(queries, items, 1, count).agg(
+            F.lit(count).alias("n_components"),
+            F.count("*").alias("n_test"),
+            F.count_if(F.get("neighbours", 0)["label"] == F.col("label")).alias("n_correct"),
         )
-    totals = judged.agg(
-        F.count("*").alias("n_test"), F.array(*(F.count_if(f"correct_{count}") for count in counts)).alias("scores")
-    )
-    return totals.select("*", F.posexplode("scores").alias("position", "n_correct")).select(
-        F.lit(counts)[F.col("position")].alias("n_components"),
-        "n_test",
-        "n_correct",
-        F.try_divide("n_correct", "n_test").alias("accuracy"),
-        (F.array_position("scores", F.array_max("scores")) == F.col("position") + 1).alias("best"),
+
+    # All trials have the same test rows, so this ranks the few of them against one another.
+    ranking = Window.partitionBy("n_test").orderBy(F.desc("n_correct"), "n_components")
+    return reduce(DataFrame.unionByName, map(trial, counts)).withColumns(
+        {"accuracy": F.try_divide("n_correct", "n_test"), "best": F.row_number().over(ranking) == 1}
     )

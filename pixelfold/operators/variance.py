@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pixelfold.batches import small_table
 from pixelfold.operators.pca import N_COMPONENTS, Moments, Reducer
 from pixelfold.operators.summaries import Report, summarize_groups
+from pixelfold.sources.tables import materialize
 
 VARIANCE_TARGETS = (50, 80, 90, 95, 99)
 ROUNDING_SLACK = 1e-10
@@ -102,7 +103,8 @@ def summaries_by_group(
 
     schema = "n_images bigint, n_varying int, first_component_pct double, explained_variance_pct double"
     fits = summarize_groups(rows, key, vector, Moments.of, Moments.merge, Report(schema, columns))
-    classes = rows.select(F.col(key).alias("_group"), "label").distinct().groupBy("_group").count()
+    labels = rows.select(F.col(key).alias("_group"), "label").distinct()
+    classes = materialize(labels.groupBy("_group").count(), "classes")
     return fits.join(classes, F.col(key).eqNullSafe(F.col("_group"))).select(
         key, "n_images", F.col("count").alias("n_classes"), "n_varying", "first_component_pct", "explained_variance_pct"
     )

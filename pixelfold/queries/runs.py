@@ -16,8 +16,6 @@ from pixelfold.sources.networks import Network, output_width
 from pixelfold.sources.tables import read_table, write_parquet
 from pixelfold.sources.tree import FileTree
 
-HALVES = Slicing(2)
-
 
 def _with_score_norm(reduced: DataFrame) -> DataFrame:
     return reduced.withColumn("score_norm", vectors.norm("pca_features"))
@@ -57,11 +55,11 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the length of every image's scores, and the ``attempt`` that extracted its features.
     """
     tree, network, outputs = image_tree(spark, data_dir), feature_network(spark, data_dir), new_outputs(spark, "run")
-    first_start = ResumableExtraction(spark, tree, outputs, network, HALVES)
+    first_start = ResumableExtraction(spark, tree, outputs, network, Slicing(n_slices=2))
     for stored in first_start.steps():
         if not stored.where(F.col("problem").isNull()).isEmpty():
             break
-    reduced = whole_run.run(spark, tree, outputs.root, network, slicing=HALVES).reduction.reduced
+    reduced = whole_run.run(spark, tree, outputs.root, network, slicing=Slicing(n_slices=1)).reduction.reduced
     attempts = first_start.progress.read().select("path", "attempt")
     return _with_score_norm(reduced).drop("pca_features").join(attempts, "path")
 
