@@ -20,6 +20,7 @@ PNG_END = "X'49454E44AE426082'"
 PNG_BIT_DEPTH_AT = 25
 PNG_COLOUR_TYPE_AT = 26
 PNG_GREY = 0
+PNG_COLOUR = 2
 PNG_GREY_WITH_ALPHA = 4
 BMP_SIGNATURE = "X'424D'"
 BMP_FILE_SIZE_AT = 3
@@ -70,7 +71,8 @@ def container_problem(content: str) -> Column:
 
 
 def declared_channels(content: str) -> Column:
-    """1 for a grey PNG and 4 for one that also has alpha, which decoded pixels do not always show; else null."""
+    """1 if a PNG stores grey, 3 for colour and 4 for grey with alpha, which decoding can obscure; else null."""
     quoted = f"`{content}`"
     colour_type = f"if(startswith({quoted}, {PNG_SIGNATURE}), {_number_at(quoted, PNG_COLOUR_TYPE_AT)}, NULL)"
-    return F.expr(f"CASE {colour_type} WHEN {PNG_GREY} THEN 1 WHEN {PNG_GREY_WITH_ALPHA} THEN 4 END")
+    cases = f"WHEN {PNG_GREY} THEN 1 WHEN {PNG_COLOUR} THEN 3 WHEN {PNG_GREY_WITH_ALPHA} THEN 4"
+    return F.expr(f"CASE {colour_type} {cases} END")

@@ -85,8 +85,10 @@ def write_csv(reduced: DataFrame, location: str, n_scores: int, single_file: boo
 
 
 def _folder_name(label: Column) -> Column:
-    shortened = F.concat(label.substr(1, 32), F.lit("-"), F.sha2(label, 256))
-    return F.when((F.octet_length(label) > LONGEST_FOLDER_LABEL) | (label == NULL_FOLDER), shortened).otherwise(label)
+    """The label itself or, if no folder can have that name, its beginning and its hash."""
+    unfit = (F.octet_length(label) > LONGEST_FOLDER_LABEL) | label.contains("\0") | (label == NULL_FOLDER)
+    beginning = F.translate(label.substr(1, 32), "\0", "_")
+    return F.when(unfit, F.concat_ws("-", beginning, F.sha2(label, 256))).otherwise(label)
 
 
 def write_csv_by_class(reduced: DataFrame, location: str, n_scores: int) -> DataFrame:

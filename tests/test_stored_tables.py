@@ -66,7 +66,7 @@ def test_any_label_survives_the_csv_but_for_its_outer_white_space(spark, tmp_pat
 
 def test_any_label_survives_the_export_by_class_in_a_folder_of_its_own(spark, tmp_path):
     named = ["a", "A", "a ", " ", "0042", "42", "a/b", "..", "_x", "%41=", '"\\', "a\nb", "__HIVE_DEFAULT_PARTITION__"]
-    named += ["é" * 200, "é" * 201, "%" * 80]
+    named += ["é" * 200, "é" * 201, "%" * 80, "\0a"]
     read_back = wide_csv.write_csv_by_class(labelled_table(spark, [*named, "", None]), str(tmp_path / "out"), 1)
     assert [row.label for row in read_back.orderBy("f_0").collect()] == [*named, None, None]
     assert len(list((tmp_path / "out").glob("class=*"))) == len(named) + 1

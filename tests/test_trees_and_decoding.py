@@ -12,7 +12,7 @@ from pixelfold.operators import images
 from pixelfold.plans.extraction import validate_images
 from pixelfold.sources.images import ImageFiles, read_images
 from pixelfold.sources.tree import FileTree, Folder, count_files, open_location, read_files, write_files
-from tests.support.files import bmp, jpeg, picture, png, read_tree, write_tree
+from tests.support.files import bmp, jpeg, picture, png, png_chunk, read_tree, write_tree
 from tests.support.tables import at, by_key, file_rows, frame
 
 SCANNED = ["a b/1.jpg", "a b /1.jpg", "c/deep/2.jpg", "3.jpg", "k=v/4.jpg", "5%20+%/#?.jpg", "\U0001f34b/[6].jpg"]
@@ -38,6 +38,7 @@ def samples(spark) -> dict[str, tuple[bytes, str | None]]:
         "padded": (colour + b"\0\xff\xda trailing bytes", None),
         "thumbnail": (with_thumbnail + b"\0", None),
         "png": (sound_png, None),
+        "colour key": (sound_png[:33] + png_chunk(b"tRNS", bytes(6)) + sound_png[33:], None),
         "bmp": (bmp(picture(5)), None),
         "grey": (jpeg(spark, grey), "grey"),
         "grey png": (png(grey), "grey"),
