@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,6 +45,8 @@ SCHEMAS = {
 FILES_PER_BATCH = 1000
 LEGACY_LAYOUT = {"spark.sql.parquet.writeLegacyFormat": "true"}
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """Read a table whose schema is known, which saves the job that would infer it."""
@@ -86,6 +92,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_parquet(rows, runtime.new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Gives a function like :func:`materialize` whose tables are removed when the ``with`` block ends."""
+    numbers = itertools.count()
+    with runtime.temporary_folder(spark, purpose) as folder:
+        yield lambda rows: write_parquet(rows, storage.join(folder, f"table-{next(numbers)}"))
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """The same rows, and an observation that holds their number as ``n_rows`` once they have been written."""
     observation = Observation()
