@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from pixelfold import runtime
 from pixelfold.llm import corpus, decontamination, packing, personal_data, quality, sentence_dedup, sharding
+from pixelfold.llm.jaccard.join import similarity_groups
+from pixelfold.llm.language_model import scoring as language_scoring
+from pixelfold.llm.language_model import training as language_training
+from pixelfold.llm.secrets.scan import find_secrets, starter_filter
 from pixelfold.llm.tokenization import Vocabulary
+from pixelfold.llm.toxicity import training as toxicity_training
+from pixelfold.llm.toxicity.scoring import score_toxicity
 from pixelfold.sources.tables import materialize
 
 N_SHARDS = 40
@@ -29,12 +35,35 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *judged.drop(*leading).columns)
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: how many candidate secrets it has, and where those lie that the forest takes for real."""
+    docs = _documents(spark, data_dir)
+    return find_secrets(docs, starter_filter(docs), "source" if "source" in docs.columns else None)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of the quarter that is ``held_out`` are never read."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(2, n_folds=4)
+    model = toxicity_training.train(docs, corpus.read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_hostile_clauses")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: whether it overlaps a benchmark item, how many, and the longest overlap in words."""
     benchmark = corpus.read_table(spark, data_dir, "benchmark")
     return decontamination.contamination_report(_documents(spark, data_dir), benchmark)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a trigram model of all but the fifth that is ``held_out``."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(1, n_folds=5)
+    model = language_training.train(docs.where(~held_out), runtime.new_folder(spark, "language-model"))
+    train_tokens = F.lit(model.symbols.n_tokens).cast("long").alias("train_tokens")
+    scored = language_scoring.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents into 40 shuffled shards of equal row counts, and list what the written files hold."""
     shards = sharding.write_shards(_documents(spark, data_dir), runtime.new_folder(spark, "shards"), N_SHARDS)
@@ -88,6 +117,16 @@ def deduplicated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_removed_sentences", "n_removed_chars", "text")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: its number of 5-word shingles, and the smallest id that similarities of 0.75 lead to."""
+    return similarity_groups(_documents(spark, data_dir))
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """By the CRC-32 of the id as text. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.read_table(spark, data_dir, "documents")
 
