@@ -66,9 +66,9 @@ class EliasFano:
             start, end = places[searching], ends[searching]
             middle = (start + end) >> 1
             difference = self.lows[middle] - lows[searching]
-            places[searching] = start = np.where(difference > 0, start, middle + (difference < 0))
+            places[searching] = start = np.where(difference < 0, middle + 1, start)
             ends[searching] = end = np.where(difference < 0, end, middle)
-            equal[searching] = difference == 0
+            equal[searching[difference == 0]] = True
             searching = searching[start < end]
         return places, equal
 
