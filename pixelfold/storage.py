@@ -8,13 +8,11 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 # Bytes come back from a JVM call one by one. Above this size, a Spark job fetches them sooner.
 SMALL_FILE_BYTES = 2**20
-DELETING_THREADS = 8
 
 
 def join(folder: str, *names: str) -> str:
@@ -124,15 +122,15 @@ class TemporaryFolder:
     """A newly made, uniquely named folder under ``parent`` that is removed when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self._location = join(parent, f"{purpose}-{uuid.uuid4().hex}")
-        self._filesystem, self._path = _locate(spark, self._location)
+        self.location = join(parent, f"{purpose}-{uuid.uuid4().hex}")
+        self._filesystem, self._path = _locate(spark, self.location)
 
     def __enter__(self) -> str:
         self._filesystem.mkdirs(self._path)
-        return self._location
+        return self.location
 
     def __exit__(self, *_error) -> None:
-        with ThreadPoolExecutor(DELETING_THREADS) as pool:
-            children = self._filesystem.listStatus(self._path)
-            list(pool.map(lambda child: self._filesystem.delete(child.getPath(), True), children))
+        self.remove()
+
+    def remove(self) -> None:
         self._filesystem.delete(self._path, True)
