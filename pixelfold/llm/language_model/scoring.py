@@ -17,7 +17,7 @@ from pixelfold.llm import blocks, corpus
 from pixelfold.llm.language_model.model import END, RARE, TRIES, LanguageModel, tokenize, trie_name
 from pixelfold.llm.language_model.trie import ID_MASK, Trie
 from pixelfold.llm.text import keyed_slices, sum_by_key
-from pixelfold.sources.tree import open_location
+from pixelfold.sources.folders import open_location
 
 # Steps per unit of log10. The model's values are quantised anyway; the unigram baseline is to be exact.
 MODEL_STEPS = 10**5

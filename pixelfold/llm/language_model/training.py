@@ -15,8 +15,8 @@ from pixelfold.llm.language_model import model
 from pixelfold.llm.language_model.model import LanguageModel, Symbols
 from pixelfold.llm.language_model.trie import Trie
 from pixelfold.llm.text import slices, sum_by_key
+from pixelfold.sources.folders import Folder
 from pixelfold.sources.tables import read_parquet
-from pixelfold.sources.tree import Folder
 
 # Building a shard takes about 100 bytes of a worker's memory for each token.
 SHARD_TOKENS = 2**21
