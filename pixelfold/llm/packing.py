@@ -7,8 +7,8 @@ Each task packs its own examples from a bounded pool, so no token is ever shuffl
 
 from __future__ import annotations
 
+import functools
 import itertools
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 from typing import NamedTuple
@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 
 from pixelfold import runtime
 from pixelfold.batches import arrow_schema, to_batches
-from pixelfold.llm.tokenization import ID_TYPE, Vocabulary, document_examples
+from pixelfold.llm import corpus
+from pixelfold.llm.text import slices
+from pixelfold.llm.tokenization import ID_TYPE, Vocabulary, encoder_for
 
 POOL_SIZE = 2048
 # Every task ends with a sequence that is not full. A task is only worth that with this many documents.
@@ -68,8 +70,17 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Lim
     A null or empty text is one piece that holds the end id. Repeated rows and rows with a null id are packed like any
     other. Other columns are left out.
     """
-    n_tasks = max(1, math.floor(docs.count() / MIN_DOCUMENTS_PER_TASK))
-    return pack(document_examples(docs.coalesce(n_tasks), vocabulary), limits)
+    shared, fields = runtime.broadcast(vocabulary), _with_piece_fields(docs.select("doc_id"))
+    schema = arrow_schema(fields)
+
+    # One worker both encodes and packs, a slice at a time, so the ids of a whole batch never exist at once.
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for some in (batch[run] for batch in batches for run in slices(batch["text"])):
+            for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder_for(shared.value).encode(some["text"])):
+                yield {"doc_id": doc_id, "ids": ids, "loss_mask": None}
+
+    texts = docs.select("doc_id", corpus.whole_text()).coalesce(max(1, docs.count() // MIN_DOCUMENTS_PER_TASK))
+    return runtime.map_batches(texts, lambda batches: to_batches(_place(examples(batches), limits), schema), fields)
 
 
 def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -79,23 +90,7 @@ def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     stays whole unless it exceeds a limit on its own. One without ids gives no piece. The same partitions, in the same
     order, always give the same sequences.
     """
-    own_schema = examples.drop(*arrow_schema(PIECE_FIELDS).names).schema
-
-    def to_pieces(rows: Iterator[dict]) -> Iterator[dict]:
-        for sequence_id, pieces in _numbered_sequences(rows, limits):
-            for piece, offset in zip(pieces, itertools.accumulate((piece.length for piece in pieces), initial=0)):
-                yield piece.example | {
-                    "sequence_id": sequence_id,
-                    "offset": offset,
-                    "start": piece.start,
-                    "length": piece.length,
-                    "example_tokens": len(piece.example["ids"]) // ID_TYPE.itemsize,
-                    "loss_tokens": piece.loss_tokens,
-                    "ids": piece.ids,
-                    "loss_mask": piece.loss_mask,
-                }
-
-    return runtime.map_records(examples, to_pieces, ", ".join(filter(None, [own_schema.toDDL(), PIECE_FIELDS])))
+    return runtime.map_records(examples, functools.partial(_place, limits=limits), _with_piece_fields(examples))
 
 
 def padded_sequences(examples: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
@@ -150,6 +145,26 @@ def fill_sequences(pieces: Iterable[Piece], limits: Limits, pool_size: int = POO
         yield sequence
 
 
+def _with_piece_fields(examples: DataFrame) -> str:
+    own_fields = examples.drop(*arrow_schema(PIECE_FIELDS).names).schema.toDDL()
+    return ", ".join(filter(None, [own_fields, PIECE_FIELDS]))
+
+
+def _place(examples: Iterator[dict], limits: Limits) -> Iterator[dict]:
+    for sequence_id, pieces in _numbered_sequences(examples, limits):
+        for piece, offset in zip(pieces, itertools.accumulate((piece.length for piece in pieces), initial=0)):
+            yield piece.example | {
+                "sequence_id": sequence_id,
+                "offset": offset,
+                "start": piece.start,
+                "length": piece.length,
+                "example_tokens": len(piece.example["ids"]) // ID_TYPE.itemsize,
+                "loss_tokens": piece.loss_tokens,
+                "ids": piece.ids,
+                "loss_mask": piece.loss_mask,
+            }
+
+
 def _numbered_sequences(examples: Iterator[dict], limits: Limits) -> Iterator[tuple[int, list[Piece]]]:
     pieces = (piece for example in examples for piece in cut(example, limits))
     return enumerate(fill_sequences(pieces, limits), TaskContext.get().partitionId() << 32)

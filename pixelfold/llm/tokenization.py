@@ -77,12 +77,13 @@ def conversation_examples(
 
 def _token_ids(vocabulary: Vocabulary) -> Column:
     shared = runtime.broadcast(vocabulary)
-    encode = corpus.text_udf(lambda texts: {"ids": _encoder(shared.value).encode(texts)}, "ids binary")
+    encode = corpus.text_udf(lambda texts: {"ids": encoder_for(shared.value).encode(texts)}, "ids binary")
     return encode(corpus.whole_text())["ids"]
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> Encoder:
+def encoder_for(vocabulary: Vocabulary) -> Encoder:
+    """The encoder that all tasks of a worker share."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(vocabulary)
 
