@@ -56,7 +56,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A stored table with the longest overlap of each ``doc_id`` and item, as places among their words.
 
-    ``item_start`` to ``item_end`` reaches from the first verified window of one alignment to the last, and begins at
+    ``item_start`` to ``item_end`` reaches from the first verified word of one alignment to the last, and begins at
     ``doc_start`` in the document. Of items with the same words, the smallest ``item_id`` is named.
     """
     items = benchmark.groupBy(_word_hashes().alias("words")).agg(F.min("item_id").alias("item_id"))
@@ -105,7 +105,7 @@ def _with_context(seeds: DataFrame, side: str) -> DataFrame:
 
 
 def _verified(hits: DataFrame) -> DataFrame:
-    """A row for each window around a hit that has few enough changes, with the part of the item that it covers."""
+    """A row for each window around a hit that has few enough changes, from its first equal word to its last."""
     comparisons = [F.get("doc_context", place) == F.get("item_context", place) for place in range(CONTEXT_WORDS)]
     compared = hits.select(
         "doc_id",
@@ -117,14 +117,18 @@ def _verified(hits: DataFrame) -> DataFrame:
         F.least("item_words", F.lit(WINDOW_WORDS)).alias("width"),
     )
     windows = compared.withColumn("offset", F.explode(F.lit(list(range(LEAD + 1)))))
-    width, start = F.col("width"), F.col("item_place") + F.col("offset") - LEAD
-
-    def count(bits: str) -> Column:
-        return F.expr(f"bit_count(shiftright({bits}, offset) & (shiftleft(1, width) - 1))")
-
+    windows = windows.withColumns(
+        {bits: F.expr(f"shiftright({bits}, offset) & (shiftleft(1, width) - 1)") for bits in ("present", "equal")}
+    )
+    width, equal, start = F.col("width"), F.col("equal"), F.col("item_place") + F.col("offset") - LEAD
     allowed_changes = F.floor((width - SEED_WORDS) / WORDS_PER_CHANGE)
-    matching = windows.where((count("present") == width) & (width - count("equal") <= allowed_changes))
-    return matching.select("doc_id", "item", "shift", start.alias("item_start"), (start + width).alias("item_end"))
+    return windows.where((F.bit_count("present") == width) & (width - F.bit_count(equal) <= allowed_changes)).select(
+        "doc_id",
+        "item",
+        "shift",
+        (start + F.bit_count(equal.bitwiseAND(-equal) - 1)).alias("item_start"),
+        (start + F.length(F.bin(equal))).alias("item_end"),
+    )
 
 
 def _as_bits(conditions: list[Column]) -> Column:
