@@ -24,8 +24,10 @@ MAX_TERMS = 50_000
 N_FOLDS = 4
 # A term is an insult if it closes this share of the gap between the base rate of toxic documents and certainty, and if
 # the log-likelihood ratio against the base rate is this high.
-MIN_LIFT = 0.65
+MIN_LIFT = 0.5
 MIN_LOG_RATIO = 8.0
+# A stem counts once for each word that it begins in an example, up to this many.
+MAX_FORMS = 3
 PRIOR_PRECISION = 0.1
 
 # Examples are counted in groups: twice their fold, plus their label.
@@ -70,7 +72,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 @dataclass(frozen=True)
 class _TermCounts:
-    """In how many examples each term occurs, by fold and label, and how many examples there are."""
+    """How often each term counts, by fold and label, and how many examples there are."""
 
     terms: list[str]
     counts: np.ndarray
@@ -112,9 +114,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_users = np.bincount(used_words, minlength=len(tokens.distinct))
         users = users[ranges(bounds_of(n_users)[words], n_users[words])]
         used_terms = np.repeat(terms.indices.to_numpy().astype(np.int64), n_users[words])
-        used_terms, users = np.divmod(_distinct(used_terms * len(texts) + users), len(texts))
-        n_terms = len(terms.dictionary)
-        counts = np.bincount(groups[users] * n_terms + used_terms, minlength=len(_GROUPS) * n_terms).astype(np.int32)
+        pairs, n_forms = np.unique(used_terms * len(texts) + users, return_counts=True)
+        (used_terms, users), n_terms = np.divmod(pairs, len(texts)), len(terms.dictionary)
+        cells = groups[users] * n_terms + used_terms
+        counts = np.bincount(cells, np.minimum(n_forms, MAX_FORMS), len(_GROUPS) * n_terms).astype(np.int32)
         yield pa.record_batch([terms.dictionary, *counts.reshape(len(_GROUPS), n_terms)], ["term", *_GROUPS])
 
 
