@@ -1,7 +1,7 @@
-"""K-means whose result does not depend on row order or partitioning.
+"""K-means over all rows, with a result that does not depend on their order or partitioning.
 
-Centres are first settled on a repeatable sample. They then need only a few passes over the whole table, where a
-cold start would need dozens.
+The table is first summarised by many more centres than are wanted, seeded by k-means|| (Bahmani et al., 2012). Several
+ways to reduce that weighted summary are then compared by their cost, and the best is refined on all rows.
 """
 
 from __future__ import annotations
@@ -16,74 +16,14 @@ from pyspark.sql import functions as F
 
 from pixelfold import runtime
 from pixelfold.functions import vectors
-from pixelfold.operators.sampling import sample_vectors
-from pixelfold.operators.summaries import sum_over_rows
+from pixelfold.operators.centres import group_means, group_sums, k_means, merge_cheapest, nearest_centre, settle
+from pixelfold.operators.summaries import sum_over_rows, summarize
 
-SEED = 0
-SAMPLE_ROWS_PER_CLUSTER = 128
-MAX_SAMPLE_ROWS = 32_768
-SAMPLE_ITERATIONS = 20
-# How many distances are held in memory at once.
-TILE_CELLS = 2**21
-
-
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per point and one column per centre."""
-    squares = points @ (-2 * centres.T)
-    squares += np.einsum("ij,ij->i", centres, centres)
-    squares += np.einsum("ij,ij->i", points, points)[:, None]
-    return np.maximum(squares, 0, out=squares)
-
-
-def tiles(n_points: int, n_centres: int) -> list[slice]:
-    """Runs of points whose distances to all centres fit in memory together."""
-    step = max(TILE_CELLS // n_centres, 1)
-    return [slice(start, start + step) for start in range(0, n_points, step)]
-
-
-def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    parts = tiles(len(points), len(centres))
-    return np.concatenate([squared_distances(points[part], centres).argmin(axis=1) for part in parts])
-
-
-def _totals(points: np.ndarray, membership: np.ndarray, n_clusters: int) -> tuple[np.ndarray, np.ndarray]:
-    sums = np.column_stack([np.bincount(membership, values, n_clusters) for values in points.T])
-    return np.bincount(membership, minlength=n_clusters), sums
-
-
-def _means(counts: np.ndarray, sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """An empty cluster keeps its centre."""
-    return np.divide(sums, counts[:, None], out=centres.copy(), where=counts[:, None] > 0)
-
-
-def seed_centres(sample: np.ndarray, n_clusters: int) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd's iteration on a sample.
-
-    There are fewer centres than asked for if the sample has fewer distinct vectors.
-    """
-    distinct, copies = np.unique(sample, axis=0, return_counts=True)
-    if len(distinct) <= n_clusters:
-        return distinct
-    random = np.random.RandomState(SEED)
-    chosen = [random.choice(len(distinct), p=copies / copies.sum())]
-    lengths = np.square(distinct).sum(axis=1)
-
-    def gaps_to(rows: Sequence[int]) -> np.ndarray:
-        return np.maximum(-2 * distinct[rows] @ distinct.T + lengths + lengths[rows, None], 0)
-
-    gaps = gaps_to(chosen)[0]
-    while len(chosen) < n_clusters and (weights := gaps * copies).any():
-        trials = random.choice(len(distinct), 2 + int(math.log(n_clusters)), p=weights / weights.sum())
-        trial_gaps = np.minimum(gaps_to(trials), gaps)
-        best = np.argmin(trial_gaps @ copies)
-        chosen.append(trials[best])
-        gaps = trial_gaps[best]
-    centres = distinct[np.unique(chosen)]
-    for _ in range(SAMPLE_ITERATIONS):
-        centres, previous = _means(*_totals(sample, nearest_centre(sample, centres), len(centres)), centres), centres
-        if np.array_equal(centres, previous):
-            break
-    return centres
+# In each seeding pass, a row's chance follows this power of its squared distance from the seeds so far. The last
+# pass leans towards small groups that lie far out.
+SEEDING_POWERS = (0, 1, 1, 3)
+SEEDS_PER_CLUSTER = 16
+RANDOM_STARTS = 3
 
 
 @dataclass(frozen=True)
@@ -104,32 +44,44 @@ class Clusters:
 
     def regroup(self, points: np.ndarray) -> tuple:
         """Group the points around the means instead: how many move, and each new group's count and sum."""
-        membership = nearest_centre(points, self.means)
-        n_moved = np.count_nonzero(membership != nearest_centre(points, self.centres))
-        return n_moved, *_totals(points, membership, len(self.means))
+        membership, n_groups = nearest_centre(points, self.means), len(self.means)
+        before = membership if self.centres is self.means else nearest_centre(points, self.centres)
+        counts = np.bincount(membership, minlength=n_groups)
+        return np.count_nonzero(membership != before), counts, group_sums(points, membership, n_groups)
+
+
+def summarize_by_centres(rows: DataFrame, vector: str, n_centres: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """About ``n_centres`` means with the number of rows behind each, from five passes. None if there are no rows."""
+    seeds = np.empty((0, 0))
+    for pass_no, power in enumerate(SEEDING_POWERS):
+        drawn = _draw_seeds(rows, vector, seeds, math.ceil(n_centres / len(SEEDING_POWERS)), power, pass_no)
+        if drawn is None:
+            return None
+        seeds = np.vstack([*seeds, *drawn])
+    _, counts, sums = sum_over_rows(rows, vector, Clusters(seeds, seeds), Clusters.regroup)
+    return sums[counts > 0] / counts[counts > 0, None], counts[counts > 0]
 
 
 def fit_clusters(
-    rows: DataFrame,
-    n_clusters: int,
-    key: str = "path",
-    vector: str = "pca_features",
-    tolerance: float = 0.015,
-    max_passes: int = 100,
+    rows: DataFrame, n_clusters: int, vector: str = "pca_features", tolerance: float = 0.01, max_passes: int = 100
 ) -> Clusters | None:
     """Refine at most ``n_clusters`` until no more than ``tolerance`` of the rows lie nearer to another's mean."""
-    n_rows, width = rows.agg(F.count("*"), F.max(F.array_size(vector))).first()
-    if not n_rows:
+    summary = summarize_by_centres(rows, vector, SEEDS_PER_CLUSTER * n_clusters)
+    if summary is None:
         return None
-    sample_size = max(min(SAMPLE_ROWS_PER_CLUSTER * n_clusters, MAX_SAMPLE_ROWS), n_clusters)
-    runtime.check_broadcast_size(min(sample_size, n_rows) * width * 8, "the set of starting centres")
-    centres = seed_centres(sample_vectors(rows, key, vector, sample_size, n_rows), n_clusters)
+    points, weights = summary
+    merged = settle(points, weights, group_means(points, weights, merge_cheapest(points, weights, n_clusters)))
+    starts = [merged, *(k_means(points, weights, n_clusters, seed) for seed in range(RANDOM_STARTS))]
+    centres = min(starts, key=lambda start: weights @ _gaps(points, start))
     clusters = Clusters(centres, centres)
     for pass_no in range(max_passes):
         n_moved, counts, sums = sum_over_rows(rows, vector, clusters, Clusters.regroup)
-        if pass_no and n_moved <= tolerance * n_rows:
+        if pass_no and n_moved <= tolerance * counts.sum():
             return clusters
-        clusters = Clusters(clusters.means, _means(counts, sums, clusters.means))
+        means = np.divide(sums, counts[:, None], out=clusters.means.copy(), where=counts[:, None] > 0)
+        for empty in np.flatnonzero(counts == 0):
+            means[empty] = points[np.argmax(weights * _gaps(points, means))]
+        clusters = Clusters(clusters.means, means)
     raise RuntimeError(f"the clusters did not settle within {max_passes} passes")
 
 
@@ -137,3 +89,37 @@ def assign_clusters(rows: DataFrame, clusters: Clusters | None, vector: str = "p
     """Add each row's ``cluster`` and its ``distance`` to that cluster's mean."""
     place = vectors.apply_model(vector, clusters, Clusters.locate) if clusters else F.lit(None).cast("array<double>")
     return rows.withColumns({"cluster": place[0].cast("int"), "distance": place[1]})
+
+
+def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.square(points - centres[nearest_centre(points, centres)]).sum(axis=1)
+
+
+def _draw_seeds(
+    rows: DataFrame, vector: str, seeds: np.ndarray, n_draws: int, power: int, pass_no: int
+) -> np.ndarray | None:
+    """Each distinct vector waits an exponential time, fixed by its hash, whose rate is its chance. The first ones win."""
+    shared = runtime.broadcast(seeds)
+
+    def earliest(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        times, points = map(np.concatenate, zip(*parts))
+        first = np.unique(times, return_index=True)[1][:n_draws]
+        return times[first], points[first]
+
+    def describe(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gaps = _gaps(points, shared.value) if len(shared.value) else np.ones(len(points))
+        points, gaps = points[gaps > 0], gaps[gaps > 0]
+        return earliest([(np.log(-np.log(_uniform(points, pass_no))) - power * np.log(gaps), points)])
+
+    drawn = summarize(rows, vector, describe, earliest)
+    shared.unpersist()
+    return drawn and drawn[1]
+
+
+def _uniform(points: np.ndarray, seed: int) -> np.ndarray:
+    """A number between 0 and 1 that depends on the vector and the seed alone."""
+    mixed = np.full(len(points), seed + 1, np.uint64)
+    for bits in [*(points + 0.0).view(np.uint64).T, np.uint64(1), np.uint64(2)]:
+        mixed = (mixed ^ bits) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return ((mixed >> np.uint64(12)) + 0.5) / 2**52

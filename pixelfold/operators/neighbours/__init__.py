@@ -15,7 +15,7 @@ from pixelfold import runtime
 from pixelfold.batches import collect_if_small
 from pixelfold.operators.neighbours.block import NEIGHBOUR_FIELDS, Block
 from pixelfold.operators.neighbours.cells import CellIndex
-from pixelfold.sources.tables import materialize
+from pixelfold.sources.tables import materialize, scratch_tables
 
 NEIGHBOURS_TYPE = f"array<struct<{NEIGHBOUR_FIELDS}>>"
 BROADCAST_BYTES = 64 * 2**20
@@ -30,8 +30,6 @@ def with_neighbours(
     key: str = "path",
     vector: str = "pca_features",
     n_items: int | None = None,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``neighbours``: the distance, key and label of each query's ``k`` nearest items, ties to the smaller key.
 
@@ -40,14 +38,13 @@ def with_neighbours(
     """
     items = items.select("key", "label", "vector")
     row_bytes = width * np.dtype(np.float64).itemsize
-    max_rows = broadcast_bytes // row_bytes
-    few = None if (n_items or 0) > max_rows else collect_if_small(items, max_rows, 2 * broadcast_bytes)
+    max_rows = BROADCAST_BYTES // row_bytes
+    few = None if (n_items or 0) > max_rows else collect_if_small(items, max_rows, 2 * BROADCAST_BYTES)
     if few is None:
-        if n_items is None:
-            items = materialize(items, "items")
-            n_items = items.count()
         probes = queries.select(F.col(key).alias("query"), F.col(vector).alias("vector"))
-        found = CellIndex(items, n_items, k, max(block_bytes // row_bytes, 1)).search(probes)
+        with scratch_tables(items.sparkSession, "cells") as store:
+            index = CellIndex(items, k, max(BLOCK_BYTES // row_bytes, 1), store)
+            found = materialize(index.search(probes), "neighbours")
         return queries.join(found.withColumnRenamed("query", key).hint("merge"), key)
     if not few.num_rows:
         return queries.withColumn("neighbours", F.array().cast(NEIGHBOURS_TYPE))

@@ -1,12 +1,14 @@
 """Neighbour search among more items than a task can hold, after Lu, Shen, Chen and Ooi (2012).
 
-Items are divided into cells around pivots. A first look into its own cell gives each query a radius that must hold
-its neighbours, and it then visits only the cells that this radius reaches. A full cell is split into blocks and a
-busy one into lanes of visitors, so that every comparison is between two sets of bounded size.
+Items are divided into cells around pivots, which come from all items and grow in number with them. A first look into
+its nearest few cells gives each query a radius that must hold its neighbours, and it then visits only the cells that
+this radius reaches. A full cell is split into blocks and a busy one into lanes of visitors, so that every comparison is
+between two sets of bounded size.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,20 +19,21 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pixelfold import runtime
-from pixelfold.batches import arrow_schema, small_table, to_lists, to_matrix
-from pixelfold.operators.clustering import Clusters, assign_clusters, seed_centres, squared_distances, tiles
+from pixelfold.batches import arrow_schema, from_matrix, small_table, to_lists, to_matrix
+from pixelfold.operators.centres import squared_distances, tiles
+from pixelfold.operators.clustering import Clusters, assign_clusters, summarize_by_centres
 from pixelfold.operators.grouping import top_per_group
 from pixelfold.operators.neighbours.block import NEIGHBOUR_FIELDS, ROUNDING, Block
-from pixelfold.operators.sampling import sample_vectors
-from pixelfold.sources.tables import materialize
+from pixelfold.sources.tables import Store
 
 CELLS_PER_BLOCK = 4
-MAX_CELLS = 1024
-SAMPLE_ROWS_PER_CELL = 32
+NEAR_CELLS = 3
 # Comparisons reach tasks by hash; with spare tasks, few get more than one.
 TASKS_PER_COMPARISON = 2
 MAX_TASKS = 100_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -44,23 +47,34 @@ class Cells:
     def nbytes(self) -> int:
         return self.pivots.nbytes + self.sizes.nbytes + self.extents.nbytes
 
+    def nearest(self, queries: np.ndarray) -> pa.ListArray:
+        parts = tiles(len(queries), len(self.pivots))
+        return from_matrix(np.concatenate([_nearest_few(squared_distances(queries[p], self.pivots)) for p in parts]))
+
     def reached(self, queries: np.ndarray, radii: np.ndarray) -> pa.ListArray:
         """The cells that may hold an item within each query's radius.
 
-        An item lies within its cell's extent, and beyond the plane halfway between its pivot and the query's.
+        An item lies within its cell's extent, and beyond the plane halfway between its pivot and any other. The
+        pivots nearest to the query give the most distant of these planes.
         """
-        spacing = np.sqrt(squared_distances(self.pivots, self.pivots))
-        parts = []
+        parts, lengths = [], np.square(self.pivots).sum(axis=1)
         for part in tiles(len(queries), len(self.pivots)):
             squares, radius = squared_distances(queries[part], self.pivots), radii[part, None]
-            slack = ROUNDING * np.add.outer(np.square(queries[part]).sum(axis=1), np.square(self.pivots).sum(axis=1))
-            from_home = spacing[squares.argmin(axis=1)] + np.sqrt(slack) + ROUNDING
-            near_plane = squares - squares.min(axis=1, keepdims=True) - slack <= 2 * radius * from_home
-            reached = near_plane & (squares - slack <= np.square(radius + self.extents)) & (self.sizes > 0)
+            slack = ROUNDING * np.add.outer(np.square(queries[part]).sum(axis=1), lengths)
+            reached = (squares - slack <= np.square(radius + self.extents)) & (self.sizes > 0)
+            for near in _nearest_few(squares).T:
+                both_slacks = slack + ROUNDING * lengths[near, None]
+                spacing = np.sqrt(squared_distances(self.pivots[near], self.pivots) + both_slacks) + ROUNDING
+                reached &= squares - np.take_along_axis(squares, near[:, None], 1) - both_slacks <= 2 * radius * spacing
             parts.append(to_lists(np.nonzero(reached)[1].astype(np.int32), reached.sum(axis=1)))
         return pa.concat_arrays(parts)
 
 
+def _nearest_few(squares: np.ndarray) -> np.ndarray:
+    count = min(NEAR_CELLS, squares.shape[1])
+    return np.argpartition(squares, count - 1)[:, :count].astype(np.int32)
+
+
 def _one_of(count: str, key: str) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(count)), count).cast("int")
 
@@ -72,27 +86,19 @@ def _all_of(count: str) -> Column:
 class CellIndex:
     """Rows of key, label and vector, stored by cell in the shared folder for finding the ``k`` nearest."""
 
-    def __init__(self, items: DataFrame, n_items: int, k: int, block_rows: int):
-        self._k, self._block_rows = k, block_rows
-        n_cells = min(math.ceil(CELLS_PER_BLOCK * n_items / block_rows), MAX_CELLS)
-        sample = sample_vectors(items, "key", "vector", SAMPLE_ROWS_PER_CELL * n_cells, n_items)
-        self._pivots = seed_centres(sample, n_cells)
+    def __init__(self, items: DataFrame, k: int, block_rows: int, store: Store):
+        self._k, self._block_rows, self._store = k, block_rows, store
         # Of equal vectors only the first k can ever be chosen, however many copies there are.
-        self._items = self._in_cells(top_per_group(items, [F.xxhash64("vector"), "vector"], ["key"], k))
+        items = store(top_per_group(items, [F.xxhash64("vector"), "vector"], ["key"], k))
+        self._pivots, _ = summarize_by_centres(items, "vector", math.ceil(CELLS_PER_BLOCK * items.count() / block_rows))
+        placed = assign_clusters(items, Clusters(self._pivots, self._pivots), "vector")
+        self._items = store(placed.withColumnRenamed("cluster", "cell"))
         self._cells = Cells(self._pivots, *self._per_cell(self._items, F.count("*"), F.max("distance")))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """``query`` and its ``neighbours`` for rows of a unique query and its vector."""
-        k = self._k
-
-        def gather(visits: pa.Table, block: Block) -> pa.Table:
-            found = block.search(visits["vector"], k, visits["radius"].to_numpy())
-            owners = visits["query"].take(found.value_parent_indices())
-            return pa.Table.from_struct_array(found.values).add_column(0, "query", owners)
-
         visits = self._with_reach(queries).select("query", "vector", "radius", F.explode("cells").alias("cell"))
-        ddl = f"{queries.select('query').schema.toDDL()}, {NEIGHBOUR_FIELDS}"
-        nearest = top_per_group(self._visit(visits, gather, ddl, whole_cell=True), ["query"], ["distance", "key"], k)
+        nearest = top_per_group(self._visit(visits, whole_cell=True), ["query"], ["distance", "key"], self._k)
         neighbours = F.sort_array(F.collect_list(F.struct("distance", "key", "label")))
         return nearest.groupBy("query").agg(neighbours.alias("neighbours"))
 
@@ -100,36 +106,35 @@ class CellIndex:
         """Add a ``radius`` that holds ``k`` items, or is infinite, and the ``cells`` that it reaches."""
         k, cells = self._k, runtime.broadcast(self._cells)
 
-        def bound(visits: pa.Table, block: Block | None) -> pa.Table:
-            radii = np.full(visits.num_rows, np.inf)
-            if block and len(block.points) >= k:
-                radii = np.asarray(block.search(visits["vector"], k).values.field("distance"))[k - 1 :: k]
-            reached = cells.value.reached(to_matrix(visits["vector"]), radii)
-            return pa.table({"query": visits["query"], "vector": visits["vector"], "radius": radii, "cells": reached})
+        def nearest_cells(vectors: pa.Array) -> pa.Array:
+            return cells.value.nearest(to_matrix(vectors))
 
-        at_home = self._in_cells(queries)
-        ddl = f"{at_home.select('query', 'vector').schema.toDDL()}, radius double, cells array<int>"
-        return materialize(self._visit(at_home, bound, ddl, whole_cell=False), "radii")
+        def reached_cells(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+            return cells.value.reached(to_matrix(vectors), radii.to_numpy())
 
-    def _in_cells(self, rows: DataFrame) -> DataFrame:
-        placed = assign_clusters(rows, Clusters(self._pivots, self._pivots), "vector")
-        return materialize(placed.withColumnRenamed("cluster", "cell"), "cells")
+        queries = self._store(queries)
+        near = F.explode(runtime.batch_udf(nearest_cells, "array<int>")("vector")).alias("cell")
+        found = self._visit(self._store(queries.select("*", F.lit(np.inf).alias("radius"), near)), whole_cell=False)
+        radii = found.groupBy("query").agg(F.get(F.sort_array(F.collect_list("distance")), k - 1).alias("radius"))
+        bounded = queries.join(radii, "query", "left").withColumn("radius", F.coalesce("radius", F.lit(np.inf)))
+        reached = runtime.batch_udf(reached_cells, "array<int>")("vector", "radius")
+        return self._store(bounded.withColumn("cells", reached))
 
     def _per_cell(self, rows: DataFrame, *aggregates: Column) -> np.ndarray:
-        """One vector per aggregate, indexed by cell. There are at most ``MAX_CELLS`` rows to fetch."""
+        """One vector per aggregate, indexed by cell. There is one row to fetch for each pivot."""
         values = np.zeros((len(aggregates), len(self._pivots)))
         cells, *columns = rows.groupBy("cell").agg(*aggregates).toArrow().columns
         values[:, cells.to_numpy()] = [column.to_numpy() for column in columns]
         return values
 
-    def _visit(
-        self, visits: DataFrame, compare: Callable[[pa.Table, Block | None], pa.Table], ddl: str, whole_cell: bool
-    ) -> DataFrame:
-        """Compare each visit with every block of its cell that has items, or else with any one, which may be None."""
+    def _visit(self, visits: DataFrame, whole_cell: bool) -> DataFrame:
+        """The nearest items within each visit's radius, from every block of its cell or else from any one."""
+        ddl = f"{visits.select('query').schema.toDDL()}, {NEIGHBOUR_FIELDS}"
         k, nothing = self._k, arrow_schema(ddl).empty_table()
         (n_visits,) = self._per_cell(visits, F.count("*"))
         n_blocks = np.maximum(np.ceil(self._cells.sizes / self._block_rows), 1).astype(int)
         n_lanes = np.maximum(np.ceil(n_visits / (1 if whole_cell else n_blocks) / self._block_rows), 1).astype(int)
+        log.info("comparing %d pairs", n_visits @ (self._cells.sizes / (1 if whole_cell else n_blocks)))
         splits = {"cell": np.arange(len(n_blocks)), "n_blocks": n_blocks, "n_lanes": n_lanes}
         layout = F.broadcast(small_table(visits.sparkSession, "cell int, n_blocks int, n_lanes int", **splits))
         n_tasks = int(min(TASKS_PER_COMPARISON * (n_blocks @ n_lanes), MAX_TASKS))
@@ -140,9 +145,11 @@ class CellIndex:
             return placed.drop("n_blocks", "n_lanes", "distance").repartition(n_tasks, *group).groupBy(group)
 
         def compare_groups(visitors: pa.Table, items: pa.Table) -> pa.Table:
-            if not visitors.num_rows or (whole_cell and not items.num_rows):
+            if not visitors.num_rows or not items.num_rows:
                 return nothing
-            return compare(visitors, Block.of(items, k) if items.num_rows else None).cast(nothing.schema)
+            found = Block.of(items, k).search(visitors["vector"], k, visitors["radius"].to_numpy())
+            owners = visitors["query"].take(found.value_parent_indices())
+            return pa.Table.from_struct_array(found.values).add_column(0, "query", owners).cast(nothing.schema)
 
         block = _all_of("n_blocks") if whole_cell else _one_of("n_blocks", "query")
         return (

@@ -7,26 +7,21 @@ no prediction looks at a test row's label or path.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelfold import runtime
-from pixelfold.batches import collect_if_small, to_matrix
+from pixelfold.batches import to_matrix
 from pixelfold.functions import paths
-from pixelfold.operators.classes import centroid_items, centroids, labelled
-from pixelfold.operators.clustering import tiles
+from pixelfold.operators.classes import centroid_items, labelled
+from pixelfold.operators.discriminant import LinearClassifier
 from pixelfold.operators.neighbours import with_neighbours
-from pixelfold.operators.pca import gather_moments
-from pixelfold.sources.networks import softmax
 from pixelfold.sources.tables import materialize
 
 VOTERS = 5
-SHRINKAGE = 0.1
 COMPONENT_COUNTS = (2, 5, 10, 20, 50)
 
 
@@ -59,53 +54,6 @@ def vote_of_neighbours(training: DataFrame, test: DataFrame, width: int, k: int
     )
 
 
-@dataclass(frozen=True)
-class LinearClassifier:
-    """Class probabilities are ``softmax(x @ weights + bias)``, in the order of ``labels``."""
-
-    labels: np.ndarray
-    weights: np.ndarray
-    bias: np.ndarray
-
-    @property
-    def nbytes(self) -> int:
-        return self.labels.nbytes + self.weights.nbytes + self.bias.nbytes
-
-    def most_probable(self, matrix: np.ndarray) -> pa.StructArray:
-        parts = []
-        for part in tiles(len(matrix), len(self.labels)):
-            probabilities = softmax(matrix[part] @ self.weights + self.bias)
-            columns = pa.array(self.labels[probabilities.argmax(axis=1)].tolist()), probabilities.max(axis=1)
-            parts.append(pa.StructArray.from_arrays(columns, ["predicted", "probability"]))
-        return pa.concat_arrays(parts)
-
-
-def fit_classifier(training: DataFrame, width: int, shrinkage: float = SHRINKAGE) -> LinearClassifier:
-    """Linear discriminant analysis, which needs two passes over the rows where a gradient method needs dozens.
-
-    The covariance within classes is pulled towards a sphere by ``shrinkage`` (Friedman, 1989), so that the fit
-    stays sound with fewer rows than dimensions.
-    """
-    training = labelled(training)
-    classes = collect_if_small(
-        centroids(training, width), runtime.MAX_BROADCAST_BYTES // (16 * width), runtime.MAX_BROADCAST_BYTES
-    )
-    if classes is None:
-        raise ValueError("there are too many classes for a classifier that every worker can hold")
-    if not classes.num_rows:
-        raise ValueError("training a classifier needs at least one labelled row")
-    classes = classes.sort_by("label")
-    counts, means = classes["n_images"].to_numpy(), to_matrix(classes["centroid"])
-    moments = gather_moments(training, "pca_features")
-    offsets = means - moments.scaler.mean
-    within = (moments.products() - (offsets.T * counts) @ offsets) / max(counts.sum() - len(counts), 1)
-    # Classes of identical rows have no spread to measure; any small sphere then separates them.
-    sphere = max(np.trace(within), 1e-6 * np.square(moments.scaler.std).sum()) / width or 1.0
-    weights = np.linalg.solve((1 - shrinkage) * within + shrinkage * sphere * np.eye(width), offsets.T)
-    bias = np.log(counts / counts.sum()) - np.einsum("ij,ji->i", moments.scaler.mean + offsets / 2, weights)
-    return LinearClassifier(np.array(classes["label"].to_pylist()), weights, bias)
-
-
 def predict(test: DataFrame, classifier: LinearClassifier) -> DataFrame:
     """path and label of each row, with the ``predicted`` class and its ``probability``."""
     shared = runtime.broadcast(classifier)

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.operators import pca, recognition
+from pixelfold.operators.discriminant import LinearClassifier, fit_classifier
 from pixelfold.operators.pca import N_COMPONENTS, Reducer
-from pixelfold.operators.recognition import LinearClassifier
 from pixelfold.plans.extraction import extract_features
 from pixelfold.plans.outputs import Outputs
 from pixelfold.plans.reduction import apply_reducer, reduce_features
+from pixelfold.reports import report
 from pixelfold.sources.model_files import load_model, save_model
 from pixelfold.sources.networks import Network, output_width
 from pixelfold.sources.tables import write_parquet
 from pixelfold.sources.tree import FileTree
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -50,14 +48,14 @@ def score_images(spark: SparkSession, tree: FileTree, model: str, outputs: Outpu
 def _evaluate(test: DataFrame, classifier: LinearClassifier, outputs: Outputs) -> Evaluation:
     predictions = write_parquet(recognition.predict(test, classifier), outputs.predictions)
     evaluation = Evaluation(predictions, recognition.accuracy(predictions))
-    log.info("test accuracy: %s", evaluation.accuracy)
+    report(f"test accuracy: {evaluation.accuracy}")
     return evaluation
 
 
 def train_and_evaluate(training: DataFrame, test: DataFrame, width: int, outputs: Outputs) -> Evaluation:
     """Train a classifier on usable reduced rows, save it, and predict the test rows with its reload."""
     spark, location = training.sparkSession, outputs.model("classifier")
-    save_model(spark, recognition.fit_classifier(training, width), location)
+    save_model(spark, fit_classifier(training, width), location)
     return _evaluate(test, load_model(spark, LinearClassifier, location), outputs)
 
 
@@ -67,7 +65,7 @@ def train_recognizer(
     """Extract and reduce a training tree, train a classifier on its scores, and return where the model is saved."""
     features = extract_features(spark, tree, outputs, network).features
     reduction = reduce_features(features, output_width(network), outputs, n_components)
-    classifier = recognition.fit_classifier(reduction.reduced, n_components)
+    classifier = fit_classifier(reduction.reduced, n_components)
     location = outputs.model("recognizer")
     save_model(spark, Recognizer(network.fingerprint, reduction.reducer, classifier), location)
     return location

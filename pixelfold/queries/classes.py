@@ -101,8 +101,7 @@ def score_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_map_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map coordinates ``x`` and ``y`` for every image, at which neighbours in the reduced space stay close."""
-    scores = usable_scores(spark, data_dir)
-    return layout.place_on_map(scores, layout.fit_atlas(scores))
+    return layout.place_on_map(usable_scores(spark, data_dir))
 
 
 def cluster_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from pixelfold.queries import classes, features, listings, streams
+from pixelfold.queries.inputs import usable_scores
 from tests.support import brute_force
 from tests.support.brute_force import Fit
 from tests.support.tables import by_key, column, read_rows, rows_of
@@ -213,11 +214,15 @@ def test_cluster_images(spark, data_dir, reduced):
     assert np.square(own).sum() <= np.square(to_means(labels)[0]).sum()
 
 
-def test_image_map_keeps_neighbours_far_better_than_two_components(spark, data_dir, reduced):
-    result, points = in_order_of(classes.image_map_2d(spark, data_dir), reduced), column(reduced, "pca_features")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_image_map_keeps_neighbours_far_better_than_two_components(spark, data_root, scale):
+    reduced = usable_scores(spark, str(data_root / scale)).toArrow().to_pylist()
+    result = in_order_of(classes.image_map_2d(spark, str(data_root / scale)), reduced)
+    points = column(reduced, "pca_features")
 
     def neighbours(matrix: np.ndarray) -> list[set]:
-        return [set(row[1:11]) for row in brute_force.distances(matrix, matrix).argsort(axis=1)]
+        squares = np.square(matrix).sum(axis=1)
+        return [set(np.argsort(squares - 2 * (matrix @ row))[1:11]) for row in matrix]
 
     def recall(layout: np.ndarray) -> float:
         return np.mean([len(a & b) / 10 for a, b in zip(neighbours(points), neighbours(layout))])

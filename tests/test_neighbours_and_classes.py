@@ -6,9 +6,11 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from pixelfold.operators import clustering, layout, recognition
+from pixelfold.operators import clustering, layout, neighbours, recognition
+from pixelfold.operators.discriminant import fit_classifier
 from pixelfold.operators.grouping import attach_group_values, top_per_group
 from pixelfold.operators.neighbours import with_neighbours
+from pixelfold.queries import classes
 from tests.support import brute_force
 from tests.support.tables import by_key, plan_of
 
@@ -29,23 +31,40 @@ def blobs(n_rows: int, seed: int, width: int = 4) -> np.ndarray:
     return points
 
 
-@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0, "block_bytes": 32 * 150}], ids=["broadcast", "cells"])
+def around_centres(sizes: list[int], spread: float, noise: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Round classes of these sizes in 50 dimensions, and each row's class."""
+    random, groups = np.random.default_rng(seed), np.repeat(np.arange(len(sizes)), sizes)
+    return random.normal(0, spread, (len(sizes), 50))[groups] + random.normal(0, noise, (len(groups), 50)), groups
+
+
+@pytest.mark.parametrize("limits", [{}, {"BROADCAST_BYTES": 0, "BLOCK_BYTES": 32 * 150}], ids=["broadcast", "cells"])
 @pytest.mark.parametrize(("n_items", "offset"), [(4500, 0), (400, 1e7), (3, 0)])
-def test_neighbours_are_exact_with_ties_to_the_smaller_key(spark, limits, n_items, offset):
+def test_neighbours_are_exact_with_ties_to_the_smaller_key(spark, monkeypatch, limits, n_items, offset):
+    for name, value in limits.items():
+        monkeypatch.setattr(neighbours, name, value)
     items, queries = blobs(n_items, seed=1) + offset, blobs(600, seed=2) + offset
     items[-1], queries[-1] = 2.0**100, -5000
     item_table = scores_table(spark, items).toDF("key", "label", "vector")
-    found = by_key(with_neighbours(scores_table(spark, queries), item_table, 5, 4, **limits))
+    found = by_key(with_neighbours(scores_table(spark, queries), item_table, 5, 4))
     assert len(found) == len(queries)
     for index, gaps in enumerate(brute_force.distances(queries, items)):
-        nearest, neighbours = np.argsort(gaps, kind="stable")[:5], found[f"{index:05d}"]["neighbours"]
-        assert [int(neighbour["key"]) for neighbour in neighbours] == list(nearest)
-        assert_allclose([neighbour["distance"] for neighbour in neighbours], gaps[nearest], rtol=1e-12)
+        nearest, listed = np.argsort(gaps, kind="stable")[:5], found[f"{index:05d}"]["neighbours"]
+        assert [int(neighbour["key"]) for neighbour in listed] == list(nearest)
+        assert_allclose([neighbour["distance"] for neighbour in listed], gaps[nearest], rtol=1e-12)
+
+
+def test_the_vote_is_the_same_through_cells(spark, data_dir, monkeypatch):
+    by_broadcast = by_key(classes.knn_classify(spark, data_dir))
+    monkeypatch.setattr(neighbours, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 400 * 60)
+    through_cells = classes.knn_classify(spark, data_dir)
+    assert "SortMergeJoin" in plan_of(through_cells) and by_key(through_cells) == by_broadcast
 
 
-def test_searching_cells_for_no_queries_gives_no_rows(spark):
+def test_searching_cells_for_no_queries_gives_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BROADCAST_BYTES", 0)
     items = scores_table(spark, blobs(20, seed=1)).toDF("key", "label", "vector")
-    assert with_neighbours(scores_table(spark, np.zeros((0, 4))), items, 5, 4, n_items=20, broadcast_bytes=0).isEmpty()
+    assert with_neighbours(scores_table(spark, np.zeros((0, 4))), items, 5, 4, n_items=20).isEmpty()
 
 
 @pytest.mark.parametrize("max_broadcast", [1000, 4])
@@ -74,21 +93,30 @@ def test_clusters_ignore_partitioning_and_keep_equal_vectors_together(spark):
     assert max(row["distance"] for row in first.values()) < 25
 
 
+@pytest.mark.parametrize(("sizes", "noise", "n_partitions"), [([200] * 40, 1.0, 1), ([2000] * 30 + [3] * 10, 0.3, 5)])
+def test_clusters_find_every_class_however_small(spark, sizes, noise, n_partitions):
+    points, groups = around_centres(sizes, 3, noise, seed=1)
+    table = scores_table(spark, points).repartition(n_partitions).cache()
+    cost = clustering.assign_clusters(table, clustering.fit_clusters(table, 40)).selectExpr("sum(distance * distance)")
+    by_class = sum(size * points[groups == group].var(axis=0).sum() for group, size in enumerate(sizes))
+    assert cost.first()[0] <= 1.001 * by_class
+
+
 @pytest.mark.parametrize("points", [np.zeros((0, 3)), np.ones((1, 3)), np.ones((5, 3)), np.eye(3)[:2], np.eye(3)])
 def test_clusters_and_maps_of_next_to_nothing(spark, points):
     table = scores_table(spark, points)
     clustered = clustering.assign_clusters(table, clustering.fit_clusters(table, 4)).collect()
     assert [row.distance for row in clustered] == [0] * len(points)
-    places = [(row.x, row.y) for row in layout.place_on_map(table, layout.fit_atlas(table)).collect()]
+    places = [(row.x, row.y) for row in layout.place_on_map(table).collect()]
     assert len(places) == len(points)
     assert np.isfinite(places).all()
     assert len(set(places)) == len(np.unique(points, axis=0))
 
 
-def test_a_map_from_few_landmarks_keeps_groups_apart(spark):
+def test_a_map_of_many_regions_keeps_groups_apart(spark):
     groups = np.arange(1500) % 10
     table = scores_table(spark, 12 * np.eye(10)[groups] + np.random.default_rng(4).normal(size=(1500, 10)))
-    placed = layout.place_on_map(table, layout.fit_atlas(table, n_landmarks=150)).orderBy("path")
+    placed = layout.place_on_map(table, region_rows=60, patch_rows=25).orderBy("path")
     places = np.array(placed.select("x", "y").collect())
     assert (groups[brute_force.distances(places, places).argsort(axis=1)[:, 1]] == groups).mean() > 0.99
 
@@ -102,13 +130,22 @@ def test_the_classifier_learns_a_direction_that_the_nearest_centre_misses(spark)
 
     training, test = sample(5), sample(6)
     assert recognition.accuracy(recognition.nearest_centroid(training, test, 10)) < 0.7
-    assert recognition.accuracy(recognition.predict(test, recognition.fit_classifier(training, 10))) > 0.98
+    assert recognition.accuracy(recognition.predict(test, fit_classifier(training, 10))) > 0.98
+
+
+@pytest.mark.parametrize(("sizes", "seed"), [([20] * 40, 0), ([20] * 40, 1), ([8, 80] * 20, 2), ([105] * 40, 3)])
+def test_the_classifier_is_no_worse_than_the_nearest_centre_on_round_classes(spark, sizes, seed):
+    points, groups = around_centres(sizes, 0.45, 1, seed)
+    tested = np.arange(len(groups)) - np.searchsorted(groups, groups) < 5
+    training, test = (scores_table(spark, points[part], groups[part].astype(str)) for part in (~tested, tested))
+    floor = recognition.accuracy(recognition.nearest_centroid(training, test, 50))
+    assert recognition.accuracy(recognition.predict(test, fit_classifier(training, 50))) >= floor
 
 
 @pytest.mark.parametrize("labels", [["only"], ["a", "b", "c"], ["a", None, "c"]])
 def test_the_classifier_copes_with_one_row_per_class(spark, labels):
     table = scores_table(spark, np.eye(3)[: len(labels)], labels)
-    assert recognition.accuracy(recognition.predict(table, recognition.fit_classifier(table, 3))) == 1
+    assert recognition.accuracy(recognition.predict(table, fit_classifier(table, 3))) == 1
 
 
 def test_without_labelled_training_rows_nothing_is_predicted(spark):
@@ -120,4 +157,4 @@ def test_without_labelled_training_rows_nothing_is_predicted(spark):
         (2, 1, 0, 0.0, False),
     ]
     with pytest.raises(ValueError, match="at least one labelled row"):
-        recognition.fit_classifier(training, 2)
+        fit_classifier(training, 2)

@@ -1,3 +1,4 @@
+import logging
 from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
@@ -5,7 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from pixelfold import runtime
+from pixelfold import reports, runtime
 
 SETTING = "spark.sql.files.openCostInBytes"
 
@@ -61,6 +62,13 @@ def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
     assert spark.conf.get(SETTING, None) is None
 
 
+@pytest.mark.parametrize(("level", "shown"), [(logging.NOTSET, "pixelfold: done\n"), (logging.ERROR, "")])
+def test_reports_are_seen_unless_they_are_silenced(capsys, caplog, level, shown):
+    with caplog.at_level(level, "pixelfold"):
+        reports.report("done")
+    assert capsys.readouterr().err == shown
+
+
 def test_a_model_is_broadcast_once(spark):
     model = np.zeros(3)
     assert runtime.broadcast(model) is runtime.broadcast(model)
