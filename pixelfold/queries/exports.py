@@ -66,7 +66,8 @@ SELECT export_path, line_no,
        len(fields) = {N_COMPONENTS} AND list_bool_and(
            [regexp_full_match(field, '|NaN|-?Infinity|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') FOR field IN fields]
        ) AS ok,
-       CASE WHEN ok THEN nullif(if(head LIKE '"%', replace(head[2:-2], '\"', '"'), head), '') END AS label,
+       CASE WHEN ok THEN nullif(if(head LIKE '"%', regexp_replace(head[2:-2], '\\(["\\])', '\1', 'g'), head), '')
+       END AS label,
        CASE WHEN ok THEN [try_cast(field AS FLOAT) FOR field IN fields] END AS pca_features
 FROM split
 """

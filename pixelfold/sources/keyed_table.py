@@ -5,7 +5,7 @@ from __future__ import annotations
 import bisect
 import itertools
 import json
-import uuid
+import posixpath
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,6 +18,7 @@ from pixelfold.batches import small_table
 from pixelfold.sources.tables import counted, write_parquet
 
 MAX_PARTS = 8
+KEPT_VERSIONS = 8
 
 
 class KeyedTable:
@@ -25,7 +26,8 @@ class KeyedTable:
 
     An upsert writes only its own rows, then publishes a numbered record that lists the current parts. A job that
     stops at any point therefore leaves the old table or the new one, and repeating an upsert changes nothing.
-    Parts are never changed, so a DataFrame from :meth:`read` keeps showing the version that it was made from.
+    Parts are never changed, so a DataFrame from :meth:`read` keeps showing the version that it was made from. Parts
+    that this object wrote and has merged away are removed ``KEPT_VERSIONS`` commits later.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str]):
@@ -34,6 +36,8 @@ class KeyedTable:
         self._schema = schema
         self._fields = StructType.fromDDL(schema).fields
         self._keys = list(keys)
+        self._own_parts: dict[str, storage.TemporaryFolder] = {}
+        self._last_uses: dict[str, int] = {}
 
     @property
     def version(self) -> int:
@@ -90,6 +94,10 @@ class KeyedTable:
 
     def _publish(self, version: int, parts: list[dict]) -> None:
         storage.publish_bytes(self.spark, self._commit(version), json.dumps(parts).encode())
+        self._last_uses |= {name: version for part in parts for name in part["folders"] if name in self._own_parts}
+        for name in [name for name, last in self._last_uses.items() if last <= version - KEPT_VERSIONS]:
+            del self._last_uses[name]
+            self._own_parts.pop(name).remove()
 
     def _read_part(self, part: dict) -> DataFrame:
         folders = (storage.literal(self._folder(name)) for name in part["folders"])
@@ -99,8 +107,10 @@ class KeyedTable:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         columns = (F.col(field.name).cast(field.dataType) for field in self._fields)
         rows, written = counted(rows.select(*columns, deleted.alias("deleted")))
-        name = uuid.uuid4().hex
-        write_parquet(rows, self._folder(name))
+        folder = storage.TemporaryFolder(self.spark, self._folder(), "part")
+        name = posixpath.basename(folder.location)
+        write_parquet(rows, folder.location)
+        self._own_parts[name], self._last_uses[name] = folder, self.version + 1
         return {"folders": [name], "n_rows": written.get["n_rows"]}
 
     def _overlay(self, parts: list[dict]) -> DataFrame:

@@ -110,15 +110,12 @@ def parse_lines(lines: DataFrame, n_scores: int, text: str = "line_text") -> Dat
     """
     names = score_names(n_scores)
     well_formed = rf'(?s)\A{LABEL_PATTERN}(?:,(?:"{NUMBER_PATTERN}"|{NUMBER_PATTERN})){{{n_scores}}}\z'
+    first_field = F.regexp_extract(text, rf"(?s)\A{LABEL_PATTERN}", 0)
+    unquoted = F.regexp_replace(F.substr(first_field, F.lit(2), F.length(first_field) - 2), r'\\(["\\])', "$1")
+    label = F.nullif(F.when(first_field.startswith('"'), unquoted).otherwise(first_field), F.lit(""))
+    numbers = F.split(F.replace(F.substring_index(text, ",", -n_scores), F.lit('"')), ",").try_cast("array<float>")
     return (
         lines.where(~F.col(text).isin("", ",".join(["label", *names])))
         .withColumn("ok", F.col(text).rlike(well_formed))
-        .withColumn("_record", F.when(F.col("ok"), F.from_csv(text, wide_schema(n_scores), DIALECT)))
-        .withColumns(
-            {
-                "label": F.col("_record.label"),
-                "pca_features": F.when(F.col("ok"), F.array(*(f"_record.{name}" for name in names))),
-            }
-        )
-        .drop("_record")
+        .withColumns({"label": F.when(F.col("ok"), label), "pca_features": F.when(F.col("ok"), numbers)})
     )

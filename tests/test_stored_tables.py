@@ -78,6 +78,13 @@ def test_a_line_with_an_open_quote_is_malformed(spark):
     assert [row.ok for row in wide_csv.parse_lines(lines, 1).collect()] == [False, False, True]
 
 
+def test_a_backslash_escapes_only_a_quote_or_a_backslash_and_only_inside_quotes(spark):
+    labels = {r'"a\\b, c"': r"a\b, c", r'"a\b"': r"a\b", r'"\\\""': r'\"', r"a\\b\"": r"a\\b\"", '""': None, " a ": " a "}
+    lines = spark.createDataFrame([(f'{field},"-1.5",,Infinity',) for field in labels], "line_text string")
+    parsed = wide_csv.parse_lines(lines, 3).select("label", "pca_features")
+    assert parsed.collect() == [(label, [-1.5, None, math.inf]) for label in labels.values()]
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
@@ -98,6 +105,17 @@ def test_upserts_and_deletes_behave_like_a_dictionary_through_compactions(spark,
     assert table.unused_parts()
 
 
+def test_a_writer_removes_only_its_own_replaced_parts(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 2)
+    monkeypatch.setattr(keyed_table, "KEPT_VERSIONS", 1)
+    KeyedTable(spark, table.location, "key int, value int", ["key"]).upsert(spark.sql("SELECT 1 AS key, 0 AS value"))
+    inherited = [str(part) for part in (tmp_path / "parts").iterdir()]
+    for step in range(1, 6):
+        table.upsert(spark.sql(f"SELECT 1 AS key, {step} AS value"))
+    assert table.read().collect() == [(1, 5)]
+    assert table.unused_parts() == inherited
+
+
 def test_inserted_rows_are_read_without_a_join_and_can_be_replaced_later(spark, table):
     for key in (1, 2):
         table.insert(spark.createDataFrame([(key, 0)], "key int, value int"))
