@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import functools
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -10,15 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelfold.functions.pixels import UNIT_RANGE, Normalization
 from pixelfold.operators.pca import N_COMPONENTS
-from pixelfold.plans import extraction, reduction, staging, transfer, whole_run
+from pixelfold.plans import comparison, extraction, reduction, staging, transfer, whole_run
 from pixelfold.plans.outputs import Outputs
-from pixelfold.plans.resumable import Slicing
 from pixelfold.sources.archives import DATASET_FOLDERS, find_archives
-from pixelfold.sources.images import ImageFiles
-from pixelfold.sources.networks import Network, load_network
-from pixelfold.sources.tables import FEATURE_WIDTH, read_features, write_parquet
-from pixelfold.sources.tree import FileTree, count_files
+from pixelfold.sources.networks import Network, load_network, supplied_networks
+from pixelfold.sources.tables import FEATURE_WIDTH, SCHEMAS, read_features, read_parquet, write_parquet
+from pixelfold.sources.tree import FileTree, count_files, read_files
 
 SHOWN_ROWS = 50
 SHOWN_VALUES = 4
@@ -31,7 +31,11 @@ OPTIONS = {
     "archives": {"required": True, "help": "a zip file, or a folder of them"},
     "keep": {"nargs": "+", "default": DATASET_FOLDERS, "help": "the top-level folders to unpack"},
     "network": {"required": True, "help": "an .onnx model file, or a Parquet table of layers"},
-    "layer": {"help": "the layer whose output is the feature vector"},
+    "layer": {"help": "the layer whose output is the feature vector (default: the pooling before the classifier)"},
+    "mean": {"type": float, "nargs": 3, "default": UNIT_RANGE.mean, "help": "subtracted from red, green and blue"},
+    "std": {"type": float, "nargs": 3, "default": UNIT_RANGE.std, "help": "what they are then divided by"},
+    "networks": {"required": True, "nargs": "+", "help": ".onnx files, or Parquet tables of model files"},
+    "test-folder": {"required": True, "help": "the part of the tree to recognise, such as scaled/Test"},
     "features": {"required": True, "help": "a Parquet table of path, label and features"},
     "width": {"type": int, "default": FEATURE_WIDTH, "help": "values per feature vector (default: %(default)s)"},
     "model": {"required": True, "help": "a model file saved by an earlier run"},
@@ -39,8 +43,7 @@ OPTIONS = {
     "components": {"type": int, "default": N_COMPONENTS, "help": "how many to keep (default: %(default)s)"},
     "many-csv-files": {"action": "store_true", "help": "write the CSV export as many files instead of one"},
     "slices": {"type": int, "help": "commit features in this many slices, so that a stopped run can be resumed"},
-    "copy-slices": {"action": "store_true", "help": "with --slices, for a tree with too many files to index at once"},
-    "partitions": {"type": int, "help": "deal the images out to this many partitions before inference"},
+    "partitions": {"type": int, "help": "deal the files out to this many tasks before they are read"},
     "cache": {"action": "store_true", "help": "cache the features between the fit and the projection"},
     "name": {"required": True, "help": "the module and name of a ready-made query, such as classes.knn_classify"},
     "data": {"required": True, "help": "the folder that holds the standard tables"},
@@ -48,24 +51,28 @@ OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on any problem file"},
 }
 TREE = ("root", "folder", "pattern")
-NETWORK = ("network", "layer")
+NETWORK = ("network", "layer", "mean", "std")
 EXPORT = ("output", "components", "many-csv-files")
-RUN = (*TREE, *NETWORK, *EXPORT, "slices", "copy-slices", "partitions", "cache")
+RUN = (*TREE, *NETWORK, *EXPORT, "slices", "partitions", "cache")
 
 
 def _tree(options: argparse.Namespace) -> FileTree:
     return FileTree(options.root, options.folder, options.pattern)
 
 
+def _normalization(options: argparse.Namespace) -> Normalization:
+    return Normalization(tuple(options.mean), tuple(options.std))
+
+
 def _network(spark: SparkSession, options: argparse.Namespace) -> Network:
-    return load_network(spark, options.network, options.layer)
+    return load_network(spark, options.network, options.layer, _normalization(options))
 
 
 def _run_options(options: argparse.Namespace) -> dict:
     return {
         "n_components": options.components,
         "single_file": not options.many_csv_files,
-        "slicing": Slicing(options.slices, in_place=not options.copy_slices) if options.slices else None,
+        "n_slices": options.slices,
         "partitions": options.partitions,
         "cache": options.cache,
     }
@@ -106,7 +113,7 @@ def count(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Quarantine the files of a tree that are no whole three-channel image."""
     quarantine = Outputs(options.output).quarantine("images")
-    problems = extraction.validate_images(ImageFiles.in_tree(spark, _tree(options)), quarantine, options.strict)
+    problems = extraction.validate_images(read_files(spark, _tree(options)), quarantine, options.strict)
     return problems.groupBy("problem").count()
 
 
@@ -143,6 +150,18 @@ def recognize(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"accuracy {evaluation.accuracy}; predictions in {outputs.predictions}"
 
 
+def compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run several models through features, reduction and recognition, to choose among them."""
+    models = {}
+    for location in options.networks:
+        if location.endswith(".onnx"):
+            models[location] = functools.partial(load_network, spark, location, None, _normalization(options))
+        else:
+            models |= supplied_networks(read_parquet(spark, location, SCHEMAS["network_files"]))
+    test = FileTree(options.root, options.test_folder, options.pattern)
+    return comparison.compare_networks(spark, _tree(options), test, models, options.output)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query and show its first rows, with vectors cut short."""
     result = pkgutil.resolve_name(f"pixelfold.queries.{options.name}")(spark, options.data)
@@ -164,6 +183,7 @@ COMMANDS: dict[Callable, tuple[str, ...]] = {
     score: (*TREE, *NETWORK, "model", "output"),
     train: (*TREE, *NETWORK, "output", "components"),
     recognize: (*TREE, *NETWORK, "model", "output"),
+    compare: (*TREE, "test-folder", "networks", "mean", "std", "output"),
     query: ("name", "data", "save"),
 }
 

@@ -17,7 +17,6 @@ JPEG_FIRST_SEGMENT_AT = 3
 JPEG_SMALLEST_SEGMENT = 4
 PNG_SIGNATURE = "X'89504E470D0A1A0A'"
 PNG_END = "X'49454E44AE426082'"
-PNG_BIT_DEPTH_AT = 25
 PNG_COLOUR_TYPE_AT = 26
 PNG_GREY = 0
 PNG_COLOUR = 2
@@ -49,10 +48,8 @@ def _jpeg_is_whole(content: str) -> str:
         OR contains({content}, {JPEG_END}) AND contains(substring({content}, {end_of_header}), {JPEG_END})"""
 
 
-def _png_is_readable(content: str) -> str:
-    """Spark's decoder keeps the low byte of 16-bit grey samples, which would pass noise off as a picture."""
-    grey = f"{_number_at(content, PNG_COLOUR_TYPE_AT)} IN ({PNG_GREY}, {PNG_GREY_WITH_ALPHA})"
-    return f"contains({content}, {PNG_END}) AND NOT ({grey} AND {_number_at(content, PNG_BIT_DEPTH_AT)} = 16)"
+def _png_is_whole(content: str) -> str:
+    return f"contains({content}, {PNG_END})"
 
 
 def _bmp_is_whole(content: str) -> str:
@@ -62,7 +59,7 @@ def _bmp_is_whole(content: str) -> str:
 
 def container_problem(content: str) -> Column:
     """``not_image`` without a JPEG, PNG or BMP signature, ``damaged`` if the file is cut short, else null."""
-    checks = {JPEG_SIGNATURE: _jpeg_is_whole, PNG_SIGNATURE: _png_is_readable, BMP_SIGNATURE: _bmp_is_whole}
+    checks = {JPEG_SIGNATURE: _jpeg_is_whole, PNG_SIGNATURE: _png_is_whole, BMP_SIGNATURE: _bmp_is_whole}
     cases = (
         f"WHEN startswith(`{content}`, {signature}) THEN if({is_sound(f'`{content}`')}, NULL, 'damaged')"
         for signature, is_sound in checks.items()

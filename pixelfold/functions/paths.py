@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 IMAGE_SUFFIX = ".jpg"
 SPECIAL_SEGMENTS = ("", ".", "..")
+MAX_SEGMENT_BYTES = 255
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -50,6 +51,17 @@ def is_plain(path: Column | str) -> Column:
     return ~F.arrays_overlap(F.split(path, "/"), F.lit(list(SPECIAL_SEGMENTS))) & ~F.contains(path, F.lit("\0"))
 
 
+def normalized(path: Column | str) -> Column:
+    """The path without its empty and ``.`` segments."""
+    return F.array_join(F.array_remove(F.array_remove(F.split(path, "/"), ""), "."), "/")
+
+
+def fits_file_system(path: Column | str) -> Column:
+    """Whether every segment can be the name of a file."""
+    short = F.forall(F.split(path, "/"), lambda name: F.octet_length(name) <= MAX_SEGMENT_BYTES)
+    return short & ~F.contains(path, F.lit("\0"))
+
+
 def _glob_to_regex(glob: str) -> str:
     def translate(match: re.Match) -> str:
         if match["choices"] is not None:

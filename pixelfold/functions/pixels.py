@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import hashlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ Size = tuple[int, int]
 
 # Height and width of the network's input.
 INPUT_SIZE: Size = (224, 224)
-# A byte v reaches the network as v / HALF_RANGE - 1.
+# Unless a network asks otherwise, a byte v reaches it as v / HALF_RANGE - 1.
 HALF_RANGE = 127.5
 # The bicubic filter: the parameter of the Keys (1981) kernel, and the fixed-point scale of its weights.
 KEYS_A = -0.5
@@ -88,12 +89,28 @@ def stretch(picture: np.ndarray, size: Size = INPUT_SIZE) -> np.ndarray:
     return _resample_rows(_resample_rows(picture.swapaxes(0, 1), width).swapaxes(0, 1), height)
 
 
-def to_unit_range(picture: np.ndarray, dtype: type = np.float32) -> np.ndarray:
-    """Map bytes to [-1, 1]."""
-    tensor = picture.astype(dtype)
-    tensor /= HALF_RANGE
-    tensor -= 1
-    return tensor
+@dataclass(frozen=True)
+class Normalization:
+    """Maps a byte v to ``(v - mean) / std``, with values for red, green and blue. The default gives [-1, 1]."""
+
+    mean: tuple[float, ...] = (HALF_RANGE,) * 3
+    std: tuple[float, ...] = (HALF_RANGE,) * 3
+
+    def __post_init__(self):
+        values = np.array([*self.mean, *self.std], np.float64)
+        if len(self.mean) != 3 or len(self.std) != 3 or not np.isfinite(values).all() or 0 in self.std:
+            raise ValueError("a normalisation needs three finite means and three finite deviations other than 0")
+
+    def __call__(self, pictures: np.ndarray, dtype: type = np.float32) -> np.ndarray:
+        # NumPy is many times faster on whole rows of a picture than on triples.
+        width = pictures.shape[-2]
+        rows = pictures.astype(dtype, order="C").reshape(-1, 3 * width)
+        rows /= np.tile(self.std, width).astype(dtype)
+        rows -= np.tile(np.divide(self.mean, self.std), width).astype(dtype)
+        return rows.reshape(pictures.shape)
+
+
+UNIT_RANGE = Normalization()
 
 
 def _rgb_pictures(images: pa.StructArray) -> Iterator[np.ndarray]:
@@ -147,7 +164,7 @@ def normalized(image: Column) -> Column:
     """The image as floats in [-1, 1], in row, column, RGB order."""
 
     def normalize(pictures: Iterator[np.ndarray]) -> pa.Array:
-        return pa.array([to_unit_range(picture).ravel() for picture in pictures], pa.list_(pa.float32()))
+        return pa.array([UNIT_RANGE(picture).ravel() for picture in pictures], pa.list_(pa.float32()))
 
     return map_pictures(image, normalize, "array<float>")
 

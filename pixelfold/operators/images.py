@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.functions import paths, pixels
 from pixelfold.functions.pixels import CHANNELS, INPUT_SIZE, Size
-from pixelfold.sources.images import ImageFiles
+from pixelfold.sources.images import decode_files
 
 EXACT_INTEGER = "decimal(38, 0)"
 
@@ -73,11 +73,12 @@ def _dimensions() -> dict[str, Column]:
     return {"height": F.col("image.height"), "width": F.col("image.width")}
 
 
-def describe_files(files: ImageFiles) -> DataFrame:
+def describe_files(files: DataFrame) -> DataFrame:
     """Whether each file decodes and, if so, its size, its mean colour and the mean of its top left quarter."""
     height, width = F.col("height").cast("double"), F.col("width").cast("double")
     sums, corner = F.col("totals.sums"), F.col("totals.corner")
-    return files.measure(**_dimensions(), totals=pixels.channel_totals(F.col("image"))).select(
+    measures = _dimensions() | {"totals": pixels.channel_totals(F.col("image"))}
+    return decode_files(files).withColumns(measures).select(
         "path",
         F.col("problem").isNull().alias("decodable"),
         "height",
@@ -88,19 +89,20 @@ def describe_files(files: ImageFiles) -> DataFrame:
     )
 
 
-def problem_files(files: ImageFiles) -> DataFrame:
+def problem_files(files: DataFrame) -> DataFrame:
     """The files that are no whole three-channel image, as ``not_image``, ``damaged``, ``grey`` or ``alpha``."""
     channels = F.col("nchannels")
     problem = F.coalesce("problem", F.when(channels == 1, "grey").when(channels == 4, "alpha"))
-    return files.measure().select("path", "label", problem.alias("problem")).where(F.col("problem").isNotNull())
+    return decode_files(files).select("path", "label", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
-def size_profile(files: ImageFiles, size: Size = INPUT_SIZE) -> DataFrame:
+def size_profile(files: DataFrame, size: Size = INPUT_SIZE) -> DataFrame:
     """The image sizes in each dataset folder, with how much stretching to ``size`` distorts them and if it shrinks."""
     height, width = F.col("height"), F.col("width")
     sides = height.cast("bigint") * size[1], width.cast("bigint") * size[0]
     return (
-        files.measure(**_dimensions())
+        decode_files(files)
+        .withColumns(_dimensions())
         .where(F.col("problem").isNull())
         .groupBy(paths.segment("path", 1).alias("dataset"), height, width)
         .agg(F.count("*").alias("n_images"), F.sum("length").alias("total_bytes"))

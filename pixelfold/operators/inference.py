@@ -20,6 +20,7 @@ from pixelfold.batches import from_matrix
 from pixelfold.functions import pixels
 from pixelfold.functions.vectors import ELEMENT_TYPES
 from pixelfold.operators.images import valid_images
+from pixelfold.sources.images import decode_files
 from pixelfold.sources.networks import Network
 
 BATCH_SIZE = 4
@@ -38,23 +39,22 @@ def network_output(image: Column, network: Network, batch_size: int = BATCH_SIZE
         model, outputs = shared.value, []
         stretched = (pixels.stretch(picture, model.input_size) for picture in pictures)
         while batch := list(itertools.islice(stretched, batch_size)):
-            outputs.append(model(pixels.to_unit_range(np.stack(batch), model.dtype)).reshape(len(batch), -1))
+            outputs.append(model(model.normalization(np.stack(batch), model.dtype)).reshape(len(batch), -1))
         return from_matrix(np.concatenate(outputs or [np.empty((0, 0))], dtype=dtype))
 
     return pixels.map_pictures(image, infer, f"array<{element}>")
 
 
-def embed_images(
-    images: DataFrame, network: Network, batch_size: int = BATCH_SIZE, partitions: int | None = None
-) -> DataFrame:
-    """Replace every valid ``image`` with its ``features``.
+def embed_images(images: DataFrame, network: Network, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Replace every valid ``image`` with its ``features``. Nothing is shuffled."""
+    features = network_output(F.col("image"), network, batch_size)
+    return valid_images(images).withColumn("features", features).drop("image")
 
-    Nothing is shuffled unless ``partitions`` asks for the images to be dealt out evenly first.
-    """
-    images = valid_images(images)
-    if partitions:
-        images = images.repartition(partitions)
-    return images.withColumn("features", network_output(F.col("image"), network, batch_size)).drop("image")
+
+def embed_files(files: DataFrame, network: Network) -> DataFrame:
+    """Replace each file's ``content`` with ``problem`` and ``features``, one of which is null. Nothing is shuffled."""
+    features = network_output(F.col("image"), network)
+    return decode_files(files).withColumn("features", features).drop("image", "nchannels")
 
 
 def top_classes(images: DataFrame, network: Network, n: int = TOP_CLASSES) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import time
 from dataclasses import dataclass
 
@@ -11,14 +10,13 @@ from pyspark.sql import functions as F
 
 from pixelfold.operators import dataset
 from pixelfold.operators.images import problem_files
-from pixelfold.operators.inference import embed_images
+from pixelfold.operators.inference import embed_files
 from pixelfold.plans.outputs import Outputs
-from pixelfold.sources.images import ImageFiles, broken_files, decode_tree, decoding, refuse_any
+from pixelfold.reports import report
+from pixelfold.sources.images import refuse_any
 from pixelfold.sources.networks import Network
-from pixelfold.sources.tables import counted, write_parquet
-from pixelfold.sources.tree import FileTree, read_files
-
-log = logging.getLogger(__name__)
+from pixelfold.sources.tables import counted, scratch_tables, write_parquet
+from pixelfold.sources.tree import FileTree, fetch_files
 
 
 @dataclass(frozen=True)
@@ -47,35 +45,31 @@ def extract_features(
 ) -> Extraction:
     """Store path, label and features of every image in the tree, and quarantine the files that do not decode.
 
-    A light first pass finds the files that are cut short or no image at all. Decoding, inference and writing then
-    happen in one stage, so a lost executor costs only the tasks that it was running.
+    Executors list the tree, and only the paths are shuffled, to ``partitions`` tasks or as many as their size calls
+    for. Each file is then read, checked, decoded and embedded in one stage, so it is opened once and a lost executor
+    costs only the tasks that it was running.
     """
     started = time.monotonic()
-    files = read_files(spark, tree)
-    n_scanned, n_labels = dataset.profile(files).first()
-    broken, set_aside = counted(broken_files(files))
-    broken = write_parquet(broken, outputs.quarantine("images")).select("path")
-
-    embedded = embed_images(decode_tree(spark, tree), network, partitions=partitions)
-    features, stored = counted(embedded.join(broken, "path", "left_anti"))
-    with decoding(spark):
-        features = write_parquet(features, outputs.features, legacy=True)
-
-    n_images = stored.get["n_rows"]
-    if n_images + set_aside.get["n_rows"] < n_scanned:
-        refused = files.join(features.select("path").union(broken), "path", "left_anti")
-        damaged = refused.select("path", "label", F.lit("damaged").alias("problem"))
-        damaged.write.mode("append").parquet(outputs.quarantine("images"))
-
-    extraction = Extraction(features, n_scanned, n_images, n_labels, time.monotonic() - started)
-    log.info("%s", extraction)
+    with scratch_tables(spark, "extraction") as store:
+        files = fetch_files(tree.listing(spark, store), tree.root, partitions)
+        return publish_features(store(embed_files(files, network)), outputs, started)
+
+
+def publish_features(embedded: DataFrame, outputs: Outputs, started: float) -> Extraction:
+    """Divide stored outcomes into the feature table and the quarantine, and report on the work since ``started``."""
+    n_scanned, n_labels = dataset.profile(embedded).first()
+    sound = F.col("problem").isNull()
+    write_parquet(embedded.where(~sound).select("path", "label", "problem"), outputs.quarantine("images"))
+    features, stored = counted(embedded.where(sound).select("path", "label", "features"))
+    features = write_parquet(features, outputs.features, legacy=True)
+    extraction = Extraction(features, n_scanned, stored.get["n_rows"], n_labels, time.monotonic() - started)
+    report(extraction)
     return extraction
 
 
-def validate_images(files: ImageFiles, quarantine: str, strict: bool = False) -> DataFrame:
+def validate_images(files: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
     """Store the files that are no whole three-channel image with their problem. ``strict`` then fails on any."""
-    with decoding(files.files.sparkSession):
-        problems = write_parquet(problem_files(files), quarantine)
+    problems = write_parquet(problem_files(files), quarantine)
     if strict:
         refuse_any(problems)
     return problems

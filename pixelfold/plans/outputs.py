@@ -37,6 +37,18 @@ class Outputs:
     def progress(self) -> str:
         return storage.join(self.root, "Progress")
 
+    @property
+    def source_versions(self) -> str:
+        return storage.join(self.root, "Source_Versions")
+
+    @property
+    def sample(self) -> str:
+        return storage.join(self.root, "Sample.txt")
+
+    @property
+    def comparison(self) -> str:
+        return storage.join(self.root, "Comparison")
+
     def model(self, name: str) -> str:
         return storage.join(self.root, "Models", f"{name}.npz")
 

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelfold import runtime
+from pixelfold import runtime, storage
 from pixelfold.batches import small_table
 from pixelfold.operators import dataset, pca, variance
 from pixelfold.operators.pca import N_COMPONENTS, Moments, Reducer
 from pixelfold.operators.validation import usable_rows, with_faults
 from pixelfold.plans.outputs import Outputs
+from pixelfold.reports import report
 from pixelfold.sources import wide_csv
 from pixelfold.sources.model_files import load_model, save_model
 from pixelfold.sources.tables import check_row_counts, write_parquet
@@ -24,8 +24,6 @@ SUMMARY_SCHEMA = (
 )
 SHOWN_SCORES = 3
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Reduction:
@@ -41,7 +39,7 @@ def fit_and_save(features: DataFrame, width: int, location: str, n_components: i
     pca.check_component_count(n_components, width)
     save_model(spark, pca.fit_reducer(usable_rows(features, "features", width), "features", n_components), location)
     reducer = load_model(spark, Reducer, location)
-    log.info("%d components explain %s%% of the variance", n_components, reducer.explained_variance_pct)
+    report(f"{n_components} components explain {reducer.explained_variance_pct}% of the variance")
     return reducer
 
 
@@ -64,14 +62,15 @@ def reduce_features(features: DataFrame, width: int, outputs: Outputs, n_compone
 
 
 def export(reduction: Reduction, outputs: Outputs, single_file: bool = True) -> None:
-    """Write the wide CSV from the stored scores, check that both hold every fitted row, and log a few of these."""
+    """Write the wide CSV from the stored scores, check that both hold every fitted row, and show and store five."""
     reducer = reduction.reducer
     csv = wide_csv.write_csv(reduction.reduced, outputs.csv, reducer.n_components, single_file)
     check_row_counts(reducer.scaler.count, parquet=reduction.reduced, csv=csv)
-    if log.isEnabledFor(logging.INFO):
-        first_scores = F.slice("pca_features", 1, SHOWN_SCORES).alias("first_scores")
-        sample = dataset.preview(reduction.reduced).select("path_shown", "label_shown", first_scores)
-        log.info("sample rows:\n%s", sample.toPandas().to_string(index=False))
+    first_scores = F.slice("pca_features", 1, SHOWN_SCORES).cast("string").alias("first_scores")
+    sample = dataset.preview(reduction.reduced).select("path_shown", "label_shown", first_scores)
+    shown = "\n".join(" | ".join(map(str, row)) for row in sample.collect())
+    storage.write_bytes(sample.sparkSession, outputs.sample, f"{shown}\n".encode())
+    report(f"sample rows:\n{shown}")
 
 
 def summarize_run(features: DataFrame, reduction: Reduction, outputs: Outputs) -> DataFrame:

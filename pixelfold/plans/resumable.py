@@ -2,127 +2,72 @@
 
 from __future__ import annotations
 
-import logging
+import itertools
 import time
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, nullcontext
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold import storage
-from pixelfold.operators import dataset
-from pixelfold.operators.inference import network_output
-from pixelfold.plans.extraction import Extraction
+from pixelfold.operators.inference import embed_files
+from pixelfold.plans.extraction import Extraction, publish_features
 from pixelfold.plans.outputs import Outputs
-from pixelfold.sources.images import ImageFiles, decoding
+from pixelfold.reports import report
 from pixelfold.sources.keyed_table import KeyedTable
 from pixelfold.sources.networks import Network
-from pixelfold.sources.tables import counted, write_parquet
+from pixelfold.sources.tables import Store, scratch_tables
 from pixelfold.sources.tree import FileTree, fetch_files
 
-FILES_PER_TASK = 1000
 PROGRESS_SCHEMA = (
     "path string, label string, modification_time timestamp, length bigint, problem string, features array<float>, "
     "attempt int"
 )
 
-log = logging.getLogger(__name__)
-
-
-def _position() -> Column:
-    """Where a file stands in the order of work. Hashing spreads a large class over all slices."""
-    return F.xxhash64("path")
-
-
-@dataclass(frozen=True)
-class Slicing:
-    """How to divide an extraction.
-
-    Files are normally decoded ``in_place``, for which Spark keeps an index of the whole tree in memory. Otherwise
-    executors list the tree and copy one slice at a time to the shared folder, which sets no limit on their number.
-    """
-
-    n_slices: int
-    in_place: bool = True
-
 
 class ResumableExtraction:
-    """Works through a tree in slices of equal size and commits the outcome of each.
+    """Works through a tree in at most ``n_slices`` slices of equal size and commits the outcome of each.
 
     Progress is kept per file version and per network, so a later start opens only the files that are still to do or
     have changed since, and never mixes the features of two networks.
     """
 
-    def __init__(self, spark: SparkSession, tree: FileTree, outputs: Outputs, network: Network, slicing: Slicing):
+    def __init__(self, spark: SparkSession, tree: FileTree, outputs: Outputs, network: Network, n_slices: int):
         self._spark, self._tree, self._outputs, self._network = spark, tree, outputs, network
-        self._n_slices = slicing.n_slices
-        self._in_place = ImageFiles.in_tree(spark, tree) if slicing.in_place else None
-        self._files = self._in_place.files.drop("content") if self._in_place else tree.listing(spark)
+        self._n_slices = n_slices
         location = storage.join(outputs.progress, network.fingerprint)
         self.progress = KeyedTable(spark, location, PROGRESS_SCHEMA, ["path"])
 
     def steps(self) -> Iterator[DataFrame]:
         """Extract what is missing, yielding the rows of each slice once they are durably stored."""
-        done, version = self.progress.read(), F.struct("modification_time", "length")
-        listing = self._files.join(done.select("path", version.alias("stored_version")), "path", "left")
-        listing = listing.withColumn("pending", ~version.eqNullSafe(F.col("stored_version")))
-        slices = self._plan_slices(listing)
-        if not slices:
-            return
-        attempt = 1 + (done.agg(F.max("attempt")).first()[0] or 0)
-        features = network_output(F.col("image"), self._network)
-        for piece in slices:
-            commit = self.progress.upsert if piece.n_stored else self.progress.insert
-            with self._open(piece, listing) as source, decoding(self._spark):
-                stored = commit(source.measure(features=features).withColumn("attempt", F.lit(attempt)))
-            log.info("attempt %d stored a slice of %d files", attempt, piece.n_pending)
-            yield stored
+        with scratch_tables(self._spark, "listing") as store:
+            yield from self._extract(self._tree.listing(self._spark, store), store)
 
     def finish(self) -> Extraction:
         """Do the remaining slices, then write the feature table and the quarantine for the files now in the tree."""
         started = time.monotonic()
-        n_slices = sum(1 for _ in self.steps())
-        n_scanned, n_labels = dataset.profile(self._files).first()
-        current = self.progress.read()
-        # Every file now has a row, so only a surplus of rows can mean that files were removed.
-        if current.count() > n_scanned:
-            current = current.join(self._files.select("path"), "path", "left_semi")
-        sound = F.col("problem").isNull()
-        write_parquet(current.where(~sound).select("path", "label", "problem"), self._outputs.quarantine("images"))
-        features, stored = counted(current.where(sound).select("path", "label", "features"))
-        features = write_parquet(features, self._outputs.features, legacy=True)
-        extraction = Extraction(features, n_scanned, stored.get["n_rows"], n_labels, time.monotonic() - started)
-        log.info("%s; this start did %d slices", extraction, n_slices)
-        return extraction
-
-    def _open(self, piece: Row, listing: DataFrame) -> AbstractContextManager[ImageFiles]:
-        """A slice that is all new can be read where it lies. Of any other, only the pending files are fetched."""
-        in_slice = _position().between(piece.first, piece.last)
-        if self._in_place and not piece.n_stored:
-            return nullcontext(self._in_place.where_path(in_slice))
-        pending = listing.where(in_slice & F.col("pending")).select(self._files.columns)
-        n_tasks = max(self._spark.sparkContext.defaultParallelism, piece.n_pending // FILES_PER_TASK)
-        return ImageFiles.from_table(fetch_files(pending.repartition(n_tasks), self._tree.root), piece.n_pending)
-
-    def _plan_slices(self, listing: DataFrame) -> list[Row]:
-        """At most ``n_slices`` ranges of positions that share out the pending files, from the listing alone."""
-        pending, position = F.col("pending"), _position()
-        shares = [(index + 1) / self._n_slices for index in range(self._n_slices)]
-        # Quantiles are found among doubles, which hold the upper half of a position exactly.
-        coarse = F.shiftright(position, 32)
-        start, ends = listing.where(pending).agg(F.min(position), F.percentile_approx(coarse, shares)).first()
-        if start is None:
-            return []
-        slices = (
-            listing.where(position >= start)
-            .groupBy(F.array_size(F.filter(F.lit(ends), lambda end: end < coarse)).alias("slice_no"))
-            .agg(
-                F.min(position).alias("first"),
-                F.max(position).alias("last"),
-                F.count_if(pending).alias("n_pending"),
-                F.count("stored_version").alias("n_stored"),
-            )
-        )
-        return sorted(slices.where(F.col("n_pending") > 0).collect())
+        with scratch_tables(self._spark, "listing") as store:
+            files = self._tree.listing(self._spark, store)
+            report(f"this start extracted {sum(1 for _ in self._extract(files, store))} slices")
+            current = self.progress.read()
+            # Every file now has a row, so only a surplus of rows can mean that files were removed.
+            if current.count() > files.count():
+                current = current.join(files.select("path"), "path", "left_semi")
+            return publish_features(current, self._outputs, started)
+
+    def _extract(self, files: DataFrame, store: Store) -> Iterator[DataFrame]:
+        done, version = self.progress.read(), F.struct("modification_time", "length")
+        compared = files.join(done.select("path", version.alias("stored_version")), "path", "left")
+        pending = store(compared.where(~version.eqNullSafe(F.col("stored_version"))))
+        attempt = 1 + (done.agg(F.max("attempt")).first()[0] or 0)
+        all_new = pending.where(F.col("stored_version").isNotNull()).isEmpty()
+        commit = self.progress.insert if all_new else self.progress.upsert
+        for in_slice in self._slices(pending):
+            fetched = fetch_files(pending.where(in_slice).select(files.columns), self._tree.root)
+            yield commit(embed_files(fetched, self._network).withColumn("attempt", F.lit(attempt)))
+
+    def _slices(self, pending: DataFrame) -> list[Column]:
+        """Conditions that share out the files by a hash of their paths, which spreads a large class over all slices."""
+        position, shares = F.hash("path"), [(index + 1) / self._n_slices for index in range(self._n_slices)]
+        ends = sorted(set(pending.agg(F.percentile_approx(position, shares)).first()[0] or []))
+        return [(position > start) & (position <= end) for start, end in itertools.pairwise([-(2**32), *ends])]

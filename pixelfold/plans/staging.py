@@ -3,32 +3,34 @@
 from __future__ import annotations
 
 import errno
-import logging
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelfold import runtime, storage
+from pixelfold import runtime
 from pixelfold.functions import paths
-from pixelfold.operators.grouping import top_per_group
 from pixelfold.plans.outputs import Outputs
-from pixelfold.sources.archives import DATASET_FOLDERS, inflate, read_members
+from pixelfold.reports import report
+from pixelfold.sources.archives import DATASET_FOLDERS, list_members, verify, verify_members
+from pixelfold.sources.folders import Folder, writing_to
 from pixelfold.sources.keyed_table import KeyedTable
-from pixelfold.sources.tables import counted, write_parquet
-from pixelfold.sources.tree import Folder
+from pixelfold.sources.tables import Store, counted, materialize, scratch_tables, write_parquet
+from pixelfold.sources.tree import task_count
 
-# Of members with one name, the greatest in this order is stored.
+# Of members with one location, the greatest in this order is stored.
 PRECEDENCE = ["modification_time", "archive", "entry_no"]
-MANIFEST_SCHEMA = "path string, archive string, length bigint, sha256 string, modification_time timestamp, entry_no int"
+MANIFEST_SCHEMA = (
+    "path string, archive string, length bigint, sha256 string, modification_time timestamp, entry_no int, "
+    "location string"
+)
 REJECTS_SCHEMA = "archive string, entry_no int, path string, reason string"
 WHOLE_ARCHIVE = -1
-# What a file system answers to a name that is too long, or that is wanted for both a file and a folder.
+# What a file system answers to a path that is too long, or that clashes with something that no manifest lists.
 NAME_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Staging:
@@ -39,7 +41,7 @@ class Staging:
 
 
 def audit_archives(archives: DataFrame, folders: tuple[str, ...] = DATASET_FOLDERS) -> DataFrame:
-    """For each archive, whether it is readable and how many members staging would keep or refuse. Writes nothing."""
+    """For each archive, whether it is readable and how many members staging would keep or refuse. Unpacks none."""
     status = F.col("status")
     readable = F.bool_and(status != "unreadable")
     totals = (
@@ -48,56 +50,96 @@ def audit_archives(archives: DataFrame, folders: tuple[str, ...] = DATASET_FOLDE
         | {"good_bytes": F.sum(F.when(status == "good", F.col("length")).otherwise(0))}
     )
     columns = (F.when(readable, total).alias(name) for name, total in totals.items())
-    return read_members(archives, folders).groupBy("archive").agg(readable.alias("readable"), *columns)
+    with scratch_tables(archives.sparkSession, "members") as store:
+        members = verify_members(store(list_members(archives, folders)))
+        return materialize(members.groupBy("archive").agg(readable.alias("readable"), *columns), "audit")
+
+
+def _folders_above() -> Column:
+    """One row for each folder that holds ``location``, at any depth."""
+    folders = paths.enclosing_folders(paths.folder_of("location"))
+    return F.explode(F.transform(folders, lambda folder: F.rtrim(folder, F.lit("/")))).alias("folder")
+
+
+def _folders_of(files: DataFrame) -> DataFrame:
+    one_per_folder = files.select(paths.folder_of("location").alias("location")).distinct()
+    return one_per_folder.select(_folders_above()).toDF("location")
 
 
-def _winners(members: DataFrame) -> DataFrame:
-    """Keep one good member per name. Refused members all pass."""
-    contest = ["path", F.when(F.col("status") != "good", F.struct("archive", "entry_no"))]
-    return top_per_group(members, contest, [F.desc(name) for name in PRECEDENCE])
+def _refuse(members: DataFrame, locations: DataFrame, reason: str) -> DataFrame:
+    """Give this reason to the members at the locations, unless they have a status already."""
+    refused = locations.select("location").distinct().withColumn("reason", F.lit(reason))
+    return members.join(refused, "location", "left").withColumn("status", F.coalesce("status", "reason")).drop("reason")
 
 
-def _not_outranked(members: DataFrame, manifest: KeyedTable) -> DataFrame:
-    """Drop the good members for whose name the manifest has the same or a better one."""
-    holders = manifest.look_up(members).select(F.col("path").alias("held_path"), F.struct(*PRECEDENCE).alias("held_by"))
-    outranked = (F.col("path") == F.col("held_path")) & (F.struct(*PRECEDENCE) <= F.col("held_by"))
-    return members.join(holders, outranked & (F.col("status") == "good"), "left_anti")
+def _without_clashes(members: DataFrame, store: Store) -> DataFrame:
+    """A file gives way to any sound member that needs its location as a folder. Only such members are inflated here."""
+    candidates = members.where(F.col("status").isNull())
+    clashes = store(_folders_of(candidates).join(candidates, "location", "left_semi").toDF("folder"))
+    if clashes.isEmpty():
+        return members
+    inner = verify_members(store(candidates.select("*", _folders_above()).join(clashes, "folder", "left_semi")))
+    needed = inner.where(F.col("status") == "good").select(F.col("folder").alias("location"))
+    return _refuse(members, store(needed), "needed_as_folder")
 
 
-def _write_members(members: DataFrame, destination: str) -> DataFrame:
-    location = storage.qualify(members.sparkSession, destination)
+def _after_earlier_deliveries(members: DataFrame, manifest: KeyedTable, store: Store) -> DataFrame:
+    """Only a better member replaces a stored file. Stored files and folders are never removed to make room."""
+    stored, wanted = manifest.read(), store(members.where(F.col("status").isNull()).select("location"))
+    stored_files = stored.select(F.col("location").alias("folder"))
+    under_files = wanted.select("location", _folders_above()).join(stored_files, "folder")
+    members = _refuse(members, store(_folders_of(stored).join(wanted, "location", "left_semi")), "needed_as_folder")
+    members = _refuse(members, store(under_files), "under_a_file")
+    holders = manifest.look_up(wanted).select(F.col("location").alias("held"), F.struct(*PRECEDENCE).alias("held_by"))
+    members = members.join(holders, F.col("location") == F.col("held"), "left")
+    return members.withColumn("outranked", F.struct(*PRECEDENCE) <= F.col("held_by")).drop("held", "held_by")
 
-    def write(rows: Iterator[dict]) -> Iterator[dict]:
-        folder = Folder(location)
-        for member in rows:
+
+def _write_members(open_folder: Callable[[], Folder], members: Iterator[dict]) -> Iterator[dict]:
+    """Members come by location, the best first. The first sound one is written as it is checked; others are only checked."""
+    folder, written = open_folder(), None
+    for member in members:
+        location = member["location"]
+        if member["status"]:
+            yield member | {"packed": None}
+        elif location == written or member.get("outranked"):
+            if (checked := verify(member))["status"] != "good":
+                yield checked
+        else:
             try:
-                if member["status"] == "good":
-                    folder.write(member["path"], inflate(member), member["modified_micros"])
+                outcome = verify(member, functools.partial(folder.write, location, modified_micros=member["micros"]))
             except OSError as error:
                 if error.errno not in NAME_ERRORS:
                     raise
-                member["status"] = "bad_name"
-            yield member | {"packed": None}
-
-    timed = members.withColumn("modified_micros", F.unix_micros("modification_time"))
-    return runtime.map_records(timed, write, f"{MANIFEST_SCHEMA}, status string")
+                outcome = member | {"status": "bad_name", "packed": None}
+            written = location if outcome["status"] == "good" else None
+            yield outcome
 
 
 def unpack(
-    archives: DataFrame, destination: str, folders: tuple[str, ...], journal: str, manifest: KeyedTable | None = None
+    archives: DataFrame, destination: str, folders: tuple[str, ...], store: Store, manifest: KeyedTable | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Write the winning members as files; returns their manifest rows, and the rejects with their reason.
 
-    Both are read from a table written to ``journal``, so using them writes no file a second time. ``manifest``
-    lists the files of earlier deliveries, which only a better member may replace.
+    Members are shuffled once, by location, to as many tasks as their unpacked bytes call for. Both results are read
+    from a table of ``store``, so using them writes no file again. ``manifest`` lists the files of earlier deliveries.
     """
     status = F.col("status")
-    members = read_members(archives, folders).where(~status.isin("readable", "outside"))
-    ambiguous = (status == "good") & ~paths.is_plain("path")
-    winners = _winners(members.withColumn("status", F.when(ambiguous, "bad_name").otherwise(status)))
+    listed = list_members(archives, folders).where(status.isNull() | ~status.isin("readable", "outside"))
+    screened = {
+        "status": F.coalesce(status, F.when(~paths.fits_file_system("path"), "bad_name")),
+        "location": paths.normalized("path"),
+        "micros": F.unix_micros("modification_time"),
+    }
+    members = store(listed.withColumns(screened))
+    n_tasks = task_count(members)
+    members = _without_clashes(members, store)
     if manifest and manifest.version:
-        winners = _not_outranked(write_parquet(winners, storage.join(journal, "winners")), manifest)
-    outcomes = write_parquet(_write_members(winners, destination), storage.join(journal, "outcomes"))
+        members = _after_earlier_deliveries(members, manifest, store)
+    ordered = members.repartition(n_tasks, "location").sortWithinPartitions("location", *map(F.desc, PRECEDENCE))
+    with writing_to(archives.sparkSession, destination) as open_folder:
+        write = functools.partial(_write_members, open_folder)
+        outcomes = store(runtime.map_records(ordered, write, f"{MANIFEST_SCHEMA}, status string"))
     entry_no = F.coalesce("entry_no", F.lit(WHOLE_ARCHIVE)).alias("entry_no")
     rejects = outcomes.where(status != "good").select("archive", entry_no, "path", status.alias("reason"))
     return outcomes.where(status == "good").drop("status"), rejects
@@ -108,13 +150,14 @@ def stage_archives(
 ) -> Staging:
     """Unpack the members that lie in ``folders`` under ``destination``, with a manifest and a quarantine.
 
-    Where members share a name, the latest archive wins, then the greatest archive path, then the last entry. Each
-    name is written once, so neither the order of the archives nor a rerun changes the tree.
+    A member's location is its name without empty and ``.`` segments. Where members share one, the latest archive wins,
+    then the greatest archive path, then the last entry, and a folder wins over a file. Each location is written once,
+    so neither the order of the archives, nor their partitioning, nor a rerun changes the tree.
     """
-    with runtime.temporary_folder(archives.sparkSession, "journal") as journal:
-        written, rejects = unpack(archives, destination, folders, journal)
+    with scratch_tables(archives.sparkSession, "staging") as store:
+        written, rejects = unpack(archives, destination, folders, store)
         write_parquet(rejects, outputs.quarantine("archives"))
         written, files = counted(written)
         manifest = write_parquet(written, outputs.manifest)
-    log.info("staged %d files under %s", files.get["n_rows"], destination)
+    report(f"staged {files.get['n_rows']:,} files under {destination}")
     return Staging(manifest, files.get["n_rows"])

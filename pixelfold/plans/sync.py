@@ -9,13 +9,12 @@ from pixelfold import runtime
 from pixelfold.functions import paths
 from pixelfold.operators.dataset import with_label
 from pixelfold.operators.grouping import top_per_group
-from pixelfold.operators.inference import network_output
+from pixelfold.operators.inference import embed_files
 from pixelfold.plans.outputs import Outputs
-from pixelfold.sources.images import ImageFiles
 from pixelfold.sources.keyed_table import KeyedTable
 from pixelfold.sources.networks import Network
-from pixelfold.sources.tables import FEATURES_SCHEMA, FILES_SCHEMA, materialize, write_parquet
-from pixelfold.sources.tree import FileTree, look_up_files, write_files
+from pixelfold.sources.tables import FEATURES_SCHEMA, FILES_SCHEMA, materialize, scratch_tables, write_parquet
+from pixelfold.sources.tree import VERSION_FIELDS, FileTree, look_up_files, write_files
 
 # Of the uploads of one path, the greatest in this order is its current file.
 UPLOAD_ORDER = ["modification_time", "upload_id"]
@@ -62,10 +61,16 @@ def sync_table(target: KeyedTable, uploads: DataFrame, quarantine: str) -> DataF
     return stored.join(decisions.select("path", "action"), "path", "left").fillna("kept", ["action"])
 
 
-def embed_files(files: DataFrame, network: Network, location: str) -> DataFrame:
-    """Store the files' other columns with their label and either their ``features`` or their ``problem``."""
-    with ImageFiles.from_table(with_label(files)) as source:
-        return write_parquet(source.measure(features=network_output(F.col("image"), network)), location)
+def changed_image_quarantine(spark: SparkSession, outputs: Outputs) -> KeyedTable:
+    """The synchronised files that cannot be decoded. An entry stays until a sound file takes its place."""
+    return KeyedTable(spark, outputs.quarantine("changed_images"), "path string, label string, problem string", ["path"])
+
+
+def _held_versions(wanted: DataFrame, root: str, source_versions: KeyedTable) -> DataFrame:
+    """Object stores stamp a file with the time of writing, so a recorded time at the source counts first."""
+    recorded = source_versions.look_up(wanted).withColumnRenamed("modification_time", "source_time")
+    stored = look_up_files(wanted.select("path").distinct(), root).join(recorded, ["path", "length"], "left")
+    return stored.withColumn("modification_time", F.coalesce("source_time", "modification_time"))
 
 
 def sync_tree_and_features(
@@ -80,18 +85,19 @@ def sync_tree_and_features(
     spark = uploads.sparkSession
     storable = paths.is_plain("path")
     _set_aside(uploads.where(F.col("content").isNull() | ~storable), outputs.quarantine("uploads"))
-    sources = current_uploads(uploads.where(storable))
-    decisions = with_actions(sources, look_up_files(uploads.where(storable).select("path").distinct(), tree.root))
+    uploads = uploads.where(storable)
+    source_versions = KeyedTable(spark, outputs.source_versions, f"path string, {VERSION_FIELDS}", ["path"])
+    decisions = with_actions(current_uploads(uploads), _held_versions(uploads, tree.root, source_versions))
     before = table.look_up(uploads).select("path", F.lit(True).alias("existed"))
-    with runtime.temporary_folder(spark, "changes") as folder:
-        changes = write_parquet(decisions.where(F.col("action") != "skipped"), folder)
-        images = changes.where(tree.holds("path")).select("path", "content")
-        embedded = embed_files(images, network, runtime.new_folder(spark, "embedded"))
+    with scratch_tables(spark, "changes") as store:
+        changes = store(decisions.where(F.col("action") != "skipped"))
+        images = with_label(changes.where(tree.holds("path")).select("path", "content"))
+        embedded = store(embed_files(runtime.spread(images), network))
+        action = F.when(F.col("existed"), "updated").otherwise("inserted").alias("action")
+        actions = materialize(embedded.select("path").join(before, "path", "left").select("path", action), "actions")
         undecodable = F.col("problem").isNotNull()
-        rejects = embedded.where(undecodable).select("path", "label", "problem")
-        write_parquet(rejects, outputs.quarantine("changed_images"))
+        changed_image_quarantine(spark, outputs).upsert(embedded.withColumn("deleted", ~undecodable))
         table.upsert(embedded.withColumn("deleted", undecodable))
         write_files(changes, tree.root)
-    action = F.when(F.col("existed"), "updated").otherwise("inserted").alias("action")
-    actions = embedded.select("path").join(before, "path", "left").select("path", action)
-    return table.read().join(materialize(actions, "actions"), "path", "left").fillna("kept", ["action"])
+        source_versions.upsert(changes)
+    return table.read().join(actions, "path", "left").fillna("kept", ["action"])

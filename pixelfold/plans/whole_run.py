@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from contextlib import nullcontext
 from dataclasses import dataclass
 
@@ -14,8 +13,9 @@ from pixelfold.operators.pca import N_COMPONENTS, check_component_count
 from pixelfold.plans.extraction import Extraction, extract_features
 from pixelfold.plans.outputs import Outputs
 from pixelfold.plans.reduction import Reduction, export, reduce_features
-from pixelfold.plans.resumable import ResumableExtraction, Slicing
+from pixelfold.plans.resumable import ResumableExtraction
 from pixelfold.plans.staging import Staging, stage_archives
+from pixelfold.reports import report
 from pixelfold.sources.archives import DATASET_FOLDERS
 from pixelfold.sources.networks import Network, output_width
 from pixelfold.sources.tables import check_row_counts
@@ -26,8 +26,6 @@ SUMMARY_SCHEMA = (
     "explained_variance_pct double, features_location string, parquet_location string, csv_location string"
 )
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Run:
@@ -64,21 +62,20 @@ def run(
     network: Network,
     n_components: int = N_COMPONENTS,
     single_file: bool = True,
-    slicing: Slicing | None = None,
+    n_slices: int | None = None,
     partitions: int | None = None,
     cache: bool = False,
 ) -> Run:
     """Write ``Results``, ``Results_PCA`` and ``Results_CSV`` under ``output``, and check that they agree.
 
-    With ``slicing``, features are committed slice by slice, and calling this again after a stop extracts only what
-    is missing. Without it, ``partitions`` deals the images out evenly before inference, which pays if a few files
-    take most of the time. ``cache`` keeps the features on the executors between the fit and the projection, which
-    pays if storage is slow.
+    With ``n_slices``, features are committed slice by slice, and calling this again after a stop extracts only what
+    is missing. Without it, ``partitions`` fixes how many tasks share the files. ``cache`` keeps the features on the
+    executors between the fit and the projection, which saves a scan.
     """
     outputs, width = Outputs(output), output_width(network)
     check_component_count(n_components, width)
-    if slicing:
-        extraction = ResumableExtraction(spark, tree, outputs, network, slicing).finish()
+    if n_slices:
+        extraction = ResumableExtraction(spark, tree, outputs, network, n_slices).finish()
     else:
         extraction = extract_features(spark, tree, outputs, network, partitions)
     with runtime.cached(extraction.features) if cache else nullcontext():
@@ -86,7 +83,7 @@ def run(
     export(reduction, outputs, single_file)
     check_row_counts(reduction.reducer.scaler.count, feature=extraction.features)
     finished = Run(extraction, reduction, outputs)
-    log.info("finished: %s", finished.facts())
+    report(f"finished: {finished.facts()}")
     return finished
 
 

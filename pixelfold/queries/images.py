@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,35 +10,30 @@ from pixelfold.functions import vectors
 from pixelfold.operators import dataset, images, inference
 from pixelfold.plans.extraction import validate_images
 from pixelfold.queries.inputs import TRAINING_FOLDER, feature_network, new_outputs, whole_network
-from pixelfold.sources.images import ImageFiles
 from pixelfold.sources.networks import Network
-from pixelfold.sources.tables import materialize, read_table
+from pixelfold.sources.tables import read_table
 
 INNER_LAYER = "bottleneck"
 
 
-def _report_on_files(spark: SparkSession, data_dir: str, report: Callable[[ImageFiles], DataFrame]) -> DataFrame:
-    files = runtime.spread(dataset.scanned_files(read_table(spark, data_dir, "image_files")))
-    with ImageFiles.from_table(files) as source:
-        return materialize(report(source), "report")
+def _image_files(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
+    return runtime.spread(dataset.scanned_files(read_table(spark, data_dir, "image_files"), *folders))
 
 
 def image_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every image file, giving its size and mean colour, or marking it as undecodable."""
-    return _report_on_files(spark, data_dir, images.describe_files)
+    return images.describe_files(_image_files(spark, data_dir))
 
 
 def image_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image sizes that each dataset folder holds, and what stretching to the network's input does to them."""
-    return _report_on_files(spark, data_dir, images.size_profile)
+    return images.size_profile(_image_files(spark, data_dir))
 
 
 def image_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Quarantine the corrupt, grey and four-channel training files. ``strict`` fails instead, naming one."""
-    files = runtime.spread(dataset.scanned_files(read_table(spark, data_dir, "image_files"), TRAINING_FOLDER))
     quarantine = new_outputs(spark, "validation").quarantine("images")
-    with ImageFiles.from_table(files) as source:
-        return validate_images(source, quarantine, strict)
+    return validate_images(_image_files(spark, data_dir, TRAINING_FOLDER), quarantine, strict)
 
 
 def decoded_images(spark: SparkSession, data_dir: str) -> DataFrame:

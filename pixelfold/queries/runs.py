@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pixelfold import runtime, storage
 from pixelfold.functions import vectors
 from pixelfold.operators import inference, pca
-from pixelfold.plans import extraction, reduction, sync, transfer, whole_run
-from pixelfold.plans.resumable import ResumableExtraction, Slicing
+from pixelfold.plans import comparison, extraction, reduction, sync, transfer, whole_run
+from pixelfold.plans.resumable import ResumableExtraction
 from pixelfold.queries.images import decoded_images
 from pixelfold.queries.inputs import TEST_FOLDER, TRAINING_FOLDER, feature_network, image_tree, new_outputs
-from pixelfold.sources.networks import Network, output_width
-from pixelfold.sources.tables import read_table, write_parquet
+from pixelfold.reports import report
+from pixelfold.sources.networks import Network, output_width, supplied_networks
+from pixelfold.sources.tables import FEATURE_WIDTH, read_table, write_parquet
 from pixelfold.sources.tree import FileTree
 
 
@@ -29,6 +30,34 @@ def extract_features(spark: SparkSession, data_dir: str, network: Network | None
     return extracted.features.withColumn("feature_norm", vectors.norm("features"))
 
 
+def pretrained_network_features(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
+    """:func:`extract_features` with a model file of ``network_files``, cut after its final pooling.
+
+    Unless one is named, that is the first by name that pools to 1280 values. It is an error if there is none.
+    """
+    models = supplied_networks(read_table(spark, data_dir, "network_files"))
+    if model_name is not None:
+        return extract_features(spark, data_dir, models[model_name]())
+    for name, load in models.items():
+        try:
+            width = output_width(network := load())
+        except ValueError as refusal:
+            report(f"model {name} is refused: {refusal}")
+            continue
+        if width == FEATURE_WIDTH:
+            report(f"using the model {name}")
+            return extract_features(spark, data_dir, network)
+    raise ValueError(f"network_files has no model that pools to {FEATURE_WIDTH} values")
+
+
+def compare_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model of ``network_files``: its features' width and length, their reduction, and how well they recognise."""
+    training, test = image_tree(spark, data_dir), image_tree(spark, data_dir, TEST_FOLDER)
+    models = supplied_networks(read_table(spark, data_dir, "network_files"))
+    compared = comparison.compare_networks(spark, training, test, models, runtime.new_folder(spark, "comparison"))
+    return compared.drop("refusal", "location")
+
+
 def images_to_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on the training images; returns the reduced table with the variance that it explains."""
     output = runtime.new_folder(spark, "run")
@@ -44,6 +73,7 @@ def archives_to_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         FileTree(runtime.new_folder(spark, "tree"), TRAINING_FOLDER),
         runtime.new_folder(spark, "run"),
         feature_network(spark, data_dir),
+        cache=True,
     )
     summary = done.summary().drop("features_location", "parquet_location", "csv_location")
     return summary.select(F.lit(staged.n_files).cast("bigint").alias("n_staged"), "*")
@@ -55,11 +85,11 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the length of every image's scores, and the ``attempt`` that extracted its features.
     """
     tree, network, outputs = image_tree(spark, data_dir), feature_network(spark, data_dir), new_outputs(spark, "run")
-    first_start = ResumableExtraction(spark, tree, outputs, network, Slicing(n_slices=2))
+    first_start = ResumableExtraction(spark, tree, outputs, network, n_slices=2)
     for stored in first_start.steps():
         if not stored.where(F.col("problem").isNull()).isEmpty():
             break
-    reduced = whole_run.run(spark, tree, outputs.root, network, slicing=Slicing(n_slices=1)).reduction.reduced
+    reduced = whole_run.run(spark, tree, outputs.root, network, n_slices=1).reduction.reduced
     attempts = first_start.progress.read().select("path", "attempt")
     return _with_score_norm(reduced).drop("pca_features").join(attempts, "path")
 

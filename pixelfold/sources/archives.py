@@ -7,13 +7,15 @@ whole, and rows carry at most their compressed bytes.
 
 from __future__ import annotations
 
+import collections
+import functools
 import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
 
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 
 from pixelfold import runtime, storage
 from pixelfold.functions import paths
-from pixelfold.sources.tree import open_location
+from pixelfold.sources.folders import open_location
+from pixelfold.sources.tree import task_count
 
 # The top-level folders of a delivery that hold pictures.
 DATASET_FOLDERS = ("scaled", "originals")
@@ -133,29 +136,33 @@ def inflate(member: dict) -> Iterator[bytes]:
             yield chunk
 
 
-def _verify(member: dict) -> dict:
-    digest, length = hashlib.sha256(), 0
-    # Only bzip2 reports bad data as an OSError. Otherwise that means the storage failed, and the task should retry.
-    errors = (*FORMAT_ERRORS, OSError) if member["method"] == zipfile.ZIP_BZIP2 else FORMAT_ERRORS
-    try:
+def verify(member: dict, consume: Callable[[Iterator[bytes]], object] | None = None) -> dict:
+    """Inflate a member once, through ``consume`` if given. It is then ``damaged``, or ``good`` and has a ``sha256``."""
+    digest, lengths = hashlib.sha256(), []
+
+    def chunks() -> Iterator[bytes]:
         for chunk in inflate(member):
             digest.update(chunk)
-            length += len(chunk)
-    except errors:
-        return member | {"status": "damaged", "packed": None}
-    return member | {"status": "good", "sha256": digest.hexdigest(), "length": length}
-
+            lengths.append(len(chunk))
+            yield chunk
 
-def _verify_members(members: Iterator[dict]) -> Iterator[dict]:
-    return (member if member["status"] else _verify(member) for member in members)
+    # Only bzip2 reports bad data as an OSError. One with a number means the storage failed, and the task should retry.
+    errors = (*FORMAT_ERRORS, OSError) if member["method"] == zipfile.ZIP_BZIP2 else FORMAT_ERRORS
+    try:
+        (consume or collections.deque(maxlen=0).extend)(chunks())
+    except errors as error:
+        if getattr(error, "errno", None):
+            raise
+        return member | {"status": "damaged", "packed": None}
+    return member | {"status": "good", "sha256": digest.hexdigest(), "length": sum(lengths), "packed": None}
 
 
-def read_members(archives: DataFrame, folders: tuple[str, ...] = DATASET_FOLDERS) -> DataFrame:
-    """One row per archive, with a null ``entry_no``, and one per file member.
+def list_members(archives: DataFrame, folders: tuple[str, ...] = DATASET_FOLDERS) -> DataFrame:
+    """One row per archive, with a null ``entry_no``, and one per file member. Nothing is inflated yet.
 
     ``archives`` has path and modification_time, and content unless the paths name stored files. An archive's
     ``status`` is ``readable`` or ``unreadable``. A member's is the first that applies of ``unsafe`` (its name leads
-    out of the destination), ``outside`` (of ``folders``), ``damaged`` and ``good``.
+    out of the destination), ``outside`` (of ``folders``) and ``damaged``, or null until it is verified.
     """
     listed = runtime.map_records(archives, _list_members, MEMBER_SCHEMA)
     status = (
@@ -163,5 +170,10 @@ def read_members(archives: DataFrame, folders: tuple[str, ...] = DATASET_FOLDERS
         .when(~paths.is_under("path", *folders), "outside")
         .otherwise(F.col("status"))
     )
-    screened = listed.withColumns({"status": status, "packed": F.when(status.isNull(), F.col("packed"))})
-    return runtime.map_records(screened.hint("rebalance"), _verify_members, MEMBER_SCHEMA)
+    return listed.withColumns({"status": status, "packed": F.when(status.isNull(), F.col("packed"))})
+
+
+def verify_members(members: DataFrame) -> DataFrame:
+    """Give a status to the members of a stored list that have none, in as many tasks as their bytes call for."""
+    verify_all = functools.partial(map, lambda member: member if member["status"] else verify(member))
+    return runtime.map_records(members.repartition(task_count(members)), verify_all, members.schema.toDDL())

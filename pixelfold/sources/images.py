@@ -1,51 +1,32 @@
-"""Decoding image files with Spark's image source, which runs in the executors' JVMs.
+"""From the bytes of files to images.
 
-Decoded pixels are many times larger than their files, so they are never shuffled: callers say what to compute from
-each image, and only that leaves the task that decoded it.
+Decoded pixels are many times larger than their files, so they are never shuffled: reading, checking, decoding and
+whatever the caller computes from each image happen in one stage.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold import runtime, storage
-from pixelfold.functions import formats, pixels
-from pixelfold.sources.tables import materialize, write_parquet
-from pixelfold.sources.tree import FileTree, read_files, write_files
-
-Transformation = Callable[[DataFrame], DataFrame]
-
-FILES_PER_LOT = 2_000_000
-# Spark lists in parallel from 33 folders on, which pays only if they hold many files.
-FOLDERS_PER_LOT = 64
-FILES_PER_FOLDER = 256
+from pixelfold.functions import formats
+from pixelfold.functions.decoding import decode_image
+from pixelfold.sources.tree import FileTree, read_files
 
 
-def decoding(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for a ``with`` block whose actions decode images.
+def decode_files(files: DataFrame) -> DataFrame:
+    """Replace ``content`` with ``problem``, ``image`` and ``nchannels``, the number of channels that the file stores.
 
-    The image source generates the code for its one row anew for every file, which takes three times as long as
-    decoding a small picture. Interpreting expressions instead costs next to nothing at one row per image.
+    ``problem`` is ``not_image`` or ``damaged`` for a file that cannot be decoded; the other two are then null.
     """
-    return runtime.defaults(spark, {"spark.sql.codegen.factoryMode": "NO_CODEGEN"})
-
-
-def decode_tree(spark: SparkSession, tree: FileTree) -> DataFrame:
-    """path, label and ``image`` of every file, as the decoder gives it. Files cut short may look valid here."""
-    return tree.scan(spark, "image", "image")
-
-
-def broken_files(files: DataFrame) -> DataFrame:
-    """path, label and ``problem`` of the files whose bytes show that they are no whole image."""
-    problem = formats.container_problem("content").alias("problem")
-    return files.select("path", "label", problem).where(F.col("problem").isNotNull())
+    problem, image = F.col("problem"), F.col("image")
+    checked = files.withColumn("problem", formats.container_problem("content"))
+    decoded = checked.withColumn("image", decode_image(F.when(problem.isNull(), F.col("content"))))
+    outcome = {
+        "problem": F.coalesce(problem, F.when(image.isNull(), "damaged")),
+        "nchannels": F.when(image.isNotNull(), F.coalesce(formats.declared_channels("content"), image["nChannels"])),
+    }
+    return decoded.withColumns(outcome).drop("content")
 
 
 def refuse_any(problems: DataFrame) -> None:
@@ -54,99 +35,13 @@ def refuse_any(problems: DataFrame) -> None:
         raise ValueError(f"bad image file {file.path}: {file.problem}")
 
 
-def read_images(spark: SparkSession, tree: FileTree, on_error: str = "fail") -> DataFrame:
-    """path, label and ``image`` of the whole images in a tree.
+def read_images(spark: SparkSession, tree: FileTree, on_error: str = "fail", partitions: int | None = None) -> DataFrame:
+    """path, label and ``image`` of the whole images in a tree. The paths are dealt out evenly before a file is read.
 
     ``on_error`` says what happens to any other file: ``fail`` names it, and ``drop`` leaves it out.
     """
     if on_error not in ("fail", "drop"):
         raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
-    broken = broken_files(read_files(spark, tree))
-    images, valid = decode_tree(spark, tree), pixels.is_valid(F.col("image"))
-    if on_error == "drop":
-        return images.where(valid).join(materialize(broken.select("path"), "broken"), "path", "left_anti")
-    refuse_any(broken)
-    failure = F.raise_error(F.format_string("bad image file %s: damaged", "path"))
-    return images.where(F.when(valid, True).otherwise(failure))
-
-
-def _map_spooled_images(spark: SparkSession, spool: str, results: str, transform: Transformation) -> DataFrame:
-    """Lots are decoded one after another, so that Spark's index of files never holds more than one."""
-    lots = storage.list_names(spark, spool)
-    if len(lots) <= 1:
-        return transform(decode_tree(spark, FileTree(spool, pattern="*")))
-    table = storage.join(results, uuid.uuid4().hex)
-    for lot in lots:
-        write_parquet(transform(decode_tree(spark, FileTree(spool, lot, "*"))), storage.join(table, f"lot={lot}"))
-    return spark.read.parquet(storage.literal(table)).drop("lot")
-
-
-@dataclass(frozen=True)
-class ImageFiles:
-    """Rows of files, each with a unique ``path`` and its ``content``, together with a way to decode them.
-
-    ``map_images`` applies a transformation to the decoded images, among which a file has the path ``decoded_at``.
-    """
-
-    files: DataFrame
-    decoded_at: Column
-    map_images: Callable[[Transformation], DataFrame]
-
-    @classmethod
-    def in_tree(cls, spark: SparkSession, tree: FileTree) -> ImageFiles:
-        """Decode the files of a tree where they lie."""
-        return cls(read_files(spark, tree), F.col("path"), decode_tree(spark, tree).transform)
-
-    @classmethod
-    @contextmanager
-    def from_table(cls, files: DataFrame, n_files: int | None = None) -> Iterator[ImageFiles]:
-        """Decode bytes held in a table of ``n_files`` rows. Results must be stored within the ``with`` block.
-
-        The decoder reads only files, so for that time the executors spool the bytes to the shared folder.
-        """
-        spark = files.sparkSession
-        n_files = files.count() if n_files is None else n_files
-        lot = F.pmod(F.xxhash64("path", F.lit("lot")), 1 + n_files // FILES_PER_LOT)
-        folder = F.pmod(F.xxhash64("path"), min(1 + n_files // FILES_PER_FOLDER, FOLDERS_PER_LOT))
-        name = F.concat_ws("/", lot, folder, F.sha2("path", 256))
-        copies = files.select(name.alias("path"), F.lit(None).cast("timestamp").alias("modification_time"), "content")
-        with runtime.temporary_folder(spark, "spool") as spool, runtime.temporary_folder(spark, "decoded") as results:
-            write_files(copies, spool)
-            with decoding(spark):
-                yield cls(files, name, partial(_map_spooled_images, spark, spool, results))
-
-    def where_path(self, condition: Column) -> ImageFiles:
-        """The files of a tree whose ``path`` meets a condition. The others are never opened."""
-
-        def map_chosen(transform: Transformation) -> DataFrame:
-            return self.map_images(lambda images: transform(images.where(condition)))
-
-        return ImageFiles(self.files.where(condition), self.decoded_at, map_chosen)
-
-    def measure(self, **measures: Column) -> DataFrame:
-        """The files without their content, with ``problem``, ``nchannels`` and each measure of the column ``image``.
-
-        ``problem`` is ``not_image`` or ``damaged`` for a file that cannot be decoded; the other new columns are
-        then null.
-        """
-        image = F.col("image")
-        columns = {"_decoded_at": F.col("path"), "nchannels": image["nChannels"]} | measures
-        measured = self.map_images(
-            lambda images: images.where(pixels.is_valid(image)).withColumns(columns).select(*columns)
-        )
-        kept = [name for name in self.files.columns if name != "content"]
-        checked = self.files.select(
-            *kept,
-            self.decoded_at.alias("_decoded_at"),
-            formats.container_problem("content").alias("problem"),
-            formats.declared_channels("content").alias("_declared_channels"),
-        )
-        problem = F.coalesce("problem", F.when(F.col("nchannels").isNull(), "damaged"))
-        channels = F.coalesce("_declared_channels", "nchannels")
-        results = {"nchannels": channels} | {name: F.col(name) for name in measures}
-        # Spark sizes the measures by the encoded files, which would let it broadcast far more than it thinks.
-        return checked.join(measured.hint("merge"), "_decoded_at", "left").select(
-            *kept,
-            problem.alias("problem"),
-            *(F.when(problem.isNull(), result).alias(name) for name, result in results.items()),
-        )
+    failure = F.raise_error(F.format_string("bad image file %s: %s", "path", "problem"))
+    wanted = F.when(F.col("problem").isNull(), True).otherwise(failure if on_error == "fail" else False)
+    return decode_files(read_files(spark, tree, partitions)).where(wanted).select("path", "label", "image")

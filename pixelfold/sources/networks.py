@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -12,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold import runtime, storage
-from pixelfold.functions.pixels import INPUT_SIZE, Size
+from pixelfold.functions.pixels import INPUT_SIZE, UNIT_RANGE, Normalization, Size
+from pixelfold.sources import onnx_graph
 from pixelfold.sources.tables import LAYERS_SCHEMA, read_parquet
 
+NO_POOLING = "the model does not end in a global pooling; name the layer to take as features"
+
 
 class Network(Protocol):
     """What feature extraction needs from a model. Any picklable object with these members will do."""
 
     input_size: Size
     dtype: type
+    normalization: Normalization
 
     @property
     def nbytes(self) -> int:
@@ -31,7 +36,7 @@ class Network(Protocol):
         """Equal for networks that give equal features."""
 
     def __call__(self, batch: np.ndarray) -> np.ndarray:
-        """One output, of any shape, for each height x width x RGB tensor of ``dtype`` values in [-1, 1]."""
+        """One output, of any shape, for each height x width x RGB tensor of normalised ``dtype`` values."""
 
 
 def output_width(network: Network) -> int:
@@ -89,6 +94,7 @@ class LayerNetwork:
     layers: tuple[Layer, ...]
     input_size: Size = INPUT_SIZE
     dtype: type = np.float32
+    normalization = UNIT_RANGE
 
     @classmethod
     def from_table(cls, layers: DataFrame, dtype: type = np.float32) -> LayerNetwork:
@@ -136,88 +142,99 @@ class LayerNetwork:
         return f"network with {output_width(self)} outputs and {len(self.weight_arrays)} weight arrays"
 
 
-# Field numbers in the ONNX format: a model's graph, a graph's outputs, and an output's name.
-ONNX_GRAPH = 7
-ONNX_GRAPH_OUTPUT = 12
-ONNX_VALUE_NAME = 1
-
-
-def protobuf_field(number: int, value: bytes | int) -> bytes:
-    """One field of a Protocol Buffers message, which is what an ONNX file is."""
-
-    def varint(integer: int) -> bytes:
-        return bytes([integer]) if integer < 128 else bytes([integer & 127 | 128]) + varint(integer >> 7)
-
-    if isinstance(value, int):
-        return varint(number << 3) + varint(value)
-    return varint(number << 3 | 2) + varint(len(value)) + value
-
-
 @dataclass
 class OnnxNetwork:
-    """A pretrained model run by ONNX Runtime.
+    """A pretrained model run by ONNX Runtime, on pictures prepared by the ``normalization`` that it was trained with.
 
-    ``output`` names the tensor to take as features and defaults to the model's first output. It may be an inner
-    tensor, such as the pooling before a classifier. Channels go first or last as the model's input declares.
+    ``output`` names the tensor to take as features. By default that is the final global pooling, which cuts off any
+    classifier; a model without one is refused. Channels go first or last as the model's input declares.
     """
 
     model: bytes
     output: str | None = None
+    normalization: Normalization = UNIT_RANGE
     input_size: Size = INPUT_SIZE
     dtype = np.float32
 
-    @classmethod
-    def from_file(cls, spark: SparkSession, location: str, output: str | None = None) -> OnnxNetwork:
-        runtime.check_broadcast_size(storage.file_size(spark, location), location)
-        return cls(storage.read_bytes(spark, location), output)
-
     @property
     def nbytes(self) -> int:
         return len(self.model)
 
     @property
     def fingerprint(self) -> str:
-        return hashlib.sha256(repr((self.output, self.input_size)).encode() + self.model).hexdigest()
+        preparation = [float(value) for value in (*self.normalization.mean, *self.normalization.std, *self.input_size)]
+        return hashlib.sha256(repr((self.output, preparation)).encode() + self.model).hexdigest()
 
     @functools.cached_property
-    def _session(self):
-        import onnxruntime
-
-        # Spark already runs one task per core.
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = options.inter_op_num_threads = 1
-        session = onnxruntime.InferenceSession(self.model, options)
-        if self.output is None or self.output in (output.name for output in session.get_outputs()):
-            return session
-        # Messages that follow one another are merged, so appending this declares one more output.
-        name = protobuf_field(ONNX_VALUE_NAME, self.output.encode())
-        declaration = protobuf_field(ONNX_GRAPH, protobuf_field(ONNX_GRAPH_OUTPUT, name))
-        try:
-            return onnxruntime.InferenceSession(self.model + declaration, options)
-        except Exception as error:
-            raise ValueError(f"unknown layer {self.output!r}: the model has no such tensor") from error
+    def _session_and_output(self) -> tuple:
+        session = _open_session(self.model, "the file is no usable ONNX model")
+        sources, results = session.get_inputs(), [result.name for result in session.get_outputs()]
+        if len(sources) != 1 or len(sources[0].shape) != 4:
+            raise ValueError("the model must have one input, a batch of pictures")
+        output = self.output or onnx_graph.final_pooling(self.model, sources[0].name, results[0])
+        if output is None:
+            raise ValueError(NO_POOLING)
+        if output not in results:
+            refusal = f"unknown layer {output!r}: the model has no such tensor"
+            session = _open_session(onnx_graph.with_output(self.model, output), refusal)
+        return session, output
 
     def __reduce__(self):
-        return type(self), (self.model, self.output, self.input_size)
+        return type(self), (self.model, self.output, self.normalization, self.input_size)
 
     def __call__(self, batch: np.ndarray) -> np.ndarray:
-        source = self._session.get_inputs()[0]
-        output = self.output or self._session.get_outputs()[0].name
+        session, output = self._session_and_output
+        source = session.get_inputs()[0]
         if source.shape[1] == 3:
             batch = np.ascontiguousarray(batch.transpose(0, 3, 1, 2))
+        fits = all(size == given or not isinstance(size, int) for size, given in zip(source.shape[1:], batch.shape[1:]))
+        if not fits or source.type != "tensor(float)":
+            raise ValueError(f"the model takes {source.type} of shape {source.shape}, not floats of {batch.shape}")
         feeds = np.split(batch, len(batch)) if source.shape[0] == 1 else [batch]
-        return np.concatenate([self._session.run([output], {source.name: feed})[0] for feed in feeds])
+        features = np.concatenate([session.run([output], {source.name: feed})[0] for feed in feeds])
+        if self.output is None and np.squeeze(features[0]).ndim > 1:
+            raise ValueError(NO_POOLING)
+        return features
 
     def __str__(self) -> str:
         return f"ONNX network with {output_width(self)} outputs and {self.nbytes:,} bytes"
 
 
-def load_network(spark: SparkSession, location: str, layer: str | None = None) -> Network:
+def _open_session(model: bytes, refusal: str):
+    import onnxruntime
+
+    # Spark already runs one task per core.
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = options.inter_op_num_threads = 1
+    try:
+        return onnxruntime.InferenceSession(model, options)
+    except Exception as error:
+        raise ValueError(f"{refusal} ({error})") from error
+
+
+def load_network(
+    spark: SparkSession, location: str, layer: str | None = None, normalization: Normalization = UNIT_RANGE
+) -> Network:
     """Load a feature extractor from an ``.onnx`` file or a Parquet table of layers.
 
-    It ends at ``layer``. Without one, a table loses its classifier and an ONNX model gives its first output.
+    It ends at ``layer``, or else before its classifier. A table of layers always takes values in [-1, 1].
     """
     if location.endswith(".onnx"):
-        return OnnxNetwork.from_file(spark, location, layer)
+        runtime.check_broadcast_size(storage.file_size(spark, location), location)
+        return OnnxNetwork(storage.read_bytes(spark, location), layer, normalization)
+    if normalization != UNIT_RANGE:
+        raise ValueError("a table of layers takes no other normalisation")
     network = LayerNetwork.from_table(read_parquet(spark, location, LAYERS_SCHEMA))
     return network.without_classifier() if layer is None else network.cut_after(layer)
+
+
+def supplied_networks(files: DataFrame) -> dict[str, Callable[[], OnnxNetwork]]:
+    """For each row of model_name, content, channel_mean and channel_std, in name order: a function that loads it."""
+
+    def load(name: str, size: int) -> OnnxNetwork:
+        runtime.check_broadcast_size(size, f"the model {name}")
+        row = files.where(F.col("model_name") == name).first()
+        return OnnxNetwork(bytes(row.content), None, Normalization(tuple(row.channel_mean), tuple(row.channel_std)))
+
+    sizes = sorted(files.select("model_name", F.octet_length("content")).collect())
+    return {name: functools.partial(load, name, size) for name, size in sizes}

@@ -33,6 +33,9 @@ SCHEMAS = {
         "data: binary>"
     ),
     "network_layers": LAYERS_SCHEMA,
+    "network_files": (
+        "model_name string, content binary, layout string, channel_mean array<float>, channel_std array<float>"
+    ),
     "image_features": FEATURES_SCHEMA,
     "reduced_features": REDUCED_SCHEMA,
     "export_lines": "export_path string, line_no bigint, line_text string",

@@ -1,13 +1,12 @@
-"""Folder trees of files: scanning them into rows, and writing rows out as files from the executors."""
+"""Folder trees of files. Executors list, read and write them, so no machine ever holds the names of all files."""
 
 from __future__ import annotations
 
+import collections
 import functools
-import hashlib
-import itertools
-import os
+import math
 import posixpath
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,14 +17,16 @@ from pyspark.sql import functions as F
 from pixelfold import runtime, storage
 from pixelfold.batches import small_table
 from pixelfold.functions import paths
-from pixelfold.sources.tables import read_parquet, write_parquet
+from pixelfold.sources.folders import Folder, writing_to
+from pixelfold.sources.tables import Store, materialize
 
 VERSION_FIELDS = "modification_time timestamp, length bigint"
-# A task gets up to about 4,000 small pictures or 1 GiB of large ones. Left alone, Spark would give it 32 files.
-PARTITIONS_PER_TASK = 8
-FOLDERS_PER_TASK = 256
-# On a mounted file system Hadoop looks for a checksum file beside each file, and fails if the name has a colon.
-NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+FILES_PER_TASK = 4000
+BYTES_PER_TASK = 256 * 2**20
+FOLDERS_PER_TASK = 64
+# A task walks down from its folders until it has done this much, and leaves what it has not opened to the next job.
+LISTING_EFFORT = 20_000
+EFFORT_PER_FOLDER = 100
 
 
 @dataclass(frozen=True)
@@ -47,111 +48,59 @@ class FileTree:
         """Whether a non-empty file at this path under ``root`` would belong to the tree."""
         return paths.is_under(path, self.folder) & paths.name_matches(path, self.pattern) & ~paths.is_hidden(path)
 
-    def scan(self, spark: SparkSession, source: str, *columns: Column | str) -> DataFrame:
-        """``path``, ``label`` and the given columns of one of Spark's file sources.
-
-        Both come from file metadata, so a filter on them prunes files before any is opened.
-        """
-        reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
-        location = paths.decode_uri("_metadata.file_path")
-        root = storage.qualify(spark, self.root).rstrip("/") + "/"
-        files = reader.load(storage.literal(self.location), **NO_CHECKSUM_FILES).select(
-            F.substr(location, F.lit(len(root) + 1)).alias("path"), paths.parent_name(location).alias("label"), *columns
-        )
-        # Spark skips hidden names itself, except those that look like a partition, such as _old=1. Tying this test
-        # to a data column, which is never null, makes it run in the tasks instead of file by file during planning.
-        files = files.where(~paths.is_hidden("path") | F.col(files.columns[2]).isNull())
-        with runtime.defaults(spark):
-            return files.coalesce(runtime.packed_task_count(files, PARTITIONS_PER_TASK))
-
-    def listing(self, spark: SparkSession) -> DataFrame:
-        """The rows of :func:`read_files` without content, for a tree with more files than Spark's index can hold."""
+    def listing(self, spark: SparkSession, store: Store | None = None) -> DataFrame:
+        """path, label, modification_time and length of each file, read from tables that ``store`` writes."""
         top = storage.qualify(spark, self.location)
-        files = list_files(spark, [top]).select(
+        if not storage.exists(spark, top):
+            raise FileNotFoundError(f"there is no folder {top}")
+        files = list_files(spark, [top], store).select(
             F.concat_ws("/", F.lit(self.folder.strip("/") or None), "path").alias("path"),
             paths.parent_name(F.concat_ws("/", "root", "path")).alias("label"),
-            F.date_trunc("millisecond", "modification_time").alias("modification_time"),
+            "modification_time",
             "length",
         )
         return files.where(self.holds("path") & (F.col("length") > 0))
 
 
-def read_files(spark: SparkSession, tree: FileTree) -> DataFrame:
-    """One row per file: path, label, modification_time, length, content. Bytes are read only if selected."""
-    return tree.scan(spark, "binaryFile", F.col("modificationTime").alias("modification_time"), "length", "content")
-
-
-def open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified Hadoop location, for use in tasks."""
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority, _, path = rest.removeprefix("//").partition("/")
-    filesystem, top = fs.FileSystem.from_uri(f"{'s3' if scheme.startswith('s3') else scheme}://{authority}/")
-    return filesystem, f"{top.rstrip('/')}/{path}"
-
-
-class Folder:
-    """A task's access to the files under one qualified location."""
-
-    def __init__(self, location: str):
-        self._filesystem, self._root = open_location(location)
-        self._known_folders: set[str] = set()
-
-    def _resolve(self, path: str) -> str:
-        if any(name in paths.SPECIAL_SEGMENTS for name in path.split("/")):
-            raise ValueError(f"{path!r} is not a plain relative path")
-        return posixpath.join(self._root, path)
-
-    def children(self, path: str) -> list[fs.FileInfo]:
-        """What lies directly in a subfolder, or in this folder for the empty path."""
-        folder = self._resolve(path) if path else self._root
-        return self._filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-
-    def info(self, path: str) -> fs.FileInfo:
-        return self._filesystem.get_file_info(self._resolve(path))
-
-    def read(self, path: str) -> bytes:
-        with self._filesystem.open_input_file(self._resolve(path)) as stream:
-            return stream.read()
-
-    def write(self, path: str, chunks: Iterable[bytes], modified_micros: int | None = None) -> None:
-        """Write a file so that it appears whole or not at all. Only a mounted file system can keep its time."""
-        target = draft = self._resolve(path)
-        # Object stores publish a file when it is closed. Elsewhere it is renamed into place, from a name that
-        # depends on the path alone, so that a retry takes over whatever a lost task left behind.
-        if self._filesystem.type_name in ("local", "hdfs"):
-            parent = posixpath.dirname(target)
-            if parent not in self._known_folders:
-                self._filesystem.create_dir(parent)
-                self._known_folders.add(parent)
-            draft = f"{parent}/.{hashlib.sha256(path.encode()).hexdigest()}.part"
-        with self._filesystem.open_output_stream(draft, compression=None) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
-        if modified_micros is not None and self._filesystem.type_name == "local":
-            os.utime(draft, ns=(modified_micros * 1000, modified_micros * 1000))
-        if draft != target:
-            try:
-                self._filesystem.move(draft, target)
-            except OSError:
-                self._filesystem.delete_file(draft)
-                raise
+def read_files(spark: SparkSession, tree: FileTree, partitions: int | None = None) -> DataFrame:
+    """One row per file: path, label, modification_time, length, content."""
+    return fetch_files(tree.listing(spark), tree.root, partitions)
 
 
-def write_files(files: DataFrame, root: str) -> int:
-    """Write rows of path, modification_time and content as files under ``root``; returns how many."""
-    location = storage.qualify(files.sparkSession, root)
+def task_count(files: DataFrame) -> int:
+    """How many tasks should share rows of files with a ``length``: whole waves of them, to leave no core idle."""
+    n_files, n_bytes = files.agg(F.count("*"), F.sum(F.col("length").cast("double"))).first()
+    needed = min(max(n_files / FILES_PER_TASK, (n_bytes or 0) / BYTES_PER_TASK), n_files)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(needed / cores), 1)
+
+
+def fetch_files(wanted: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
+    """Deal out rows with a ``path`` and a ``length`` evenly, and then add the ``content`` of each from under ``root``."""
+    location = storage.qualify(wanted.sparkSession, root)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch(files: Iterator[dict]) -> Iterator[dict]:
         folder = Folder(location)
-        for batch in batches:
-            for file in batch.to_pylist():
-                folder.write(file["path"], [file["content"]], file["modified_micros"])
-            yield pa.record_batch({"n_files": [batch.num_rows]})
+        for file in files:
+            yield file | {"content": folder.read(file["path"])}
+
+    dealt = wanted.repartition(partitions or task_count(wanted))
+    return runtime.map_records(dealt, fetch, f"{wanted.schema.toDDL()}, content binary")
 
+
+def write_files(files: DataFrame, root: str) -> int:
+    """Write rows of path, modification_time and content as files under ``root``; returns how many."""
     rows = files.select("path", "content", F.unix_micros("modification_time").alias("modified_micros"))
-    return runtime.map_batches(rows, write, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
+    with writing_to(files.sparkSession, root) as open_folder:
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folder = open_folder()
+            for batch in batches:
+                for file in batch.to_pylist():
+                    folder.write(file["path"], [file["content"]], file["modified_micros"])
+                yield pa.record_batch({"n_files": [batch.num_rows]})
+
+        return runtime.map_batches(rows, write, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
 
 
 def restore_tree(files: DataFrame, root: str, folder: str) -> FileTree:
@@ -165,32 +114,42 @@ def _version(info: fs.FileInfo) -> dict:
     return {"modification_time": info.mtime_ns // 1000, "length": info.size}
 
 
-def _list_folders(folders: Iterator[dict]) -> Iterator[dict]:
-    open_folder = functools.cache(Folder)
-    for folder in folders:
-        for info in open_folder(folder["location"]).children(folder["path"]):
-            entry = folder | {"path": posixpath.join(folder["path"], info.base_name)}
-            yield entry | _version(info) if info.is_file else entry
-
-
-def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+def _walk(allowed_effort: int, folders: Iterator[dict]) -> Iterator[dict]:
+    """The files under the folders, and the subfolders that were not opened. Every given folder is opened."""
+    open_folder, effort = functools.cache(Folder), 0
+    for given in folders:
+        pending = collections.deque([given])
+        while pending and (effort < allowed_effort or pending[0] is given):
+            folder = pending.popleft()
+            effort += EFFORT_PER_FOLDER
+            for info in open_folder(folder["location"]).children(folder["path"]):
+                entry, effort = folder | {"path": posixpath.join(folder["path"], info.base_name)}, effort + 1
+                if info.is_file:
+                    yield entry | _version(info)
+                elif effort < allowed_effort:
+                    pending.append(entry)
+                else:
+                    yield entry
+        yield from pending
+
+
+def list_files(spark: SparkSession, roots: Sequence[str], store: Store | None = None) -> DataFrame:
     """root, path, modification_time and length of every file under the roots, hidden and empty ones too.
 
-    Executors list one level of folders at a time into a table, so no machine ever holds the whole listing.
+    A small tree takes one job. In a large one, each job deals out the folders that the one before it did not open.
     """
+    store = store or functools.partial(materialize, purpose="listing")
     folder_schema = "root string, location string, path string"
-    schema = f"{folder_schema}, {VERSION_FIELDS}"
     locations = [storage.qualify(spark, root) for root in roots]
     folders, n_folders = small_table(spark, folder_schema, root=list(roots), location=locations, path=""), len(roots)
-    listing, is_folder = runtime.new_folder(spark, "listing"), F.col("length").isNull()
-    for depth in itertools.count():
+    walk, is_folder, levels = functools.partial(_walk, LISTING_EFFORT), F.col("length").isNull(), []
+    while n_folders:
         n_tasks = max(min(n_folders, spark.sparkContext.defaultParallelism), n_folders // FOLDERS_PER_TASK)
-        found = Observation()
-        entries = runtime.map_records(folders.repartition(n_tasks), _list_folders, schema)
-        entries = write_parquet(entries.observe(found, F.count_if(is_folder).alias("n")), f"{listing}/depth={depth}")
-        folders, n_folders = entries.where(is_folder).select("root", "location", "path"), found.get["n"]
-        if not n_folders:
-            return read_parquet(spark, listing, schema).where(~is_folder).drop("location", "depth")
+        dealt, found = folders.repartition(n_tasks) if n_tasks > 1 else folders.coalesce(1), Observation()
+        entries = runtime.map_records(dealt, walk, f"{folder_schema}, {VERSION_FIELDS}")
+        levels.append(store(entries.observe(found, F.count_if(is_folder).alias("n"))))
+        folders, n_folders = levels[-1].where(is_folder).select("root", "location", "path"), found.get["n"]
+    return functools.reduce(DataFrame.union, levels).where(~is_folder).drop("location")
 
 
 def count_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
@@ -211,15 +170,3 @@ def look_up_files(wanted: DataFrame, root: str) -> DataFrame:
                 yield file | _version(info)
 
     return runtime.map_records(wanted.select("path"), look_up, f"path string, {VERSION_FIELDS}")
-
-
-def fetch_files(wanted: DataFrame, root: str) -> DataFrame:
-    """Add the ``content`` of each wanted path under ``root``, opening no other file of the tree."""
-    location = storage.qualify(wanted.sparkSession, root)
-
-    def fetch(files: Iterator[dict]) -> Iterator[dict]:
-        folder = Folder(location)
-        for file in files:
-            yield file | {"content": folder.read(file["path"])}
-
-    return runtime.map_records(wanted, fetch, f"{wanted.schema.toDDL()}, content binary")

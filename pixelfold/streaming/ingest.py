@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold import runtime, storage
+from pixelfold import runtime
 from pixelfold.functions import paths
+from pixelfold.operators.dataset import with_label
+from pixelfold.operators.inference import embed_files
 from pixelfold.plans import staging, sync
 from pixelfold.sources.archives import DATASET_FOLDERS
 from pixelfold.sources.keyed_table import KeyedTable
 from pixelfold.sources.networks import Network
-from pixelfold.sources.tables import write_parquet
+from pixelfold.sources.tables import scratch_tables
 from pixelfold.streaming.base import StreamingJob
 
 
@@ -21,14 +23,14 @@ class ArchiveIngest(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, destination: str, folders: tuple[str, ...] = DATASET_FOLDERS):
         super().__init__(spark, folder)
         self._destination, self._folders = destination, folders
-        self.manifest = KeyedTable(spark, self.outputs.manifest, staging.MANIFEST_SCHEMA, ["path"])
+        self.manifest = KeyedTable(spark, self.outputs.manifest, staging.MANIFEST_SCHEMA, ["location"])
         rejects = self.outputs.quarantine("archives")
         self.quarantine = KeyedTable(spark, rejects, staging.REJECTS_SCHEMA, ["archive", "entry_no"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The manifest is committed last, so a repeated batch writes again whatever it may have left half done.
-        with runtime.temporary_folder(self.spark, "journal") as journal:
-            written, rejects = staging.unpack(batch, self._destination, self._folders, journal, self.manifest)
+        with scratch_tables(self.spark, "staging") as store:
+            written, rejects = staging.unpack(batch, self._destination, self._folders, store, self.manifest)
             self.quarantine.upsert(rejects)
             self.manifest.upsert(written)
 
@@ -56,10 +58,9 @@ class FeatureIngest(StreamingJob):
         version = F.struct(*sync.UPLOAD_ORDER)
         held = self.features.look_up(batch).select(F.col("path").alias("held_path"), version.alias("held_version"))
         outdated = (F.col("path") == F.col("held_path")) & (version <= F.col("held_version"))
-        with runtime.temporary_folder(self.spark, "uploads") as work:
-            fresh = sync.current_uploads(batch).join(held, outdated, "left_anti")
-            fresh = write_parquet(fresh, storage.join(work, "fresh"))
-            embedded = sync.embed_files(fresh, self._network, storage.join(work, "embedded"))
+        with scratch_tables(self.spark, "uploads") as store:
+            fresh = store(sync.current_uploads(batch).join(held, outdated, "left_anti"))
+            embedded = store(embed_files(with_label(runtime.spread(fresh)), self._network))
             self.quarantine.upsert(embedded.where(F.col("problem").isNotNull()))
             self.features.upsert(embedded)
 

@@ -3,7 +3,7 @@
 import numpy as np
 
 from pixelfold.sources.networks import LayerNetwork
-from pixelfold.sources.networks import protobuf_field as field
+from pixelfold.sources.onnx_graph import protobuf_field as field
 from tests.support import brute_force
 from tests.support.tables import frame, to_arrow
 
@@ -27,14 +27,18 @@ def expected_features(pixels: np.ndarray) -> np.ndarray:
     return brute_force.forward(layers, brute_force.to_rgb(pixels))["pooling"]
 
 
-def mean_colour_model(input_shape: tuple[int | None, ...], axes: tuple[int, int]) -> bytes:
-    """An ONNX model whose inner tensor ``pooled`` is the mean of each channel, and whose output is its softmax."""
+def mean_colour_model(input_shape: tuple[int | None, ...], axes: tuple[int, ...], gate: bool = False) -> bytes:
+    """An ONNX model whose inner tensor ``pooled`` is the mean of each channel, and whose output is its softmax.
+
+    As a ``gate``, the means only scale the picture before the softmax.
+    """
     axes_attribute = field(5, field(1, b"axes") + b"".join(field(8, axis) for axis in axes) + field(20, 7))
     pooling = field(1, b"image") + field(2, b"pooled") + field(4, b"ReduceMean") + axes_attribute
-    flatten = field(1, b"pooled") + field(2, b"flat") + field(4, b"Flatten")
+    gated = field(1, b"image") + field(1, b"pooled") + field(2, b"gated") + field(4, b"Mul")
+    flatten = field(1, b"gated" if gate else b"pooled") + field(2, b"flat") + field(4, b"Flatten")
     softmax = field(1, b"flat") + field(2, b"classes") + field(4, b"Softmax")
     shape = b"".join(field(1, field(1, size) if size else field(2, b"batch")) for size in input_shape)
     image = field(1, b"image") + field(2, field(1, field(1, 1) + field(2, shape)))
-    nodes = b"".join(field(1, node) for node in (pooling, flatten, softmax))
+    nodes = b"".join(field(1, node) for node in (pooling, gated, flatten, softmax))
     graph = nodes + field(2, b"mean colour") + field(11, image) + field(12, field(1, b"classes"))
     return field(1, 8) + field(8, field(2, 13)) + field(7, graph)

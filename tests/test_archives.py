@@ -5,11 +5,12 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from pixelfold import runtime
 from pixelfold.plans.outputs import Outputs
-from pixelfold.plans.staging import audit_archives, stage_archives
-from pixelfold.sources.archives import find_archives, read_members
+from pixelfold.plans.staging import audit_archives, stage_archives, unpack
+from pixelfold.sources.archives import DATASET_FOLDERS, find_archives, list_members, verify_members
+from pixelfold.sources.tables import scratch_tables
 from pixelfold.sources.tree import write_files
+from pixelfold.streaming.ingest import ArchiveIngest
 from tests.support.files import archive, picture, read_tree
 from tests.support.tables import at, file_rows, frame
 
@@ -90,14 +91,31 @@ def test_staging_writes_the_winners_and_a_rerun_in_another_order_changes_nothing
     assert (tmp_path / "store/tree/scaled/rotten").stat().st_mtime == at(1).timestamp()
 
 
-def test_names_that_a_file_system_cannot_hold_are_quarantined(spark, tmp_path):
-    names = ["scaled/fine", "scaled//fine", "scaled/./fine", "scaled/" + "n" * 300, "scaled/both", "scaled/both/inner"]
-    table = frame(spark, "dataset_archives", file_rows({"odd.zip": archive([(name, b"x") for name in names])}))
+@pytest.mark.parametrize("files_per_task", [1000, 3])
+def test_odd_and_clashing_names_give_one_tree_in_any_number_of_tasks(spark, tmp_path, monkeypatch, files_per_task):
+    monkeypatch.setattr("pixelfold.sources.tree.FILES_PER_TASK", files_per_task)
+    inner = [f"scaled/{number}/deep/inner" for number in range(20)]
+    refused = {f"scaled/{number}": "needed_as_folder" for number in range(20)}
+    refused |= {"scaled/" + "é" * 128: "bad_name", "scaled/spared/rotten": "damaged"}
+    names = ["scaled/a", "scaled/./a", "scaled//b", "scaled/spared", *inner, *refused]
+    members = [(name, b"PRISTINE" if name.endswith("rotten") else name.encode()) for name in names]
+    content = archive(members, zipfile.ZIP_STORED).replace(b"PRISTINE", b"SPOILED!")
     outputs = Outputs(str(tmp_path / "out"))
-    staged = stage_archives(table, str(tmp_path / "tree"), outputs)
-    assert read_tree(tmp_path / "tree").keys() == {row.path for row in staged.manifest.collect()}
-    assert staged.n_files == 2
-    assert [row.reason for row in spark.read.parquet(outputs.quarantine("archives")).collect()] == ["bad_name"] * 4
+    staged = stage_archives(frame(spark, "dataset_archives", file_rows({"odd.zip": content})), f"{tmp_path}/tree", outputs)
+    winners = {name: name for name in [*inner, "scaled/spared"]} | {"scaled/a": "scaled/./a", "scaled/b": "scaled//b"}
+    assert read_tree(tmp_path / "tree") == {location: name.encode() for location, name in winners.items()}
+    assert dict(staged.manifest.select("location", "path").collect()) == winners
+    assert dict(spark.read.parquet(outputs.quarantine("archives")).select("path", "reason").collect()) == refused
+
+
+def test_a_later_delivery_removes_nothing_to_make_room(spark, tmp_path):
+    job = ArchiveIngest(spark, str(tmp_path / "job"), str(tmp_path / "tree"))
+    for number, names in enumerate([["scaled/file", "scaled/folder/a"], ["scaled/file/a", "scaled/folder"]]):
+        rows = file_rows({f"{number}.zip": archive([(name, b"x") for name in names])}, hours=number)
+        job.store(frame(spark, "dataset_archives", rows), number)
+    assert read_tree(tmp_path / "tree").keys() == {"scaled/file", "scaled/folder/a"}
+    reasons = dict(job.quarantine.read().select("path", "reason").collect())
+    assert reasons == {"scaled/file/a": "under_a_file", "scaled/folder": "needed_as_folder"}
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
@@ -108,14 +126,14 @@ def test_no_single_bad_byte_fails_the_job_or_passes_for_good(deliver, method):
         for position in range(len(whole))
         for mask in (0x01, 0xFF)
     }
-    members = read_members(deliver(file_rows(variants | {"whole.zip": whole}))).collect()
+    members = verify_members(list_members(deliver(file_rows(variants | {"whole.zip": whole})))).collect()
     assert len({member.archive for member in members}) == len(variants) + 1
     assert len({member.sha256 for member in members if member.status == "good"}) == 1
 
 
-def test_one_large_archive_is_inflated_by_many_tasks(spark):
-    members = [(f"scaled/{index}", picture(index, 40, 40).tobytes()) for index in range(200)]
-    table = frame(spark, "dataset_archives", file_rows({"all.zip": archive(members)}))
-    with runtime.settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}):
-        tasks = read_members(table).select(F.spark_partition_id()).collect()
-    assert len(set(tasks)) > 1
+def test_one_large_archive_is_unpacked_by_every_core(spark, deliver, tmp_path):
+    members = [(f"scaled/{index}", picture(index).tobytes()) for index in range(2000)]
+    with scratch_tables(spark, "test") as store:
+        written, _ = unpack(deliver(file_rows({"all.zip": archive(members)})), f"{tmp_path}/tree", DATASET_FOLDERS, store)
+        per_task = [row["count"] for row in written.groupBy(F.input_file_name()).count().collect()]
+    assert len(per_task) == spark.sparkContext.defaultParallelism and sum(per_task) == 2000

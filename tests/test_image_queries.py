@@ -10,6 +10,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from pixelfold.queries import files, images, runs, streams
+from pixelfold.sources.networks import OnnxNetwork
 from tests.support import brute_force
 from tests.support.brute_force import Fit
 from tests.support.files import decode
@@ -228,6 +229,42 @@ def test_stream_extract_features(spark, data_dir, features_of):
     assert list(column(rows, "upload_id")) == [current[path]["upload_id"] for path in expected]
 
 
+@pytest.fixture(scope="module")
+def model_features(data_dir, decoded):
+    """A function from the name of a supplied model and a folder to the features of the images in that folder."""
+    models = {row["model_name"]: row for row in read_rows(data_dir, "network_files")}
+    stretched = cache(lambda path: brute_force.resize(brute_force.to_rgb(decoded[path])))
+
+    def features(name: str, folder: str) -> dict[str, np.ndarray]:
+        model, network = models[name], OnnxNetwork(models[name]["content"])
+        paths = (path for path, pixels in decoded.items() if path.startswith(folder) and pixels is not None)
+        tensors = {path: (stretched(path) - np.array(model["channel_mean"])) / model["channel_std"] for path in paths}
+        return {path: network(tensor[None].astype(np.float32)).ravel().astype(float) for path, tensor in tensors.items()}
+
+    return features
+
+
+def test_pretrained_network_features(spark, data_dir, model_features):
+    expected = model_features("sprig", TRAINING)
+    found = column(lined_up(runs.pretrained_network_features(spark, data_dir), expected), "features")
+    assert found.shape[1] == 1280
+    assert_allclose(found, matrix_of(expected), atol=1e-4)
+
+
+def test_compare_networks(spark, data_dir, model_features):
+    rows = by_key(runs.compare_networks(spark, data_dir), "model_name")
+    assert list(rows.pop("windfall").values()) == ["windfall", False, *[None] * 6]
+    assert {name: row["n_features"] for name, row in rows.items()} == {"sprig": 1280, "thicket": 576, "tendril": 192}
+    for name, row in rows.items():
+        training, test = model_features(name, TRAINING), model_features(name, TEST)
+        fit, labels = Fit(matrix_of(training)), labels_of(training)
+        centres = np.array([fit.scores(fit.matrix[labels == label], 50).mean(axis=0) for label in np.unique(labels)])
+        predicted = np.unique(labels)[brute_force.distances(fit.scores(matrix_of(test), 50), centres).argmin(axis=1)]
+        mean_norm, n_correct = np.linalg.norm(fit.matrix, axis=1).mean(), (predicted == labels_of(test)).sum()
+        expected = [len(training), len(test), mean_norm, fit.explained_pct(50), n_correct]
+        assert list(row.values())[3:] == pytest.approx(expected, rel=1e-4)
+
+
 def test_archive_audit(spark, data_dir):
     expected = []
     for archive in read_rows(data_dir, "dataset_archives"):

@@ -1,5 +1,6 @@
 """Whole jobs on small trees: what they store, and how they behave when stopped. The bad files are made up."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -7,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
-from pixelfold import cli
+from pixelfold import cli, runtime
 from pixelfold.plans import reduction, sync, whole_run
 from pixelfold.plans.extraction import extract_features
 from pixelfold.plans.outputs import Outputs
-from pixelfold.plans.resumable import ResumableExtraction, Slicing
+from pixelfold.plans.resumable import ResumableExtraction
 from pixelfold.sources.model_files import load_model
 from pixelfold.sources.tree import FileTree, write_files
 from tests.support.brute_force import Fit
@@ -51,9 +52,7 @@ def assert_features(rows: dict[str, dict], pictures: dict[str, np.ndarray]) -> N
         assert_allclose(rows[path]["features"], expected_features(pixels), rtol=1e-4, atol=1e-5)
 
 
-@pytest.mark.parametrize(
-    "options", [{"partitions": 5, "cache": True}, {"slicing": Slicing(3)}, {"slicing": Slicing(2, in_place=False)}]
-)
+@pytest.mark.parametrize("options", [{"partitions": 5, "cache": True}, {"n_slices": 3}])
 def test_a_run_stores_three_outputs_that_agree_and_a_quarantine(spark, tree, outputs, network, options, caplog):
     with caplog.at_level("INFO", "pixelfold"):
         done = whole_run.run(spark, tree, outputs.root, network, n_components=4, **options)
@@ -72,6 +71,22 @@ def test_a_run_stores_three_outputs_that_agree_and_a_quarantine(spark, tree, out
         assert pq.ParquetFile(next(Path(table).glob("*.parquet"))).schema.column(2).path.endswith(".bag.array")
 
 
+@pytest.mark.parametrize("cache", [True, False])
+def test_a_run_caches_if_asked_shows_five_rows_and_leaves_no_scratch(spark, tree, outputs, network, monkeypatch, cache):
+    def reduce_features(features, *arguments):
+        assert features.storageLevel.useMemory == cache
+        return reduction.reduce_features(features, *arguments)
+
+    def scratch() -> set[Path]:
+        return {path for path in Path(runtime.shared_folder(spark).removeprefix("file:")).iterdir() if path.is_dir()}
+
+    monkeypatch.setattr(whole_run, "reduce_features", reduce_features)
+    before = scratch()
+    done = whole_run.run(spark, tree, outputs.root, network, n_components=2, cache=cache)
+    assert not done.extraction.features.storageLevel.useMemory and scratch() == before
+    assert Path(outputs.sample).read_text().count("Training/class") == 5
+
+
 @pytest.mark.parametrize("folder", ["Test", "Training/bad"])
 def test_fewer_than_two_images_is_an_error(spark, tree, outputs, network, folder):
     with pytest.raises(ValueError, match="at least two"):
@@ -85,7 +100,7 @@ def test_an_empty_tree_gives_an_empty_feature_table(spark, tree, outputs, networ
 
 def test_a_restart_extracts_only_what_is_missing_or_changed(spark, tree, outputs, network):
     def start(model=network) -> ResumableExtraction:
-        return ResumableExtraction(spark, tree, outputs, model, Slicing(3))
+        return ResumableExtraction(spark, tree, outputs, model, n_slices=3)
 
     def attempts() -> dict[str, int]:
         return {path: row["attempt"] for path, row in by_key(start().progress.read()).items()}
@@ -141,7 +156,8 @@ def test_a_merge_inserts_updates_and_deletes_and_survives_a_stop(spark, tree, ou
         "Training/new/1.jpg": "inserted",
     }
     assert read_tree(Path(tree.root)) == FILES | {row[1]: row[4] for row in rows if row[0] not in (7, 9)}
-    assert stored(outputs.quarantine("changed_images")).keys() == {"Training/class 1/1.jpg", "Training/class 2/2.jpg"}
+    quarantine = sync.changed_image_quarantine(spark, outputs)
+    assert by_key(quarantine.read()).keys() == {"Training/class 1/1.jpg", "Training/class 2/2.jpg"}
     assert {row["upload_id"]: row["reason"] for row in stored(outputs.quarantine("uploads")).values()} == {
         7: "failed",
         9: "bad_name",
@@ -151,6 +167,14 @@ def test_a_merge_inserts_updates_and_deletes_and_survives_a_stop(spark, tree, ou
     merged_again = sync.sync_tree_and_features(tree, table, uploads, network, outputs)
     assert {row.action for row in merged_again.collect()} == {"kept"}
     assert table.version == version
+    assert quarantine.read().count() == 2
+
+    # An object store would show the time of writing, which is later than that of the mended file of the same size.
+    os.utime(Path(tree.root) / "Training/class 0/0.jpg")
+    mended = [(10, "Training/class 1/1.jpg", at(8), at(9), WHOLE), (11, "Training/class 0/0.jpg", at(8), at(9), WHOLE)]
+    merged = by_key(sync.sync_tree_and_features(tree, table, frame(spark, "image_uploads", mended), network, outputs))
+    assert [merged[row[1]]["action"] for row in mended] == ["inserted", "updated"]
+    assert by_key(quarantine.read()).keys() == {"Training/class 2/2.jpg"}
 
 
 def test_a_second_sync_copies_nothing(spark, tmp_path):
@@ -187,7 +211,7 @@ def test_the_command_line_from_an_archive_to_predictions(spark, tmp_path, capsys
     write_tables(tmp_path, network_layers=layer_rows())
 
     def output_of(command: str) -> str:
-        network = f"--network {tmp_path}/model.onnx --layer pooled"
+        network = f"--network {tmp_path}/model.onnx"
         words = command.replace("NETWORK", network).replace("SPLIT ", "--root @/tree --folder fruit/")
         cli.main(words.replace("@", str(tmp_path)).split())
         return capsys.readouterr().out.replace(" ", "")
@@ -201,6 +225,8 @@ def test_the_command_line_from_an_archive_to_predictions(spark, tmp_path, capsys
     output_of("train SPLIT Training NETWORK --output @/train --components 2")
     recognize = "recognize SPLIT Test --model @/train/Models/recognizer.npz --output @/test"
     assert "accuracy1.0" in output_of(f"{recognize} NETWORK")
+    compare = "compare SPLIT Training --test-folder fruit/Test --networks @/model.onnx --output @/compared"
+    assert "model.onnx|true|3|12|3|" in output_of(compare)
     with pytest.raises(ValueError, match="another network"):
         output_of(f"{recognize} --network @/network_layers.parquet")
 

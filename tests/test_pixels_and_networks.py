@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from numpy.testing import assert_allclose, assert_array_equal
 
 from pixelfold import runtime
-from pixelfold.functions.pixels import stretch
+from pixelfold.functions.pixels import Normalization, stretch
 from pixelfold.operators import images, inference
 from pixelfold.sources.networks import LayerNetwork, OnnxNetwork, load_network, output_width
 from tests.support import brute_force
@@ -80,8 +80,8 @@ def test_channel_statistics_decode_labels_once_and_strictly(spark):
 
 def test_features_do_not_depend_on_batching_or_partitioning(table, network):
     first, *others = (
-        by_key(inference.embed_images(table, network, batch_size, partitions), "image_id")
-        for batch_size, partitions in [(1, None), (3, 1), (32, 5)]
+        by_key(inference.embed_images(table.repartition(partitions), network, batch_size), "image_id")
+        for batch_size, partitions in [(1, 2), (3, 1), (32, 5)]
     )
     assert all(other == first for other in others)
     assert first.keys() == PICTURES.keys()
@@ -122,16 +122,38 @@ def test_a_network_too_large_to_broadcast_is_refused(spark, monkeypatch):
 def test_an_onnx_model_is_cut_at_an_inner_tensor(spark, table, tmp_path, shape, axes):
     (tmp_path / "model.onnx").write_bytes(mean_colour_model(shape, axes))
     model = load_network(spark, str(tmp_path / "model.onnx"), "pooled")
-    features = by_key(inference.embed_images(table, model, partitions=1), "image_id")
+    features = by_key(inference.embed_images(table.coalesce(1), model), "image_id")
     for image_id, pixels in PICTURES.items():
         expected = (brute_force.resize(brute_force.to_rgb(pixels)) / 127.5 - 1).mean(axis=(0, 1))
         assert_allclose(features[image_id]["features"], expected, atol=1e-3)
 
 
-def test_an_onnx_model_gives_its_own_output_by_default_and_refuses_an_unknown_one():
-    content = mean_colour_model((None, 224, 224, 3), (1, 2))
-    model, grey = OnnxNetwork(content), np.zeros((1, 224, 224, 3), np.float32)
-    assert_allclose(model(grey), [[1 / 3] * 3], rtol=1e-6)
-    assert_array_equal(pickle.loads(pickle.dumps(model))(grey), model(grey))
-    with pytest.raises(ValueError, match="unknown layer 'neck'"):
-        output_width(OnnxNetwork(content, "neck"))
+def test_an_onnx_classifier_gives_its_pooled_features_by_default():
+    model = OnnxNetwork(mean_colour_model((None, 224, 224, 3), (1, 2)))
+    tinted = np.full((1, 224, 224, 3), [1, 0, -1], np.float32)
+    assert_allclose(model(tinted).ravel(), [1, 0, -1])
+    assert_array_equal(pickle.loads(pickle.dumps(model))(tinted), model(tinted))
+
+
+@pytest.mark.parametrize(
+    ("model", "reason"),
+    [
+        (OnnxNetwork(mean_colour_model((None, 224, 224, 3), (1, 2)), "neck"), "unknown layer 'neck'"),
+        (OnnxNetwork(mean_colour_model((None, 224, 224, 3), (1, 2), gate=True)), "does not end in a global pooling"),
+        (OnnxNetwork(mean_colour_model((None, 224, 224, 3), (1,))), "does not end in a global pooling"),
+        (OnnxNetwork(mean_colour_model((None, 96, 96, 3), (1, 2))), "the model takes"),
+        (OnnxNetwork(mean_colour_model((None, 224, 224, 3), (1, 2))[:-9]), "no usable ONNX model"),
+    ],
+)
+def test_a_model_that_cannot_give_features_is_refused(model, reason):
+    with pytest.raises(ValueError, match=reason):
+        output_width(model)
+
+
+def test_a_model_gets_the_normalisation_that_it_asks_for(table):
+    content, mean, std = mean_colour_model((None, 3, 224, 224), (2, 3)), (120, 110, 100), (50, 60, 70)
+    model = OnnxNetwork(content, normalization=Normalization(mean, std))
+    assert model.fingerprint != OnnxNetwork(content).fingerprint
+    for image_id, row in by_key(inference.embed_images(table, model), "image_id").items():
+        colour = brute_force.resize(brute_force.to_rgb(PICTURES[image_id])).mean(axis=(0, 1))
+        assert_allclose(row["features"], (colour - mean) / std, atol=2e-3)

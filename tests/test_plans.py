@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from pixelfold.operators.images import describe_files
+from pixelfold.operators.inference import embed_files
 from pixelfold.queries import classes, exports, features, files, images, listings
+from pixelfold.sources.tables import read_table
+from pixelfold.sources.tree import FileTree, read_files
+from tests.support.files import write_tree
 from tests.support.tables import plan_of
 
 MOST_SHUFFLES = [
@@ -35,6 +40,19 @@ def test_one_scan_few_shuffles_and_at_most_one_batched_python_call(spark, data_d
     assert not re.search("pythonUDF1|BatchEvalPython|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_decoding_a_table_is_one_scan_and_nothing_else(spark, data_dir):
+    plan = plan_of(describe_files(read_table(spark, data_dir, "image_files")).where("decodable"))
+    assert plan.count("FileScan") == plan.count("decode_image") == 1
+    assert not re.search("Exchange|Join", plan)
+
+
+def test_extraction_from_a_tree_shuffles_only_the_listing(spark, network, tmp_path):
+    tree = FileTree(write_tree(tmp_path, {"a/b.jpg": b"x"}))
+    plan = plan_of(embed_files(read_files(spark, tree, partitions=5), network))
+    steps = re.findall(r"ArrowEvalPython|decode_image|MapInArrow|Exchange \S+\)|Join|FileScan \w+", plan)
+    assert steps == ["ArrowEvalPython", "decode_image", "MapInArrow", "Exchange RoundRobinPartitioning(5)", "FileScan parquet"]
+
+
 @pytest.mark.parametrize(
     "query", [files.scan_exclusions, files.dataset_profile, files.class_split_counts, files.rebalance_images]
 )

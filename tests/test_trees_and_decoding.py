@@ -1,19 +1,18 @@
 """Scanning folder trees and decoding what is in them. Every file here, sound or corrupted, is made up for the test."""
 
 import struct
-from contextlib import nullcontext
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pixelfold.functions import formats
 from pixelfold.operators import images
 from pixelfold.plans.extraction import validate_images
-from pixelfold.sources.images import ImageFiles, read_images
-from pixelfold.sources.tree import FileTree, Folder, count_files, open_location, read_files, write_files
+from pixelfold.sources.folders import Folder, open_location, writing_to
+from pixelfold.sources.images import read_images
+from pixelfold.sources.tree import FileTree, count_files, read_files, write_files
 from tests.support.files import bmp, jpeg, picture, png, png_chunk, read_tree, write_tree
-from tests.support.tables import at, by_key, file_rows, frame
+from tests.support.tables import at, by_key, file_rows, frame, plan_of
 
 SCANNED = ["a b/1.jpg", "a b /1.jpg", "c/deep/2.jpg", "3.jpg", "k=v/4.jpg", "5%20+%/#?.jpg", "\U0001f34b/[6].jpg"]
 SCANNED += ["a:b/12:30.jpg"]
@@ -52,7 +51,7 @@ def samples(spark) -> dict[str, tuple[bytes, str | None]]:
         "endless header": (b"\xff\xd8\xff\xe0\xff\xd9 and more", "damaged"),
         "png without end": (sound_png[:-12], "damaged"),
         "scrambled png": (sound_png[:41] + bytes(30) + sound_png[71:], "damaged"),
-        "deep grey png": (png(grey.astype(">u2") * 256), "damaged"),
+        "deep grey png": (png(grey.astype(">u2")), "grey"),
         "cut bmp": (bmp(picture(5))[:-1], "damaged"),
         "two letters": (b"BM", "damaged"),
         "error page": (b"<html>busy</html>", "not_image"),
@@ -83,9 +82,17 @@ def test_counting_takes_in_hidden_and_empty_files(spark, root):
     assert dict(count_files(spark, list(counts)).collect()) == counts
 
 
-def test_listing_on_the_executors_finds_what_the_scan_finds(spark, root):
-    for tree in (FileTree(root), FileTree(root, "c", "*")):
-        assert by_key(tree.listing(spark)) == by_key(read_files(spark, tree).drop("content"))
+@pytest.mark.parametrize("effort", [1, 108, 300])
+def test_a_listing_that_takes_several_jobs_finds_the_same_files(spark, root, monkeypatch, effort):
+    monkeypatch.setattr("pixelfold.sources.tree.LISTING_EFFORT", effort)
+    listing = FileTree(root).listing(spark)
+    assert sorted(row.path for row in listing.collect()) == sorted(SCANNED)
+    assert plan_of(listing).count("FileScan") > 1
+
+
+def test_a_missing_tree_is_an_error(spark, root):
+    with pytest.raises(FileNotFoundError, match="missing"):
+        read_files(spark, FileTree(root, "missing"))
 
 
 def test_written_files_come_back_with_their_bytes_and_times(spark, tmp_path):
@@ -115,24 +122,49 @@ def test_a_retried_write_leaves_neither_a_partial_nor_an_extra_file(tmp_path):
     assert read_tree(tmp_path) == {"a/b": b"whole"}
 
 
+def test_two_attempts_at_one_file_both_succeed(tmp_path):
+    def overtaken():
+        yield from (b"a", b"b", b"c")
+        Folder(f"file:{tmp_path}").write("file", [b"abcd"])
+        yield b"d"
+
+    Folder(f"file:{tmp_path}").write("file", overtaken())
+    assert read_tree(tmp_path) == {"file": b"abcd"}
+
+
+def test_the_draft_of_a_lost_task_goes_with_its_job(spark, tmp_path):
+    with writing_to(spark, str(tmp_path)) as open_folder:
+        open_folder().write("a/b", [b"whole"])
+        (next(tmp_path.glob(".drafts-*")) / "lost.part").write_bytes(b"half")
+    assert read_tree(tmp_path) == {"a/b": b"whole"}
+
+
+def test_a_store_that_is_not_mounted_never_shows_half_a_file():
+    def interrupted():
+        yield from (b"a", b"b", b"c")
+        raise ConnectionError
+
+    folder = Folder("mock:///store")
+    folder.write("a/b", [b"old"], modified_micros=1)
+    with pytest.raises(ConnectionError):
+        folder.write("a/b", interrupted())
+    assert Folder("mock:///store").read("a/b") == b"old"
+    assert [[info.base_name for info in folder.children(path)] for path in ("", "a")] == [["a"], ["b"]]
+
+
 def test_local_locations_are_not_percent_decoded():
     assert open_location("file:/data/50%20off")[1] == "/data/50%20off"
 
 
-@pytest.mark.parametrize("held_in", ["tree", "table", "large table"])
-def test_validation_names_each_problem(spark, samples, sample_tree, tmp_path, monkeypatch, held_in):
-    if held_in == "large table":
-        monkeypatch.setattr("pixelfold.sources.images.FILES_PER_LOT", 10)
-    files = ImageFiles.in_tree(spark, sample_tree)
-    with nullcontext(files) if held_in == "tree" else ImageFiles.from_table(files.files) as source:
-        validate_images(source, str(tmp_path / "quarantine"))
+def test_validation_names_each_problem(spark, samples, sample_tree, tmp_path):
+    validate_images(read_files(spark, sample_tree), str(tmp_path / "quarantine"))
     stored = {row.path: row.problem for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()}
     assert stored == {f"c/{name}.jpg": problem for name, (_, problem) in samples.items() if problem}
 
 
 def test_strict_validation_fails_and_names_a_file(spark, sample_tree, tmp_path):
     with pytest.raises(ValueError, match="c/alpha.jpg: alpha"):
-        validate_images(ImageFiles.in_tree(spark, sample_tree), str(tmp_path / "quarantine"), strict=True)
+        validate_images(read_files(spark, sample_tree), str(tmp_path / "quarantine"), strict=True)
 
 
 def test_lossless_files_decode_exactly_and_jpeg_closely(spark, tmp_path):
@@ -140,7 +172,7 @@ def test_lossless_files_decode_exactly_and_jpeg_closely(spark, tmp_path):
     solid = np.full((16, 24, 3), [200, 100, 50], np.uint8)
     files = {name: png(pixels) for name, pixels in pictures.items()}
     root = write_tree(tmp_path, files | {"bmp.jpg": bmp(pictures["3.jpg"]), "solid.jpg": jpeg(spark, solid)})
-    described = by_key(images.describe_files(ImageFiles.in_tree(spark, FileTree(root))))
+    described = by_key(images.describe_files(read_files(spark, FileTree(root))))
     for name, pixels in (pictures | {"bmp.jpg": pictures["3.jpg"], "solid.jpg": solid}).items():
         rgb = pixels[:, :, [0, 1, 2] if pixels.shape[2] > 2 else [0, 0, 0]]
         channels = 4 if pixels.shape[2] == 2 else pixels.shape[2]
@@ -165,8 +197,12 @@ def test_every_beginning_of_an_image_is_refused(spark, samples):
     assert cut.where(formats.container_problem("content").isNull()).isEmpty()
 
 
-def test_a_filter_on_paths_opens_no_other_file(spark, tmp_path):
-    root = write_tree(tmp_path, {"wanted.jpg": png(picture(1)), "other.jpg": png(picture(2))})
-    files = ImageFiles.in_tree(spark, FileTree(root)).where_path(F.col("path") == "wanted.jpg")
-    (tmp_path / "other.jpg").unlink()
-    assert [row.path for row in files.measure().collect()] == ["wanted.jpg"]
+def test_deep_samples_give_their_high_byte_and_palettes_their_colours(spark):
+    pictures = {str(channels): picture(channels, channels=channels) for channels in (1, 2, 3, 4)}
+    files = {name: png((256 * pixels.astype(int) + 200).astype(">u2")) for name, pixels in pictures.items()}
+    palette, indexed = picture(9, 256, 1), png(pictures["1"])
+    header = png_chunk(b"IHDR", indexed[16:25] + b"\3" + indexed[26:29])
+    files["palette"] = indexed[:8] + header + png_chunk(b"PLTE", palette.tobytes()) + indexed[33:]
+    plain = {name: png(pixels) for name, pixels in (pictures | {"palette": palette[pictures["1"][..., 0], 0]}).items()}
+    found, expected = (images.describe_files(frame(spark, "image_files", file_rows(own))) for own in (files, plain))
+    assert by_key(found) == by_key(expected.where("decodable"))
