@@ -52,26 +52,28 @@ def shuffle(docs: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = B
     keyed, key = corpus.with_row_keys(docs.drop("shard", "slot"))
     n_buckets = max(MIN_BUCKETS, math.ceil(_total_bytes(keyed) / bucket_bytes))
     runtime.check_broadcast_size(8 * n_buckets, "the table of buckets")
-    bucket = corpus.unused_name(keyed, "bucket")
-    scattered = keyed.withColumn(bucket, F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_buckets)).cast("int"))
-
-    filled = scattered.groupBy(bucket).count().toArrow()
+    # The caller's columns travel as one struct, so their names cannot clash with anything.
+    scattered = keyed.select(
+        F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_buckets)).cast("int").alias("bucket"),
+        F.col(key).alias("key"),
+        F.struct("*").dropFields(key).alias("record"),
+    )
+    filled = scattered.groupBy("bucket").count().toArrow()
     sizes = np.zeros(n_buckets, np.int64)
-    sizes[filled[bucket].to_numpy()] = filled["count"].to_numpy()
+    sizes[filled["bucket"].to_numpy()] = filled["count"].to_numpy()
     shared_bounds = runtime.broadcast(bounds_of(sizes))
 
     def shuffle_bucket(rows: pa.Table) -> pa.Table:
-        number, bounds = rows[bucket][0].as_py(), shared_bounds.value
+        number, bounds = rows["bucket"][0].as_py(), shared_bounds.value
         # Rows arrive in any order. Starting from that of their keys makes a second attempt give the same result.
-        order = np.argsort(rows[key].to_numpy())[fisher_yates(len(rows), np.random.default_rng([seed, number]))]
+        order = np.argsort(rows["key"].to_numpy())[fisher_yates(len(rows), np.random.default_rng([seed, number]))]
         shards, slots = _places(np.arange(bounds[number], bounds[number + 1]), int(bounds[-1]), n_shards)
-        rows = rows.drop_columns([key, bucket]).take(order)
-        return rows.append_column("shard", pa.array(shards, pa.int32())).append_column("slot", pa.array(slots))
+        return pa.table({"record": rows["record"].take(order), "shard": shards.astype(np.int32), "slot": slots})
 
     runtime.ship_package(docs.sparkSession)
-    schema = StructType(list(keyed.drop(key).schema)).add("shard", "integer").add("slot", "long")
-    buckets = scattered.repartitionById(min(n_buckets, MAX_TASKS), bucket).groupBy(bucket)
-    return buckets.applyInArrow(shuffle_bucket, schema)
+    schema = StructType().add("record", scattered.schema["record"].dataType).add("shard", "integer").add("slot", "long")
+    buckets = scattered.repartitionById(min(n_buckets, MAX_TASKS), "bucket").groupBy("bucket")
+    return buckets.applyInArrow(shuffle_bucket, schema).select("record.*", "shard", "slot")
 
 
 def fisher_yates(length: int, generator: np.random.Generator) -> list[int]:

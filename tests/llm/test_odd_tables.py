@@ -61,7 +61,7 @@ def test_every_row_gets_one_result(odd, request, name):
     assert of_nothing.collect() == [] and of_nothing.dtypes == result.dtypes
 
 
-@pytest.mark.parametrize(("number", "n_rows"), enumerate([5, 11, 12, 12, 12]))
+@pytest.mark.parametrize(("number", "n_rows"), list(enumerate([5, 11, 12, 12, 12])))
 def test_pipeline_stages(spark, data_dir, odd, number, n_rows):
     name, stage = corpus_pipeline.STAGES[number]
     result = stage(spark, odd, data_dir)
