@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir`` is the folder with
-``documents.parquet`` and ``benchmark.parquet``. Every stage but the last returns the columns that it was given. An empty
-table passes through all of them as an empty table.
+``documents.parquet`` and ``benchmark.parquet``. Every stage but the last returns the columns that it was given.
+An empty table passes through all of them as an empty table.
 """
 
 from __future__ import annotations
