@@ -25,7 +25,9 @@ MAX_CELL_SHARE = 0.8
 
 _MEMBER_COLUMNS = "region", "owner", "n_shingles", "typicality", "label"
 _LINK_FIELDS = "owner bigint, partner bigint"
-_SPLIT_FIELDS = f"{_LINK_FIELDS}, region bigint, cell int, n_shingles bigint, typicality double, label bigint, n_before bigint"
+_SPLIT_FIELDS = (
+    f"{_LINK_FIELDS}, region bigint, cell int, n_shingles bigint, typicality double, label bigint, n_before bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -105,8 +107,9 @@ class RegionJoin:
         n_outside, n_inside = F.col("n_outside"), F.col("n_inside")
         lane = F.when(inside, n_outside + F.pmod(draw, n_inside)).otherwise(F.pmod(draw, n_outside))
         met = F.array_remove(F.sequence(F.lit(0), n_outside + F.when(inside, 0).otherwise(n_inside) - 1), lane)
-        dealt = marked.join(self.store(marked.groupBy("region").agg(*counts)), "region").withColumn("met", F.explode(met))
-        return dealt.withColumn("region", F.xxhash64("region", F.least(lane, "met"), F.greatest(lane, "met")))
+        dealt = marked.join(self.store(marked.groupBy("region").agg(*counts)), "region")
+        tile = F.xxhash64("region", F.least(lane, "met"), F.greatest(lane, "met"))
+        return dealt.withColumn("met", F.explode(met)).withColumn("region", tile)
 
     def _by_group(
         self, members: DataFrame, keys: list[str], function: Callable[[list[dict]], Iterator[dict]], fields: str

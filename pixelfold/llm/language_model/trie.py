@@ -119,7 +119,7 @@ class Trie:
         return self.probabilities.at(word_nodes, 0.0) + backoffs * shorter
 
     def to_bytes(self) -> bytes:
-        """Little-endian 64-bit words: the number of arrays, their lengths, and the arrays in the order of the fields."""
+        """Little-endian 64-bit words: the number of arrays, their lengths, and the arrays in field order."""
         arrays = list(_flatten(self))
         return np.concatenate([np.array([len(arrays), *map(len, arrays)], "<u8"), *arrays]).tobytes()
 

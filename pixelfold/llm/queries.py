@@ -60,8 +60,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir), _in_fold(1, n_folds=5)
     model = language_training.train(docs.where(~held_out), runtime.new_folder(spark, "language-model"))
     train_tokens = F.lit(model.symbols.n_tokens).cast("long").alias("train_tokens")
-    scored = language_scoring.score(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = language_scoring.score(docs, model).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

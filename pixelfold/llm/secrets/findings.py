@@ -19,8 +19,8 @@ MIN_WORD, MAX_WORD = 4, 16
 # Beginnings of credentials in publicly documented formats.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "gho_", "ghp_", "glpat-", "npm_", "sk-", "sk_live_", "xoxb-", "xoxp-")
 # Words that announce a credential, words that announce a harmless look-alike, and words of placeholders.
-SECRET_CUES = ("apikey", "auth", "bearer", "credential", "key", "passphrase", "passwd", "password", "pwd", "secret", "token")
-HARMLESS_CUES = ("build", "checksum", "commit", "digest", "etag", "hash", "id", "integrity", "md", "sha", "uuid", "version")
+SECRET_CUES = tuple("apikey auth bearer credential key passphrase passwd password pwd secret token".split())
+HARMLESS_CUES = tuple("build checksum commit digest etag hash id integrity md sha uuid version".split())
 PLACEHOLDER_WORDS = ("changeme", "dummy", "example", "placeholder", "redacted", "sample", "your")
 # Words in the paths of files that tend to hold real settings, and of files that tend to hold examples and digests.
 SETTINGS_PATHS = ("config", "credentials", "deploy", "env", "prod", "secrets", "settings")
@@ -28,7 +28,9 @@ EXAMPLE_PATHS = ("docs", "example", "examples", "fixtures", "lock", "readme", "t
 
 # In order of precedence: a candidate that overlaps an earlier one is not proposed.
 _PATTERNS = {
-    "private_key": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/][A-Za-z0-9+/=\r\n]{30,}[A-Za-z0-9+/=])"),
+    "private_key": re.compile(
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/][A-Za-z0-9+/=\r\n]{30,}[A-Za-z0-9+/=])"
+    ),
     "url_password": re.compile(r"://[^\s/:@]{1,64}:([^\s/@]{4,128})@"),
     "quoted_value": re.compile(r"""[=:][ \t]{0,8}["']([^\s"']{6,})["']"""),
     "assigned_value": re.compile(r"""[=:](?!//)[ \t]{0,8}([\w$<{/+-][^\s"',;&()\[\]=:]{4,}[\w>}]={0,2})"""),
@@ -36,7 +38,7 @@ _PATTERNS = {
 }
 _PLAIN_WORDS = re.compile(r"[A-Za-z][a-z_/-]*|[A-Z_/-]*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_CLASSES = str.maketrans(string.ascii_lowercase + string.ascii_uppercase + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
+_CLASSES = str.maketrans(string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
 
 
 class Finding(NamedTuple):

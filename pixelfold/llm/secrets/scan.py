@@ -103,7 +103,8 @@ def find_secrets(docs: DataFrame, secret_filter: SecretFilter, path_col: str | N
 
     found = corpus.text_udf(report, _REPORT_FIELDS)(corpus.whole_text(), _path(path_col))
     n_secrets = F.size("found.secrets").cast("long").alias("n_secrets")
-    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.n_candidates", n_secrets, "found.secrets")
+    scanned = docs.select("doc_id", found.alias("found"))
+    return scanned.select("doc_id", "found.n_candidates", n_secrets, "found.secrets")
 
 
 def redact_secrets(docs: DataFrame, secret_filter: SecretFilter, path_col: str | None = None) -> DataFrame:

@@ -57,7 +57,8 @@ class _Maker:
                 f"Authorization: Bearer {self._characters(_ALPHANUMERIC, 24, 64)}",
                 f"-----BEGIN PRIVATE KEY-----\n{self._characters(_ALPHANUMERIC + '+/', 64, 640)}\n-",
             )
-        value = self._any(self._hex(), self._hex(), self._random_token(), self._password(), self._prefixed(), self._uuid())
+        values = self._hex(), self._hex(), self._random_token(), self._password(), self._prefixed(), self._uuid()
+        value = self._any(*values)
         return self._assigned(self._any(*findings.SECRET_CUES), value)
 
     def _look_alike(self) -> str:
@@ -91,11 +92,12 @@ class _Maker:
         name, word = self._phrase("_"), self._any(*findings.PLACEHOLDER_WORDS)
         filler = self._any("x", "X", "0") * self._random.randint(6, 40)
         run = self._any(string.digits[1:], string.ascii_lowercase)[: self._random.randint(6, 20)]
-        return self._any(f"${{{name.upper()}}}", f"<{name}>", f"{word}_{name}", f"{word}_{name}".upper(), word, filler, run)
+        templates = f"${{{name.upper()}}}", f"<{name}>", f"{word}_{name}", f"{word}_{name}".upper()
+        return self._any(*templates, word, filler, run)
 
     def _name(self) -> str:
         camel_case = self._word() + self._phrase(" ").title().replace(" ", "")
-        return self._any(self._word(), camel_case, self._phrase(self._any("_", "-", ".", "/")), self._phrase("_").upper())
+        return self._any(self._word(), camel_case, self._phrase(self._any(*"_-./")), self._phrase("_").upper())
 
     def _hex(self) -> str:
         length = self._any(self._random.randint(12, 64), 32, 40, 64)

@@ -1,4 +1,4 @@
-"""Learn the weights of the grammar's insults, and how clause strengths map to probabilities, from labelled documents."""
+"""Learn the weights of the grammar's insults, and how clause strengths map to probabilities, from labels."""
 
 from __future__ import annotations
 

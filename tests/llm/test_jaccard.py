@@ -75,7 +75,7 @@ def test_a_group_of_near_copies_takes_linear_work(monkeypatch):
 
 
 def test_a_region_too_large_for_a_task_is_split_and_tiled_exactly(spark):
-    equally_far = [{*range(10**6, 10**6 + 20), *range(2 * 10**6 + 2 * n, 2 * 10**6 + 2 * n + 5)} for n in range(60) if n % 9]
+    equally_far = [{*range(9000, 9020), *range(9100 + 2 * n, 9105 + 2 * n)} for n in range(60) if n % 9]
     sets = dict(enumerate(drifting_sets(1, 90) + equally_far))
     rows = [(0, owner, len(own), 1.0, np.array(sorted(own), np.uint64).tobytes()) for owner, own in sets.items()]
     fields = "region bigint, owner bigint, n_shingles bigint, typicality double, shingles binary"
@@ -108,6 +108,6 @@ def test_threshold_chains_short_texts_and_boilerplate(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    docs = table(spark, [(None, "a b"), (4, "a b"), (4, "a b"), (9, "A b"), (4, "c"), (None, "d"), (5, None), (6, None)])
     kept = [(4, "a b"), (4, "c"), (5, None), (6, None), (None, "d")]
+    docs = table(spark, [(None, "a b"), (9, "A b"), (4, "a b"), *kept])
     assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == kept

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pixelfold.llm import blocks, queries
-from pixelfold.llm.language_model import model, scoring, training, trie
+from pixelfold.llm.language_model import model, scoring, training
 from pixelfold.llm.language_model.elias_fano import EliasFano
 from pixelfold.llm.language_model.trie import Trie, to_trigrams
 from tests.llm.support import by_id, documents, lower_words_of
@@ -110,5 +110,6 @@ def test_a_sharded_model_learns_word_order_and_survives_reloading(spark, tmp_pat
 
 
 def test_a_model_of_nothing_still_scores(spark, tmp_path):
-    [row] = scoring.score(documents(spark, ["a b"]), training.train(documents(spark, []), f"{tmp_path}/model")).collect()
+    trained = training.train(documents(spark, []), f"{tmp_path}/model")
+    [row] = scoring.score(documents(spark, ["a b"]), trained).collect()
     assert (row.n_tokens, row.n_known) == (3, 0) and row.score == pytest.approx(3 * math.log10(0.5), abs=1e-4)

@@ -19,7 +19,8 @@ from tests.llm.support import prose, table
 LONG_ID, JUNK_ID = 2**63 - 1, 8
 ROWS = [(1, None), (2, ""), (3, " \n"), (None, prose(1)), (None, None), (4, prose(2)), (4, prose(2)), (4, prose(3))]
 ROWS += [(-(2**63), "\x00 😀"), (LONG_ID, prose(4, 50_000)), (5, "x" * 100_000)]
-CLASHING = "row_key ROW_KEY_ owner bucket cuts result may_match filter_slot is_rejected count ids words score a.b".split()
+CLASHING = "row_key ROW_KEY_ owner bucket cuts result may_match filter_slot is_rejected count words a.b".split()
+CLASHING += ["ids", "score", "n_words", "record", "measured"]
 
 OPERATORS = {
     "quality": lambda docs, given: quality.build_ledger(docs),
@@ -46,7 +47,8 @@ def odd(spark):
     # Bytes that are not UTF-8, corrupted on purpose.
     broken = spark.sql(f"SELECT {JUNK_ID}L, CAST(X'61FF20C3' AS string)")
     nulls = {"source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
-    return materialize(table(spark, ROWS).union(broken).withColumns(dict.fromkeys(CLASHING, F.lit("mine")) | nulls), "odd")
+    extras = dict.fromkeys(CLASHING, F.lit("mine")) | nulls
+    return materialize(table(spark, ROWS).union(broken).withColumns(extras), "odd")
 
 
 def ids(rows):

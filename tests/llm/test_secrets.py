@@ -33,7 +33,8 @@ def test_held_out_accuracy(spark, secret_filter):
 
 
 def test_context_decides_between_equal_values(spark, secret_filter):
-    harmless = [f"commit {HEX}", f"sha1={HEX}", "password=${DB_PASSWORD}", 'token = "your_token_here"', "Note: nothing", None]
+    harmless = [f"commit {HEX}", f"sha1={HEX}", "password=${DB_PASSWORD}", 'token = "your_token_here"']
+    harmless += ["Note: nothing", None]
     secrets = [f'api_token = "{HEX}" here', "mysql://ann:q7Rk2xV9pLw4@host", "password=Tq8#vB2mZ."]
     redacted = scan.redact_secrets(documents(spark, harmless + secrets), secret_filter)
     masked = ['api_token = "<SECRET>" here', "mysql://ann:<SECRET>@host", "password=<SECRET>."]
@@ -52,7 +53,8 @@ def test_reviewed_findings_can_teach_that_a_path_is_harmless(spark):
 
 
 def test_dictionary(spark):
-    assert scan.frequent_words(documents(spark, ["Pear, pear plum figs a a a x1y2", None, "plum. pear"]), 2) == ["pear", "plum"]
+    docs = documents(spark, ["Pear, pear plum figs a a a x1y2", None, "plum. pear"])
+    assert scan.frequent_words(docs, 2) == ["pear", "plum"]
     assert dictionary_coverage("xPearPlum1", {"pear", "plum"}) == 0.8
 
 

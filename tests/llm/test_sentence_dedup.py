@@ -42,7 +42,7 @@ def test_query_matches_one_reader(spark, data_dir, texts):
 
 def test_only_later_occurrences_go(spark):
     passage, own = prose(1, 4), [prose(seed, 2) for seed in (2, 3, 4)]
-    texts = [f"{passage} {own[0]} {passage}", f"{own[1]}\n{passage.upper()} {own[2]}", "Yes. No. Thanks.", "Yes. No. Thanks."]
+    texts = [f"{passage} {own[0]} {passage}", f"{own[1]}\n{passage.upper()} {own[2]}"] + ["Yes. No. Thanks."] * 2
     rows = by_id(remove_repeated_spans(documents(spark, texts)))
     assert [rows[number].text for number in range(4)] == [f"{passage} {own[0]} ", f"{own[1]}\n{own[2]}", *texts[2:]]
     assert [rows[number].n_removed_sentences for number in range(4)] == [4, 4, 0, 0]

@@ -14,13 +14,15 @@ def places(rows):
 
 def assert_even_and_gapless(rows, n_shards):
     sizes = [len(rows) // n_shards + (shard < len(rows) % n_shards) for shard in range(n_shards)]
-    assert sorted((r.shard, r.slot) for r in rows) == [(s, slot) for s, size in enumerate(sizes) for slot in range(size)]
+    expected = [(shard, slot) for shard, size in enumerate(sizes) for slot in range(size)]
+    assert sorted((row.shard, row.slot) for row in rows) == expected
 
 
 def test_written_shards_hold_every_text_once(spark, data_dir, texts):
     rows = queries.shuffled_shards(spark, data_dir).collect()
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    assert sorted(row[:3] for row in rows) == sorted((i, len(text) + 16, zlib.crc32(text)) for i, text in encoded.items())
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in encoded.items()]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     assert_even_and_gapless(rows, 40)
 
 

@@ -62,7 +62,8 @@ def test_clauses_are_scored_rather_than_words(text, expected):
 
 def test_the_untrained_model_needs_no_labels(spark):
     docs = documents(spark, ["You are an idiot.", "You are not an idiot.", None])
-    assert training.train(docs, spark.createDataFrame([(0, None), (1, 0)], "doc_id bigint, toxic int")) == ToxicityModel()
+    no_toxic_labels = spark.createDataFrame([(0, None), (1, 0)], "doc_id bigint, toxic int")
+    assert training.train(docs, no_toxic_labels) == ToxicityModel()
     scored = score_toxicity(docs, ToxicityModel())
     assert [row.predicted for row in scored.collect()] == [1, 0, 0] and "Exchange" not in plan_of(scored)
 
