@@ -98,7 +98,7 @@ def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _draw_seeds(
     rows: DataFrame, vector: str, seeds: np.ndarray, n_draws: int, power: int, pass_no: int
 ) -> np.ndarray | None:
-    """Each distinct vector waits an exponential time, fixed by its hash, whose rate is its chance. The first ones win."""
+    """Each distinct vector waits an exponential time, fixed by its hash, at the rate of its chance. The first win."""
     shared = runtime.broadcast(seeds)
 
     def earliest(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -51,9 +51,10 @@ def compare_networks(
             continue
         own = outputs.under(f"Network-{hashlib.sha256(name.encode()).hexdigest()[:16]}")
         rows.append(row := {"model_name": name} | _assess(spark, training, test, network, width, own))
+        accuracy = row["n_correct"] / row["n_test"] if row["n_test"] else None
         report(
             f"model {name}: {width} features, {row['explained_variance_pct']}% of the variance explained, "
-            f"{row['n_correct']:,} of {row['n_test']:,} test images right ({row['n_correct'] / (row['n_test'] or 1):.1%})"
+            f"test accuracy {accuracy}"
         )
     ddl = ", ".join(map(" ".join, COMPARISON_FIELDS.items()))
     columns = {field: [row.get(field) for row in rows] for field in COMPARISON_FIELDS}

@@ -96,7 +96,7 @@ def _after_earlier_deliveries(members: DataFrame, manifest: KeyedTable, store: S
 
 
 def _write_members(open_folder: Callable[[], Folder], members: Iterator[dict]) -> Iterator[dict]:
-    """Members come by location, the best first. The first sound one is written as it is checked; others are only checked."""
+    """Members come by location, the best first. All are checked, and the first sound one is written meanwhile."""
     folder, written = open_folder(), None
     for member in members:
         location = member["location"]

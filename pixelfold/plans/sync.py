@@ -63,7 +63,8 @@ def sync_table(target: KeyedTable, uploads: DataFrame, quarantine: str) -> DataF
 
 def changed_image_quarantine(spark: SparkSession, outputs: Outputs) -> KeyedTable:
     """The synchronised files that cannot be decoded. An entry stays until a sound file takes its place."""
-    return KeyedTable(spark, outputs.quarantine("changed_images"), "path string, label string, problem string", ["path"])
+    location = outputs.quarantine("changed_images")
+    return KeyedTable(spark, location, "path string, label string, problem string", ["path"])
 
 
 def _held_versions(wanted: DataFrame, root: str, source_versions: KeyedTable) -> DataFrame:

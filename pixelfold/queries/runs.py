@@ -51,7 +51,7 @@ def pretrained_network_features(spark: SparkSession, data_dir: str, model_name:
 
 
 def compare_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each model of ``network_files``: its features' width and length, their reduction, and how well they recognise."""
+    """For each model of ``network_files``: what its features are like, and how well they tell the classes."""
     training, test = image_tree(spark, data_dir), image_tree(spark, data_dir, TEST_FOLDER)
     models = supplied_networks(read_table(spark, data_dir, "network_files"))
     compared = comparison.compare_networks(spark, training, test, models, runtime.new_folder(spark, "comparison"))

@@ -35,7 +35,9 @@ def refuse_any(problems: DataFrame) -> None:
         raise ValueError(f"bad image file {file.path}: {file.problem}")
 
 
-def read_images(spark: SparkSession, tree: FileTree, on_error: str = "fail", partitions: int | None = None) -> DataFrame:
+def read_images(
+    spark: SparkSession, tree: FileTree, on_error: str = "fail", partitions: int | None = None
+) -> DataFrame:
     """path, label and ``image`` of the whole images in a tree. The paths are dealt out evenly before a file is read.
 
     ``on_error`` says what happens to any other file: ``fail`` names it, and ``drop`` leaves it out.

@@ -33,7 +33,8 @@ def protobuf_field(number: int, value: bytes | int) -> bytes:
 
 def with_output(model: bytes, tensor: str) -> bytes:
     """Messages that follow one another are merged, so appending a declaration gives the model one more output."""
-    return model + protobuf_field(MODEL_GRAPH, protobuf_field(GRAPH_OUTPUT, protobuf_field(VALUE_NAME, tensor.encode())))
+    name = protobuf_field(VALUE_NAME, tensor.encode())
+    return model + protobuf_field(MODEL_GRAPH, protobuf_field(GRAPH_OUTPUT, name))
 
 
 def final_pooling(model: bytes, source: str, result: str) -> str | None:

@@ -76,7 +76,7 @@ def task_count(files: DataFrame) -> int:
 
 
 def fetch_files(wanted: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
-    """Deal out rows with a ``path`` and a ``length`` evenly, and then add the ``content`` of each from under ``root``."""
+    """Deal out rows with a ``path`` and a ``length`` evenly, and then add their ``content`` from under ``root``."""
     location = storage.qualify(wanted.sparkSession, root)
 
     def fetch(files: Iterator[dict]) -> Iterator[dict]:

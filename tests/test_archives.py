@@ -101,7 +101,8 @@ def test_odd_and_clashing_names_give_one_tree_in_any_number_of_tasks(spark, tmp_
     members = [(name, b"PRISTINE" if name.endswith("rotten") else name.encode()) for name in names]
     content = archive(members, zipfile.ZIP_STORED).replace(b"PRISTINE", b"SPOILED!")
     outputs = Outputs(str(tmp_path / "out"))
-    staged = stage_archives(frame(spark, "dataset_archives", file_rows({"odd.zip": content})), f"{tmp_path}/tree", outputs)
+    table = frame(spark, "dataset_archives", file_rows({"odd.zip": content}))
+    staged = stage_archives(table, f"{tmp_path}/tree", outputs)
     winners = {name: name for name in [*inner, "scaled/spared"]} | {"scaled/a": "scaled/./a", "scaled/b": "scaled//b"}
     assert read_tree(tmp_path / "tree") == {location: name.encode() for location, name in winners.items()}
     assert dict(staged.manifest.select("location", "path").collect()) == winners
@@ -133,7 +134,8 @@ def test_no_single_bad_byte_fails_the_job_or_passes_for_good(deliver, method):
 
 def test_one_large_archive_is_unpacked_by_every_core(spark, deliver, tmp_path):
     members = [(f"scaled/{index}", picture(index).tobytes()) for index in range(2000)]
+    delivery = deliver(file_rows({"all.zip": archive(members)}))
     with scratch_tables(spark, "test") as store:
-        written, _ = unpack(deliver(file_rows({"all.zip": archive(members)})), f"{tmp_path}/tree", DATASET_FOLDERS, store)
+        written, _ = unpack(delivery, f"{tmp_path}/tree", DATASET_FOLDERS, store)
         per_task = [row["count"] for row in written.groupBy(F.input_file_name()).count().collect()]
     assert len(per_task) == spark.sparkContext.defaultParallelism and sum(per_task) == 2000

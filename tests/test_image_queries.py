@@ -239,7 +239,7 @@ def model_features(data_dir, decoded):
         model, network = models[name], OnnxNetwork(models[name]["content"])
         paths = (path for path, pixels in decoded.items() if path.startswith(folder) and pixels is not None)
         tensors = {path: (stretched(path) - np.array(model["channel_mean"])) / model["channel_std"] for path in paths}
-        return {path: network(tensor[None].astype(np.float32)).ravel().astype(float) for path, tensor in tensors.items()}
+        return {path: np.float64(network(np.float32([tensor]))).ravel() for path, tensor in tensors.items()}
 
     return features
 

@@ -50,7 +50,8 @@ def test_extraction_from_a_tree_shuffles_only_the_listing(spark, network, tmp_pa
     tree = FileTree(write_tree(tmp_path, {"a/b.jpg": b"x"}))
     plan = plan_of(embed_files(read_files(spark, tree, partitions=5), network))
     steps = re.findall(r"ArrowEvalPython|decode_image|MapInArrow|Exchange \S+\)|Join|FileScan \w+", plan)
-    assert steps == ["ArrowEvalPython", "decode_image", "MapInArrow", "Exchange RoundRobinPartitioning(5)", "FileScan parquet"]
+    assert steps[:3] == ["ArrowEvalPython", "decode_image", "MapInArrow"]
+    assert steps[3:] == ["Exchange RoundRobinPartitioning(5)", "FileScan parquet"]
 
 
 @pytest.mark.parametrize(

@@ -79,7 +79,8 @@ def test_a_line_with_an_open_quote_is_malformed(spark):
 
 
 def test_a_backslash_escapes_only_a_quote_or_a_backslash_and_only_inside_quotes(spark):
-    labels = {r'"a\\b, c"': r"a\b, c", r'"a\b"': r"a\b", r'"\\\""': r'\"', r"a\\b\"": r"a\\b\"", '""': None, " a ": " a "}
+    labels = {r'"a\\b, c"': r"a\b, c", r'"a\b"': r"a\b", r'"\\\""': r'\"', r"a\\b\"": r"a\\b\""}
+    labels |= {'""': None, " a ": " a "}
     lines = spark.createDataFrame([(f'{field},"-1.5",,Infinity',) for field in labels], "line_text string")
     parsed = wide_csv.parse_lines(lines, 3).select("label", "pca_features")
     assert parsed.collect() == [(label, [-1.5, None, math.inf]) for label in labels.values()]
