@@ -68,7 +68,9 @@ def train_filter(labelled: DataFrame, dictionary: Sequence[str], max_findings: i
 
     columns = *Finding._fields, "is_secret"
     usable = labelled.select(*columns).dropna(subset=["value", "is_secret"]).distinct()
-    drawn = usable.orderBy(F.xxhash64(*columns)).limit(max_findings)
+    # The trees draw their rows by partition and place, so a fixed order makes the forest repeatable.
+    draw = F.xxhash64(*columns)
+    drawn = usable.orderBy(draw).limit(max_findings).coalesce(1).sortWithinPartitions(draw)
     with runtime.cached(runtime.map_records(drawn, to_examples, "features array<double>, label double")) as examples:
         if examples.isEmpty():
             raise ValueError("there are no labelled findings to learn from")
