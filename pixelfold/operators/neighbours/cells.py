@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +24,12 @@ from pixelfold.operators.centres import squared_distances, tiles
 from pixelfold.operators.clustering import Clusters, assign_clusters, summarize_by_centres
 from pixelfold.operators.grouping import top_per_group
 from pixelfold.operators.neighbours.block import NEIGHBOUR_FIELDS, ROUNDING, Block
+from pixelfold.operators.summaries import summarize
 from pixelfold.sources.tables import Store
 
-CELLS_PER_BLOCK = 4
+# There is a cell for each block of items, but at least this many. Cells must be finer than classes to rule much out.
+MIN_CELLS = 128
+N_LANDMARKS = 128
 NEAR_CELLS = 3
 # Comparisons reach tasks by hash; with spare tasks, few get more than one.
 TASKS_PER_COMPARISON = 2
@@ -36,15 +40,21 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Cells:
-    """The pivots, and for each the number of items nearest to it and the distance of the farthest."""
+    """The pivots, and for each the number of items nearest to it and the distance of the farthest.
+
+    ``margins`` has a row for each of a few ``landmarks``: for each cell, the least by which the squared distance of one
+    of its items from the landmark exceeds that from its pivot.
+    """
 
     pivots: np.ndarray
     sizes: np.ndarray
     extents: np.ndarray
+    landmarks: np.ndarray
+    margins: np.ndarray
 
     @property
     def nbytes(self) -> int:
-        return self.pivots.nbytes + self.sizes.nbytes + self.extents.nbytes
+        return sum(array.nbytes for array in vars(self).values())
 
     def nearest(self, queries: np.ndarray) -> pa.ListArray:
         parts = tiles(len(queries), len(self.pivots))
@@ -53,22 +63,49 @@ class Cells:
     def reached(self, queries: np.ndarray, radii: np.ndarray) -> pa.ListArray:
         """The cells that may hold an item within each query's radius.
 
-        An item lies within its cell's extent, and beyond the plane halfway between its pivot and any other. The
-        pivots nearest to the query give the most distant of these planes.
+        An item lies within its cell's extent. Seen from a landmark, it also lies beyond a plane that the cell's margin
+        fixes. The landmarks nearest to the query give the most distant of these planes.
         """
-        parts, lengths = [], np.square(self.pivots).sum(axis=1)
+        parts = []
         for part in tiles(len(queries), len(self.pivots)):
-            squares, radius = squared_distances(queries[part], self.pivots), radii[part, None]
-            slack = ROUNDING * np.add.outer(np.square(queries[part]).sum(axis=1), lengths)
-            reached = (squares - slack <= np.square(radius + self.extents)) & (self.sizes > 0)
-            for near in _nearest_few(squares).T:
-                both_slacks = slack + ROUNDING * lengths[near, None]
-                spacing = np.sqrt(squared_distances(self.pivots[near], self.pivots) + both_slacks) + ROUNDING
-                reached &= squares - np.take_along_axis(squares, near[:, None], 1) - both_slacks <= 2 * radius * spacing
+            floors, radius = _squares(queries[part], self.pivots, -ROUNDING), radii[part, None]
+            reached = (floors <= np.square(radius + self.extents)) & (self.sizes > 0)
+            to_landmarks = _squares(queries[part], self.landmarks, ROUNDING)
+            for near in _nearest_few(to_landmarks).T:
+                spacing = np.sqrt(_squares(self.landmarks[near], self.pivots, ROUNDING)) + ROUNDING
+                beyond = floors - np.take_along_axis(to_landmarks, near[:, None], 1) + self.margins[near]
+                reached &= beyond <= 2 * radius * spacing
             parts.append(to_lists(np.nonzero(reached)[1].astype(np.int32), reached.sum(axis=1)))
         return pa.concat_arrays(parts)
 
 
+def _squares(points: np.ndarray, others: np.ndarray, slack: float) -> np.ndarray:
+    """Squared distances, moved by ``slack`` times the squared lengths so as to be sure floors or ceilings."""
+    lengths = np.add.outer(np.square(points).sum(axis=1), np.square(others).sum(axis=1))
+    return squared_distances(points, others) + slack * lengths
+
+
+def _margins(items: DataFrame, pivots: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    runtime.check_broadcast_size(8 * len(pivots) * len(landmarks), "the table of margins")
+    shared = runtime.broadcast(pivots)
+
+    def describe(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        points, cells = matrix[:, :-1], matrix[:, -1].astype(int)
+        to_pivot = (1 + ROUNDING) * np.square(points - shared.value[cells]).sum(axis=1, keepdims=True)
+        return least([(cells, _squares(points, landmarks, -ROUNDING) - to_pivot)])
+
+    def least(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        cells, excesses = map(np.concatenate, zip(*parts))
+        order = np.argsort(cells)
+        distinct, starts = np.unique(cells[order], return_index=True)
+        return distinct, np.minimum.reduceat(excesses[order], starts)
+
+    tagged = items.select(F.concat("vector", F.array(F.col("cell").cast("double"))).alias("row"))
+    margins, (filled, excesses) = np.zeros((len(landmarks), len(pivots))), summarize(tagged, "row", describe, least)
+    margins[:, filled] = excesses.T
+    return margins
+
+
 def _nearest_few(squares: np.ndarray) -> np.ndarray:
     count = min(NEAR_CELLS, squares.shape[1])
     return np.argpartition(squares, count - 1)[:, :count].astype(np.int32)
@@ -89,10 +126,12 @@ class CellIndex:
         self._k, self._block_rows, self._store = k, block_rows, store
         # Of equal vectors only the first k can ever be chosen, however many copies there are.
         items = store(top_per_group(items, [F.xxhash64("vector"), "vector"], ["key"], k))
-        self._pivots, _ = summarize_by_centres(items, "vector", math.ceil(CELLS_PER_BLOCK * items.count() / block_rows))
+        self._pivots, _ = summarize_by_centres(items, "vector", max(math.ceil(items.count() / block_rows), MIN_CELLS))
         placed = assign_clusters(items, Clusters(self._pivots, self._pivots), "vector")
         self._items = store(placed.withColumnRenamed("cluster", "cell"))
-        self._cells = Cells(self._pivots, *self._per_cell(self._items, F.count("*"), F.max("distance")))
+        sizes, extents = self._per_cell(self._items, F.count("*"), F.max("distance"))
+        landmarks = self._pivots[:: math.ceil(len(self._pivots) / N_LANDMARKS)]
+        self._cells = Cells(self._pivots, sizes, extents, landmarks, _margins(self._items, self._pivots, landmarks))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """``query`` and its ``neighbours`` for rows of a unique query and its vector."""
