@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 32 * 2**20
+BATCH_BYTES = 8 * 2**20
 BATCH_ROWS = 4096
 
 

@@ -152,7 +152,18 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run_task, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and each allocator would keep its own high mark."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_records(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], ddl: str) -> DataFrame:
