@@ -27,6 +27,7 @@ class Evidence:
     n_clauses: np.ndarray
     total_strength: np.ndarray
     top_strength: np.ndarray
+    worst_clauses: list[str | None]
 
     @classmethod
     def gather(cls, texts: pa.Array, lexicon: Lexicon) -> Evidence:
@@ -36,12 +37,16 @@ class Evidence:
         ends = np.flatnonzero(symbols == Symbol.END)
         bounds = np.sort(np.r_[tokens.bounds, ends, ends + 1])
         clauses = np.unique(np.searchsorted(bounds, np.flatnonzero(np.isin(symbols, TRIGGERS)), "right") - 1)
-        runs = map(slice, bounds[clauses], bounds[clauses + 1])
-        strengths = np.array([machine.strength(symbols[r].tolist(), weights[tokens.codes[r]].tolist()) for r in runs])
-        owners, top = np.searchsorted(tokens.bounds, bounds[clauses], "right") - 1, np.zeros(len(texts))
-        np.maximum.at(top, owners, strengths)
-        n_clauses = np.bincount(owners[strengths > 0], minlength=len(texts))
-        return cls(tokens.counts, n_clauses, np.bincount(owners, strengths, len(texts)), top)
+        found = cls(tokens.counts, np.zeros(len(texts), int), *np.zeros((2, len(texts))), [None] * len(texts))
+        owners = np.searchsorted(tokens.bounds, bounds[clauses], "right") - 1
+        for owner, clause in zip(owners, map(slice, bounds[clauses], bounds[clauses + 1])):
+            strength = machine.strength(symbols[clause].tolist(), weights[tokens.codes[clause]].tolist())
+            found.n_clauses[owner] += strength > 0
+            found.total_strength[owner] += strength
+            if strength > found.top_strength[owner]:
+                found.top_strength[owner] = strength
+                found.worst_clauses[owner] = " ".join(tokens.distinct.take(tokens.codes[clause]).to_pylist())
+        return found
 
     @property
     def features(self) -> np.ndarray:
@@ -67,7 +72,7 @@ def logistic(values: np.ndarray) -> np.ndarray:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """For each row: ``doc_id``, ``score`` from 0 to 1, ``predicted`` as 0 or 1, and ``n_hostile_clauses``.
+    """For each row: ``doc_id``, ``score`` from 0 to 1, ``predicted``, ``n_hostile_clauses`` and the ``worst_clause``.
 
     This is one scan without a shuffle, and the score depends on the text alone. One that equals the threshold predicts
     1. Null and empty texts score like any other without a hostile clause. Repeated rows and null ids get a row each,
@@ -77,12 +82,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     def judge(texts: pa.Array) -> dict:
         evidence = Evidence.gather(texts, shared.value.lexicon)
-        return {"score": logistic(evidence.features @ shared.value.coefficients), "n_clauses": evidence.n_clauses}
+        scores = logistic((evidence.features * shared.value.coefficients).sum(axis=1))
+        return {"score": scores, "n_clauses": evidence.n_clauses, "worst_clause": evidence.worst_clauses}
 
-    judged = corpus.text_udf(judge, "score double, n_clauses bigint")(corpus.whole_text())
+    judged = corpus.text_udf(judge, "score double, n_clauses bigint, worst_clause string")(corpus.whole_text())
     return docs.select("doc_id", judged.alias("judged")).select(
         "doc_id",
         "judged.score",
         (F.col("judged.score") >= threshold).cast("int").alias("predicted"),
         F.col("judged.n_clauses").alias("n_hostile_clauses"),
+        "judged.worst_clause",
     )

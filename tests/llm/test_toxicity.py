@@ -65,7 +65,8 @@ def test_the_untrained_model_needs_no_labels(spark):
     no_toxic_labels = spark.createDataFrame([(0, None), (1, 0)], "doc_id bigint, toxic int")
     assert training.train(docs, no_toxic_labels) == ToxicityModel()
     scored = score_toxicity(docs, ToxicityModel())
-    assert [row.predicted for row in scored.collect()] == [1, 0, 0] and "Exchange" not in plan_of(scored)
+    assert [row[2:] for row in scored.collect()] == [(1, 1, "you are an idiot"), (0, 0, None), (0, 0, None)]
+    assert "Exchange" not in plan_of(scored)
 
 
 def test_a_learned_stem_covers_unseen_forms_and_obeys_the_grammar(spark):
