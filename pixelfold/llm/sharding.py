@@ -73,7 +73,7 @@ def shuffle(docs: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = B
     runtime.ship_package(docs.sparkSession)
     schema = StructType().add("record", scattered.schema["record"].dataType).add("shard", "integer").add("slot", "long")
     buckets = scattered.repartitionById(min(n_buckets, MAX_TASKS), "bucket").groupBy("bucket")
-    return buckets.applyInArrow(shuffle_bucket, schema).select("record.*", "shard", "slot")
+    return buckets.applyInArrow(shuffle_bucket, schema).select("record.*", "slot", "shard")
 
 
 def fisher_yates(length: int, generator: np.random.Generator) -> list[int]:
