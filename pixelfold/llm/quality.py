@@ -100,10 +100,9 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def keep_accepted(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The rows that the policy keeps, with all their columns. Null and empty texts are too short to stay."""
-    keyed, key = corpus.with_row_keys(docs)
-    ledger = build_ledger(keyed.select(F.col(key).alias("doc_id"), "text"), policy.rules)
-    return corpus.without(keyed, ledger.where(~policy.keeps(F.col("failures"))).select("doc_id"), key)
+    """The rows that the policy keeps, with all their columns, in one scan. Null and empty texts are too short."""
+    measured = docs.select(F.struct("*").alias("record"), _measurements().alias("measured"))
+    return measured.select("record", "measured.*").where(policy.keeps(_failures(policy.rules))).select("record.*")
 
 
 def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -197,7 +196,8 @@ def _in_repeated_window(words: Parts) -> np.ndarray:
     """Windows are compared by exact numbers, not by hashes. Numbering word pairs first keeps them within 64 bits."""
     starts = np.flatnonzero(words.owners[:-2] == words.owners[2:])
     width, codes = len(words.distinct), words.codes
-    pairs = np.unique((words.owners[starts] * width + codes[starts]) * width + codes[starts + 1], return_inverse=True)[1]
+    pairs = (words.owners[starts] * width + codes[starts]) * width + codes[starts + 1]
+    pairs = np.unique(pairs, return_inverse=True)[1]
     _, windows, uses = np.unique(pairs * width + codes[starts + 2], return_inverse=True, return_counts=True)
     covered = np.zeros(len(codes), bool)
     covered[starts[uses[windows] > 1, None] + np.arange(3)] = True
