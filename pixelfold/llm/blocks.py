@@ -9,13 +9,13 @@ from __future__ import annotations
 import itertools
 import operator
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from pixelfold.llm.text import run_bounds
+from pixelfold.llm.text import bounds_of, run_bounds
 
 FIELDS = "destination int, block binary"
 RECORDS_AT_A_TIME = 2**21
@@ -60,6 +60,15 @@ def unpack(block: bytes) -> Columns:
     return np.cumsum(parts[0]) + first_key, *values
 
 
+def unpack_all(packed: Sequence[bytes]) -> Columns:
+    """The records of several blocks, without ever holding them twice."""
+    bounds = bounds_of(np.array([_COLUMN_HEADER.unpack_from(block, _BLOCK_HEADER.size)[0] for block in packed]))
+    columns = np.empty((len(unpack(packed[0])), bounds[-1]), np.int64)
+    for block, (start, stop) in zip(packed, itertools.pairwise(bounds)):
+        columns[:, start:stop] = unpack(block)
+    return tuple(columns)
+
+
 def scatter(keys: np.ndarray, n_destinations: int) -> np.ndarray:
     """Multiplicative hashing, which also spreads ids that are all multiples of some number."""
     return ((keys.view(np.uint64) * 0x9E3779B97F4A7C15 >> 32) % n_destinations).astype(np.int64)

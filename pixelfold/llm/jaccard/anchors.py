@@ -54,10 +54,10 @@ def index_shingles(texts: DataFrame, width: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = []
         for batch in batches:
-            received += [blocks.unpack(block.as_py()) for block in batch["block"].drop_null()]
+            received += batch["block"].drop_null().to_pylist()
             yield batch.select(index_schema.names).filter(batch["block"].is_null())
         if received:
-            yield _batch(_shared_signatures(*map(np.concatenate, zip(*received))), index_schema)
+            yield _batch(_shared_signatures(*blocks.unpack_all(received)), index_schema)
 
     # With its rows in a fixed order, a task that runs again forms the same lots.
     sent = runtime.map_batches(texts.sortWithinPartitions("owner"), send, f"{blocks.FIELDS}, {_INDEX_FIELDS}")
@@ -99,38 +99,44 @@ def _summarize_lot(keys: tuple[int, ...], sets: tuple[np.ndarray, ...], bits: in
 
     # Of equal sets only the first is counted. The first of the whole corpus is the first of its lot.
     counted = sorted({digest: place for place, digest in reversed(list(enumerate(digests)))}.values())
-    signatures = (np.concatenate([sets[place] for place in counted]) >> 64 - bits).view(np.int64)
-    order = _stable_order(signatures)
-    signatures, holders = signatures[order], np.repeat(keys[counted], sizes[counted])[order]
+    signatures, holders = _postings(keys[counted], [sets[place] for place in counted], bits)
     runs = run_bounds(signatures)
     firsts, counts = runs[:-1], np.diff(runs)
-    distinct = signatures[firsts]
-    addressed = blocks.address(distinct // (2**bits // n_tasks + 1), distinct, counts, holders[firsts])
+    further = to_lists(np.delete(holders, firsts), counts[counts > 1] - 1)
+    signatures, holders = signatures[firsts], holders[firsts]
+    addressed = blocks.address(signatures // (2**bits // n_tasks + 1), signatures, counts, holders)
     yield dict(zip(addressed.schema.names, addressed.columns))
 
-    repeated = distinct[counts > 1]
-    further = to_lists(np.delete(holders, firsts), counts[counts > 1] - 1)
+    repeated = signatures[counts > 1]
     yield {"destination": blocks.scatter(repeated ^ keys[0], n_tasks), "signature": repeated, "holders": further}
 
 
-def _stable_order(values: np.ndarray) -> np.ndarray:
-    """Two runs of NumPy's vectorised sort are much faster than one of its stable sort."""
-    order = np.argsort(values)
-    runs = run_bounds(values[order])
-    return np.sort(np.repeat(runs[:-1], np.diff(runs)) << 32 | order) & 0xFFFFFFFF
+def _postings(keys: np.ndarray, sets: list[np.ndarray], bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """All signatures in rising order with their holders, which keep their order among equal signatures.
+
+    Two runs of NumPy's vectorised sort are much faster than one of its stable sort.
+    """
+    signatures = (np.concatenate(sets) >> 64 - bits).view(np.int64)
+    order = np.argsort(signatures)
+    signatures = signatures[order]
+    order[1:] |= np.cumsum(signatures[1:] != signatures[:-1]) << 32
+    order.sort()
+    order &= 0xFFFFFFFF
+    return signatures, np.repeat(keys, list(map(len, sets)))[order]
 
 
 def _shared_signatures(signatures: np.ndarray, counts: np.ndarray, holders: np.ndarray) -> dict:
-    order = np.argsort(signatures)
+    order, is_shared = np.argsort(signatures), counts > 1
+    twins = np.flatnonzero(np.diff(signatures[order]) == 0)
+    is_shared[order[twins]] = is_shared[order[twins + 1]] = True
+    order = order[is_shared[order]]
     signatures, counts, holders = signatures[order], counts[order], holders[order]
     runs = run_bounds(signatures)
-    frequencies, lengths = segment_sums(counts, runs), np.diff(runs)
-    shared = frequencies > 1
     return {
-        "signature": signatures[runs[:-1]][shared],
-        "holders": to_lists(holders[np.repeat(shared, lengths)], lengths[shared]),
-        "frequency": frequencies[shared],
-        "anchor": np.minimum.reduceat(holders, runs[:-1])[shared],
+        "signature": signatures[runs[:-1]],
+        "holders": to_lists(holders, np.diff(runs)),
+        "frequency": segment_sums(counts, runs),
+        "anchor": np.minimum.reduceat(holders, runs[:-1]),
     }
 
 
