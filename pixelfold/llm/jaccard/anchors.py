@@ -70,7 +70,11 @@ def documents(index: DataFrame) -> DataFrame:
 
 
 def first_regions(index: DataFrame, representatives: DataFrame, percent: int) -> DataFrame:
-    """``region``, ``owner``, ``n_shingles`` and ``typicality``: the mean log frequency of the document's shingles."""
+    """``region``, ``owner``, ``n_shingles``, ``typicality`` and ``most_shared``.
+
+    ``typicality`` is the mean log frequency of the document's shingles. ``most_shared`` counts them from the first of
+    this anchor on, which bounds its overlap with any partner for which this region is responsible.
+    """
     shared = index.where(F.col("anchor").isNotNull())
     further = index.where(F.col("signature").isNotNull() & F.col("anchor").isNull()).select("signature", "holders")
     incomplete = shared.where(F.size("holders") < F.col("frequency")).select("signature", "frequency", "anchor")
@@ -89,7 +93,8 @@ def first_regions(index: DataFrame, representatives: DataFrame, percent: int) ->
         (log_frequencies / F.col("n_shingles")).alias("typicality"),
         F.sum("count").over(own.rowsBetween(Window.unboundedPreceding, 0)).alias("n_from_here"),
     )
-    return ranked.where(100 * F.col("n_from_here") >= percent * F.col("n_shingles")).drop("n_from_here").distinct()
+    early = ranked.where(100 * F.col("n_from_here") >= percent * F.col("n_shingles"))
+    return early.groupBy("region", "owner", "n_shingles", "typicality").agg(F.max("n_from_here").alias("most_shared"))
 
 
 def _summarize_lot(keys: tuple[int, ...], sets: tuple[np.ndarray, ...], bits: int, n_tasks: int) -> Iterator[dict]:

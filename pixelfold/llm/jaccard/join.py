@@ -43,14 +43,14 @@ def drop_near_duplicates(
 
 
 def _groups(texts: DataFrame, percent: int, width: int, limits: TaskLimits) -> DataFrame:
-    """A stored table of ``owner``, ``n_shingles`` and ``root``. Of equal sets, only the first takes part in the join."""
+    """A stored table of ``owner``, ``n_shingles`` and ``root``. Of equal sets, only the first is joined."""
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and a shingle needs a word")
     with scratch_tables(texts.sparkSession, "jaccard-join") as store:
         index = store(anchors.index_shingles(texts, width))
         documents = anchors.documents(index)
         representatives = store(documents.groupBy("digest", "n_shingles").agg(F.min("owner").alias("owner")))
-        members = _with_company(store(anchors.first_regions(index, representatives, percent)), store)
+        members = _with_company(store(anchors.first_regions(index, representatives, percent)), percent, store)
         sets = store(_shingles_of(members, texts, width))
         roots = smallest_connected(RegionJoin(sets, percent, limits, store).links(members), store)
         rooted = representatives.join(roots.toDF("owner", "root"), "owner", "left")
@@ -58,9 +58,12 @@ def _groups(texts: DataFrame, percent: int, width: int, limits: TaskLimits) -> D
         return materialize(documents.join(root_of_digest, "digest").drop("digest"), "similarity-groups")
 
 
-def _with_company(members: DataFrame, store: Store) -> DataFrame:
-    shared_regions = store(members.groupBy("region").count().where(F.col("count") > 1).select("region"))
-    return store(members.join(shared_regions, "region"))
+def _with_company(members: DataFrame, percent: int, store: Store) -> DataFrame:
+    """The members that are not alone, and that could share enough even with the smallest of their region."""
+    regions = members.groupBy("region").agg(F.count("*").alias("n_members"), F.min("n_shingles").alias("smallest"))
+    could_link = (100 + percent) * F.col("most_shared") >= percent * (F.col("n_shingles") + F.col("smallest"))
+    kept = members.join(store(regions.where("n_members > 1")), "region").where(could_link)
+    return store(kept.select("region", "owner", "n_shingles", "typicality"))
 
 
 def _shingles_of(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
