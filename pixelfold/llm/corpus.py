@@ -47,6 +47,7 @@ def text_udf(kernel: Callable[..., dict], fields: str) -> Callable[..., Column]:
         for run in slices(columns[0]):
             values = kernel(*(column[run] for column in columns))
             results.append(pa.RecordBatch.from_pydict(values, schema).to_struct_array())
+        runtime.release_memory()
         return pa.concat_arrays(results)
 
     return runtime.batch_udf(apply, fields, evaluate_once=True)

@@ -22,11 +22,13 @@ from pixelfold import runtime
 from pixelfold.batches import arrow_schema, to_batches
 from pixelfold.llm import corpus
 from pixelfold.llm.text import slices
-from pixelfold.llm.tokenization import ID_TYPE, Vocabulary, encoder_for
+from pixelfold.llm.tokenization import ID_TYPE, Encoder, Vocabulary
 
 POOL_SIZE = 2048
 # Every task ends with a sequence that is not full. A task is only worth that with this many documents.
 MIN_DOCUMENTS_PER_TASK = 1024
+# Once all cores are busy, tasks grow to this size, so that they meet the words that they remember again.
+DOCUMENTS_PER_TASK = 50_000
 PIECE_FIELDS = (
     "sequence_id bigint, offset bigint, start bigint, length bigint, example_tokens bigint, loss_tokens bigint, "
     "ids binary, loss_mask binary"
@@ -75,11 +77,14 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Lim
 
     # One worker both encodes and packs, a slice at a time, so the ids of a whole batch never exist at once.
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        encoder = Encoder(shared.value)
         for some in (batch[run] for batch in batches for run in slices(batch["text"])):
-            for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder_for(shared.value).encode(some["text"])):
+            for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder.encode(some["text"])):
                 yield {"doc_id": doc_id, "ids": ids, "loss_mask": None}
 
-    texts = docs.select("doc_id", corpus.whole_text()).coalesce(max(1, docs.count() // MIN_DOCUMENTS_PER_TASK))
+    n_docs, cores = docs.count(), docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(1, n_docs // DOCUMENTS_PER_TASK, min(cores, n_docs // MIN_DOCUMENTS_PER_TASK))
+    texts = docs.select("doc_id", corpus.whole_text()).coalesce(n_tasks)
     return runtime.map_batches(texts, lambda batches: to_batches(_place(examples(batches), limits), schema), fields)
 
 

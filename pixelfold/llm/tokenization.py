@@ -6,26 +6,27 @@ of them bear loss.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pixelfold import runtime, storage
 from pixelfold.llm import corpus
-from pixelfold.llm.text import split_words, to_numpy
+from pixelfold.llm.text import Parts, slices, split_words, to_numpy
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_FILE = "word_bpe_49k.json"
-# A worker remembers the ids of at most about this many words, none of them longer than the second bound.
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_WORD_CHARS = 32
+# A task remembers words and their ids until they take this much memory. Frequent words come early, and so are in it.
+REMEMBERED_BYTES = 32 * 2**20
+N_SLOTS = 2**22
 WORDS_PER_CALL = 256
 
 
@@ -77,15 +78,12 @@ def conversation_examples(
 
 def _token_ids(vocabulary: Vocabulary) -> Column:
     shared = runtime.broadcast(vocabulary)
-    encode = corpus.text_udf(lambda texts: {"ids": encoder_for(shared.value).encode(texts)}, "ids binary")
-    return encode(corpus.whole_text())["ids"]
 
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value)
+        return (pa.array(encoder.encode(texts[run]), pa.binary()) for texts in batches for run in slices(texts))
 
-@functools.lru_cache(maxsize=1)
-def encoder_for(vocabulary: Vocabulary) -> Encoder:
-    """The encoder that all tasks of a worker share."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(vocabulary)
+    return runtime.batch_udf(encode, "binary", evaluate_once=True)(corpus.whole_text())
 
 
 class Encoder:
@@ -99,19 +97,23 @@ class Encoder:
     _SEPARATOR = "\x01"
 
     def __init__(self, vocabulary: Vocabulary):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
         self._separator, probe, *probe_words = self._each([self._SEPARATOR, self._PROBE, *self._PROBE.split()])
         self.is_word_wise = probe == b"".join(probe_words)
-        self._remembered: dict[str, bytes] = {}
+        # A word's hash leads to a slot with its place among the remembered words. Place 0 is no word.
+        self._slots = np.zeros(N_SLOTS, np.int32)
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self.is_word_wise:
             return [ids + self._end for ids in self._each(texts.to_pylist())]
         words = split_words(texts)
-        ids = pa.array(self._of_words(to_numpy(words.distinct).tolist()), pa.large_binary()).take(words.codes)
+        ids = self._of_words(words)
         _, offsets, content = ids.buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.bounds].tolist()
         return [content[start:stop].to_pybytes() + self._end for start, stop in itertools.pairwise(bounds)]
@@ -120,19 +122,23 @@ class Encoder:
         encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
-    def _of_words(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        # Frequent words come early, so the latest are the ones to forget.
-        for _ in range(min(len(self._remembered), len(self._remembered) + len(missing) - REMEMBERED_WORDS)):
-            self._remembered.popitem()
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[start : start + WORDS_PER_CALL]
-            for place, ids in zip(places, self._in_one_call([words[place] for place in places])):
-                found[place] = ids
-                if len(words[place]) <= REMEMBERED_WORD_CHARS:
-                    self._remembered[words[place]] = ids
-        return found
+    def _of_words(self, words: Parts) -> pa.Array:
+        distinct, slots = words.distinct.cast(pa.large_string()), words.hashes() % N_SLOTS
+        places = self._slots[slots]
+        is_known = to_numpy(pc.equal(self._words.take(places), distinct))
+        missing = np.flatnonzero(~is_known)
+        new_words = distinct.take(missing)
+        calls = (to_numpy(new_words.slice(start, WORDS_PER_CALL)) for start in range(0, len(missing), WORDS_PER_CALL))
+        new_ids = pa.array([ids for some in calls for ids in self._in_one_call(some.tolist())], pa.large_binary())
+        all_ids = pa.concat_arrays([self._ids.take(places[is_known]), new_ids])
+        if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
+            vacant = np.flatnonzero(places[missing] == 0)
+            self._slots[slots[missing[vacant]]] = len(self._words) + np.arange(len(vacant))
+            self._words = pa.concat_arrays([self._words, new_words.take(vacant)])
+            self._ids = pa.concat_arrays([self._ids, new_ids.take(vacant)])
+            runtime.release_memory()
+        ranks = np.where(is_known, np.cumsum(is_known), np.count_nonzero(is_known) + np.cumsum(~is_known)) - 1
+        return all_ids.take(ranks[words.codes])
 
     def _in_one_call(self, words: list[str]) -> list[bytes]:
         """A call costs more than a word, so words are encoded together with a rare character between them."""

@@ -45,7 +45,8 @@ def test_query_places_every_id_once_with_little_padding(spark, data_dir, texts,
 
 @pytest.mark.parametrize(("name", "is_word_wise"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_encoder_gives_the_ids_of_whole_texts(spark, monkeypatch, name, is_word_wise):
-    monkeypatch.setattr(tokenization, "REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(tokenization, "REMEMBERED_BYTES", 100)
+    monkeypatch.setattr(tokenization, "N_SLOTS", 8)
     vocabulary = Vocabulary.load(spark, os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder, tokenizer = Encoder(vocabulary), Tokenizer.from_str(vocabulary.definition)
     assert encoder.is_word_wise == is_word_wise
