@@ -1,4 +1,4 @@
-"""Groups of copies and near copies."""
+"""Copies and near copies, as groups or as pairs."""
 
 from __future__ import annotations
 
@@ -42,22 +42,48 @@ def drop_near_duplicates(
     return corpus.without(keyed, groups.where("owner != root").select("owner"), key)
 
 
+def similar_pairs(
+    docs: DataFrame, percent: int = MIN_PERCENT, width: int = SHINGLE_WORDS, limits: TaskLimits = TaskLimits()
+) -> DataFrame:
+    """The links behind :func:`similarity_groups`: ``doc_id``, the earlier ``partner_id``, and their ``similarity``.
+
+    Of documents with equal sets, the first has all their links and the others one pair with it. Near copies that all
+    differ still have a pair for any two, so use the groups where they are enough.
+    """
+    keyed, key = corpus.with_row_keys(docs.select("doc_id", "text"))
+    texts, ids = keyed.select(F.col(key).alias("owner"), corpus.whole_text()), keyed.select(key, "doc_id")
+    with scratch_tables(docs.sparkSession, "jaccard-join") as store:
+        documents, representatives, links = _join(texts, percent, width, limits, store, every_link=True)
+        copies = documents.join(representatives.selectExpr("digest", "owner AS partner"), "digest")
+        pairs = links.distinct().union(copies.where("owner != partner").select("owner", "partner", F.lit(1.0)))
+        named = pairs.join(ids.toDF("owner", "doc_id"), "owner").join(ids.toDF("partner", "partner_id"), "partner")
+        return materialize(named.select("doc_id", "partner_id", "similarity"), "similar-pairs")
+
+
 def _groups(texts: DataFrame, percent: int, width: int, limits: TaskLimits) -> DataFrame:
-    """A stored table of ``owner``, ``n_shingles`` and ``root``. Of equal sets, only the first is joined."""
-    if not 0 < percent <= 100 or width < 1:
-        raise ValueError("percent must be from 1 to 100, and a shingle needs a word")
+    """A stored table of ``owner``, ``n_shingles`` and ``root``."""
     with scratch_tables(texts.sparkSession, "jaccard-join") as store:
-        index = store(anchors.index_shingles(texts, width))
-        documents = anchors.documents(index)
-        representatives = store(documents.groupBy("digest", "n_shingles").agg(F.min("owner").alias("owner")))
-        members = _with_company(store(anchors.first_regions(index, representatives, percent)), percent, store)
-        sets = store(_shingles_of(members, texts, width))
-        roots = smallest_connected(RegionJoin(sets, percent, limits, store).links(members), store)
+        documents, representatives, links = _join(texts, percent, width, limits, store, every_link=False)
+        roots = smallest_connected(links.select("owner", "partner"), store)
         rooted = representatives.join(roots.toDF("owner", "root"), "owner", "left")
         root_of_digest = store(rooted.select("digest", F.coalesce("root", "owner").alias("root")))
         return materialize(documents.join(root_of_digest, "digest").drop("digest"), "similarity-groups")
 
 
+def _join(
+    texts: DataFrame, percent: int, width: int, limits: TaskLimits, store: Store, every_link: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents with the digests of their sets, the first document of each set, and the links between those."""
+    if not 0 < percent <= 100 or width < 1:
+        raise ValueError("percent must be from 1 to 100, and a shingle needs a word")
+    index = store(anchors.index_shingles(texts, width))
+    documents = anchors.documents(index)
+    representatives = store(documents.groupBy("digest", "n_shingles").agg(F.min("owner").alias("owner")))
+    members = _with_company(store(anchors.first_regions(index, representatives, percent)), percent, store)
+    sets = store(_shingles_of(members, texts, width))
+    return documents, representatives, RegionJoin(sets, percent, limits, store, every_link).links(members)
+
+
 def _with_company(members: DataFrame, percent: int, store: Store) -> DataFrame:
     """The members that are not alone, and that could share enough even with the smallest of their region."""
     regions = members.groupBy("region").agg(F.count("*").alias("n_members"), F.min("n_shingles").alias("smallest"))

@@ -6,7 +6,7 @@ already known. A region in which all labels are equal needs no more work, which
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -69,7 +69,18 @@ def merge_labels(labels: np.ndarray, linked: np.ndarray) -> None:
 
 def connect(space: ShingleSpace, labels: np.ndarray) -> np.ndarray:
     """New labels, equal for all members that a chain of links or equal labels connects. Early members pivot first."""
-    labels, pending = labels.copy(), [np.arange(len(labels))]
+    labels = labels.copy()
+    for _, linked, _ in find_links(space, labels):
+        merge_labels(labels, linked)
+    return labels
+
+
+def find_links(space: ShingleSpace, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each pivot with the members that it links to, itself included, and their distances.
+
+    Every link between different labels is found, some more than once. The caller may merge labels meanwhile.
+    """
+    pending = [np.arange(len(labels))]
     while pending:
         members = pending.pop()
         values, sizes = np.unique(labels[members], return_counts=True)
@@ -79,12 +90,11 @@ def connect(space: ShingleSpace, labels: np.ndarray) -> np.ndarray:
         outside = labels[members] != values[sizes.argmax()] if sizes.max() > 1 else np.ones(len(members), bool)
         pivots = np.flatnonzero(outside)[:N_PIVOTS]
         distances, links = space.compare(members[pivots], members)
-        for linked in links:
-            merge_labels(labels, members[linked])
+        for pivot, own_distances, linked in zip(members[pivots], distances, links):
+            yield pivot, members[linked], own_distances[linked]
         # The pivots have now met every member, so they leave.
         rest = np.delete(members, pivots)
         if len(rest) > 1:
             cells = space.cells(distances[:, pivots], np.delete(distances, pivots, axis=1))
             saves_work = (cells.sum(axis=1) ** 2).sum() < len(rest) ** 2
             pending += [rest[cell] for cell in cells] if saves_work else [rest]
-    return labels

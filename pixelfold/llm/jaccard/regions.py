@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold import runtime
-from pixelfold.llm.jaccard.metric import N_PIVOTS, ShingleSpace, connect, merge_labels
+from pixelfold.llm.jaccard.metric import N_PIVOTS, ShingleSpace, connect, find_links, merge_labels
 from pixelfold.sources.tables import Store
 
 # A cell with more than this share of its region's members is not split again.
 MAX_CELL_SHARE = 0.8
 
 _MEMBER_COLUMNS = "region", "owner", "n_shingles", "typicality", "label"
-_LINK_FIELDS = "owner bigint, partner bigint"
+_LINK_FIELDS = "owner bigint, partner bigint, similarity double"
 _SPLIT_FIELDS = (
     f"{_LINK_FIELDS}, region bigint, cell int, n_shingles bigint, typicality double, label bigint, n_before bigint"
 )
@@ -45,15 +45,19 @@ class TaskLimits:
 
 @dataclass(frozen=True)
 class RegionJoin:
-    """``sets`` is a stored table of ``owner`` and ``shingles``."""
+    """``sets`` is a stored table of ``owner`` and ``shingles``. With ``every_link``, labels are never merged."""
 
     sets: DataFrame
     percent: int
     limits: TaskLimits
     store: Store
+    every_link: bool = False
 
     def links(self, members: DataFrame) -> DataFrame:
-        """Pairs of ``owner`` and ``partner`` that connect what the links within regions connect, and nothing else."""
+        """Pairs of ``owner`` and ``partner`` that connect what the links within regions connect, and nothing else.
+
+        With ``every_link`` they are those links themselves, possibly repeated, and have their ``similarity``.
+        """
         members = members.withColumns({"label": F.col("owner"), "n_before": F.lit(None).cast("long")})
         leaves, links = [], []
         while (large := self.store(self._large_regions(members))).count():
@@ -65,12 +69,13 @@ class RegionJoin:
             if False not in kinds:
                 break
             split = self.store(self._split(unsettled.where("NOT inseparable")))
-            links.append(split.where(F.col("partner").isNotNull()).select("owner", "partner"))
+            links.append(split.where(F.col("partner").isNotNull()).select("owner", "partner", "similarity"))
             members = split.where(F.col("cell").isNotNull()).withColumn("region", F.xxhash64("region", "cell"))
         else:
             leaves.append(members)
         small = functools.reduce(DataFrame.union, (leaf.select(*_MEMBER_COLUMNS) for leaf in leaves))
-        links.append(self._by_group(small, ["region"], functools.partial(_join_leaf, self.percent), _LINK_FIELDS))
+        join_leaf = functools.partial(_list_links if self.every_link else _connect_leaf, self.percent)
+        links.append(self._by_group(small, ["region"], join_leaf, _LINK_FIELDS))
         return functools.reduce(DataFrame.union, links)
 
     def _large_regions(self, members: DataFrame) -> DataFrame:
@@ -91,7 +96,8 @@ class RegionJoin:
         every_lane = F.explode(F.sequence(F.lit(0), F.col("pivot.n_lanes") - 1)).alias("lane")
         dealt = members.select("*", F.pmod(draw, "n_lanes").alias("lane"), F.lit(False).alias("is_pivot"))
         lanes = dealt.union(pivots.select("pivot.*", every_lane, F.lit(True)))
-        return self._by_group(lanes, ["region", "lane"], functools.partial(_split_lane, self.percent), _SPLIT_FIELDS)
+        split_lane = functools.partial(_split_lane, self.percent, not self.every_link)
+        return self._by_group(lanes, ["region", "lane"], split_lane, _SPLIT_FIELDS)
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """The exact way for a region that pivots cannot cut, because its members are all about equally far apart.
@@ -129,7 +135,15 @@ def _space(rows: list[dict], percent: int) -> ShingleSpace:
     return ShingleSpace([np.frombuffer(row["shingles"], np.uint64) for row in rows], percent)
 
 
-def _join_leaf(percent: int, rows: list[dict]) -> Iterator[dict]:
+def _list_links(percent: int, rows: list[dict]) -> Iterator[dict]:
+    owners = np.array([row["owner"] for row in rows])
+    for pivot, linked, distances in find_links(_space(rows, percent), owners):
+        for member, distance in zip(linked[linked != pivot], distances[linked != pivot]):
+            partner, owner = sorted(owners[[pivot, member]])
+            yield {"owner": owner, "partner": partner, "similarity": 1 - distance}
+
+
+def _connect_leaf(percent: int, rows: list[dict]) -> Iterator[dict]:
     before = np.array([row["label"] for row in rows])
     if before.min() < before.max():
         after = connect(_space(rows, percent), before)
@@ -138,19 +152,19 @@ def _join_leaf(percent: int, rows: list[dict]) -> Iterator[dict]:
                 yield {"owner": old, "partner": new}
 
 
-def _split_lane(percent: int, rows: list[dict]) -> Iterator[dict]:
-    """The lane's links to the pivots, and a row for each cell of each member. A linked member takes a pivot's label."""
+def _split_lane(percent: int, merge: bool, rows: list[dict]) -> Iterator[dict]:
+    """A row for each cell of each member. To ``merge``, links to pivots are reported and pass on the pivot's label."""
     space, is_pivot = _space(rows, percent), np.array([row["is_pivot"] for row in rows])
     pivots, members = np.flatnonzero(is_pivot), np.flatnonzero(~is_pivot)
     distances, links = space.compare(pivots, np.arange(len(rows)))
     labels = np.array([rows[pivot]["label"] for pivot in pivots])
-    for linked in links[:, pivots]:
-        merge_labels(labels, linked)
-    for pivot, label in zip(pivots, labels):
-        yield {"owner": rows[pivot]["owner"], "partner": label}
+    if merge:
+        for linked in links[:, pivots]:
+            merge_labels(labels, linked)
+        yield from ({"owner": rows[pivot]["owner"], "partner": label} for pivot, label in zip(pivots, labels))
     cells = space.cells(distances[:, pivots], distances[:, members])
     for member, in_cell in zip(members, cells.T):
-        row, partners = rows[member], set(labels[links[:, member]].tolist())
+        row, partners = rows[member], set(labels[links[:, member] & merge].tolist())
         yield from ({"owner": row["owner"], "partner": partner} for partner in partners)
         moved = row | {"label": min(partners, default=row["label"]), "n_before": row["n_members"], "shingles": None}
         yield from (moved | {"cell": cell} for cell in np.flatnonzero(in_cell).tolist())

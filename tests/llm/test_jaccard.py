@@ -6,7 +6,7 @@ import pytest
 
 from pixelfold.llm import queries
 from pixelfold.llm.jaccard.components import smallest_connected
-from pixelfold.llm.jaccard.join import drop_near_duplicates, similarity_groups
+from pixelfold.llm.jaccard.join import drop_near_duplicates, similar_pairs, similarity_groups
 from pixelfold.llm.jaccard.metric import ShingleSpace, connect
 from pixelfold.llm.jaccard.regions import RegionJoin, TaskLimits
 from pixelfold.sources.tables import scratch_tables
@@ -82,7 +82,7 @@ def test_a_region_too_large_for_a_task_is_split_and_tiled_exactly(spark):
     with scratch_tables(spark, "test") as store:
         rows = store(spark.createDataFrame(rows, fields).coalesce(1))
         join = RegionJoin(rows.select("owner", "shingles"), 75, TaskLimits(documents=20), store)
-        assert roots_of(sets, join.links(rows.drop("shingles")).collect()) == compare_all(sets)
+        assert roots_of(sets, join.links(rows.drop("shingles")).drop("similarity").collect()) == compare_all(sets)
 
 
 def test_components_of_a_long_path_and_a_star(spark):
@@ -107,6 +107,17 @@ def test_threshold_chains_short_texts_and_boilerplate(spark):
     assert [found[number].component_id for number in range(11)] == [0, 0, 0, 3, 4, 5, 5, 7, 8, 9, 10]
 
 
+def test_pairs_are_every_link_between_different_texts_and_one_for_each_copy(spark):
+    words = random_words(3, 200)
+    texts = [" ".join(words[start : start + 40]) for start in range(30)]
+    sets = list(map(shingles, texts))
+    pairs = {(b, a): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(range(30), 2)}
+    expected = {pair: similarity for pair, similarity in pairs.items() if similarity >= 0.75} | {(30, 4): 1, (31, 4): 1}
+    docs = documents(spark, [*texts, texts[4], texts[4], None])
+    found = similar_pairs(docs, limits=TaskLimits(documents=8)).collect()
+    assert {row[:2]: row.similarity for row in found} == pytest.approx(expected) and len(found) == len(expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = [(4, "a b"), (4, "c"), (5, None), (6, None), (None, "d")]
     docs = table(spark, [(None, "a b"), (9, "A b"), (4, "a b"), *kept])
