@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.sources.tables import Store
@@ -14,20 +14,20 @@ def smallest_connected(links: DataFrame, store: Store) -> DataFrame:
     In each pass every node hooks onto its smallest neighbour, and all links move up to the nodes that their ends are
     hooked onto. That roughly halves every path, until only stars are left.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower")).where("node > lower")
-    edges = store(edges.distinct())
-    while True:
-        hooks = store(edges.groupBy("node").agg(F.min("lower").alias("root")))
-        hooked = edges.join(hooks, "node").join(hooks.toDF("lower", "lower_root"), "lower", "left")
-        is_hook = F.col("lower") == F.col("root")
-        moved_ends = F.when(is_hook, F.col("node")).otherwise(F.col("root")), F.coalesce("lower_root", "lower")
-        moved = hooked.select(
-            F.greatest(*moved_ends).alias("node"),
-            F.least(*moved_ends).alias("lower"),
-            (~is_hook | F.col("lower_root").isNotNull()).alias("has_moved"),
-        )
-        moved = store(moved.groupBy("node", "lower").agg(F.max("has_moved").alias("has_moved")))
-        edges = moved.where("node > lower").drop("has_moved")
-        if not moved.where("has_moved AND node > lower").count():
-            return hooks
+    edges = store(_downwards(links, *links.columns))
+    while not _are_stars(edges):
+        hooks = store(edges.groupBy("node").agg(F.min("lower").alias("hook")))
+        hooked = edges.join(hooks, "node").join(hooks.toDF("lower", "lower_hook"), "lower", "left")
+        upper_end = F.when(F.col("lower") == F.col("hook"), F.col("node")).otherwise(F.col("hook"))
+        edges = store(_downwards(hooked, upper_end, F.coalesce("lower_hook", "lower")).distinct())
+    return edges.distinct().toDF("node", "root")
+
+
+def _downwards(links: DataFrame, *ends: Column | str) -> DataFrame:
+    return links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower")).where("node > lower")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node leads to one place only, if the lower end of a link counts as leading to itself."""
+    leads = edges.select(F.explode(F.array("node", "lower")).alias("end"), "lower")
+    return not leads.groupBy("end").agg((F.min("lower") < F.max("lower")).alias("forks")).where("forks").count()
