@@ -24,24 +24,59 @@ from pixelfold.llm import corpus
 from pixelfold.llm.spans import Span, replace_spans
 
 # The order in which kinds are reported.
-KINDS = ("email", "ip", "card", "phone", "ipv6", "url_login", "local_phone", "iban", "ssn", "account", "street")
+KINDS = tuple(
+    "email ip card phone ipv6 url_login local_phone iban ssn account street international_email spelled_email".split()
+)
 SPANS_FIELD = "spans array<struct<kind: string, start: bigint, end: bigint>>"
 
 # Anchors. Each is also found in capitals and with a capital first letter.
-SCHEMES = ("http://", "https://", "ftp://", "ssh://", "imap://", "smtp://", "mysql://", "postgres://", "postgresql://")
+SCHEMES = tuple("amqp ftp http https imap ldap mongodb mongodb+srv mysql postgres postgresql redis smtp ssh".split())
+SPELLED_AT_SIGNS = ("[at]", "(at)", "{at}")
 PHONE_CUES = ("tel:", "tel.", "phone", "telephone", "telefon", "mobile", "fax")
 ACCOUNT_CUES = ("account", "acct", "konto", "compte", "cuenta", "passport", "customer id")
 SSN_CUES = ("ssn", "social security")
 STREET_CUES = (" street", " avenue", " road", " boulevard", " lane", " drive")
 
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# Latin, Greek and Cyrillic letters beyond ASCII. In scripts without spaces, nothing shows where an address begins.
+_FURTHER_LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x530))))
 _LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
+_INTERNATIONAL_LOCAL_PART = _LOCAL_PART | frozenset(_FURTHER_LETTERS)
 _HEX_AND_COLON = frozenset(string.hexdigits + ":")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_INTERNATIONAL_DOMAIN = re.compile(rf"[A-Za-z0-9{_FURTHER_LETTERS}-]+(?:\.[A-Za-z0-9{_FURTHER_LETTERS}-]+)+")
+_SPELLED_DOMAIN = re.compile(r" ?(?:[A-Za-z0-9-]+(?:\.| ?[\[({](?i:dot)[\])}] ?))+[A-Za-z]{2,}")
+_IBANS = {
+    country: re.compile(rf"(?<!\w)[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}(?!\w)")
+    for length, countries in IBAN_COUNTRIES.items()
+    for country in countries.split()
+}
 _DIGITS_AND_QUAD = re.compile(r"[0-9]+((?:\.[0-9]+){3})?")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _DIALLED_DIGITS = re.compile(r"[0-9][ ().0-9-]+[0-9]")
 _IPV6 = re.compile(r"(?<![\w:])[0-9A-Fa-f:]{6,39}(?![\w:])")
-_LOGIN = re.compile(r"([^\s/@]{1,256})@")
+_LOGIN = re.compile(r"(?!@)([^\s/@:?#]{0,256}(?::[^\s/@]{0,256})?)@")
 _HOUSE_AND_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z][\w'.-]*){1,3}$")
 _AFTER_CUE = r"(?i:\s?(?:number|nummer|no\.?|nr\.?|id))?[\s:=#]{0,4}"
 
@@ -112,6 +147,18 @@ def _email(text: str, start: int, end: int, limit: int) -> Reading | None:
     return Reading(first, domain.end(), True) if domain and first < start else None
 
 
+def _international_email(text: str, start: int, end: int, limit: int) -> Reading | None:
+    first, domain = _expand_left(text, start, limit, _INTERNATIONAL_LOCAL_PART), _INTERNATIONAL_DOMAIN.match(text, end)
+    return Reading(first, domain.end(), not text[first : domain.end()].isascii()) if domain and first < start else None
+
+
+def _spelled_email(text: str, start: int, end: int, limit: int) -> Reading | None:
+    """An address that is written to escape harvesters, as in "ann [at] example [dot] org"."""
+    local_end = start - text.endswith(" ", limit, start)
+    first, domain = _expand_left(text, local_end, limit, _INTERNATIONAL_LOCAL_PART), _SPELLED_DOMAIN.match(text, end)
+    return Reading(first, domain.end(), True) if domain and first < local_end else None
+
+
 def _ip(text: str, start: int, _end: int, _limit: int) -> Reading:
     match = _DIGITS_AND_QUAD.match(text, start)
     parts = (part.lstrip("0") or "0" for part in match[0].split("."))
@@ -146,6 +193,13 @@ def _url_login(text: str, _start: int, end: int, _limit: int) -> Reading | None:
     return match and Reading(*match.span(1), True)
 
 
+def _iban(text: str, start: int, _end: int, limit: int) -> Reading | None:
+    """The two letters before the check digits name the country, and that fixes where the number ends."""
+    pattern = _IBANS.get(text[max(limit, start - 2) : start])
+    match = pattern and pattern.match(text, start - 2)
+    return match and Reading(*match.span(), _is_iban(match[0]))
+
+
 def _street(text: str, start: int, end: int, limit: int) -> Reading | None:
     match = _HOUSE_AND_NAME.search(text, max(limit, start - 80), start)
     return Reading(match.start(), end, True) if match and not text[end : end + 1].isalnum() else None
@@ -164,7 +218,7 @@ def _cued(pattern: str, is_valid: Callable[[str], bool]) -> Parser:
 
 def _is_iban(value: str) -> bool:
     compact = value.replace(" ", "")
-    return len(compact) >= 15 and int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97 == 1
+    return int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97 == 1
 
 
 def _is_ssn(value: str) -> bool:
@@ -180,12 +234,14 @@ def _anchors() -> ahocorasick.Automaton:
         "card": (string.digits, _card),
         "phone": ("+", _phone),
         "ipv6": (":", _ipv6),
-        "url_login": (SCHEMES, _url_login),
+        "url_login": ([f"{scheme}://" for scheme in SCHEMES], _url_login),
         "local_phone": (PHONE_CUES, _cued(r"\(?[0-9][ ()./0-9-]{5,20}[0-9]", lambda v: 7 <= len(_digits(v)) <= 15)),
-        "iban": (("iban",), _cued(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _is_iban)),
+        "iban": (string.digits, _iban),
         "ssn": (SSN_CUES, _cued(r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", _is_ssn)),
         "account": (ACCOUNT_CUES, _cued(r"[A-Z]{0,3}[0-9][0-9-]{4,22}[0-9]", lambda v: len(_digits(v)) >= 6)),
         "street": (STREET_CUES, _street),
+        "international_email": ("@", _international_email),
+        "spelled_email": (SPELLED_AT_SIGNS, _spelled_email),
     }
     parsers = defaultdict(list)
     for kind, (anchors, parser) in grammar.items():

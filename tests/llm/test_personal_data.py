@@ -56,6 +56,15 @@ def test_query_matches_whole_text_patterns(spark, data_dir, texts):
     [
         ("IBAN: DE89 3704 0044 0532 0130 00.", [("iban", "DE89 3704 0044 0532 0130 00")]),
         ("IBAN: DE88 3704 0044 0532 0130 00.", []),
+        ("IBAN: BE68 5390 0754 7034 BIC: MADEUPXX", [("iban", "BE68 5390 0754 7034")]),
+        ("GB82WEST12345698765432, not XGB82WEST12345698765432", [("iban", "GB82WEST12345698765432")]),
+        ("to josé@example.org.", [("international_email", "josé@example.org")]),
+        ("müller@example.org", [("email", "ller@example.org"), ("international_email", "müller@example.org")]),
+        ("请联系ann@example.org获取", [("email", "ann@example.org")]),
+        ("ask ann.lee [at] example [DOT] org.", [("spelled_email", "ann.lee [at] example [DOT] org")]),
+        ("ann(AT)example.org, or meet (at) 10.30", [("spelled_email", "ann(AT)example.org")]),
+        ("redis://:p#w@localhost", [("url_login", ":p#w")]),
+        ("https://localhost?to=ann@example.org", [("email", "ann@example.org")]),
         ("my SSN is private, ssn 123-45-6789", [("ssn", "123-45-6789")]),
         ("ssn 000-45-6789", []),
         ("Account no. 12345678, not discountaccount 87654321", [("account", "12345678")]),
@@ -69,7 +78,7 @@ def test_schemes_and_cues(text, expected):
     assert [(span.kind, text[span.start : span.end]) for span in find_spans(text)] == expected
 
 
-@pytest.mark.parametrize("unit", ["9", "a", "@", "a@", "+1", ":", "http://", "iban "])
+@pytest.mark.parametrize("unit", ["9", "a", "@", "a@", "+1", ":", "http://", "iban ", "DE00 ", "é@", "a [at] "])
 def test_long_runs_take_linear_time(unit):
     assert find_spans(unit * 100_000 + "@") == []
 
