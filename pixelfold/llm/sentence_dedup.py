@@ -1,12 +1,14 @@
 """Remove passages that occurred earlier in the corpus, by sliding spans of sentences.
 
-Every sentence starts a span. Spans are hashed and joined over the whole corpus. The first occurrence of a span, by
-``doc_id`` and then by place, stays; every sentence that a later occurrence covers goes. Only fingerprints are
-shuffled, and of the texts only those that lose something.
+Every sentence starts a span and ends one, so that spans cover a repeated run of sentences to both its ends. Spans are
+hashed and joined over the whole corpus. The first occurrence of a span, by ``doc_id`` and then by place, stays; every
+sentence that a later occurrence covers goes. Only fingerprints are shuffled, and of the texts only those that lose
+something.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,11 +22,17 @@ from pyspark.sql import functions as F
 from pixelfold import runtime
 from pixelfold.batches import arrow_schema
 from pixelfold.llm import corpus
-from pixelfold.llm.text import bounds_of, keyed_slices
+from pixelfold.llm.text import bounds_of, keyed_slices, run_bounds
 from pixelfold.sources.tables import materialize, scratch_tables
 
+# A sentence of more words, as in a transcript without punctuation, is taken as several.
+RUN_ON_WORDS = 40
+# It is cut after each word whose hash none of this many words on either side undercuts: every seventh on average.
+CUT_NEIGHBOURS = 3
+
 # A sentence ends at a line break, or at closing punctuation before white space. It owns the white space after it.
 _SENTENCE_END = re.compile(r"[.!?\n。！？](?:(?<=[\n。！？])|[\"')\]”’»]{0,3}\s)\s*")
+_WORD_AND_SPACE = re.compile(r"\s*\S+\s*")
 _SPAN_FIELDS = "owner bigint, first int, stop int, fingerprint bigint, n_words int, seen_in_text boolean"
 
 
@@ -44,6 +52,24 @@ class SpanRule:
         if min(self.sentences, self.min_words, self.enough_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
+    def spans(self, words_before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of each span, once and in rising order, from the number of words before each sentence bound."""
+        n_sentences = len(words_before) - 1
+        places = np.arange(n_sentences)
+        stops = self._stops(words_before)
+        firsts = n_sentences - self._stops(words_before[-1] - words_before[::-1])[::-1]
+        firsts, stops = np.r_[places, firsts], np.r_[stops, places + 1]
+        numbered = (firsts * len(words_before) + stops)[(firsts >= 0) & (stops <= n_sentences)]
+        numbered.sort()
+        return np.divmod(numbered[run_bounds(numbered)[:-1]], len(words_before))
+
+    def _stops(self, words_before: np.ndarray) -> np.ndarray:
+        def after_words(n_words: int) -> np.ndarray:
+            return np.searchsorted(words_before, words_before[:-1] + n_words)
+
+        after_sentences = np.arange(len(words_before) - 1) + self.sentences
+        return np.minimum(np.maximum(after_sentences, after_words(self.min_words)), after_words(self.enough_words))
+
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """All rows and columns with ``text`` cut down, plus ``n_removed_sentences`` and ``n_removed_chars``.
@@ -56,9 +82,11 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     cuts, result = corpus.unused_name(keyed, "cuts"), corpus.unused_name(keyed, "result")
     with scratch_tables(docs.sparkSession, "sentence-spans") as store:
         spans = store(_spans(keyed.select(key, corpus.whole_text()), rule))
+        new_in_text = spans.where("NOT seen_in_text")
         # Once stored, this side lets adaptive execution split a span that very many documents share.
-        origins = store(_origins(spans))
-        repeats = spans.join(origins, ["fingerprint", "n_words"]).where("owner != origin OR seen_in_text")
+        origins = store(_origins(new_in_text))
+        borrowed = new_in_text.join(origins, ["fingerprint", "n_words"]).where("owner != origin")
+        repeats = borrowed.drop("origin").unionByName(spans.where("seen_in_text"))
         by_text = repeats.groupBy(F.col("owner").alias(key)).agg(F.collect_list(F.array("first", "stop")).alias(cuts))
         by_text = materialize(by_text, "repeated-spans")
 
@@ -71,8 +99,24 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 def split_sentences(text: str) -> list[str]:
     """Sentences that, joined, give the text back."""
-    ends = [match.end() for match in _SENTENCE_END.finditer(text)]
-    return [text[start:end] for start, end in zip([0, *ends], [*ends, len(text)]) if start < end]
+    sentences = []
+    for start, end in itertools.pairwise([0, *(match.end() for match in _SENTENCE_END.finditer(text)), len(text)]):
+        sentence = text[start:end]
+        if end - start > 2 * RUN_ON_WORDS and len(sentence.split(maxsplit=RUN_ON_WORDS)) > RUN_ON_WORDS:
+            sentences += _split_run_on(sentence)
+        elif sentence:
+            sentences.append(sentence)
+    return sentences
+
+
+def _split_run_on(sentence: str) -> list[str]:
+    """Cuts depend on nearby words alone, so a passage is cut alike wherever it stands."""
+    words = _WORD_AND_SPACE.findall(sentence)
+    hashes = np.array([xxhash.xxh3_64_intdigest(word.encode()) for word in sentence.lower().split()], np.uint64)
+    n_inner = len(words) - 2 * CUT_NEIGHBOURS
+    nearby = np.array([hashes[offset : offset + n_inner] for offset in range(2 * CUT_NEIGHBOURS + 1)])
+    cuts = np.flatnonzero(nearby[CUT_NEIGHBOURS] == nearby.min(axis=0)) + CUT_NEIGHBOURS + 1
+    return ["".join(words[start:stop]) for start, stop in itertools.pairwise([0, *cuts.tolist(), len(words)])]
 
 
 def _spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
@@ -91,11 +135,9 @@ def _spans_of(keys: np.ndarray, texts: list[str], rule: SpanRule) -> dict[str, n
     digests = b"".join(map(xxhash.xxh3_64_digest, plain))
     words_before = bounds_of(np.array([sentence.count(b" ") + bool(sentence) for sentence in plain], np.int64))
     text_bounds = bounds_of(np.array(list(map(len, sentences))))
-    owners = np.repeat(np.arange(len(texts)), np.diff(text_bounds))
 
-    firsts = np.arange(len(plain))
-    stops = np.maximum(firsts + rule.sentences, np.searchsorted(words_before, words_before[:-1] + rule.min_words))
-    stops = np.minimum(stops, np.searchsorted(words_before, words_before[:-1] + rule.enough_words))
+    firsts, stops = rule.spans(words_before)
+    owners = np.searchsorted(text_bounds, firsts, "right") - 1
     within_text = stops <= text_bounds[owners + 1]
     firsts, stops, owners = firsts[within_text], stops[within_text], owners[within_text]
 

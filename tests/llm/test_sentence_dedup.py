@@ -3,22 +3,24 @@ from hypothesis import strategies as st
 
 from pixelfold.llm import queries
 from pixelfold.llm.sentence_dedup import SpanRule, remove_repeated_spans, split_sentences
-from tests.llm.support import by_id, documents, prose, table, words_of
+from tests.llm.support import by_id, documents, prose, random_words, table, words_of
 
 
 def read_in_order(texts, rule=SpanRule()):
-    """What is left of each text if one reader remembers all spans."""
+    """What is left of each text if one reader remembers all runs of sentences that are long enough to count."""
     seen, left = set(), {}
     for doc_id, text in sorted(texts.items()):
         sentences = split_sentences(text or "")
         plain, covered = [tuple(words_of(sentence.lower())) for sentence in sentences], set()
         for first in range(len(plain)):
+            run, n_words = None, 0
             for stop in range(first + 1, len(plain) + 1):
-                span = tuple(plain[first:stop])
-                n_words = sum(map(len, span))
-                if n_words >= rule.enough_words or (len(span) >= rule.sentences and n_words >= rule.min_words):
-                    covered.update(range(first, stop) if span in seen else ())
-                    seen.add(span)
+                run, n_words = hash((run, plain[stop - 1])), n_words + len(plain[stop - 1])
+                if n_words >= rule.enough_words or (stop - first >= rule.sentences and n_words >= rule.min_words):
+                    covered.update(range(first, stop) if run in seen else ())
+                    seen.add(run)
+                # Any longer run consists of runs that count on their own.
+                if n_words - len(plain[first]) >= 3 * rule.enough_words:
                     break
         left[doc_id] = text and "".join(sentence for place, sentence in enumerate(sentences) if place not in covered)
     return left
@@ -33,6 +35,28 @@ def test_where_sentences_end():
     assert split_sentences('Is 3.5 "big?"  Yes.\n\nMenu\nEnd') == ['Is 3.5 "big?"  ', "Yes.\n\n", "Menu\n", "End"]
 
 
+@given(st.lists(st.sampled_from(["a", "B", "İ", "dd", "é", "\t", "\xa0"]), min_size=60, max_size=120).map(" ".join))
+def test_the_parts_of_a_run_on_sentence_join_to_it(text):
+    assert "".join(split_sentences(text)) == text
+
+
+def test_a_copy_goes_to_its_last_short_sentence(spark):
+    text = f"{prose(1, 4)} Yes. No. Thanks. Bye."
+    rows = by_id(remove_repeated_spans(documents(spark, [text, text, f"{text} {prose(2, 3)}"])))
+    assert [rows[number].text for number in range(3)] == [text, "", prose(2, 3)]
+
+
+def test_passages_are_found_in_texts_without_punctuation(spark):
+    passages = [random_words(seed, 51) for seed in range(30)] + [["again"] * 51]
+    own = [[f"own{number}-{place}" for place in range(20 + number)] for number in range(2 * len(passages))]
+    texts = [" ".join(words[:9] + passage + words[9:]) for words, passage in zip(own, 2 * passages)]
+    rows = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert all(rows[number].text == texts[number] for number in range(30))
+    for number in range(len(passages), len(texts)):
+        left = words_of(rows[number].text)
+        assert set(own[number]) <= set(left) and len(left) <= len(own[number]) + 51 - SpanRule().min_words
+
+
 def test_query_matches_one_reader(spark, data_dir, texts):
     rows = by_id(queries.deduplicated_sentences(spark, data_dir))
     assert {doc_id: row.text for doc_id, row in rows.items()} == read_in_order(texts)
