@@ -26,14 +26,23 @@ PLACEHOLDER_WORDS = ("changeme", "dummy", "example", "placeholder", "redacted",
 SETTINGS_PATHS = ("config", "credentials", "deploy", "env", "prod", "secrets", "settings")
 EXAMPLE_PATHS = ("docs", "example", "examples", "fixtures", "lock", "readme", "test", "tests")
 
+# What lies between the lines of a key block: white space, or the escaped line breaks of a string literal.
+_BREAK = r"(?:\s|\\[rn])"
+_KEY_BLOCK = rf"""
+    -----BEGIN[ ][A-Z ]{{0,20}}PRIVATE[ ]KEY(?:[ ]BLOCK)?-----{_BREAK}*
+    (?:[A-Za-z-]{{1,20}}:[ ][^\r\n\\]{{0,80}}?[^\s\\]{_BREAK}+){{0,4}}  # headers such as "Proc-Type: 4,ENCRYPTED"
+    (
+        [A-Za-z0-9+/=]{{32,}}(?:{_BREAK}+[A-Za-z0-9+/=]{{16,}})*
+        (?:(?:{_BREAK}+[A-Za-z0-9+/=]{{1,15}}){{1,2}}(?={_BREAK}*-----END))?  # short last lines
+    )
+"""
+
 # In order of precedence: a candidate that overlaps an earlier one is not proposed.
 _PATTERNS = {
-    "private_key": re.compile(
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/][A-Za-z0-9+/=\r\n]{30,}[A-Za-z0-9+/=])"
-    ),
+    "private_key": re.compile(_KEY_BLOCK, re.VERBOSE),
     "url_password": re.compile(r"://[^\s/:@]{1,64}:([^\s/@]{4,128})@"),
     "quoted_value": re.compile(r"""[=:][ \t]{0,8}["']([^\s"']{6,})["']"""),
-    "assigned_value": re.compile(r"""[=:](?!//)[ \t]{0,8}([\w$<{/+-][^\s"',;&()\[\]=:]{4,}[\w>}]={0,2})"""),
+    "assigned_value": re.compile(r"""[=:](?!//)[ \t]{0,8}(?!-----)([\w$<{/+-][^\s"',;&()\[\]=:]{4,}[\w>}]={0,2})"""),
     "token": re.compile(r"([A-Za-z0-9_+/-]{16,}(?:\.[A-Za-z0-9_-]{16,})*={0,2})"),
 }
 _PLAIN_WORDS = re.compile(r"[A-Za-z][a-z_/-]*|[A-Z_/-]*")

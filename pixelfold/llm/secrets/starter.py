@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import string
+import textwrap
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -55,7 +56,7 @@ class _Maker:
             return self._any(
                 f"postgres://{self._word()}:{self._password()}@{self._word()}",
                 f"Authorization: Bearer {self._characters(_ALPHANUMERIC, 24, 64)}",
-                f"-----BEGIN PRIVATE KEY-----\n{self._characters(_ALPHANUMERIC + '+/', 64, 640)}\n-",
+                self._key_block(),
             )
         values = self._hex(), self._hex(), self._random_token(), self._password(), self._prefixed(), self._uuid()
         value = self._any(*values)
@@ -84,6 +85,14 @@ class _Maker:
             return prefix + self._characters(string.ascii_uppercase + "234567", 16, 16)
         return prefix + self._characters(_ALPHANUMERIC, 20, 60)
 
+    def _key_block(self) -> str:
+        """As in a file of its own, indented in settings, within a string literal, or flattened into one line."""
+        name = self._any("", "RSA ", "EC ", "OPENSSH ") + "PRIVATE KEY"
+        headers = self._any([], [], ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{self._hex()}", ""])
+        body = textwrap.wrap(self._characters(_ALPHANUMERIC + "+/", 64, 1600), 64)
+        lines = [f"-----BEGIN {name}-----", *headers, *body, f"-----END {name}-----"]
+        return self._any("\n", "\r\n", "\n    ", "\\n", " ").join(lines)
+
     def _password(self) -> str:
         chosen = self._word().title() + self._any("!", "#", "_", "") + self._characters(string.digits, 2, 4)
         return self._any(chosen, self._characters(_ALPHANUMERIC + "!#%*", 8, 20))

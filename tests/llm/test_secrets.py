@@ -1,7 +1,9 @@
 """Every credential here is made up for the tests and opens nothing."""
 
+import base64
 import hashlib
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -41,6 +43,16 @@ def test_context_decides_between_equal_values(spark, secret_filter):
     assert [row.text for row in redacted.collect()] == harmless + masked and "Exchange" not in plan_of(redacted)
 
 
+def test_a_key_block_is_masked_whole_in_any_layout(spark, secret_filter):
+    body = textwrap.wrap(base64.b64encode(hashlib.shake_128(b"made up").digest(245)).decode(), 64)
+    begin, end = ["Our key:", "-----BEGIN RSA PRIVATE KEY-----"], ["-----END RSA PRIVATE KEY-----", "Thanks"]
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0000000000000000", ""]
+    blocks = [(gap, lines) for gap in ("\n", "\r\n", "\n  ", "\\n", " ") for lines in (begin, begin + headers)]
+    docs = documents(spark, [gap.join(lines + body + end) for gap, lines in blocks])
+    for row, (gap, _) in zip(scan.redact_secrets(docs, secret_filter).collect(), blocks, strict=True):
+        assert row.text.endswith(gap.join(["<SECRET>", *end])) and not any(line in row.text for line in body)
+
+
 def test_reviewed_findings_can_teach_that_a_path_is_harmless(spark):
     values = [hashlib.sha1(bytes([number])).hexdigest() for number in range(40)]
     rows = [(value, "key=", None, path, path == "deploy/a") for value in values for path in ("deploy/a", "tests/a")]
@@ -58,7 +70,7 @@ def test_dictionary(spark):
     assert dictionary_coverage("xPearPlum1", {"pear", "plum"}) == 0.8
 
 
-@pytest.mark.parametrize("unit", ["=", "a=", "a", ':"', "://a", "-----BEGIN "])
+@pytest.mark.parametrize("unit", ["=", "a=", "a", ':"', "://a", "-----BEGIN ", "-----BEGIN PRIVATE KEY----- a: b "])
 def test_long_runs_take_linear_time(unit):
     assert find_candidates(unit * 100_000) == []
 
