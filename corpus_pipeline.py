@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pixelfold.llm import corpus, decontamination, quality, queries
 from pixelfold.llm.jaccard.join import drop_near_duplicates
 from pixelfold.llm.secrets.scan import redact_secrets, starter_filter
-from pixelfold.sources.tables import materialize
+from pixelfold.sources.tables import materialize, scratch_tables
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written as Parquet to the shared folder and read back."""
+    """Apply the stages to the documents. Each result is written as Parquet to the shared folder and read back.
+
+    The copies of the corpus between stages are removed at the end, also after a failure. The last result stays.
+    """
+    *cleaning, (last_name, last_stage) = STAGES
     docs = corpus.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    with scratch_tables(spark, "corpus-stages") as store:
+        for _, stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
