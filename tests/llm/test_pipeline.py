@@ -1,13 +1,15 @@
 import hashlib
 
 import numpy as np
+import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from pixelfold import runtime
 from tests.llm.support import by_id, documents, prose
 
 
-def test_each_stage_takes_effect(spark, tmp_path, vocabulary):
+def test_each_stage_takes_effect_and_leaves_no_copy_of_the_texts(spark, tmp_path, monkeypatch, vocabulary):
     # A credential made up for the test.
     secret, item = hashlib.sha1(b"made up").hexdigest(), prose(1, 3)
     texts = [
@@ -23,7 +25,10 @@ def test_each_stage_takes_effect(spark, tmp_path, vocabulary):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     documents(spark, [item]).toDF("item_id", "text").write.parquet(str(tmp_path / "benchmark.parquet"))
 
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path / "shared"))
     pieces = by_id(corpus_pipeline.run(spark, str(tmp_path)))
+    files_left = list((tmp_path / "shared").rglob("part-*.parquet"))
+    assert files_left and not any("text" in pq.read_schema(file).names for file in files_left)
     # The shouted copy goes first, so it does not displace the good one.
     assert sorted(pieces) == [1, 4, 5]
     tokenizer = Tokenizer.from_str(vocabulary.definition)
