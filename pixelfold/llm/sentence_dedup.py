@@ -32,7 +32,7 @@ CUT_NEIGHBOURS = 3
 
 # A sentence ends at a line break, or at closing punctuation before white space. It owns the white space after it.
 _SENTENCE_END = re.compile(r"[.!?\n。！？](?:(?<=[\n。！？])|[\"')\]”’»]{0,3}\s)\s*")
-_WORD_AND_SPACE = re.compile(r"\s*\S+\s*")
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _SPAN_FIELDS = "owner bigint, first int, stop int, fingerprint bigint, n_words int, seen_in_text boolean"
 
 
@@ -99,24 +99,29 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 def split_sentences(text: str) -> list[str]:
     """Sentences that, joined, give the text back."""
+    ends = [match.end() for match in _SENTENCE_END.finditer(text)]
     sentences = []
-    for start, end in itertools.pairwise([0, *(match.end() for match in _SENTENCE_END.finditer(text)), len(text)]):
-        sentence = text[start:end]
-        if end - start > 2 * RUN_ON_WORDS and len(sentence.split(maxsplit=RUN_ON_WORDS)) > RUN_ON_WORDS:
-            sentences += _split_run_on(sentence)
-        elif sentence:
-            sentences.append(sentence)
+    for start, end in zip([0, *ends], [*ends, len(text)]):
+        if end - start > 2 * RUN_ON_WORDS:
+            sentences += _split_if_run_on(text[start:end])
+        elif start < end:
+            sentences.append(text[start:end])
     return sentences
 
 
-def _split_run_on(sentence: str) -> list[str]:
+def _split_if_run_on(sentence: str) -> list[str]:
     """Cuts depend on nearby words alone, so a passage is cut alike wherever it stands."""
-    words = _WORD_AND_SPACE.findall(sentence)
-    hashes = np.array([xxhash.xxh3_64_intdigest(word.encode()) for word in sentence.lower().split()], np.uint64)
-    n_inner = len(words) - 2 * CUT_NEIGHBOURS
-    nearby = np.array([hashes[offset : offset + n_inner] for offset in range(2 * CUT_NEIGHBOURS + 1)])
-    cuts = np.flatnonzero(nearby[CUT_NEIGHBOURS] == nearby.min(axis=0)) + CUT_NEIGHBOURS + 1
-    return ["".join(words[start:stop]) for start, stop in itertools.pairwise([0, *cuts.tolist(), len(words)])]
+    words = sentence.lower().encode().split()
+    if len(words) <= RUN_ON_WORDS:
+        return [sentence]
+    lowest = hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    for _ in range(2 * CUT_NEIGHBOURS):
+        lowest = np.minimum(lowest[:-1], lowest[1:])
+    last_words = np.flatnonzero(hashes[CUT_NEIGHBOURS:-CUT_NEIGHBOURS] == lowest) + CUT_NEIGHBOURS
+    content = sentence.encode()
+    is_space = _IS_SPACE.take(np.frombuffer(b" " + content, np.uint8))
+    cuts = np.flatnonzero(is_space[:-1] > is_space[1:])[last_words + 1].tolist()
+    return [content[start:end].decode() for start, end in zip([0, *cuts], [*cuts, len(content)])]
 
 
 def _spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
@@ -146,7 +151,12 @@ def _spans_of(keys: np.ndarray, texts: list[str], rule: SpanRule) -> dict[str, n
     order = np.argsort(fingerprints, kind="stable")
     seen_in_text = np.zeros(len(order), bool)
     seen_in_text[order[1:]] = (np.diff(fingerprints[order]) == 0) & (np.diff(owners[order]) == 0)
-    return {
+    # Repeats within a text need no join, and one row stands for all of them that overlap.
+    repeats, wanted = np.flatnonzero(seen_in_text), ~seen_in_text
+    stretches = run_bounds(np.cumsum(firsts[repeats] >= np.r_[0, stops[repeats]][:-1]))
+    leaders = repeats[stretches[:-1]]
+    stops[leaders], wanted[leaders] = stops[repeats[stretches[1:] - 1]], True
+    columns = {
         "owner": keys[owners],
         "first": firsts - text_bounds[owners],
         "stop": stops - text_bounds[owners],
@@ -154,6 +164,7 @@ def _spans_of(keys: np.ndarray, texts: list[str], rule: SpanRule) -> dict[str, n
         "n_words": words_before[stops] - words_before[firsts],
         "seen_in_text": seen_in_text,
     }
+    return {name: column[wanted] for name, column in columns.items()}
 
 
 def _origins(spans: DataFrame) -> DataFrame:
@@ -166,8 +177,9 @@ def _remove(texts: pa.Array, cuts: pa.Array) -> dict[str, list]:
     result = {"text": [None] * len(texts), "n_removed_sentences": [0] * len(texts), "n_removed_chars": [0] * len(texts)}
     for row in np.flatnonzero(cuts.is_valid()):
         text = texts[row].as_py()
-        covered = {place for first, stop in cuts[row].as_py() for place in range(first, stop)}
-        kept = "".join(sentence for place, sentence in enumerate(split_sentences(text)) if place not in covered)
-        result["text"][row] = kept
-        result["n_removed_sentences"][row], result["n_removed_chars"][row] = len(covered), len(text) - len(kept)
+        sentences, bounds = split_sentences(text), cuts[row].values.flatten().to_numpy()
+        opened, closed = (np.bincount(bounds[side::2], minlength=len(sentences) + 1) for side in (0, 1))
+        covered = np.cumsum(opened - closed) > 0
+        result["text"][row] = kept = "".join(itertools.compress(sentences, (~covered).tolist()))
+        result["n_removed_sentences"][row], result["n_removed_chars"][row] = covered.sum(), len(text) - len(kept)
     return result
