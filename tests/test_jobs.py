@@ -77,13 +77,12 @@ def test_a_run_caches_if_asked_shows_five_rows_and_leaves_no_scratch(spark, tree
         assert features.storageLevel.useMemory == cache
         return reduction.reduce_features(features, *arguments)
 
-    def scratch() -> set[Path]:
-        return {path for path in Path(runtime.shared_folder(spark).removeprefix("file:")).iterdir() if path.is_dir()}
-
+    # Other sessions may be writing to the configured folder.
+    (shared := Path(tree.root).with_name("shared")).mkdir()
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(shared))
     monkeypatch.setattr(whole_run, "reduce_features", reduce_features)
-    before = scratch()
     done = whole_run.run(spark, tree, outputs.root, network, n_components=2, cache=cache)
-    assert not done.extraction.features.storageLevel.useMemory and scratch() == before
+    assert not done.extraction.features.storageLevel.useMemory and not any(map(Path.is_dir, shared.iterdir()))
     assert Path(outputs.sample).read_text().count("Training/class") == 5
 
 
