@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold import storage
 from pixelfold.llm.language_model.trie import ID_BITS, ID_MASK, to_trigrams
-from pixelfold.llm.text import Parts, bounds_of, split_words
+from pixelfold.llm.text import Parts, bounds_of, ranges, split_words
 from pixelfold.sources.tables import read_parquet
 
 # Ids that are not words. Id 0 is the trie's ANY.
@@ -88,14 +88,25 @@ class Symbols:
     def shards(self, trigrams: np.ndarray) -> np.ndarray:
         """Shards are ranges of contexts with about ``shard_tokens`` training tokens, so they rise with the trigrams.
 
-        A word too frequent for one shard is spread over several by the word before it. Each of them estimates what
-        follows the word from its own share of the uses.
+        A word too frequent for one shard is spread over several by the word before it. Each of them holds its own
+        share of the word's trigrams, and all of its bigrams.
         """
         previous, before = trigrams >> 2 * ID_BITS, trigrams >> ID_BITS & ID_MASK
         tokens_before, share_before, spread_counts = self._layout
         position = tokens_before[previous] + (spread_counts[previous] * share_before[before]).astype(np.int64)
         return position // self.shard_tokens
 
+    def is_spread(self, ids: np.ndarray) -> np.ndarray:
+        return self._layout[2][ids] > 0
+
+    def spread_shards(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a spread word and a shard to which a trigram after that word can go."""
+        tokens_before, _, spread_counts = self._layout
+        ids = np.flatnonzero(spread_counts)
+        firsts = tokens_before[ids] // self.shard_tokens
+        n_shards = tokens_before[ids + 1] // self.shard_tokens - firsts + 1
+        return np.repeat(ids, n_shards), ranges(firsts, n_shards)
+
     @cached_property
     def _layout(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         bounds = bounds_of(self.counts)

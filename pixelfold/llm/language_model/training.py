@@ -1,4 +1,4 @@
-"""Train the model in two scans: one counts words, the other sends trigram counts to the shards that build the tries."""
+"""Train the model: count words, count trigrams in their shards, add up what shards have in common, build the tries."""
 
 from __future__ import annotations
 
@@ -6,21 +6,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold import runtime, storage
+from pixelfold.batches import small_table
 from pixelfold.llm import blocks, corpus
-from pixelfold.llm.language_model import model
+from pixelfold.llm.language_model import model, trie
 from pixelfold.llm.language_model.model import LanguageModel, Symbols
-from pixelfold.llm.language_model.trie import Trie
 from pixelfold.llm.text import slices, sum_by_key
 from pixelfold.sources.folders import Folder
-from pixelfold.sources.tables import read_parquet
+from pixelfold.sources.tables import read_parquet, scratch_tables
 
 # Building a shard takes about 100 bytes of a worker's memory for each token.
 SHARD_TOKENS = 2**21
 
+# What is summed over all shards: how many trigrams and how many bigrams have the count ``key``, how many bigrams end
+# in the id ``key``, and how many words came before the bigram of a spread word ``previous`` and the id ``key``.
+TRIGRAMS_BY_COUNT, BIGRAMS_BY_COUNT, BIGRAMS_BY_END, SPREAD_BIGRAMS = range(4)
+TALLY_COLUMNS = "kind", "previous", "key", "n"
+
 
 def train(
     docs: DataFrame, location: str, frequent_words: int = model.MAX_FREQUENT_WORDS, shard_tokens: int = SHARD_TOKENS
@@ -46,8 +53,13 @@ def train(
     frequent = words.where(F.col("uses") > int(uses[is_rare].max(initial=0))).toArrow()
     symbols = Symbols.of(*_columns(frequent), texts.count(), int(uses[is_rare] @ n_words[is_rare]), shard_tokens)
 
-    unigrams = _build_tries(texts, symbols, storage.join(location, model.TRIES))
-    trained = LanguageModel(location, symbols, unigrams, int(n_words[is_rare].sum()))
+    with scratch_tables(spark, "tallies") as store, runtime.temporary_folder(spark, "trigrams") as folder:
+        counted_location = storage.qualify(spark, folder)
+        tallies = store(_count_trigrams(texts, symbols, counted_location))
+        _build_tries(tallies, symbols, counted_location, storage.join(location, model.TRIES))
+        weights = _to_dense(_bigrams_by_end(tallies), len(symbols.counts))
+    weights[model.END :] += 0.5
+    trained = LanguageModel(location, symbols, weights / weights.sum(), int(n_words[is_rare].sum()))
     trained.save(spark)
     return trained
 
@@ -67,8 +79,33 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": hashes[uses > 0], "uses": uses[uses > 0]})
 
 
-def _build_tries(texts: DataFrame, symbols: Symbols, location: str) -> np.ndarray:
-    """Write the tries, and return the unigram level: each id's share of the distinct bigrams that end in it."""
+def _to_dense(pairs: DataFrame, length: int) -> np.ndarray:
+    return np.bincount(*_columns(pairs.toArrow()), minlength=length).astype(np.float64)
+
+
+def _tally(kind: int, keys: np.ndarray, numbers: np.ndarray, previous: np.ndarray | int = trie.ANY) -> pa.RecordBatch:
+    columns = np.broadcast_arrays(kind, previous, keys, numbers)
+    return pa.record_batch([column.astype(np.int64) for column in columns], list(TALLY_COLUMNS))
+
+
+def _of_kind(tallies: DataFrame, kind: int) -> DataFrame:
+    return tallies.where(F.col("kind") == kind).select("key", "n")
+
+
+def _bigrams_by_end(tallies: DataFrame) -> DataFrame:
+    """For each ``id``, the number of distinct bigrams that end in it. The unigram level is made of these."""
+    both = _of_kind(tallies, BIGRAMS_BY_END).union(_of_kind(tallies, SPREAD_BIGRAMS).select("key", F.lit(1)))
+    return both.groupBy(F.col("key").alias("id")).agg(F.sum("n").alias("n_bigrams"))
+
+
+def _discounts(tallies: DataFrame) -> list[np.ndarray]:
+    of_spread = _of_kind(tallies, SPREAD_BIGRAMS).groupBy(F.least("n", F.lit(trie.HIGH_COUNT))).count()
+    orders = _of_kind(tallies, TRIGRAMS_BY_COUNT), _of_kind(tallies, BIGRAMS_BY_COUNT).union(of_spread)
+    return [trie.estimate_discounts(_to_dense(by_count, trie.HIGH_COUNT + 1)) for by_count in orders]
+
+
+def _count_trigrams(texts: DataFrame, symbols: Symbols, location: str) -> DataFrame:
+    """The tallies of the whole corpus. Computing them leaves each shard's trigram counts in ``location``."""
     shared_symbols = runtime.broadcast(symbols)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,22 +114,57 @@ def _build_tries(texts: DataFrame, symbols: Symbols, location: str) -> np.ndarra
             trigrams, counts = np.unique(lot, return_counts=True)
             yield blocks.address(symbols.shards(trigrams), trigrams, counts)
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = Folder(location)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, sizes = Folder(location), np.arange(trie.HIGH_COUNT + 1)
         for shard, lots in blocks.receive(batches):
             trigrams = counts = np.empty(0, np.int64)
             for more_trigrams, more_counts in lots:
                 trigrams, counts = sum_by_key(np.r_[trigrams, more_trigrams], np.r_[counts, more_counts])
-            trie, predicted = Trie.estimate(trigrams, counts)
             # Every attempt writes the same bytes, and the file appears whole or not at all.
-            folder.write(model.trie_name(shard), [trie.to_bytes()])
-            yield pa.record_batch(list(np.unique(predicted, return_counts=True)), ["id", "n_bigrams"])
+            folder.write(str(shard), [blocks.pack(trigrams, counts)])
+            bigrams, continuations = trie.continuation_counts(trigrams)
+            previous, words = bigrams >> 2 * trie.ID_BITS, bigrams & trie.ID_MASK
+            spread = shared_symbols.value.is_spread(previous)
+            yield _tally(TRIGRAMS_BY_COUNT, sizes, trie.counts_of_counts(counts))
+            yield _tally(BIGRAMS_BY_COUNT, sizes, trie.counts_of_counts(continuations[~spread]))
+            yield _tally(BIGRAMS_BY_END, *np.unique(words[~spread], return_counts=True))
+            yield _tally(SPREAD_BIGRAMS, words[spread], continuations[spread], previous[spread])
 
     sent = runtime.map_batches(texts, send, blocks.FIELDS)
     arrived = sent.repartitionById(symbols.n_shards, "destination").sortWithinPartitions("destination")
-    built = runtime.map_batches(arrived, build, "id bigint, n_bigrams bigint")
-    with runtime.defaults(texts.sparkSession):
-        ids, n_bigrams = _columns(built.groupBy("id").sum("n_bigrams").toArrow())
-    weights = np.where(np.arange(len(symbols.counts)) >= model.END, 0.5, 0.0)
-    weights[ids] += n_bigrams
-    return weights / weights.sum()
+    tallies = runtime.map_batches(arrived, count, ", ".join(f"{name} bigint" for name in TALLY_COLUMNS))
+    return tallies.groupBy("kind", "previous", "key").agg(F.sum("n").alias("n"))
+
+
+def _build_tries(tallies: DataFrame, symbols: Symbols, counted_location: str, location: str) -> None:
+    """All shards get the same discounts, and all shards of a spread word get the same, whole row of its bigrams."""
+    spark, shared_symbols, discounts = tallies.sparkSession, runtime.broadcast(symbols), _discounts(tallies)
+
+    def build_shard(shard: int, previous: np.ndarray, words: np.ndarray, whole_counts: np.ndarray) -> None:
+        counted = Folder(counted_location)
+        trigrams = counts = np.empty(0, np.int64)
+        if counted.info(str(shard)).type != fs.FileType.NotFound:
+            trigrams, counts = blocks.unpack(counted.read(str(shard)))
+        bigrams, continuations = trie.continuation_counts(trigrams)
+        own = ~shared_symbols.value.is_spread(bigrams >> 2 * trie.ID_BITS)
+        bigrams = np.r_[bigrams[own], trie.to_trigrams(trie.ANY, previous, words)]
+        bigrams, continuations = sum_by_key(bigrams, np.r_[continuations[own], whole_counts])
+        if len(continuations):
+            built = trie.Trie.estimate((trigrams, counts), (bigrams, continuations), discounts)
+            Folder(location).write(model.trie_name(shard), [built.to_bytes()])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            rows = pa.Table.from_batches(received)
+            for shard in rows["shard"].unique().to_pylist():
+                build_shard(shard, *_columns(rows.filter(pc.field("shard") == shard).drop_null())[1:])
+                yield pa.record_batch({"shard": [shard]})
+
+    ids, shards = symbols.spread_shards()
+    holders = F.broadcast(small_table(spark, "previous bigint, shard int", previous=ids, shard=shards))
+    spread = tallies.where(F.col("kind") == SPREAD_BIGRAMS).join(holders, "previous")
+    # A row without a bigram calls up each shard, also one that holds no spread word.
+    calls = spark.range(symbols.n_shards).select(F.col("id").cast("int").alias("shard"))
+    rows = calls.unionByName(spread, allowMissingColumns=True).select("shard", "previous", "key", "n")
+    with runtime.defaults(spark):
+        runtime.map_batches(rows.repartitionById(symbols.n_shards, "shard"), build, "shard bigint").count()

@@ -7,7 +7,7 @@ one integer that holds the three ids in this order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields, is_dataclass
 from typing import Any, get_type_hints
 
@@ -20,14 +20,37 @@ ID_BITS = 20
 ID_MASK = (1 << ID_BITS) - 1
 ANY = 0
 VALUE_BITS = 10
-# For counts of 1, 2 and more, where a shard is too small to estimate its own.
+# For counts of 1, 2 and more, where a corpus is too small to estimate its own.
 DEFAULT_DISCOUNTS = (0.75, 1.0, 1.25)
+# Discounts follow from how many n-grams have each count below this one.
+HIGH_COUNT = 5
+
+# Distinct, rising paths, and a count for each.
+Counted = tuple[np.ndarray, np.ndarray]
 
 
 def to_trigrams(before: np.ndarray, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (previous << ID_BITS | before) << ID_BITS | words
 
 
+def continuation_counts(trigrams: np.ndarray) -> Counted:
+    """The bigrams in which distinct trigrams end, each with the number of words that came before it."""
+    return np.unique(_to_bigrams(trigrams), return_counts=True)
+
+
+def counts_of_counts(counts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(counts, HIGH_COUNT), minlength=HIGH_COUNT + 1)
+
+
+def estimate_discounts(n_with_count: np.ndarray) -> np.ndarray:
+    """For counts of 1, 2 and more, from the counts of counts."""
+    with_count = n_with_count[1:HIGH_COUNT]
+    if not with_count.all():
+        return np.array(DEFAULT_DISCOUNTS)
+    sizes, scale = np.arange(1, 4), with_count[0] / (with_count[0] + 2 * with_count[1])
+    return np.clip(sizes - (sizes + 1) * scale * with_count[1:] / with_count[:-1], 0.1, sizes - 0.01)
+
+
 @dataclass(frozen=True)
 class Quantised:
     """Positive values as short codes. The levels are evenly spaced in the logarithm, which bounds relative errors."""
@@ -85,22 +108,20 @@ class Trie:
     probabilities: Quantised
 
     @classmethod
-    def estimate(cls, trigrams: np.ndarray, counts: np.ndarray) -> tuple[Trie, np.ndarray]:
-        """Interpolated modified Kneser-Ney (Chen and Goodman, 1998) from distinct, rising trigrams.
+    def estimate(cls, trigrams: Counted, bigrams: Counted, discounts: Sequence[np.ndarray]) -> Trie:
+        """Interpolated modified Kneser-Ney (Chen and Goodman, 1998), with the discounts of trigrams and of bigrams.
 
         A trigram seen once is discounted by 1. It then counts for its bigram and its context, but needs no node.
-        The second result is the predicted word of each bigram, from which the unigram level is made.
         """
-        bigrams, continuations = np.unique(_to_bigrams(trigrams), return_counts=True)
-        of_trigrams = _discounted(trigrams, counts, np.r_[1.0, _discounts(counts)[1:]])
-        of_bigrams = _discounted(bigrams, continuations, _discounts(continuations))
+        of_trigrams = _discounted(*trigrams, np.r_[1.0, discounts[0][1:]])
+        of_bigrams = _discounted(*bigrams, discounts[1])
         paths, probabilities, backoffs = map(np.concatenate, zip(of_trigrams, of_bigrams))
         order = np.argsort(paths, kind="stable")
         paths, probabilities, backoffs = paths[order], probabilities[order], backoffs[order]
         firsts = run_bounds(paths >> ID_BITS)[:-1]
         contexts = paths[firsts] >> ID_BITS
         levels = Level.of(_collapse(contexts >> ID_BITS)[0]), Level.of(contexts), Level.of(paths)
-        return cls(*levels, Quantised.of(backoffs[firsts]), Quantised.of(probabilities)), bigrams & ID_MASK
+        return cls(*levels, Quantised.of(backoffs[firsts]), Quantised.of(probabilities))
 
     def probability(self, trigrams: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
         """Of each trigram's word after its context. ``unigrams`` has the probability of each id without a context."""
@@ -140,14 +161,6 @@ def _collapse(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[runs[:-1]], np.diff(runs)
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    with_count = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-    if not with_count.all():
-        return np.array(DEFAULT_DISCOUNTS)
-    sizes, scale = np.arange(1, 4), with_count[0] / (with_count[0] + 2 * with_count[1])
-    return np.clip(sizes - (sizes + 1) * scale * with_count[1:] / with_count[:-1], 0.1, sizes - 0.01)
-
-
 def _discounted(paths: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The paths that keep some probability, that probability, and the backoff weight of their context."""
     runs = run_bounds(paths >> ID_BITS)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pixelfold.llm import blocks, queries
-from pixelfold.llm.language_model import model, scoring, training
+from pixelfold.llm.language_model import model, scoring, training, trie
 from pixelfold.llm.language_model.elias_fano import EliasFano
 from pixelfold.llm.language_model.trie import Trie, to_trigrams
 from tests.llm.support import by_id, documents, lower_words_of
@@ -25,6 +25,24 @@ def chain_text(seed, length=60):
     return " ".join(f"w{word}" for word in words)
 
 
+def zipf_texts(seed, n_texts):
+    """A few words are very frequent, and many are seen once or twice."""
+    numbers = np.random.default_rng(seed).zipf(1.3, (n_texts, 30)) % 3000
+    return [" ".join(f"w{number}" for number in own) for own in numbers]
+
+
+def zipf_scores(spark, location, **options):
+    """A model, and its scores for 20 texts that it has seen and 40 that it has not."""
+    trained = training.train(documents(spark, zipf_texts(0, 300)), str(location), **options)
+    rows = by_id(scoring.score(documents(spark, zipf_texts(0, 20) + zipf_texts(1, 40)), trained))
+    return trained, [rows[doc_id].score for doc_id in range(60)]
+
+
+@pytest.fixture(scope="module")
+def one_shard_scores(spark, tmp_path_factory):
+    return zipf_scores(spark, tmp_path_factory.mktemp("one-shard") / "model")[1]
+
+
 def kneser_ney(counts, unigrams):
     def level(counted, singles):
         n = Counter(counted.values())
@@ -71,7 +89,9 @@ def test_blocks_round_trip(records):
 def test_a_mapped_trie_gives_kneser_ney_probabilities(tmp_path):
     counts = Counter(map(tuple, np.minimum(np.random.default_rng(0).geometric(0.15, (4000, 3)), 25).tolist()))
     keys = to_trigrams(*np.array(list(counts)).T)
-    built, _ = Trie.estimate(np.sort(keys), np.array(list(counts.values()))[np.argsort(keys)])
+    trigrams = np.sort(keys), np.array(list(counts.values()))[np.argsort(keys)]
+    orders = trigrams, trie.continuation_counts(trigrams[0])
+    built = Trie.estimate(*orders, [trie.estimate_discounts(trie.counts_of_counts(own)) for _, own in orders])
     (tmp_path / "shard").write_bytes(built.to_bytes())
     mapped, unigrams = scoring.open_trie(f"file:{tmp_path}/shard"), np.r_[0, np.full(27, 1 / 27)]
     assert not mapped.words.labels.highs.flags.owndata
@@ -109,6 +129,12 @@ def test_a_sharded_model_learns_word_order_and_survives_reloading(spark, tmp_pat
     assert by_id(scoring.score(docs.repartition(3), model.LanguageModel.load(spark, location))) == rows
 
 
+def test_scores_do_not_depend_on_the_size_of_shards(spark, tmp_path, one_shard_scores):
+    trained, scores = zipf_scores(spark, tmp_path / "model", shard_tokens=400)
+    assert trained.symbols.counts.max() > 5 * 400
+    assert scores == pytest.approx(one_shard_scores, abs=0.03)
+
+
 def test_a_model_of_nothing_still_scores(spark, tmp_path):
     trained = training.train(documents(spark, []), f"{tmp_path}/model")
     [row] = scoring.score(documents(spark, ["a b"]), trained).collect()
