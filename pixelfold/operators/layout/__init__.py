@@ -9,7 +9,10 @@ discs are.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,27 +57,44 @@ def place_on_map(
 
 
 def _with_regions(points: DataFrame, n_points: int, region_rows: int, store: Store) -> DataFrame:
-    """Add the ``disc`` of each point's region. A cluster that is too large becomes several regions side by side."""
+    """Add the ``disc`` of each point's region."""
     if n_points <= region_rows:
         return points.withColumn("disc", F.lit(WHOLE_MAP.tolist()))
-    centres, _ = summarize_by_centres(points, "vector", 4 * n_points // region_rows)
-    assigned = store(assign_clusters(points, Clusters(centres, centres), "vector"))
-    sizes = assigned.groupBy("cluster").count().toArrow().sort_by("cluster")
-    clusters, counts = sizes["cluster"].to_numpy(), sizes["count"].to_numpy()
-    n_parts = -(-counts // region_rows)
-    owners = np.repeat(np.arange(len(clusters)), n_parts)
-    discs = arrange(centres[clusters[owners]], (counts / n_parts)[owners], WHOLE_MAP)
+    tables, *found = zip(*_find_regions(points, n_points, region_rows, store))
+    depths, clusters, centres, counts = map(np.concatenate, found)
+    discs = arrange(centres, counts.astype(np.float64), WHOLE_MAP)
     runtime.check_broadcast_size(4 * discs.nbytes, "the table of regions")
-    regions = small_table(
-        points.sparkSession,
-        "cluster int, n_parts int, part int, disc array<double>",
-        cluster=clusters[owners],
-        n_parts=n_parts[owners],
-        part=np.arange(len(owners)) - np.searchsorted(owners, owners),
-        disc=discs,
-    )
-    placed = assigned.join(F.broadcast(regions), "cluster").where(F.pmod("point", "n_parts") == F.col("part"))
-    return placed.select(*points.columns, "disc")
+    fields = "depth int, cluster int, disc array<double>"
+    regions = small_table(points.sparkSession, fields, depth=depths, cluster=clusters, disc=discs)
+    placed = functools.reduce(lambda left, right: left.unionByName(right), tables)
+    return placed.join(F.broadcast(regions), ["depth", "cluster"]).select(*points.columns, "disc")
+
+
+def _find_regions(points: DataFrame, n_points: int, region_rows: int, store: Store) -> Iterator[tuple]:
+    """Cluster the points, then those of all clusters that are too large, and so on until every cluster fits.
+
+    Each depth gives its points with their ``depth`` and ``cluster``, and the depths, numbers, centres and sizes of the
+    clusters that fit.
+    """
+    origin, offset = 0.0, F.col("vector")
+    for depth in itertools.count():
+        shifted = points.withColumn("offset", offset)
+        centres, _ = summarize_by_centres(shifted, "offset", 4 * n_points // region_rows)
+        assigned = store(assign_clusters(shifted, Clusters(centres, centres), "offset").drop("offset", "distance"))
+        sizes = assigned.groupBy("cluster").count().toArrow().sort_by("cluster")
+        clusters, counts = sizes["cluster"].to_numpy(), sizes["count"].to_numpy()
+        centres, fits = origin + centres[clusters], counts <= region_rows
+        depths = np.full(fits.sum(), depth)
+        yield assigned.withColumn("depth", F.lit(depth)), depths, clusters[fits], centres[fits], counts[fits]
+        if fits.all():
+            return
+        if depth and not fits.any():
+            raise RuntimeError(f"{n_points:,} distinct vectors cannot be told apart by their distances")
+        too_large = small_table(points.sparkSession, "cluster int", cluster=clusters[~fits])
+        points, n_points = assigned.join(F.broadcast(too_large), "cluster").drop("cluster"), int(counts[~fits].sum())
+        # Distances within a very tight cluster are lost to rounding unless they are measured from nearby.
+        origin = centres[counts.argmax()]
+        offset = F.zip_with("vector", F.lit(origin.tolist()), lambda value, start: value - start)
 
 
 def _cut_into_patches(region: pa.Table, patch_rows: int) -> pa.Table:

@@ -121,6 +121,19 @@ def test_a_map_of_many_regions_keeps_groups_apart(spark):
     assert (groups[brute_force.distances(places, places).argsort(axis=1)[:, 1]] == groups).mean() > 0.99
 
 
+def test_a_dense_class_keeps_its_neighbours_across_several_regions(spark):
+    random = np.random.default_rng(2)
+    dense = np.pad(random.normal(0, 0.01, (1000, 2)), ((0, 0), (0, 8)))
+    others = 12 * np.eye(10)[np.arange(2000) % 10] + random.normal(size=(2000, 10))
+    placed = layout.place_on_map(scores_table(spark, np.r_[dense, others]), region_rows=400, patch_rows=200)
+    places = np.array(placed.orderBy("path").select("x", "y").collect())
+    assert len(np.unique(places, axis=0)) == len(places) == 3000
+    wanted = brute_force.distances(dense, dense).argsort(axis=1)[:, 1:11]
+    found = brute_force.distances(places[:1000], places).argsort(axis=1)[:, 1:11]
+    recall = (wanted[:, :, None] == found[:, None]).any(axis=2).mean()
+    assert recall > 0.75
+
+
 def test_the_classifier_learns_a_direction_that_the_nearest_centre_misses(spark):
     def sample(seed: int):
         random, side = np.random.default_rng(seed), np.arange(600) % 2
