@@ -12,16 +12,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold import storage
-from pixelfold.llm.language_model.trie import ID_BITS, ID_MASK, to_trigrams
+from pixelfold.llm.language_model.trie import to_trigrams
 from pixelfold.llm.text import Parts, bounds_of, ranges, split_words
 from pixelfold.sources.tables import read_parquet
 
 # Ids that are not words. Id 0 is the trie's ANY.
 START, END, RARE, FIRST_WORD = 1, 2, 3, 4
-MAX_FREQUENT_WORDS = 2**ID_BITS - FIRST_WORD
+# How many words are broadcast. Further words get their ids by a join.
+FREQUENT_WORDS = 2**20 - FIRST_WORD
 
-WORD_COUNTS, TRIES, SUMMARY = "word_counts", "tries", "summary.npz"
+WORD_COUNTS, JOINED_IDS, TRIES, SUMMARY = "word_counts", "joined_ids", "tries", "summary.npz"
 WORD_COUNT_FIELDS = "word bigint, uses bigint"
+JOINED_ID_FIELDS = "word bigint, id bigint, n_bigrams bigint"
+# What each id counts for in the unigram level, besides the distinct bigrams that end in it.
+UNIGRAM_PRIOR = 0.5
 
 
 def tokenize(texts: pa.Array) -> tuple[Parts, np.ndarray]:
@@ -38,14 +42,16 @@ def trie_name(shard: int) -> str:
 class Symbols:
     """The ids of the frequent words, how often each id was seen, and from that the shard of every context.
 
-    There are at most 2^20 ids, so this takes at most 24 MiB. All other words share the id ``RARE`` in trigrams, and
-    are told apart by their own counts in the table of all words.
+    For 2^20 ids this takes 24 MiB. The other words that were seen twice or more have the ids after these, in a table
+    that is joined. Words seen once share the id ``RARE``, which so stands for unseen words too.
     """
 
     hashes: np.ndarray
     ids: np.ndarray
     counts: np.ndarray
     shard_tokens: int
+    n_joined_words: int = 0
+    joined_tokens: int = 0
 
     @classmethod
     def of(cls, hashes: np.ndarray, uses: np.ndarray, n_texts: int, rare_tokens: int, shard_tokens: int) -> Symbols:
@@ -61,11 +67,11 @@ class Symbols:
     @property
     def n_tokens(self) -> int:
         """Words and ends of the training texts."""
-        return int(self.counts[END:].sum())
+        return int(self.counts[END:].sum() + self.joined_tokens)
 
     @property
     def n_shards(self) -> int:
-        return int(self.counts.sum() // self.shard_tokens) + 1
+        return int((self.counts.sum() + self.joined_tokens) // self.shard_tokens) + 1
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
@@ -74,16 +80,22 @@ class Symbols:
         places[order] = np.searchsorted(self.hashes[:-1], hashes[order])
         return np.where(self.hashes[places] == hashes, self.ids[places], RARE)
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A trigram for each word and for each end of a text, and how many each text has."""
+    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A trigram for each word and for each end of a text, how many each text has, and the hashes of the words.
+
+        Where only the join can tell a word's id, ``~place`` stands for it, with its place among the hashes.
+        """
         words, hashes = tokenize(texts)
-        ids = np.insert(self.look_up(hashes)[words.codes], words.bounds[1:], END)
+        ids = self.look_up(hashes)
+        if self.n_joined_words:
+            ids = np.where(ids == RARE, ~np.arange(len(ids)), ids)
+        ids = np.insert(ids.astype(np.int32)[words.codes], words.bounds[1:], END)
         starts = words.bounds[:-1] + np.arange(len(texts))
         previous = np.roll(ids, 1)
         previous[starts] = START
         before = np.roll(previous, 1)
         before[starts] = START
-        return to_trigrams(before, previous, ids), words.counts + 1
+        return to_trigrams(before, previous, ids), words.counts + 1, hashes
 
     def shards(self, trigrams: np.ndarray) -> np.ndarray:
         """Shards are ranges of contexts with about ``shard_tokens`` training tokens, so they rise with the trigrams.
@@ -91,52 +103,69 @@ class Symbols:
         A word too frequent for one shard is spread over several by the word before it. Each of them holds its own
         share of the word's trigrams, and all of its bigrams.
         """
-        previous, before = trigrams >> 2 * ID_BITS, trigrams >> ID_BITS & ID_MASK
-        tokens_before, share_before, spread_counts = self._layout
-        position = tokens_before[previous] + (spread_counts[previous] * share_before[before]).astype(np.int64)
-        return position // self.shard_tokens
+        previous, before, _ = trigrams
+        positions, spread = self._positions(previous), self.is_spread(previous)
+        shares = self._positions(before[spread]) / (self._tokens_before[-1] + self.joined_tokens)
+        positions[spread] += (self.counts[previous[spread]] * shares).astype(np.int64)
+        return positions // self.shard_tokens
 
     def is_spread(self, ids: np.ndarray) -> np.ndarray:
-        return self._layout[2][ids] > 0
+        return (ids < len(self.counts)) & (self.counts.take(ids, mode="clip") > self.shard_tokens // 2)
 
     def spread_shards(self) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a spread word and a shard to which a trigram after that word can go."""
-        tokens_before, _, spread_counts = self._layout
-        ids = np.flatnonzero(spread_counts)
-        firsts = tokens_before[ids] // self.shard_tokens
-        n_shards = tokens_before[ids + 1] // self.shard_tokens - firsts + 1
+        ids = np.flatnonzero(self.is_spread(np.arange(len(self.counts))))
+        firsts = self._tokens_before[ids] // self.shard_tokens
+        n_shards = self._tokens_before[ids + 1] // self.shard_tokens - firsts + 1
         return np.repeat(ids, n_shards), ranges(firsts, n_shards)
 
+    def _positions(self, ids: np.ndarray) -> np.ndarray:
+        """The training tokens of all lower ids. Joined ids follow a hash, so each is taken to have their mean."""
+        positions, joined = self._tokens_before.take(ids, mode="clip"), ids >= len(self.counts)
+        if joined.any():
+            shares = (ids[joined] - len(self.counts)) % self.n_joined_words / self.n_joined_words
+            positions[joined] += (shares * self.joined_tokens).astype(np.int64)
+        return positions
+
     @cached_property
-    def _layout(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        bounds = bounds_of(self.counts)
-        return bounds, bounds / max(bounds[-1], 1), np.where(self.counts > self.shard_tokens // 2, self.counts, 0)
+    def _tokens_before(self) -> np.ndarray:
+        return bounds_of(self.counts)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The bounded part of a model. Its tries and the counts of all words are under ``location``."""
+    """The bounded part of a model. Its tries, its joined ids and the counts of all words are under ``location``.
+
+    ``unigrams`` has the probabilities of the broadcast ids, which are shares of ``unigram_total``. ``n_rare_words``
+    counts all words outside the broadcast.
+    """
 
     location: str
     symbols: Symbols
     unigrams: np.ndarray
+    unigram_total: float
     n_rare_words: int
 
     @property
     def n_distinct_tokens(self) -> int:
         return len(self.symbols.hashes) + self.n_rare_words + bool(self.symbols.counts[END])
 
+    def joined_ids(self, spark: SparkSession) -> DataFrame:
+        return read_parquet(spark, storage.join(self.location, JOINED_IDS), JOINED_ID_FIELDS)
+
     def word_counts(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, storage.join(self.location, WORD_COUNTS), WORD_COUNT_FIELDS)
 
     def save(self, spark: SparkSession) -> None:
         """This file is written last, so a model that has it is complete."""
         content = io.BytesIO()
-        np.savez(content, unigrams=self.unigrams, n_rare_words=self.n_rare_words, **asdict(self.symbols))
+        totals = {"unigram_total": self.unigram_total, "n_rare_words": self.n_rare_words}
+        np.savez(content, unigrams=self.unigrams, **totals, **asdict(self.symbols))
         storage.publish_bytes(spark, storage.join(self.location, SUMMARY), content.getvalue())
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> LanguageModel:
         saved = np.load(io.BytesIO(storage.read_bytes(spark, storage.join(location, SUMMARY))))
         symbols = Symbols(*(saved[field.name][()] for field in fields(Symbols)))
-        return cls(storage.qualify(spark, location), symbols, saved["unigrams"], int(saved["n_rare_words"]))
+        totals = float(saved["unigram_total"]), int(saved["n_rare_words"])
+        return cls(storage.qualify(spark, location), symbols, saved["unigrams"], *totals)

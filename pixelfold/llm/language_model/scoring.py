@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pixelfold import runtime, storage
 from pixelfold.batches import to_lists
 from pixelfold.llm import blocks, corpus
-from pixelfold.llm.language_model.model import END, RARE, TRIES, LanguageModel, tokenize, trie_name
-from pixelfold.llm.language_model.trie import ID_MASK, Trie
-from pixelfold.llm.text import keyed_slices, sum_by_key
+from pixelfold.llm.language_model import encoding
+from pixelfold.llm.language_model.model import END, RARE, TRIES, UNIGRAM_PRIOR, LanguageModel, tokenize, trie_name
+from pixelfold.llm.language_model.trie import Trie, sort_keys
+from pixelfold.llm.text import sum_by_key
 from pixelfold.sources.folders import open_location
+from pixelfold.sources.tables import materialize
 
 # Steps per unit of log10. The model's values are quantised anyway; the unigram baseline is to be exact.
 MODEL_STEPS = 10**5
@@ -58,21 +60,26 @@ def open_trie(location: str) -> Trie | None:
 def _trigram_totals(texts: DataFrame, model: LanguageModel, n_tasks: int) -> DataFrame:
     """Trigrams travel to their shards, and sums for each text travel back."""
     shared_symbols, shared_unigrams = runtime.broadcast(model.symbols), runtime.broadcast(model.unigrams)
-    tries = storage.join(model.location, TRIES)
+    tries, unigram_total = storage.join(model.location, TRIES), model.unigram_total
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols = shared_symbols.value
-        encoded = ((keys, *symbols.trigrams(some)) for keys, some in keyed_slices(batches))
-        for trigrams, owners in blocks.merged((own, np.repeat(keys, lengths)) for keys, own, lengths in encoded):
-            order = np.argsort(trigrams)
-            yield blocks.address(symbols.shards(trigrams[order]), trigrams[order], owners[order])
+    def ask(lot: blocks.Columns) -> pa.RecordBatch:
+        order = np.argsort(sort_keys(np.stack(lot[:3])))
+        *rows, owners, n_bigrams = (column[order] for column in lot)
+        trigrams = np.stack(rows)
+        return blocks.address(shared_symbols.value.shards(trigrams), *encoding.fold(trigrams), owners, n_bigrams)
+
+    def without_context(ids: np.ndarray, n_bigrams: np.ndarray) -> np.ndarray:
+        unigrams, of_joined = shared_unigrams.value, (n_bigrams + UNIGRAM_PRIOR) / unigram_total
+        return np.where(ids < len(unigrams), unigrams.take(ids, mode="clip"), of_joined)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unigrams = shared_unigrams.value
         for shard, lots in blocks.receive(batches):
             trie = open_trie(storage.join(tries, trie_name(shard)))
-            for trigrams, owners in lots:
-                probabilities = trie.probability(trigrams, unigrams) if trie else unigrams[trigrams & ID_MASK]
+            for *folded, owners, n_bigrams in lots:
+                trigrams = encoding.unfold(*folded)
+                unigrams = without_context(trigrams[2], n_bigrams)
+                del folded, n_bigrams
+                probabilities = trie.probability(trigrams, unigrams) if trie else unigrams
                 owners, steps = sum_by_key(owners, np.rint(np.log10(probabilities) * MODEL_STEPS).astype(np.int64))
                 destinations = blocks.scatter(owners, n_tasks)
                 order = np.argsort(destinations, kind="stable")
@@ -85,7 +92,8 @@ def _trigram_totals(texts: DataFrame, model: LanguageModel, n_tasks: int) -> Dat
                 owners, steps = sum_by_key(np.r_[owners, more_owners], np.r_[steps, more_steps])
             yield pa.record_batch({"owner": owners, "trigram_steps": steps})
 
-    questions = runtime.map_batches(texts, ask, blocks.FIELDS)
+    ids = model.joined_ids(texts.sparkSession)
+    questions = encoding.send_trigrams(texts, model.symbols, ids, ask, lambda rows: materialize(rows, "trigrams"))
     # A trie is only read, so Spark is free to split the questions to a busy shard over several tasks.
     at_shards = questions.hint("rebalance", model.symbols.n_shards, "destination").sortWithinPartitions("destination")
     answers = runtime.map_batches(at_shards, answer, blocks.FIELDS)
@@ -96,7 +104,7 @@ def _trigram_totals(texts: DataFrame, model: LanguageModel, n_tasks: int) -> Dat
 def _word_totals(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """What depends on single words. Frequent ones are settled in the scan, and rare ones by a join with all counts.
 
-    Within their class, rare words are smoothed after Witten and Bell: each distinct one adds 1 to the weight of unseen.
+    The words that share ``RARE`` are smoothed after Witten and Bell: each distinct one adds 1 to the weight of unseen.
     """
     shared_symbols = runtime.broadcast(model.symbols)
 
@@ -125,8 +133,9 @@ def _word_totals(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def total(value: Column) -> Column:
         return F.coalesce(F.sum(F.when(F.col("rare_word").isNotNull(), value)), F.lit(0))
 
-    unseen_weight = model.n_rare_words + 1
-    within_class = F.coalesce("uses", F.lit(unseen_weight)) / (int(model.symbols.counts[RARE]) + unseen_weight)
+    n_sharing = int(model.symbols.counts[RARE])
+    share = F.coalesce("uses", F.lit(n_sharing + 1)) / (2 * n_sharing + 1)
+    within_class = F.when(F.col("uses") >= 2, 1.0).otherwise(share)
     rare_logs = total(F.log10(F.coalesce("uses", F.lit(0)) + 0.5).cast(BASE_TYPE))
     return joined.groupBy(*per_text).agg(
         (F.col("n_frequent") + total(F.col("uses").isNotNull().cast("long"))).alias("n_known"),

@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelfold import runtime, storage
 from pixelfold.batches import small_table
 from pixelfold.llm import blocks, corpus
-from pixelfold.llm.language_model import model, trie
+from pixelfold.llm.language_model import encoding, model, trie
 from pixelfold.llm.language_model.model import LanguageModel, Symbols
 from pixelfold.llm.text import slices, sum_by_key
 from pixelfold.sources.folders import Folder
-from pixelfold.sources.tables import read_parquet, scratch_tables
+from pixelfold.sources.tables import Store, read_parquet, scratch_tables
 
 # Building a shard takes about 100 bytes of a worker's memory for each token.
 SHARD_TOKENS = 2**21
+WORDS_PER_BUCKET = 4096
 
 # What is summed over all shards: how many trigrams and how many bigrams have the count ``key``, how many bigrams end
 # in the id ``key``, and how many words came before the bigram of a spread word ``previous`` and the id ``key``.
@@ -30,16 +32,16 @@ TALLY_COLUMNS = "kind", "previous", "key", "n"
 
 
 def train(
-    docs: DataFrame, location: str, frequent_words: int = model.MAX_FREQUENT_WORDS, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame, location: str, frequent_words: int = model.FREQUENT_WORDS, shard_tokens: int = SHARD_TOKENS
 ) -> LanguageModel:
     """Learn from every token of every row, and store the model in a new location that all executors can reach.
 
     A null or empty text is one end token, and a repeated row counts as often as it occurs. Without rows, the model
-    knows no word. Only ``text`` is read. At most ``frequent_words`` words, each seen twice or more, get an id of their
-    own; the others are predicted as a class and then by their own count.
+    knows no word. Only ``text`` is read. Every word seen twice or more gets an id of its own. At most
+    ``frequent_words`` of them are broadcast. Neither that nor ``shard_tokens`` changes scores beyond quantisation.
     """
-    if not 0 <= frequent_words <= model.MAX_FREQUENT_WORDS:
-        raise ValueError(f"frequent_words must be from 0 to {model.MAX_FREQUENT_WORDS}")
+    if frequent_words < 0:
+        raise ValueError("frequent_words must not be negative")
     spark = docs.sparkSession
     location, texts = storage.qualify(spark, location), docs.select(corpus.whole_text())
     counts_location = storage.join(location, model.WORD_COUNTS)
@@ -50,20 +52,36 @@ def train(
     # N tokens have fewer than sqrt(2 N) different counts, which bounds this histogram.
     uses, n_words = _columns(words.groupBy("uses").count().toArrow().sort_by([("uses", "descending")]))
     is_rare = (np.cumsum(n_words) > frequent_words) | (uses < 2)
-    frequent = words.where(F.col("uses") > int(uses[is_rare].max(initial=0))).toArrow()
-    symbols = Symbols.of(*_columns(frequent), texts.count(), int(uses[is_rare] @ n_words[is_rare]), shard_tokens)
+    most_rare_uses = int(uses[is_rare].max(initial=0))
+    frequent = words.where(F.col("uses") > most_rare_uses).toArrow()
+    symbols = Symbols.of(*_columns(frequent), texts.count(), int(n_words[uses < 2].sum()), shard_tokens)
+    n_joined = np.where(is_rare & (uses >= 2), n_words, 0)
+    symbols = replace(symbols, n_joined_words=int(n_joined.sum()), joined_tokens=int(uses @ n_joined))
 
     with scratch_tables(spark, "tallies") as store, runtime.temporary_folder(spark, "trigrams") as folder:
+        ids = store(_number_words(words.where(F.col("uses").between(2, most_rare_uses)), symbols))
         counted_location = storage.qualify(spark, folder)
-        tallies = store(_count_trigrams(texts, symbols, counted_location))
+        tallies = store(_count_trigrams(texts, symbols, ids, counted_location, store))
         _build_tries(tallies, symbols, counted_location, storage.join(location, model.TRIES))
-        weights = _to_dense(_bigrams_by_end(tallies), len(symbols.counts))
-    weights[model.END :] += 0.5
-    trained = LanguageModel(location, symbols, weights / weights.sum(), int(n_words[is_rare].sum()))
+        by_end = _bigrams_by_end(tallies)
+        ids.join(by_end, "id").write.parquet(storage.join(location, model.JOINED_IDS))
+        weights = _to_dense(by_end.where(F.col("id") < len(symbols.counts)), len(symbols.counts))
+        n_bigrams = by_end.agg(F.sum("n_bigrams")).first()[0] or 0
+    weights[model.END :] += model.UNIGRAM_PRIOR
+    total = n_bigrams + model.UNIGRAM_PRIOR * (len(weights) - model.END + symbols.n_joined_words)
+    trained = LanguageModel(location, symbols, weights / total, total, int(n_words[is_rare].sum()))
     trained.save(spark)
     return trained
 
 
+def _number_words(words: DataFrame, symbols: Symbols) -> DataFrame:
+    """An ``id`` for each ``word``, after those of the broadcast. Buckets take turns, so that few ids stay unused."""
+    n_buckets = symbols.n_joined_words // WORDS_PER_BUCKET + 1
+    bucket = F.pmod("word", F.lit(n_buckets))
+    turn = F.row_number().over(Window.partitionBy(bucket).orderBy("word")).cast("long") - 1
+    return words.select("word", (len(symbols.counts) + turn * n_buckets + bucket).alias("id"))
+
+
 def _columns(table: pa.Table) -> list[np.ndarray]:
     return [column.to_numpy() for column in table.columns]
 
@@ -83,6 +101,17 @@ def _to_dense(pairs: DataFrame, length: int) -> np.ndarray:
     return np.bincount(*_columns(pairs.toArrow()), minlength=length).astype(np.float64)
 
 
+def _no_trigrams() -> trie.Counted:
+    return np.empty((3, 0), np.int32), np.empty(0, np.int64)
+
+
+def _read_trigrams(folder: Folder, shard: int) -> trie.Counted:
+    if folder.info(str(shard)).type == fs.FileType.NotFound:
+        return _no_trigrams()
+    *folded, counts = blocks.unpack(folder.read(str(shard)))
+    return encoding.unfold(*folded), counts
+
+
 def _tally(kind: int, keys: np.ndarray, numbers: np.ndarray, previous: np.ndarray | int = trie.ANY) -> pa.RecordBatch:
     columns = np.broadcast_arrays(kind, previous, keys, numbers)
     return pa.record_batch([column.astype(np.int64) for column in columns], list(TALLY_COLUMNS))
@@ -104,33 +133,32 @@ def _discounts(tallies: DataFrame) -> list[np.ndarray]:
     return [trie.estimate_discounts(_to_dense(by_count, trie.HIGH_COUNT + 1)) for by_count in orders]
 
 
-def _count_trigrams(texts: DataFrame, symbols: Symbols, location: str) -> DataFrame:
+def _count_trigrams(texts: DataFrame, symbols: Symbols, ids: DataFrame, location: str, store: Store) -> DataFrame:
     """The tallies of the whole corpus. Computing them leaves each shard's trigram counts in ``location``."""
     shared_symbols = runtime.broadcast(symbols)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols = shared_symbols.value
-        for [lot] in blocks.merged(symbols.trigrams(some)[:1] for some in _text_slices(batches)):
-            trigrams, counts = np.unique(lot, return_counts=True)
-            yield blocks.address(symbols.shards(trigrams), trigrams, counts)
+    def address(lot: blocks.Columns) -> pa.RecordBatch:
+        trigrams, counts = trie.sum_by_path(np.stack(lot[:3]), np.ones(len(lot[0]), np.int8))
+        return blocks.address(shared_symbols.value.shards(trigrams), *encoding.fold(trigrams), counts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder, sizes = Folder(location), np.arange(trie.HIGH_COUNT + 1)
         for shard, lots in blocks.receive(batches):
-            trigrams = counts = np.empty(0, np.int64)
-            for more_trigrams, more_counts in lots:
-                trigrams, counts = sum_by_key(np.r_[trigrams, more_trigrams], np.r_[counts, more_counts])
+            trigrams, counts = _no_trigrams()
+            for *folded, more_counts in lots:
+                trigrams = np.hstack([trigrams, encoding.unfold(*folded)])
+                trigrams, counts = trie.sum_by_path(trigrams, np.r_[counts, more_counts])
             # Every attempt writes the same bytes, and the file appears whole or not at all.
-            folder.write(str(shard), [blocks.pack(trigrams, counts)])
-            bigrams, continuations = trie.continuation_counts(trigrams)
-            previous, words = bigrams >> 2 * trie.ID_BITS, bigrams & trie.ID_MASK
+            folder.write(str(shard), [blocks.pack(*encoding.fold(trigrams), counts)])
+            (previous, _, words), continuations = trie.continuation_counts(trigrams)
             spread = shared_symbols.value.is_spread(previous)
             yield _tally(TRIGRAMS_BY_COUNT, sizes, trie.counts_of_counts(counts))
             yield _tally(BIGRAMS_BY_COUNT, sizes, trie.counts_of_counts(continuations[~spread]))
             yield _tally(BIGRAMS_BY_END, *np.unique(words[~spread], return_counts=True))
             yield _tally(SPREAD_BIGRAMS, words[spread], continuations[spread], previous[spread])
 
-    sent = runtime.map_batches(texts, send, blocks.FIELDS)
+    texts, ids = texts.select(F.lit(0).cast("byte").alias("owner"), "text"), ids.withColumn("n_bigrams", F.lit(0))
+    sent = encoding.send_trigrams(texts, symbols, ids, address, store)
     arrived = sent.repartitionById(symbols.n_shards, "destination").sortWithinPartitions("destination")
     tallies = runtime.map_batches(arrived, count, ", ".join(f"{name} bigint" for name in TALLY_COLUMNS))
     return tallies.groupBy("kind", "previous", "key").agg(F.sum("n").alias("n"))
@@ -141,14 +169,11 @@ def _build_tries(tallies: DataFrame, symbols: Symbols, counted_location: str, lo
     spark, shared_symbols, discounts = tallies.sparkSession, runtime.broadcast(symbols), _discounts(tallies)
 
     def build_shard(shard: int, previous: np.ndarray, words: np.ndarray, whole_counts: np.ndarray) -> None:
-        counted = Folder(counted_location)
-        trigrams = counts = np.empty(0, np.int64)
-        if counted.info(str(shard)).type != fs.FileType.NotFound:
-            trigrams, counts = blocks.unpack(counted.read(str(shard)))
+        trigrams, counts = _read_trigrams(Folder(counted_location), shard)
         bigrams, continuations = trie.continuation_counts(trigrams)
-        own = ~shared_symbols.value.is_spread(bigrams >> 2 * trie.ID_BITS)
-        bigrams = np.r_[bigrams[own], trie.to_trigrams(trie.ANY, previous, words)]
-        bigrams, continuations = sum_by_key(bigrams, np.r_[continuations[own], whole_counts])
+        own = ~shared_symbols.value.is_spread(bigrams[0])
+        bigrams = np.hstack([bigrams[:, own], trie.to_trigrams(trie.ANY, previous, words)])
+        bigrams, continuations = trie.sum_by_path(bigrams, np.r_[continuations[own], whole_counts])
         if len(continuations):
             built = trie.Trie.estimate((trigrams, counts), (bigrams, continuations), discounts)
             Folder(location).write(model.trie_name(shard), [built.to_bytes()])

@@ -1,8 +1,8 @@
 """One shard of the model: smoothed trigram probabilities in an Elias-Fano trie (Pibiri and Venturini, 2017).
 
 A path leads from the previous word through the word before it to the predicted word, so that all that a prediction
-needs lies under one root. Bigrams hang under the same root, with ``ANY`` for the word before. A trigram is handled as
-one integer that holds the three ids in this order.
+needs lies under one root. Bigrams hang under the same root, with ``ANY`` for the word before. Paths are handled as the
+columns of an array whose three rows hold the ids in this order.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from typing import Any, get_type_hints
 import numpy as np
 
 from pixelfold.llm.language_model.elias_fano import EliasFano, PackedIntegers
-from pixelfold.llm.text import bounds_of, run_bounds
+from pixelfold.llm.text import bounds_of, run_bounds, segment_sums
 
-ID_BITS = 20
-ID_MASK = (1 << ID_BITS) - 1
 ANY = 0
 VALUE_BITS = 10
+# A search holds some twenty working arrays of this length.
+LOOKUPS_AT_A_TIME = 2**16
 # For counts of 1, 2 and more, where a corpus is too small to estimate its own.
 DEFAULT_DISCOUNTS = (0.75, 1.0, 1.25)
 # Discounts follow from how many n-grams have each count below this one.
@@ -30,12 +30,34 @@ Counted = tuple[np.ndarray, np.ndarray]
 
 
 def to_trigrams(before: np.ndarray, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (previous << ID_BITS | before) << ID_BITS | words
+    return narrowed(np.stack(np.broadcast_arrays(previous, before, words)))
+
+
+def narrowed(ids: np.ndarray) -> np.ndarray:
+    """The same ids in half the memory, if they fit."""
+    return ids.astype(np.int32, copy=False) if ids.max(initial=0) < 2**31 else ids
+
+
+def sort_keys(paths: np.ndarray) -> np.ndarray:
+    """One integer for each path that compares as the path does. Ids that are too wide for it give way to ranks."""
+    keys = paths[0].astype(np.int64)
+    for ids in paths[1:]:
+        if (int(keys.max(initial=0)) + 1) * (int(ids.max(initial=0)) + 1) >= 2**63:
+            keys, ids = (np.unique(values, return_inverse=True)[1] for values in (keys, ids))
+        keys *= int(ids.max(initial=0)) + 1
+        keys += ids
+    return keys
+
+
+def sum_by_path(paths: np.ndarray, counts: np.ndarray) -> Counted:
+    distinct, order, runs = _grouped(paths)
+    return distinct, segment_sums(counts[order], runs)
 
 
 def continuation_counts(trigrams: np.ndarray) -> Counted:
     """The bigrams in which distinct trigrams end, each with the number of words that came before it."""
-    return np.unique(_to_bigrams(trigrams), return_counts=True)
+    bigrams, _, runs = _grouped(_to_bigrams(trigrams))
+    return bigrams, np.diff(runs)
 
 
 def counts_of_counts(counts: np.ndarray) -> np.ndarray:
@@ -81,8 +103,8 @@ class Level:
     labels: EliasFano
 
     @classmethod
-    def of(cls, paths: np.ndarray) -> Level:
-        pointers, steps = run_bounds(paths >> ID_BITS), (paths & ID_MASK) + 1
+    def of(cls, pointers: np.ndarray, ids: np.ndarray) -> Level:
+        steps = ids.astype(np.int64) + 1
         bases = np.repeat(bounds_of(steps[pointers[1:] - 1])[:-1], np.diff(pointers))
         return cls(EliasFano.of(pointers), EliasFano.of(np.r_[0, bases + steps]))
 
@@ -115,27 +137,35 @@ class Trie:
         """
         of_trigrams = _discounted(*trigrams, np.r_[1.0, discounts[0][1:]])
         of_bigrams = _discounted(*bigrams, discounts[1])
-        paths, probabilities, backoffs = map(np.concatenate, zip(of_trigrams, of_bigrams))
-        order = np.argsort(paths, kind="stable")
-        paths, probabilities, backoffs = paths[order], probabilities[order], backoffs[order]
-        firsts = run_bounds(paths >> ID_BITS)[:-1]
-        contexts = paths[firsts] >> ID_BITS
-        levels = Level.of(_collapse(contexts >> ID_BITS)[0]), Level.of(contexts), Level.of(paths)
-        return cls(*levels, Quantised.of(backoffs[firsts]), Quantised.of(probabilities))
+        paths, probabilities, backoffs = map(np.hstack, zip(of_trigrams, of_bigrams))
+        del of_trigrams, of_bigrams
+        order = np.argsort(sort_keys(paths), kind="stable")
+        paths, probabilities = paths.take(order, axis=1), Quantised.of(probabilities[order])
+        by_context = _context_bounds(paths)
+        backoffs = Quantised.of(backoffs[order[by_context[:-1]]])
+        previous, before = paths[:2].take(by_context[:-1], axis=1)
+        by_root = run_bounds(previous)
+        roots = Level.of(np.array([0, len(by_root) - 1]), previous[by_root[:-1]])
+        return cls(roots, Level.of(by_root, before), Level.of(by_context, paths[2]), backoffs, probabilities)
 
     def probability(self, trigrams: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-        """Of each trigram's word after its context. ``unigrams`` has the probability of each id without a context."""
-        trigrams, trigram_of = np.unique(trigrams, return_inverse=True)
-        bigrams, bigram_of = np.unique(_to_bigrams(trigrams), return_inverse=True)
-        of_bigrams = self._interpolated(bigrams, unigrams[bigrams & ID_MASK])
+        """Of each trigram's word after its context. ``unigrams`` has that of each trigram's word without a context."""
+        trigrams, examples, trigram_of = _distinct(trigrams)
+        bigrams, among_examples, bigram_of = _distinct(_to_bigrams(trigrams))
+        of_bigrams = self._interpolated(bigrams, unigrams[examples[among_examples]])
         return np.minimum(self._interpolated(trigrams, of_bigrams[bigram_of]), 1.0)[trigram_of]
 
     def _interpolated(self, paths: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        contexts, per_context = _collapse(paths >> ID_BITS)
-        roots, per_root = _collapse(contexts >> ID_BITS)
-        root_nodes = self.roots.children(np.zeros_like(roots), roots)
-        context_nodes = self.contexts.children(np.repeat(root_nodes, per_root), contexts & ID_MASK)
-        word_nodes = self.words.children(np.repeat(context_nodes, per_context), paths & ID_MASK)
+        runs = (slice(start, start + LOOKUPS_AT_A_TIME) for start in range(0, len(shorter), LOOKUPS_AT_A_TIME))
+        return np.concatenate([self._look_up(paths[:, run], shorter[run]) for run in runs])
+
+    def _look_up(self, paths: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        by_context = _context_bounds(paths)
+        (previous, before), per_context = paths[:2, by_context[:-1]], np.diff(by_context)
+        roots, per_root = _collapse(previous)
+        root_nodes = self.roots.children(np.zeros(len(roots), np.int64), roots)
+        context_nodes = self.contexts.children(np.repeat(root_nodes, per_root), before)
+        word_nodes = self.words.children(np.repeat(context_nodes, per_context), paths[2])
         backoffs = np.repeat(self.backoffs.at(context_nodes, 1.0), per_context)
         return self.probabilities.at(word_nodes, 0.0) + backoffs * shorter
 
@@ -153,7 +183,29 @@ class Trie:
 
 
 def _to_bigrams(trigrams: np.ndarray) -> np.ndarray:
-    return to_trigrams(ANY, trigrams >> 2 * ID_BITS, trigrams & ID_MASK)
+    bigrams = trigrams.copy()
+    bigrams[1] = ANY
+    return bigrams
+
+
+def _grouped(paths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct paths, the order that sorts all paths, and the bounds of equal ones in that order."""
+    keys = sort_keys(paths)
+    order = np.argsort(keys)
+    runs = run_bounds(keys[order])
+    return paths.take(order[runs[:-1]], axis=1), order, runs
+
+
+def _distinct(paths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct paths, a place where each occurs, and which of them each path is."""
+    distinct, order, runs = _grouped(paths)
+    numbers = np.empty_like(order)
+    numbers[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+    return distinct, order[runs[:-1]], numbers
+
+
+def _context_bounds(paths: np.ndarray) -> np.ndarray:
+    return run_bounds(sort_keys(paths[:2]))
 
 
 def _collapse(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,11 +215,11 @@ def _collapse(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _discounted(paths: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The paths that keep some probability, that probability, and the backoff weight of their context."""
-    runs = run_bounds(paths >> ID_BITS)
+    runs = _context_bounds(paths)
     taken = discounts[np.minimum(counts, 3) - 1]
     totals, freed = (np.repeat(np.add.reduceat(values, runs[:-1]), np.diff(runs)) for values in (counts, taken))
     kept = counts > taken
-    return paths[kept], (counts - taken)[kept] / totals[kept], freed[kept] / totals[kept]
+    return paths[:, kept], (counts - taken)[kept] / totals[kept], freed[kept] / totals[kept]
 
 
 def _flatten(value: Any) -> Iterator[np.ndarray]:

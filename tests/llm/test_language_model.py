@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pixelfold.llm import blocks, queries
-from pixelfold.llm.language_model import model, scoring, training, trie
+from pixelfold.llm.language_model import encoding, model, scoring, training, trie
 from pixelfold.llm.language_model.elias_fano import EliasFano
 from pixelfold.llm.language_model.trie import Trie, to_trigrams
 from tests.llm.support import by_id, documents, lower_words_of
@@ -89,7 +89,7 @@ def test_blocks_round_trip(records):
 def test_a_mapped_trie_gives_kneser_ney_probabilities(tmp_path):
     counts = Counter(map(tuple, np.minimum(np.random.default_rng(0).geometric(0.15, (4000, 3)), 25).tolist()))
     keys = to_trigrams(*np.array(list(counts)).T)
-    trigrams = np.sort(keys), np.array(list(counts.values()))[np.argsort(keys)]
+    trigrams = trie.sum_by_path(keys, np.array(list(counts.values())))
     orders = trigrams, trie.continuation_counts(trigrams[0])
     built = Trie.estimate(*orders, [trie.estimate_discounts(trie.counts_of_counts(own)) for _, own in orders])
     (tmp_path / "shard").write_bytes(built.to_bytes())
@@ -97,7 +97,7 @@ def test_a_mapped_trie_gives_kneser_ney_probabilities(tmp_path):
     assert not mapped.words.labels.highs.flags.owndata
 
     grid = np.mgrid[1:28, 1:28, 1:28].reshape(3, -1)
-    found, expected = mapped.probability(to_trigrams(*grid), unigrams), kneser_ney(counts, unigrams)
+    found, expected = mapped.probability(to_trigrams(*grid), unigrams[grid[2]]), kneser_ney(counts, unigrams)
     assert found == pytest.approx([expected(*trigram) for trigram in grid.T.tolist()], rel=0.01)
     assert found.reshape(-1, 27).sum(axis=1) == pytest.approx(1, abs=0.005)
 
@@ -135,6 +135,26 @@ def test_scores_do_not_depend_on_the_size_of_shards(spark, tmp_path, one_shard_s
     assert scores == pytest.approx(one_shard_scores, abs=0.03)
 
 
+@pytest.mark.parametrize("options", [{"frequent_words": 0}, {"frequent_words": 10, "shard_tokens": 400}])
+def test_words_outside_the_broadcast_keep_their_trigrams(spark, tmp_path, one_shard_scores, options):
+    trained, scores = zipf_scores(spark, tmp_path / "model", **options)
+    assert len(trained.symbols.hashes) <= 10
+    assert scores == pytest.approx(one_shard_scores, abs=0.03)
+
+
+def test_wide_ids_give_the_same_probabilities():
+    ids = np.random.default_rng(0).geometric(0.2, (3, 3000))
+
+    def probabilities(ids):
+        trigrams = encoding.unfold(*blocks.unpack(blocks.pack(*encoding.fold(to_trigrams(*ids)))))
+        assert (trigrams == to_trigrams(*ids)).all()
+        counted = trie.sum_by_path(trigrams[:, :2000], np.ones(2000, np.int64))
+        built = Trie.estimate(counted, trie.continuation_counts(counted[0]), [np.array(trie.DEFAULT_DISCOUNTS)] * 2)
+        return Trie.from_buffer(built.to_bytes()).probability(trigrams, np.full(3000, 0.01)).tolist()
+
+    assert probabilities(ids) == probabilities(ids << 20) == probabilities(ids << 34)
+
+
 def test_a_model_of_nothing_still_scores(spark, tmp_path):
     trained = training.train(documents(spark, []), f"{tmp_path}/model")
     [row] = scoring.score(documents(spark, ["a b"]), trained).collect()
