@@ -131,14 +131,10 @@ class Trie:
 
     @classmethod
     def estimate(cls, trigrams: Counted, bigrams: Counted, discounts: Sequence[np.ndarray]) -> Trie:
-        """Interpolated modified Kneser-Ney (Chen and Goodman, 1998), with the discounts of trigrams and of bigrams.
-
-        A trigram seen once is discounted by 1. It then counts for its bigram and its context, but needs no node.
-        """
-        of_trigrams = _discounted(*trigrams, np.r_[1.0, discounts[0][1:]])
-        of_bigrams = _discounted(*bigrams, discounts[1])
-        paths, probabilities, backoffs = map(np.hstack, zip(of_trigrams, of_bigrams))
-        del of_trigrams, of_bigrams
+        """Interpolated modified Kneser-Ney (Chen and Goodman, 1998), with discounts for trigrams and for bigrams."""
+        orders = _discounted(*trigrams, discounts[0]), _discounted(*bigrams, discounts[1])
+        paths, probabilities, backoffs = map(np.hstack, zip(*orders))
+        del orders
         order = np.argsort(sort_keys(paths), kind="stable")
         paths, probabilities = paths.take(order, axis=1), Quantised.of(probabilities[order])
         by_context = _context_bounds(paths)
@@ -214,12 +210,11 @@ def _collapse(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _discounted(paths: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The paths that keep some probability, that probability, and the backoff weight of their context."""
+    """The paths, the probability that each keeps, and the backoff weight of its context."""
     runs = _context_bounds(paths)
     taken = discounts[np.minimum(counts, 3) - 1]
     totals, freed = (np.repeat(np.add.reduceat(values, runs[:-1]), np.diff(runs)) for values in (counts, taken))
-    kept = counts > taken
-    return paths[:, kept], (counts - taken)[kept] / totals[kept], freed[kept] / totals[kept]
+    return paths, (counts - taken) / totals, freed / totals
 
 
 def _flatten(value: Any) -> Iterator[np.ndarray]:

@@ -44,10 +44,10 @@ def one_shard_scores(spark, tmp_path_factory):
 
 
 def kneser_ney(counts, unigrams):
-    def level(counted, singles):
+    def level(counted):
         n = Counter(counted.values())
         scale = n[1] / (n[1] + 2 * n[2])
-        discounts = {k: min(max(k - (k + 1) * scale * n[k + 1] / n[k], 0.1), k - 0.01) for k in (1, 2, 3)} | singles
+        discounts = {k: min(max(k - (k + 1) * scale * n[k + 1] / n[k], 0.1), k - 0.01) for k in (1, 2, 3)}
         following = defaultdict(dict)
         for (*context, word), count in counted.items():
             following[tuple(context)][word] = count, discounts[min(count, 3)]
@@ -61,7 +61,7 @@ def kneser_ney(counts, unigrams):
 
         return probability
 
-    third, second = level(counts, {1: 1.0}), level(Counter(trigram[1:] for trigram in counts), {})
+    third, second = level(counts), level(Counter(trigram[1:] for trigram in counts))
     return lambda u, v, w: third((u, v), w, second((v,), w, unigrams[w]))
 
 
@@ -155,6 +155,12 @@ def test_wide_ids_give_the_same_probabilities():
     assert probabilities(ids) == probabilities(ids << 20) == probabilities(ids << 34)
 
 
+def test_a_trigram_seen_once_is_likelier_than_an_unseen_one(spark, tmp_path):
+    trained = training.train(documents(spark, ["a b c", "d b e", "a", "c", "d", "e"]), f"{tmp_path}/model")
+    rows = by_id(scoring.score(documents(spark, ["a b c", "a b e"]), trained))
+    assert rows[0].score > rows[1].score + 0.1
+
+
 def test_a_model_of_nothing_still_scores(spark, tmp_path):
     trained = training.train(documents(spark, []), f"{tmp_path}/model")
     [row] = scoring.score(documents(spark, ["a b"]), trained).collect()
