@@ -14,6 +14,8 @@ from pixelfold import runtime
 from pixelfold.batches import from_matrix, restore_nulls, to_matrix
 
 ELEMENT_TYPES = {"float": np.float32, "double": np.float64}
+# A model works on copies in double precision, so it gets a batch in runs of about this many values.
+VALUES_AT_A_TIME = 2**18
 
 
 def is_usable(vector: str, width: int) -> Column:
@@ -63,7 +65,10 @@ def apply_model(
     def transform_vectors(vectors: pa.Array) -> pa.Array:
         if vectors.null_count == len(vectors):
             return pa.nulls(len(vectors), pa.list_(pa.from_numpy_dtype(dtype)))
-        results = method(shared.value, to_matrix(vectors.drop_null()))
-        return restore_nulls(from_matrix(results.astype(dtype, copy=False)), vectors)
+        present = vectors.drop_null()
+        step = VALUES_AT_A_TIME // max(len(present[0]), 1) + 1
+        runs = (present.slice(start, step) for start in range(0, len(present), step))
+        results = [method(shared.value, to_matrix(run)).astype(dtype, copy=False) for run in runs]
+        return restore_nulls(from_matrix(np.concatenate(results)), vectors)
 
     return runtime.batch_udf(transform_vectors, f"array<{element}>")(vector)

@@ -68,6 +68,10 @@ class Moments:
         products[lower] = products.T[lower] = values
         return cls(scaler, products)
 
+    @property
+    def nbytes(self) -> int:
+        return self.scaler.nbytes + self.spread.nbytes
+
     @property
     def _is_square(self) -> bool:
         return len(self.spread) == self.scaler.width

@@ -31,6 +31,8 @@ DescribeTask = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[Any, Summary]
 
 FAN_IN = 16
 FAN_IN_WITHIN_TASK = 8
+# Summaries that tell their ``nbytes`` are merged at once when a task holds more than this of them.
+HELD_BYTES = 16 * 2**20
 # Up to this many summaries are fetched as they are, which saves a small table the shuffle.
 MAX_FETCHED = 8
 # A summary can take megabytes, so on a large table each task reads several partitions for the one that it emits.
@@ -49,15 +51,13 @@ def _merge_all(summaries: Sequence[Summary], merge: Merge) -> Summary | None:
     return merge(summaries) if len(summaries) > 1 else next(iter(summaries), None)
 
 
-def _merge_states(states: pa.Array | pa.ChunkedArray, merge: Merge) -> Summary | None:
-    return _merge_all([pickle.loads(state.as_buffer()) for state in states], merge)
-
+def _merge_as_they_come(summaries: Iterable[Summary], merge: Merge) -> Summary | None:
+    """Merge as a balanced tree, so that accumulated error grows only with the logarithm of the count.
 
-def _describe_all(batches: Iterable[pa.Array], describe: Describe, merge: Merge) -> Summary | None:
-    """Merge as a balanced tree, so that memory and accumulated error grow only with the logarithm of the count."""
+    Large summaries do not wait for their level to fill, so the memory that they take does not depend on their number.
+    """
     levels: list[list[Summary]] = []
-    for vectors in filter(len, batches):
-        summary = describe(to_matrix(vectors))
+    for summary in summaries:
         for level in levels:
             level.append(summary)
             if len(level) < FAN_IN_WITHIN_TASK:
@@ -66,9 +66,21 @@ def _describe_all(batches: Iterable[pa.Array], describe: Describe, merge: Merge)
             level.clear()
         else:
             levels.append([summary])
+        del summary
+        if sum(getattr(held, "nbytes", 0) for held in itertools.chain(*levels)) > HELD_BYTES:
+            levels[0][:] = [_merge_all(list(itertools.chain(*levels)), merge)]
+            del levels[1:]
     return _merge_all(list(itertools.chain(*levels)), merge)
 
 
+def _merge_states(states: pa.Array | pa.ChunkedArray, merge: Merge) -> Summary | None:
+    return _merge_all([pickle.loads(state.as_buffer()) for state in states], merge)
+
+
+def _describe_all(batches: Iterable[pa.Array], describe: Describe, merge: Merge) -> Summary | None:
+    return _merge_as_they_come((describe(to_matrix(vectors)) for vectors in filter(len, batches)), merge)
+
+
 def _states(rows: DataFrame, key_type: str, describe_task: DescribeTask, merge: Merge, most: int) -> DataFrame:
     """Rows of ``key`` and a pickled ``state``, merged until each key has at most ``most`` of them.
 

@@ -11,6 +11,7 @@ from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from pixelfold import runtime
+from pixelfold.batches import from_matrix
 from pixelfold.operators import approximate, pca, quantiles, scaling, summaries, variance
 from pixelfold.operators.mllib import StandardizedPCA
 from pixelfold.operators.pca import Moments, Reducer
@@ -178,3 +179,18 @@ def test_percentiles_stay_within_their_rank_error_through_many_merges(spark, dee
     for percent in (50, 90, 99):
         assert abs(rising[f"p{percent}"] / n_rows - percent / 100) < 0.0025
         assert abs(1 - math.sqrt(-falling[f"p{percent}"]) / n_rows - percent / 100) < 0.0025
+
+
+def counting_merge(counts: list[int]):
+    def merge(parts):
+        counts.append(len(parts))
+        return Moments.merge(parts)
+
+    return merge
+
+
+def test_a_task_merges_wide_moments_as_it_reads_its_batches():
+    matrix, counts = np.random.default_rng(0).normal(size=(1300, 1280)), []
+    moments = summaries._describe_all([from_matrix(matrix)] * 4, Moments.of, counting_merge(counts))
+    assert max(counts) == 2 and moments.scaler.count == 4 * 1300
+    assert_allclose(moments.products(), 4 * Moments.of(matrix).products(), atol=1e-8)
