@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +30,43 @@ TOP_CLASSES = 5
 log = logging.getLogger(__name__)
 
 
+def _infer(models: Sequence[Network], pictures: Iterator[np.ndarray], batch_size: int, dtype: type) -> list[pa.Array]:
+    """Each model's flattened outputs. A picture is stretched once for all models that take the same size."""
+    sizes, outputs = {tuple(model.input_size) for model in models}, [[] for _ in models]
+    while batch := list(itertools.islice(pictures, batch_size)):
+        stretched = {size: np.stack([pixels.stretch(picture, size) for picture in batch]) for size in sizes}
+        for model, own in zip(models, outputs):
+            tensors = model.normalization(stretched[tuple(model.input_size)], model.dtype)
+            own.append(model(tensors).reshape(len(batch), -1))
+    return [from_matrix(np.concatenate(own or [np.empty((0, 0))], dtype=dtype)) for own in outputs]
+
+
+def _share(network: Network) -> Broadcast:
+    log.info("using the %s", network)
+    return runtime.broadcast(network)
+
+
 def network_output(image: Column, network: Network, batch_size: int = BATCH_SIZE, element: str = "float") -> Column:
     """The network's flattened output for an image. Only ``batch_size`` tensors exist at a time in a task."""
-    log.info("using the %s", network)
-    shared = runtime.broadcast(network)
-    dtype = ELEMENT_TYPES[element]
+    shared, dtype = _share(network), ELEMENT_TYPES[element]
 
     def infer(pictures: Iterator[np.ndarray]) -> pa.Array:
-        model, outputs = shared.value, []
-        stretched = (pixels.stretch(picture, model.input_size) for picture in pictures)
-        while batch := list(itertools.islice(stretched, batch_size)):
-            outputs.append(model(model.normalization(np.stack(batch), model.dtype)).reshape(len(batch), -1))
-        return from_matrix(np.concatenate(outputs or [np.empty((0, 0))], dtype=dtype))
+        return _infer([shared.value], pictures, batch_size, dtype)[0]
 
     return pixels.map_pictures(image, infer, f"array<{element}>")
 
 
+def network_outputs(image: Column, networks: Sequence[Network], batch_size: int = BATCH_SIZE) -> Column:
+    """A struct of what :func:`network_output` gives for each of several networks, in their order."""
+    shared, names = list(map(_share, networks)), [f"network_{number}" for number in range(len(networks))]
+
+    def infer(pictures: Iterator[np.ndarray]) -> pa.Array:
+        models = [one.value for one in shared]
+        return pa.StructArray.from_arrays(_infer(models, pictures, batch_size, np.float32), names)
+
+    return pixels.map_pictures(image, infer, ", ".join(f"{name} array<float>" for name in names))
+
+
 def embed_images(images: DataFrame, network: Network, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Replace every valid ``image`` with its ``features``. Nothing is shuffled."""
     features = network_output(F.col("image"), network, batch_size)
@@ -57,6 +79,12 @@ def embed_files(files: DataFrame, network: Network) -> DataFrame:
     return decode_files(files).withColumn("features", features).drop("image", "nchannels")
 
 
+def embed_files_with_each(files: DataFrame, networks: Sequence[Network]) -> DataFrame:
+    """Like :func:`embed_files`, with a field in ``features`` for each network. A file is decoded once for all."""
+    features = network_outputs(F.col("image"), networks)
+    return decode_files(files).withColumn("features", features).drop("image", "nchannels")
+
+
 def top_classes(images: DataFrame, network: Network, n: int = TOP_CLASSES) -> DataFrame:
     """Replace every valid ``image`` with ``n`` rows of rank, class_no and probability; ties go to the lower class."""
     kept = [name for name in images.columns if name != "image"]

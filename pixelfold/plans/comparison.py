@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pixelfold.batches import small_table
 from pixelfold.functions import vectors
 from pixelfold.operators import pca, recognition
-from pixelfold.plans.extraction import extract_features
+from pixelfold.plans.extraction import Extraction, extract_with_each
 from pixelfold.plans.outputs import Outputs
 from pixelfold.plans.reduction import fit_and_save
 from pixelfold.reports import report
@@ -31,6 +31,9 @@ COMPARISON_FIELDS = {
     "refusal": "string",
     "location": "string",
 }
+# Every worker holds all models that share a pass over the files. A model that is larger than this has a pass to itself.
+MODELS_PER_PASS = 4
+MODEL_BYTES_PER_PASS = 64 * 2**20
 
 
 def compare_networks(
@@ -38,35 +41,50 @@ def compare_networks(
 ) -> DataFrame:
     """Store a row of ``COMPARISON_FIELDS`` for each model, given by name as a function that loads it.
 
-    Models are loaded one at a time. One that cannot give features gets its ``refusal``, and the others go on. Features,
-    reducer and quarantine of each stay under its ``location``.
+    Models are loaded a few at a time, and these share the reading, decoding and stretching of the files. One that
+    cannot give features gets its ``refusal``, and the others go on. Features, reducer and quarantine of each stay under
+    its ``location``.
     """
-    outputs, rows = Outputs(output), []
+    outputs, rows, waiting = Outputs(output), {}, {}
     for name, load in models.items():
         try:
-            width = output_width(network := load())
+            output_width(network := load())
         except ValueError as refusal:
             report(f"model {name} is refused: {refusal}")
-            rows.append({"model_name": name, "usable": False, "refusal": str(refusal)})
+            rows[name] = {"model_name": name, "usable": False, "refusal": str(refusal)}
             continue
-        own = outputs.under(f"Network-{hashlib.sha256(name.encode()).hexdigest()[:16]}")
-        rows.append(row := {"model_name": name} | _assess(spark, training, test, network, width, own))
+        n_bytes = network.nbytes + sum(other.nbytes for other in waiting.values())
+        if waiting and (len(waiting) == MODELS_PER_PASS or n_bytes > MODEL_BYTES_PER_PASS):
+            rows |= _assess_together(spark, training, test, waiting, outputs)
+            waiting = {}
+        waiting[name] = network
+    if waiting:
+        rows |= _assess_together(spark, training, test, waiting, outputs)
+    ddl = ", ".join(map(" ".join, COMPARISON_FIELDS.items()))
+    columns = {field: [rows[name].get(field) for name in models] for field in COMPARISON_FIELDS}
+    return write_parquet(small_table(spark, ddl, **columns), outputs.comparison)
+
+
+def _assess_together(
+    spark: SparkSession, training: FileTree, test: FileTree, networks: Mapping[str, Network], outputs: Outputs
+) -> dict[str, dict]:
+    folders = [outputs.under(f"Network-{hashlib.sha256(name.encode()).hexdigest()[:16]}") for name in networks]
+    known = extract_with_each(spark, training, folders, list(networks.values()))
+    unseen = extract_with_each(spark, test, [own.under("Test") for own in folders], list(networks.values()))
+    rows = {}
+    for (name, network), own, *splits in zip(networks.items(), folders, known, unseen):
+        rows[name] = row = {"model_name": name} | _assess(*splits, output_width(network), own)
         accuracy = row["n_correct"] / row["n_test"] if row["n_test"] else None
         report(
-            f"model {name}: {width} features, {row['explained_variance_pct']}% of the variance explained, "
+            f"model {name}: {row['n_features']} features, {row['explained_variance_pct']}% of the variance explained, "
             f"test accuracy {accuracy}"
         )
-    ddl = ", ".join(map(" ".join, COMPARISON_FIELDS.items()))
-    columns = {field: [row.get(field) for row in rows] for field in COMPARISON_FIELDS}
-    return write_parquet(small_table(spark, ddl, **columns), outputs.comparison)
+    return rows
 
 
-def _assess(
-    spark: SparkSession, training: FileTree, test: FileTree, network: Network, width: int, outputs: Outputs
-) -> dict:
-    known, n_components = extract_features(spark, training, outputs, network), min(pca.N_COMPONENTS, width)
+def _assess(known: Extraction, unseen: Extraction, width: int, outputs: Outputs) -> dict:
+    n_components = min(pca.N_COMPONENTS, width)
     reducer = fit_and_save(known.features, width, outputs.model("reducer"), n_components)
-    unseen = extract_features(spark, test, outputs.under("Test"), network)
     known_scores = write_parquet(pca.project(known.features, reducer), outputs.reduced, legacy=True)
     predictions = recognition.nearest_centroid(known_scores, pca.project(unseen.features, reducer), n_components)
     return {

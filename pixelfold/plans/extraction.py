@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.operators import dataset
 from pixelfold.operators.images import problem_files
-from pixelfold.operators.inference import embed_files
+from pixelfold.operators.inference import embed_files, embed_files_with_each
 from pixelfold.plans.outputs import Outputs
 from pixelfold.reports import report
 from pixelfold.sources.images import refuse_any
@@ -55,6 +56,19 @@ def extract_features(
         return publish_features(store(embed_files(files, network)), outputs, started)
 
 
+def extract_with_each(
+    spark: SparkSession, tree: FileTree, outputs: Sequence[Outputs], networks: Sequence[Network]
+) -> list[Extraction]:
+    """What :func:`extract_features` stores for each network and its outputs, from one pass over the files."""
+    started = time.monotonic()
+    with scratch_tables(spark, "extraction") as store:
+        embedded = store(embed_files_with_each(fetch_files(tree.listing(spark, store), tree.root), networks))
+        return [
+            publish_features(embedded.withColumn("features", F.col("features")[name]), own, started)
+            for name, own in zip(embedded.schema["features"].dataType.names, outputs, strict=True)
+        ]
+
+
 def publish_features(embedded: DataFrame, outputs: Outputs, started: float) -> Extraction:
     """Divide stored outcomes into the feature table and the quarantine, and report on the work since ``started``."""
     n_scanned, n_labels = dataset.profile(embedded).first()

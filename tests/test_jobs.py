@@ -1,6 +1,7 @@
 """Whole jobs on small trees: what they store, and how they behave when stopped. The bad files are made up."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +10,12 @@ import pytest
 from numpy.testing import assert_allclose
 
 from pixelfold import cli, runtime
-from pixelfold.plans import reduction, sync, whole_run
+from pixelfold.plans import comparison, extraction, reduction, sync, whole_run
 from pixelfold.plans.extraction import extract_features
 from pixelfold.plans.outputs import Outputs
 from pixelfold.plans.resumable import ResumableExtraction
 from pixelfold.sources.model_files import load_model
-from pixelfold.sources.tree import FileTree, write_files
+from pixelfold.sources.tree import FileTree, fetch_files, write_files
 from tests.support.brute_force import Fit
 from tests.support.files import archive, picture, png, read_tree, write_tree
 from tests.support.networks import expected_features, layer_rows, mean_colour_model, tiny_network
@@ -235,3 +236,17 @@ def test_the_command_line_runs_and_saves_a_ready_made_query(spark, tmp_path, cap
     cli.main(["query", "--name", "exports.feature_table_roundtrip", "--data", data, "--save", str(tmp_path / "saved")])
     assert "[1.0, 2.0, 3.0, 4.0]" in capsys.readouterr().out
     assert stored(str(tmp_path / "saved"))["a.jpg"]["features"] == [1, 2, 3, 4, 5, 6]
+
+
+def test_compared_models_share_a_pass_over_the_files_and_keep_their_own_features(spark, tree, outputs, monkeypatch):
+    networks = {f"seed {seed}": tiny_network(spark, seed).without_classifier() for seed in range(3)}
+    networks["seed 1"] = replace(networks["seed 1"], input_size=(32, 48))
+    passes, models = [], {name: (lambda own=own: own) for name, own in networks.items()}
+    monkeypatch.setattr(comparison, "MODELS_PER_PASS", 2)
+    monkeypatch.setattr(extraction, "fetch_files", lambda *given: passes.append(given) or fetch_files(*given))
+    compared = comparison.compare_networks(spark, tree, FileTree(tree.root, "Test"), models, outputs.root)
+    rows = by_key(compared, "model_name")
+    assert len(passes) == 4 and [(rows[name]["n_training"], rows[name]["n_test"]) for name in models] == [(12, 1)] * 3
+    assert_features(stored(Outputs(rows["seed 0"]["location"]).features), PICTURES)
+    extract_features(spark, tree, outputs, networks["seed 1"])
+    assert stored(Outputs(rows["seed 1"]["location"]).features) == stored(outputs.features)
