@@ -9,10 +9,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold import storage
+from pixelfold import runtime, storage
+from pixelfold.sources.concatenation import concatenate
 
 DIALECT = {"escape": "\\", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 SINGLE_FILE_NAME = "part-00000.csv"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # What a well-formed line is made of. Spark's own parser is laxer and takes "1f" or "0x1p3" for numbers.
 LABEL_PATTERN = r'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?!")[^,]*+)'
@@ -60,13 +62,33 @@ def _write_many_files(wide: DataFrame, location: str, folders: Sequence[str] = (
 
 
 def _write_one_file(wide: DataFrame, location: str) -> None:
-    """All tasks format lines; the one task that a single file allows only copies them out."""
-    spark = wide.sparkSession
     lines = wide.select(F.to_csv(F.struct("*"), DIALECT).alias("line"))
+    is_mounted = storage.qualify(wide.sparkSession, location).startswith("file:")
+    (_write_side_by_side if is_mounted else _write_as_stream)(lines, ",".join(wide.columns), location)
+
+
+def _write_side_by_side(lines: DataFrame, header: str, location: str) -> None:
+    """All tasks store their lines, and all tasks then copy these to their places in the one file."""
+    spark = lines.sparkSession
+    with runtime.temporary_folder(spark, "lines") as scratch:
+        head, parts = storage.join(scratch, "header"), storage.join(scratch, "parts")
+        storage.write_bytes(spark, head, f"{header}\n".encode())
+        lines.write.text(parts, compression="none", lineSep="\n")
+        sources = [head, *(storage.join(parts, name) for name in storage.list_names(spark, parts))]
+        # Overwriting with a partitioned table that has no rows leaves the folder without a file.
+        nothing = spark.range(0).selectExpr("id", "'' AS line").write.mode("overwrite").partitionBy("id")
+        nothing.option("partitionOverwriteMode", "static").option(MARK_SUCCESS, False).text(location)
+        concatenate(spark, sources, location, SINGLE_FILE_NAME)
+    storage.write_bytes(spark, storage.join(location, "_SUCCESS"), b"")
+
+
+def _write_as_stream(lines: DataFrame, header: str, location: str) -> None:
+    """For stores that allow a file only one writer. All tasks format lines, and one copies them out."""
+    spark = lines.sparkSession
     # The header goes in front of whichever row comes first. One row without a line makes sure that there is one.
     at_least_one = lines.union(spark.range(1, numPartitions=1).select(F.lit(None)))
-    header = F.when(F.monotonically_increasing_id() == 0, ",".join(wide.columns))
-    text = at_least_one.repartition(1).select(F.concat_ws("\n", header, "line").alias("text"))
+    first = F.when(F.monotonically_increasing_id() == 0, header)
+    text = at_least_one.repartition(1).select(F.concat_ws("\n", first, "line").alias("text"))
     writer = text.where(F.col("text") != "").write.mode("overwrite").option("maxRecordsPerFile", 0)
     writer.text(location, compression="none", lineSep="\n")
     (part,) = storage.list_names(spark, location)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixelfold import storage
-from pixelfold.sources import keyed_table, wide_csv
+from pixelfold.sources import concatenation, keyed_table, wide_csv
 from pixelfold.sources.keyed_table import KeyedTable
 from pixelfold.sources.tables import check_row_counts, write_parquet
 from tests.support.tables import frame, plan_of
@@ -48,6 +48,18 @@ def test_one_csv_file_with_one_header_replaces_the_folder(spark, tmp_path):
     assert (header, sorted(lines)) == ("label,f_0,f_1", ["a,0.0,", "b,1.0,", "c,2.0,"])
 
 
+@pytest.mark.parametrize("n_rows", [0, 300])
+def test_many_tasks_write_the_same_csv_file_as_one(spark, tmp_path, monkeypatch, n_rows):
+    monkeypatch.setattr(concatenation, "RANGE_BYTES", 500)
+    table = labelled_table(spark, [f"é,{index}" for index in range(n_rows)]).repartition(3)
+    assert wide_csv.write_csv(table, str(tmp_path / "many"), 2).count() == n_rows
+    monkeypatch.setattr(wide_csv, "_write_side_by_side", wide_csv._write_as_stream)
+    assert wide_csv.write_csv(table, str(tmp_path / "one"), 2).count() == n_rows
+    many, one = ((tmp_path / name / wide_csv.SINGLE_FILE_NAME).read_bytes().split(b"\n") for name in ("many", "one"))
+    assert many[0] == b"label,f_0,f_1" and sorted(many) == sorted(one)
+    assert sorted(file.name for file in (tmp_path / "many").glob("[!.]*")) == ["_SUCCESS", wide_csv.SINGLE_FILE_NAME]
+
+
 def test_any_float_survives_the_csv(spark, tmp_path):
     values = np.random.default_rng(0).integers(0, 2**32, 20_000, dtype=np.uint32).view(np.float32)
     values = np.r_[values[np.isfinite(values)], math.nan, math.inf, -math.inf, -0.0].astype(np.float32)
