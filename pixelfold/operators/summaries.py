@@ -74,7 +74,9 @@ def _merge_as_they_come(summaries: Iterable[Summary], merge: Merge) -> Summary |
 
 
 def _merge_states(states: pa.Array | pa.ChunkedArray, merge: Merge) -> Summary | None:
-    return _merge_all([pickle.loads(state.as_buffer()) for state in states], merge)
+    merged = _merge_as_they_come((pickle.loads(state.as_buffer()) for state in states), merge)
+    runtime.release_memory()
+    return merged
 
 
 def _describe_all(batches: Iterable[pa.Array], describe: Describe, merge: Merge) -> Summary | None:

@@ -1,6 +1,7 @@
 """Scaling, principal components and the distributed summaries under them."""
 
 import math
+import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -194,3 +195,10 @@ def test_a_task_merges_wide_moments_as_it_reads_its_batches():
     moments = summaries._describe_all([from_matrix(matrix)] * 4, Moments.of, counting_merge(counts))
     assert max(counts) == 2 and moments.scaler.count == 4 * 1300
     assert_allclose(moments.products(), 4 * Moments.of(matrix).products(), atol=1e-8)
+
+
+def test_wide_moments_of_many_tasks_are_unpacked_one_at_a_time():
+    part, counts = Moments.of(np.random.default_rng(0).normal(size=(1300, 1280))), []
+    moments = summaries._merge_states(pa.array([pickle.dumps(part)] * 5), counting_merge(counts))
+    assert max(counts) == 2 and moments.scaler.count == 5 * 1300
+    assert_allclose(moments.products(), 5 * part.products(), atol=1e-8)
