@@ -11,6 +11,7 @@ from pixelfold.operators.discriminant import fit_classifier
 from pixelfold.operators.grouping import attach_group_values, top_per_group
 from pixelfold.operators.neighbours import with_neighbours
 from pixelfold.queries import classes
+from pixelfold.sources.tables import scratch_tables
 from tests.support import brute_force
 from tests.support.tables import by_key, plan_of
 
@@ -61,6 +62,17 @@ def test_the_vote_is_the_same_through_cells(spark, data_dir, monkeypatch):
     assert "SortMergeJoin" in plan_of(through_cells) and by_key(through_cells) == by_broadcast
 
 
+def test_queries_that_reach_all_cells_are_not_copied_to_them(spark):
+    items, queries = np.split(np.random.default_rng(0).normal(size=(700, 50)).astype(np.float32).astype(float), [600])
+    with scratch_tables(spark, "cells") as store:
+        index = neighbours.CellIndex(scores_table(spark, items).toDF("key", "label", "vector"), 5, 40, store)
+        result = index.search(scores_table(spark, queries).drop("label").toDF("query", "vector"))
+        plan, found = plan_of(result), by_key(result, "query")
+    assert "Generate" not in plan and "Exchange" not in plan[plan.index("MapInArrow") :]
+    listed = [[int(neighbour["key"]) for neighbour in found[name]["neighbours"]] for name in sorted(found)]
+    assert listed == np.argsort(brute_force.distances(queries, items))[:, :5].tolist()
+
+
 def test_searching_cells_for_no_queries_gives_no_rows(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BROADCAST_BYTES", 0)
     items = scores_table(spark, blobs(20, seed=1)).toDF("key", "label", "vector")
