@@ -60,3 +60,12 @@ def test_extraction_from_a_tree_shuffles_only_the_listing(spark, network, tmp_pa
 def test_reports_on_files_never_read_their_bytes(spark, data_dir, query):
     schemas = re.findall(r"ReadSchema: (\S+)", plan_of(query(spark, data_dir)))
     assert set(schemas) == {"struct<path:string,length:bigint>"}
+
+
+def test_a_summarised_run_never_gathers_its_rows_in_one_task(spark, data_root, monkeypatch):
+    frames, task_counts = type(spark.range(0)), []
+    repartition = frames.repartition
+    monkeypatch.setattr(frames, "repartition", lambda rows, *by: task_counts.append(by[0]) or repartition(rows, *by))
+    summary = features.run_summary(spark, str(data_root / "sf0.001")).first()
+    exported = spark.read.csv(summary.csv_location, header=True)
+    assert 1 not in task_counts and len(exported.inputFiles()) == 1 and exported.count() == summary.n_images
