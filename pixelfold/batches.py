@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 8 * 2**20
-BATCH_ROWS = 4096
+# As Python objects, rows take several times their size in Arrow. A task holds this many of them at a time.
+BATCH_ROWS = 512
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -73,6 +74,13 @@ def collect_if_small(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table
     return head if head.num_rows <= max_rows and head.nbytes <= max_bytes else None
 
 
+def to_records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows as dictionaries, of which only a bounded number exist at a time however large a batch is."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield from batch.slice(start, BATCH_ROWS).to_pylist()
+
+
 def to_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Gather dictionaries into batches that are bounded both in rows and in binary content."""
     pending, size = [], 0

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixelfold import storage
-from pixelfold.batches import arrow_schema, to_batches
+from pixelfold.batches import BATCH_ROWS, arrow_schema, to_batches, to_records
 
 MAX_BROADCAST_BYTES = 512 * 2**20
 
@@ -32,6 +32,8 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
+# Files and pictures are handled one by one, so a long batch of them only takes up a worker's memory.
+FILE_SETTINGS = WIDE_ROW_SETTINGS | {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH_ROWS)}
 
 _lock = threading.Lock()
 _shipped_to: set[str] = set()
@@ -174,7 +176,7 @@ def map_records(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[d
     schema = arrow_schema(ddl)
 
     def transform_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return to_batches(function(row for batch in batches for row in batch.to_pylist()), schema)
+        return to_batches(function(to_records(batches)), schema)
 
     return map_batches(rows, transform_records, ddl)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold import runtime, storage
-from pixelfold.batches import small_table
+from pixelfold.batches import small_table, to_records
 from pixelfold.functions import paths
 from pixelfold.sources.folders import Folder, writing_to
 from pixelfold.sources.tables import Store, materialize
@@ -91,12 +91,13 @@ def fetch_files(wanted: DataFrame, root: str, partitions: int | None = None) ->
 def write_files(files: DataFrame, root: str) -> int:
     """Write rows of path, modification_time and content as files under ``root``; returns how many."""
     rows = files.select("path", "content", F.unix_micros("modification_time").alias("modified_micros"))
-    with writing_to(files.sparkSession, root) as open_folder:
+    spark = files.sparkSession
+    with writing_to(spark, root) as open_folder, runtime.defaults(spark, runtime.FILE_SETTINGS):
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             folder = open_folder()
             for batch in batches:
-                for file in batch.to_pylist():
+                for file in to_records([batch]):
                     folder.write(file["path"], [file["content"]], file["modified_micros"])
                 yield pa.record_batch({"n_files": [batch.num_rows]})
 

@@ -1,4 +1,5 @@
 import logging
+import tracemalloc
 from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
@@ -73,3 +74,16 @@ def test_a_model_is_broadcast_once(spark):
     model = np.zeros(3)
     assert runtime.broadcast(model) is runtime.broadcast(model)
     assert [runtime.broadcast(np.full(1, value)).value[0] for value in range(3)] == [0, 1, 2]
+
+
+def test_a_task_holds_few_records_of_a_long_batch_at_a_time(spark):
+    def traced(records):
+        tracemalloc.start()
+        next(records)
+        held = sum(trace.size for trace in tracemalloc.take_snapshot().traces if 2000 < trace.size < 2100)
+        tracemalloc.stop()
+        yield {"held": held, "n_records": 1 + sum(1 for _ in records)}
+
+    rows = spark.range(8000, numPartitions=1).selectExpr("binary(rpad(string(id), 2000, 'x')) AS content")
+    held, n_records = runtime.map_records(rows, traced, "held bigint, n_records bigint").first()
+    assert n_records == 8000 and 0 < held < 2 * 2**20
