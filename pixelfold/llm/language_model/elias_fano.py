@@ -9,6 +9,10 @@ import numpy as np
 
 from pixelfold.llm.text import bounds_of
 
+# Many questions that fall into a short stretch of a sequence are answered by walking along that stretch once.
+FEWEST_QUESTIONS_TO_WALK = 64
+STEPS_PER_QUESTION = 8
+
 # For each byte, the places of its set bits in rising order.
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").astype(np.uint8)
 
@@ -51,12 +55,36 @@ class EliasFano:
         return cls(PackedIntegers.of(values, width), _to_words(bits))
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self._ones_before, places, "right") - 1
-        bit = 64 * word + _select(self.highs[word], places - self._ones_before[word])
-        return (bit - places) << self.lows.width | self.lows[places]
+        if len(places) >= FEWEST_QUESTIONS_TO_WALK:
+            start, stop = places.min(), places.max() + 1
+            if stop - start <= STEPS_PER_QUESTION * len(places):
+                return self._walk(start, stop)[places - start]
+        return (self._bits(places) - places) << self.lows.width | self.lows[places]
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is not below each target, and whether it equals the target."""
+        if len(targets) >= FEWEST_QUESTIONS_TO_WALK:
+            start, last = self._search(np.array([targets.min(), targets.max()]))[0]
+            stop = min(last + 1, self._ones_before[-1])
+            if 0 < stop - start <= STEPS_PER_QUESTION * len(targets):
+                values = self._walk(start, stop)
+                steps = np.searchsorted(values, targets)
+                return start + steps, values.take(steps, mode="clip") == targets
+        return self._search(targets)
+
+    def _bits(self, places: np.ndarray) -> np.ndarray:
+        """Which bit of ``highs`` the value at each place has set."""
+        word = np.searchsorted(self._ones_before, places, "right") - 1
+        return 64 * word + _select(self.highs[word], places - self._ones_before[word])
+
+    def _walk(self, start: int, stop: int) -> np.ndarray:
+        """The values from place ``start`` up to ``stop``."""
+        places, (first, last) = np.arange(start, stop), self._bits(np.array([start, stop - 1]))
+        bits = np.unpackbits(self.highs.view(np.uint8)[first >> 3 : (last >> 3) + 1], bitorder="little")
+        highs = first + np.flatnonzero(bits.view(bool)[first & 7 :])[: len(places)] - places
+        return highs << self.lows.width | self.lows[places]
+
+    def _search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         highs, lows = targets >> self.lows.width, targets & (1 << self.lows.width) - 1
         places = np.where(highs > 0, self._count_up_to(highs - 1), 0)
         ends = self._count_up_to(highs)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import io
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, field, fields, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixelfold import storage
 from pixelfold.llm.language_model.trie import to_trigrams
@@ -20,6 +21,8 @@ from pixelfold.sources.tables import read_parquet
 START, END, RARE, FIRST_WORD = 1, 2, 3, 4
 # How many words are broadcast. Further words get their ids by a join.
 FREQUENT_WORDS = 2**20 - FIRST_WORD
+# A Bloom filter of those further words has a 64-bit slot for every few of them, up to a bound on its broadcast.
+WORDS_PER_SLOT, MAX_SLOTS = 4, 2**21
 
 WORD_COUNTS, JOINED_IDS, TRIES, SUMMARY = "word_counts", "joined_ids", "tries", "summary.npz"
 WORD_COUNT_FIELDS = "word bigint, uses bigint"
@@ -43,7 +46,8 @@ class Symbols:
     """The ids of the frequent words, how often each id was seen, and from that the shard of every context.
 
     For 2^20 ids this takes 24 MiB. The other words that were seen twice or more have the ids after these, in a table
-    that is joined. Words seen once share the id ``RARE``, which so stands for unseen words too.
+    that is joined. Words seen once share the id ``RARE``, which so stands for unseen words too. The Bloom filter
+    ``joined_filter`` spares most of them the join. If it fills up, that costs time but changes no result.
     """
 
     hashes: np.ndarray
@@ -52,6 +56,7 @@ class Symbols:
     shard_tokens: int
     n_joined_words: int = 0
     joined_tokens: int = 0
+    joined_filter: np.ndarray = field(default_factory=lambda: np.array([-1]))
 
     @classmethod
     def of(cls, hashes: np.ndarray, uses: np.ndarray, n_texts: int, rare_tokens: int, shard_tokens: int) -> Symbols:
@@ -62,7 +67,7 @@ class Symbols:
 
     @property
     def nbytes(self) -> int:
-        return self.hashes.nbytes + self.ids.nbytes + self.counts.nbytes
+        return self.hashes.nbytes + self.ids.nbytes + self.counts.nbytes + self.joined_filter.nbytes
 
     @property
     def n_tokens(self) -> int:
@@ -80,6 +85,18 @@ class Symbols:
         places[order] = np.searchsorted(self.hashes[:-1], hashes[order])
         return np.where(self.hashes[places] == hashes, self.ids[places], RARE)
 
+    def with_filter(self, joined_words: DataFrame) -> Symbols:
+        """Each ``word`` sets two bits, named by the lowest twelve of its hash, in a slot that the rest chooses."""
+        slots = np.zeros(min(self.n_joined_words // WORDS_PER_SLOT + 1, MAX_SLOTS), np.int64)
+        bits = F.expr("shiftleft(1L, int(word & 63)) | shiftleft(1L, int(shiftright(word, 6) & 63))")
+        filled = joined_words.groupBy(F.pmod(F.shiftright("word", 12), F.lit(len(slots)))).agg(F.bit_or(bits)).toArrow()
+        slots[filled[0].to_numpy()] = filled[1].to_numpy()
+        return replace(self, joined_filter=slots)
+
+    def may_be_joined(self, hashes: np.ndarray) -> np.ndarray:
+        bits = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63)
+        return self.joined_filter[(hashes >> 12) % len(self.joined_filter)] & bits == bits
+
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A trigram for each word and for each end of a text, how many each text has, and the hashes of the words.
 
@@ -88,7 +105,7 @@ class Symbols:
         words, hashes = tokenize(texts)
         ids = self.look_up(hashes)
         if self.n_joined_words:
-            ids = np.where(ids == RARE, ~np.arange(len(ids)), ids)
+            ids = np.where((ids == RARE) & self.may_be_joined(hashes), ~np.arange(len(ids)), ids)
         ids = np.insert(ids.astype(np.int32)[words.codes], words.bounds[1:], END)
         starts = words.bounds[:-1] + np.arange(len(texts))
         previous = np.roll(ids, 1)
@@ -166,6 +183,6 @@ class LanguageModel:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> LanguageModel:
         saved = np.load(io.BytesIO(storage.read_bytes(spark, storage.join(location, SUMMARY))))
-        symbols = Symbols(*(saved[field.name][()] for field in fields(Symbols)))
+        symbols = Symbols(**{part.name: saved[part.name][()] for part in fields(Symbols) if part.name in saved})
         totals = float(saved["unigram_total"]), int(saved["n_rare_words"])
         return cls(storage.qualify(spark, location), symbols, saved["unigrams"], *totals)

@@ -57,6 +57,12 @@ def open_trie(location: str) -> Trie | None:
         return Trie.from_buffer(file.read_buffer())
 
 
+def _sum_by_owner(owners: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Owners repeat a lot, so only the distinct ones are sorted. Such whole numbers add up exactly as floats."""
+    encoded = pa.array(owners).dictionary_encode()
+    return sum_by_key(encoded.dictionary.to_numpy(), np.bincount(encoded.indices.to_numpy(), steps).astype(np.int64))
+
+
 def _trigram_totals(texts: DataFrame, model: LanguageModel, n_tasks: int) -> DataFrame:
     """Trigrams travel to their shards, and sums for each text travel back."""
     shared_symbols, shared_unigrams = runtime.broadcast(model.symbols), runtime.broadcast(model.unigrams)
@@ -80,7 +86,7 @@ def _trigram_totals(texts: DataFrame, model: LanguageModel, n_tasks: int) -> Dat
                 unigrams = without_context(trigrams[2], n_bigrams)
                 del folded, n_bigrams
                 probabilities = trie.probability(trigrams, unigrams) if trie else unigrams
-                owners, steps = sum_by_key(owners, np.rint(np.log10(probabilities) * MODEL_STEPS).astype(np.int64))
+                owners, steps = _sum_by_owner(owners, np.rint(np.log10(probabilities) * MODEL_STEPS))
                 destinations = blocks.scatter(owners, n_tasks)
                 order = np.argsort(destinations, kind="stable")
                 yield blocks.address(destinations[order], owners[order], steps[order])
@@ -124,21 +130,28 @@ def _word_totals(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     fields = "n_tokens bigint, n_frequent bigint, frequent_logs double, rare_words array<bigint>"
     settled = texts.select("owner", "doc_id", corpus.text_udf(settle_frequent, fields)("text").alias("settled"))
-    per_text = "owner", "doc_id", "n_tokens", "n_frequent", "frequent_logs"
-    rare = settled.select("*", "settled.*").select(*per_text, F.explode_outer("rare_words").alias("rare_word"))
-    # A text without rare words joins on a number of its own, so that such texts do not all meet in one task.
-    rare = rare.withColumn("word", F.coalesce("rare_word", "owner"))
-    joined = rare.join(model.word_counts(texts.sparkSession), "word", "left")
+    settled = materialize(settled.select("owner", "doc_id", "settled.*"), "words")
+    # A rare word travels with nothing but its owner. The rest of what is known about a text joins the sums.
+    rare = settled.select("owner", F.explode("rare_words").alias("word"))
+    joined = rare.join(model.word_counts(texts.sparkSession), "word", "left").select("owner", "uses")
+    by_uses = joined.repartition("owner").groupBy("owner", "uses").agg(F.count("*").cast("int").alias("n"))
 
     def total(value: Column) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("rare_word").isNotNull(), value)), F.lit(0))
+        return F.sum(value * F.col("n"))
 
     n_sharing = int(model.symbols.counts[RARE])
     share = F.coalesce("uses", F.lit(n_sharing + 1)) / (2 * n_sharing + 1)
     within_class = F.when(F.col("uses") >= 2, 1.0).otherwise(share)
-    rare_logs = total(F.log10(F.coalesce("uses", F.lit(0)) + 0.5).cast(BASE_TYPE))
-    return joined.groupBy(*per_text).agg(
-        (F.col("n_frequent") + total(F.col("uses").isNotNull().cast("long"))).alias("n_known"),
-        (F.col("frequent_logs") + rare_logs.cast("double")).alias("log_counts"),
+    of_rare = by_uses.groupBy("owner").agg(
+        total(F.col("uses").isNotNull().cast("long")).alias("n_rare"),
+        total(F.log10(F.coalesce("uses", F.lit(0)) + 0.5).cast(BASE_TYPE)).cast("double").alias("rare_logs"),
         total(F.rint(F.log10(within_class) * MODEL_STEPS).cast("long")).alias("rare_steps"),
     )
+    return settled.join(of_rare, "owner", "left").select(
+        "owner",
+        "doc_id",
+        "n_tokens",
+        (F.col("n_frequent") + F.zeroifnull("n_rare")).alias("n_known"),
+        (F.col("frequent_logs") + F.zeroifnull("rare_logs")).alias("log_counts"),
+        F.zeroifnull("rare_steps").alias("rare_steps"),
+    )

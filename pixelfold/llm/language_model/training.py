@@ -60,10 +60,11 @@ def train(
 
     with scratch_tables(spark, "tallies") as store, runtime.temporary_folder(spark, "trigrams") as folder:
         ids = store(_number_words(words.where(F.col("uses").between(2, most_rare_uses)), symbols))
+        symbols = symbols.with_filter(ids)
         counted_location = storage.qualify(spark, folder)
         tallies = store(_count_trigrams(texts, symbols, ids, counted_location, store))
         _build_tries(tallies, symbols, counted_location, storage.join(location, model.TRIES))
-        by_end = _bigrams_by_end(tallies)
+        by_end = store(_bigrams_by_end(tallies))
         ids.join(by_end, "id").write.parquet(storage.join(location, model.JOINED_IDS))
         weights = _to_dense(by_end.where(F.col("id") < len(symbols.counts)), len(symbols.counts))
         n_bigrams = by_end.agg(F.sum("n_bigrams")).first()[0] or 0
@@ -138,7 +139,7 @@ def _count_trigrams(texts: DataFrame, symbols: Symbols, ids: DataFrame, location
     shared_symbols = runtime.broadcast(symbols)
 
     def address(lot: blocks.Columns) -> pa.RecordBatch:
-        trigrams, counts = trie.sum_by_path(np.stack(lot[:3]), np.ones(len(lot[0]), np.int8))
+        trigrams, counts = trie.count_paths(np.stack(lot[:3]))
         return blocks.address(shared_symbols.value.shards(trigrams), *encoding.fold(trigrams), counts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

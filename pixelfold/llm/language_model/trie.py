@@ -7,6 +7,7 @@ columns of an array whose three rows hold the ids in this order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields, is_dataclass
 from typing import Any, get_type_hints
@@ -54,6 +55,19 @@ def sum_by_path(paths: np.ndarray, counts: np.ndarray) -> Counted:
     return distinct, segment_sums(counts[order], runs)
 
 
+def count_paths(paths: np.ndarray) -> Counted:
+    """How often each path occurs. If a path can be read back from its key, sorting the bare keys is enough."""
+    sizes = [int(ids.max(initial=0)) + 1 for ids in paths]
+    if math.prod(sizes) >= 2**63:
+        return sum_by_path(paths, np.ones(paths.shape[1], np.int8))
+    keys = np.sort(sort_keys(paths))
+    runs = run_bounds(keys)
+    keys, distinct = keys[runs[:-1]], np.empty((len(paths), len(runs) - 1), paths.dtype)
+    for ids, size in zip(distinct[::-1], sizes[::-1]):
+        keys, ids[:] = np.divmod(keys, size)
+    return distinct, np.diff(runs)
+
+
 def continuation_counts(trigrams: np.ndarray) -> Counted:
     """The bigrams in which distinct trigrams end, each with the number of words that came before it."""
     bigrams, _, runs = _grouped(_to_bigrams(trigrams))

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -76,6 +77,22 @@ def test_elias_fano_access_and_successor(steps):
     assert (places == np.searchsorted(values, targets)).all() and (equal == np.isin(targets, values)).all()
 
 
+def test_questions_that_lie_close_together_are_not_searched_one_by_one(monkeypatch):
+    values, searched, search = np.cumsum(np.random.default_rng(0).integers(0, 128, 10_000)), [], EliasFano._search
+    monkeypatch.setattr(EliasFano, "_search", lambda own, asked: searched.append(len(asked)) or search(own, asked))
+    targets = np.r_[values[3001:5000], values[3001:5000] + 1]
+    places, equal = EliasFano.of(values).successor(targets)
+    assert (places == np.searchsorted(values, targets)).all() and (equal == np.isin(targets, values)).all()
+    assert searched == [2]
+
+
+@pytest.mark.parametrize("shift", [0, 15, 34])
+def test_paths_are_counted_however_wide_their_ids_are(shift):
+    paths = to_trigrams(*np.random.default_rng(0).geometric(0.3, (3, 2000)) << shift)
+    distinct, counts = trie.count_paths(paths)
+    assert list(zip(map(tuple, distinct.T), counts)) == sorted(Counter(map(tuple, paths.T)).items())
+
+
 def test_elias_fano_is_compact():
     sequence = EliasFano.of(np.cumsum(np.random.default_rng(0).integers(1, 128, 10_000)))
     assert 8 * (sequence.highs.nbytes + sequence.lows.words.nbytes) / 10_000 < 2 + math.log2(64) + 0.1
@@ -142,6 +159,13 @@ def test_words_outside_the_broadcast_keep_their_trigrams(spark, tmp_path, one_sh
     assert scores == pytest.approx(one_shard_scores, abs=0.03)
 
 
+def test_words_without_an_id_seldom_wait_for_the_join(spark, tmp_path):
+    twice, once = (" ".join(f"{kind}{number}" for number in range(500)) for kind in ("twice", "once"))
+    symbols = training.train(documents(spark, [twice, twice, once]), f"{tmp_path}/model", frequent_words=0).symbols
+    n_twice, n_once = ((symbols.trigrams(pa.array([text]))[0][2] < 0).sum() for text in (twice, once))
+    assert n_twice == 500 and n_once < 25
+
+
 def test_wide_ids_give_the_same_probabilities():
     ids = np.random.default_rng(0).geometric(0.2, (3, 3000))
 
