@@ -6,7 +6,7 @@ import string
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelfold import runtime, storage
@@ -43,11 +43,46 @@ def to_wide(
 
 
 def read_csv(spark: SparkSession, location: str, n_scores: int, multi_line: bool = False) -> DataFrame:
-    """Read an export. ``multi_line`` allows line breaks in labels, at the price of one task per file."""
-    reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST", recursiveFileLookup=True)
-    if multi_line:
-        reader = reader.options(multiLine=True, lineSep="\n")
-    return reader.csv(storage.literal(location), wide_schema(n_scores))
+    """Read an export. ``multi_line`` allows line breaks in labels, at the price of shuffling the lines."""
+    reader, schema = spark.read.option("recursiveFileLookup", True), wide_schema(n_scores)
+    if not multi_line:
+        return reader.options(**DIALECT, header=True, mode="FAILFAST").csv(storage.literal(location), schema)
+    # The CSV reader's own multiLine option would leave a whole file to one task, however large it is.
+    records = _records(reader.text(storage.literal(location), lineSep="\n"))
+    # ``from_csv`` takes U+FFFF for the end of a line, so it is not shown the label.
+    unlabelled = F.regexp_replace("record", rf"(?s)\A{LABEL_PATTERN}", "label")
+    row = F.from_csv(unlabelled, schema, DIALECT | {"mode": "FAILFAST"})
+    parsed = records.select(_label_of("record").alias("label"), row.alias("row"))
+    return parsed.select("label", *(f"row.{name}" for name in score_names(n_scores)))
+
+
+def _label_of(text: str) -> Column:
+    first_field = F.regexp_extract(text, rf"(?s)\A{LABEL_PATTERN}", 0)
+    unquoted = F.regexp_replace(F.substr(first_field, F.lit(2), F.length(first_field) - 2), r'\\(["\\])', "$1")
+    return F.nullif(F.when(first_field.startswith('"'), unquoted).otherwise(first_field), F.lit(""))
+
+
+def _records(scan: DataFrame) -> DataFrame:
+    """Each ``record`` after the headers, from a scan of lines. One goes on while its file's quotes so far are odd."""
+    lines = scan.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+        (F.regexp_count(F.regexp_replace("value", r'\\[\\"]', ""), F.lit('"')) % 2).alias("quotes"),
+    )
+    in_file = Window.partitionBy("file").orderBy("split")
+    in_split = Window.partitionBy("file", "split").orderBy("place")
+    splits = lines.groupBy("file", "split").agg(F.sum("quotes").alias("quotes"))
+    splits = splits.select("file", "split", (F.sum("quotes").over(in_file) - F.col("quotes")).alias("earlier"))
+    before = F.col("earlier") + F.sum("quotes").over(in_split) - F.col("quotes")
+    is_header = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
+    placed = lines.join(F.broadcast(splits), ["file", "split"]).withColumns({"before": before, "is_header": is_header})
+    body, is_whole = placed.where(~F.col("is_header")), (F.col("quotes") == 0) & (F.col("before") % 2 == 0)
+    pieces = body.where(~is_whole).groupBy("file", F.floor(F.col("before") / 2))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"], "\n")
+    whole = body.where(is_whole).select(F.col("line").alias("record"))
+    return whole.union(pieces.agg(joined.alias("record")).select("record"))
 
 
 def _export(wide: DataFrame, location: str, n_scores: int, write: Callable[[DataFrame, str], None]) -> DataFrame:
@@ -132,9 +167,7 @@ def parse_lines(lines: DataFrame, n_scores: int, text: str = "line_text") -> Dat
     """
     names = score_names(n_scores)
     well_formed = rf'(?s)\A{LABEL_PATTERN}(?:,(?:"{NUMBER_PATTERN}"|{NUMBER_PATTERN})){{{n_scores}}}\z'
-    first_field = F.regexp_extract(text, rf"(?s)\A{LABEL_PATTERN}", 0)
-    unquoted = F.regexp_replace(F.substr(first_field, F.lit(2), F.length(first_field) - 2), r'\\(["\\])', "$1")
-    label = F.nullif(F.when(first_field.startswith('"'), unquoted).otherwise(first_field), F.lit(""))
+    label = _label_of(text)
     numbers = F.split(F.replace(F.substring_index(text, ",", -n_scores), F.lit('"')), ",").try_cast("array<float>")
     return (
         lines.where(~F.col(text).isin("", ",".join(["label", *names])))

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pixelfold import storage
+from pixelfold import runtime, storage
 from pixelfold.sources import concatenation, keyed_table, wide_csv
 from pixelfold.sources.keyed_table import KeyedTable
 from pixelfold.sources.tables import check_row_counts, write_parquet
@@ -76,6 +76,19 @@ def test_any_label_survives_the_csv_but_for_its_outer_white_space(spark, tmp_pat
     assert read_back.orderBy("f_0").toArrow()["label"].to_pylist() == [label.strip(" \r\n") or None for label in labels]
 
 
+def test_many_tasks_read_a_csv_file_with_line_breaks_in_labels(spark, tmp_path):
+    labels = [f"<{label}>" for label in all_labels(['"', "\\", ",", "\n", "\r"], 3)]
+    # Made up for the test: labels that look like headers, rows, comments or broken text.
+    labels += ["a\nlabel,f_0\nb,1.0\nc", "longer than a split\n" * 40 + "\\", "a\\", "a\0\nb", "#\n#"]
+    labels += ["\ufeffa", "a\uffffb", "a\uffff\nb"]
+    small_splits = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.adaptive.enabled": "false"}
+    with runtime.settings(spark, small_splits):
+        read_back = wide_csv.write_csv(labelled_table(spark, labels), str(tmp_path / "out"), 1)
+        rows = read_back.withColumn("task", F.spark_partition_id()).toArrow().sort_by("f_0")
+    assert rows["label"].to_pylist() == labels
+    assert np.bincount(rows["task"]).max() < len(labels) / 2
+
+
 def test_any_label_survives_the_export_by_class_in_a_folder_of_its_own(spark, tmp_path):
     named = ["a", "A", "a ", " ", "0042", "42", "a/b", "..", "_x", "%41=", '"\\', "a\nb", "__HIVE_DEFAULT_PARTITION__"]
     named += ["é" * 200, "é" * 201, "%" * 80, "\0a"]
