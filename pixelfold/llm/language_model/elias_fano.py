@@ -34,6 +34,15 @@ class PackedIntegers:
         first_bits = places * self.width
         return from_any_byte[first_bits >> 3] >> (first_bits & 7) & (1 << self.width) - 1
 
+    def stretch(self, start: int, stop: int) -> np.ndarray:
+        """The values from place ``start`` up to ``stop``. Every eighth begins at the same bit of a byte."""
+        values = np.zeros(stop - start, np.int64)
+        for turn in range(min(8, len(values)) if self.width else 0):
+            own, (byte, bit) = values[turn::8], divmod(int(start + turn) * self.width, 8)
+            np.right_shift(np.ndarray(own.shape, "<i8", self.words, byte, (self.width,)), bit, out=own)
+        values &= (1 << self.width) - 1
+        return values
+
 
 @dataclass(frozen=True)
 class EliasFano:
@@ -82,7 +91,7 @@ class EliasFano:
         places, (first, last) = np.arange(start, stop), self._bits(np.array([start, stop - 1]))
         bits = np.unpackbits(self.highs.view(np.uint8)[first >> 3 : (last >> 3) + 1], bitorder="little")
         highs = first + np.flatnonzero(bits.view(bool)[first & 7 :])[: len(places)] - places
-        return highs << self.lows.width | self.lows[places]
+        return highs << self.lows.width | self.lows.stretch(start, stop)
 
     def _search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         highs, lows = targets >> self.lows.width, targets & (1 << self.lows.width) - 1

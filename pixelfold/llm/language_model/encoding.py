@@ -1,6 +1,7 @@
 """Turn texts into trigrams of ids. Frequent words get their ids from a broadcast, and the others by a join.
 
-The texts never move. Only the trigrams that hold a word outside the broadcast wait for the join.
+The texts never move. Only the trigrams that hold a word outside the broadcast wait for the join. Splitting texts and
+looking up their words is costly, so texts that are needed more than once are stored as ids.
 """
 
 from __future__ import annotations
@@ -9,17 +10,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold import runtime
 from pixelfold.batches import to_lists
-from pixelfold.llm import blocks
-from pixelfold.llm.language_model.model import RARE, Symbols
+from pixelfold.llm import blocks, corpus
+from pixelfold.llm.language_model.model import END, RARE, Symbols, tokenize
 from pixelfold.llm.language_model.trie import narrowed
-from pixelfold.llm.text import keyed_slices
+from pixelfold.llm.text import bounds_of, slices
 from pixelfold.sources.tables import Store
 
+ENCODED_FIELDS = "ids binary, rare_words array<bigint>, n_tokens bigint, n_frequent bigint, frequent_logs double"
+ID_TYPE = np.dtype("<i4")
+COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd", "parquet.compression.codec.zstd.level": "1"}
 WAITING_FIELDS = "trigrams array<int>, owners array<bigint>, words array<bigint>"
 WAITING_PER_ROW = 1024
 LOW_BITS, HIGH_BITS = 20, 21
@@ -30,35 +35,70 @@ Sender = Callable[[blocks.Columns], pa.RecordBatch]
 def fold(trigrams: np.ndarray) -> blocks.Columns:
     """Two integers for each trigram: the low bits of its ids, and the high bits, which are mostly zero."""
     lows, highs = np.zeros((2, trigrams.shape[1]), np.int64)
+    wide = np.flatnonzero(trigrams.max(axis=0) >= 1 << LOW_BITS)
     for ids in trigrams:
         lows <<= LOW_BITS
         lows |= ids & (1 << LOW_BITS) - 1
-        highs <<= HIGH_BITS
-        highs |= ids >> LOW_BITS
+        highs[wide] = highs[wide] << HIGH_BITS | ids[wide] >> LOW_BITS
     return lows, highs
 
 
 def unfold(lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    def bits(values: np.ndarray, width: int, place: int) -> np.ndarray:
-        return values >> place * width & (1 << width) - 1
+    wide, places = np.flatnonzero(highs != 0), np.array([2, 1, 0])
+    upper = narrowed((highs[wide] >> places[:, None] * HIGH_BITS & (1 << HIGH_BITS) - 1) << LOW_BITS)
+    trigrams = np.empty((3, len(lows)), upper.dtype)
+    for ids, place in zip(trigrams, places):
+        np.right_shift(lows, place * LOW_BITS, out=ids)
+    trigrams &= (1 << LOW_BITS) - 1
+    trigrams[:, wide] |= upper
+    return trigrams
 
-    ids = (bits(highs, HIGH_BITS, place) << LOW_BITS | bits(lows, LOW_BITS, place) for place in (2, 1, 0))
-    return np.stack(list(map(narrowed, ids)))
+
+def encode(texts: DataFrame, symbols: Symbols, store: Store) -> DataFrame:
+    """Store the table with ``ENCODED_FIELDS`` in place of ``text``.
+
+    ``ids`` has ``RARE`` for each word outside the broadcast, and ``rare_words`` has their hashes in the same order. The
+    other tokens are ``n_frequent``, and ``frequent_logs`` is the sum of log10(count + 0.5) over them.
+    """
+    shared_symbols = runtime.broadcast(symbols)
+
+    def encode_some(some: pa.Array) -> dict:
+        words, hashes = tokenize(some)
+        ids, counts = shared_symbols.value.look_up(hashes), shared_symbols.value.counts
+        logs = np.where(ids == RARE, 0.0, np.log10(counts[ids] + 0.5))
+        ids = ids.astype(ID_TYPE).take(words.codes)
+        rare = np.flatnonzero(ids == RARE)
+        n_rare = np.diff(np.searchsorted(rare, words.bounds))
+        buffers = [None, pa.py_buffer(words.bounds * ID_TYPE.itemsize), pa.py_buffer(ids)]
+        return {
+            "ids": pa.Array.from_buffers(pa.large_binary(), len(some), buffers),
+            "rare_words": to_lists(hashes[words.codes[rare]], n_rare),
+            "n_tokens": words.counts + 1,
+            "n_frequent": words.counts - n_rare + bool(counts[END]),
+            "frequent_logs": np.bincount(words.owners, logs.take(words.codes), len(some)) + np.log10(counts[END] + 0.5),
+        }
+
+    encoded = texts.withColumn("text", corpus.text_udf(encode_some, ENCODED_FIELDS)("text"))
+    with runtime.defaults(texts.sparkSession, COMPACT_TABLES):
+        return store(encoded.select(*texts.drop("text").columns, "text.*"))
 
 
 def send_trigrams(texts: DataFrame, symbols: Symbols, joined_ids: DataFrame, send: Sender, store: Store) -> DataFrame:
-    """The blocks that ``send`` makes of all trigrams in a table of ``owner`` and ``text``.
+    """The blocks that ``send`` makes of all trigrams in a table of ``owner`` and ``text``, which may be encoded.
 
     It gets lots of five columns: the three rows of trigrams, their owners, and the ``n_bigrams`` that ``joined_ids``
     has for the predicted word, or else 0.
     """
     shared_symbols = runtime.broadcast(symbols)
+    if "text" in texts.columns and symbols.n_joined_words:
+        texts = encode(texts, symbols, store)
+    texts = texts.select("owner", "text") if "text" in texts.columns else texts.select("owner", "ids", "rare_words")
 
     def encoded(batches: Iterator[pa.RecordBatch], waiting: bool) -> Iterator[blocks.Columns]:
-        for keys, some in keyed_slices(batches):
-            trigrams, lengths, hashes = shared_symbols.value.trigrams(some)
+        for some in (batch[run] for batch in batches for run in slices(batch[1])):
+            trigrams, lengths, hashes = _trigrams(some, shared_symbols.value)
             wanted = (trigrams < 0).any(axis=0) == waiting
-            yield trigrams.compress(wanted, axis=1), np.repeat(keys, lengths)[wanted], hashes
+            yield trigrams.compress(wanted, axis=1), np.repeat(some["owner"].to_numpy(), lengths)[wanted], hashes
 
     def ready(batches: Iterator[pa.RecordBatch]) -> Iterator[blocks.Columns]:
         for trigrams, owners, _ in encoded(batches, waiting=False):
@@ -85,6 +125,14 @@ def send_trigrams(texts: DataFrame, symbols: Symbols, joined_ids: DataFrame, sen
     return sent(texts, ready).union(sent(answered, _resolved))
 
 
+def _trigrams(texts: pa.RecordBatch, symbols: Symbols) -> tuple[np.ndarray, ...]:
+    if "text" in texts.column_names:
+        return symbols.trigrams(texts["text"])
+    ids = np.frombuffer(b"".join(texts["ids"].to_numpy(zero_copy_only=False)), ID_TYPE)
+    bounds = bounds_of(pc.binary_length(texts["ids"]).to_numpy()) // ID_TYPE.itemsize
+    return symbols.trigrams_of_ids(ids, bounds, texts["rare_words"].flatten().to_numpy())
+
+
 def _waiting_row(trigrams: np.ndarray, owners: np.ndarray, hashes: np.ndarray) -> blocks.Columns:
     """Cells of ``WAITING_FIELDS``, in which ``~place`` stands for the id of the word at that place of ``words``."""
     ids = trigrams.flatten()

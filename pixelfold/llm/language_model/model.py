@@ -98,21 +98,25 @@ class Symbols:
         return self.joined_filter[(hashes >> 12) % len(self.joined_filter)] & bits == bits
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A trigram for each word and for each end of a text, how many each text has, and the hashes of the words.
+        """A trigram for each word and for each end of a text, how many each text has, and the hashes of rare words.
 
         Where only the join can tell a word's id, ``~place`` stands for it, with its place among the hashes.
         """
         words, hashes = tokenize(texts)
-        ids = self.look_up(hashes)
+        ids = self.look_up(hashes).astype(np.int32).take(words.codes)
+        return self.trigrams_of_ids(ids, words.bounds, hashes[words.codes[ids == RARE]])
+
+    def trigrams_of_ids(self, ids: np.ndarray, bounds: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The same for texts that lie between ``bounds`` as ids. ``hashes`` has the word behind each ``RARE``."""
+        ids = np.insert(ids, bounds[1:], END)
         if self.n_joined_words:
-            ids = np.where((ids == RARE) & self.may_be_joined(hashes), ~np.arange(len(ids)), ids)
-        ids = np.insert(ids.astype(np.int32)[words.codes], words.bounds[1:], END)
-        starts = words.bounds[:-1] + np.arange(len(texts))
+            ids[ids == RARE] = np.where(self.may_be_joined(hashes), ~np.arange(len(hashes)), RARE)
+        starts = bounds[:-1] + np.arange(len(bounds) - 1)
         previous = np.roll(ids, 1)
         previous[starts] = START
         before = np.roll(previous, 1)
         before[starts] = START
-        return to_trigrams(before, previous, ids), words.counts + 1, hashes
+        return to_trigrams(before, previous, ids), np.diff(bounds) + 1, hashes
 
     def shards(self, trigrams: np.ndarray) -> np.ndarray:
         """Shards are ranges of contexts with about ``shard_tokens`` training tokens, so they rise with the trigrams.

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold import runtime, storage
-from pixelfold.batches import to_lists
 from pixelfold.llm import blocks, corpus
 from pixelfold.llm.language_model import encoding
-from pixelfold.llm.language_model.model import END, RARE, TRIES, UNIGRAM_PRIOR, LanguageModel, tokenize, trie_name
-from pixelfold.llm.language_model.trie import Trie, sort_keys
+from pixelfold.llm.language_model.model import RARE, TRIES, UNIGRAM_PRIOR, LanguageModel, trie_name
+from pixelfold.llm.language_model.trie import Trie, rising_order, sort_keys
 from pixelfold.llm.text import sum_by_key
 from pixelfold.sources.folders import open_location
 from pixelfold.sources.tables import materialize
@@ -36,6 +35,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     keyed, key = corpus.with_row_keys(docs.select("doc_id", "text"))
     texts = keyed.select(F.col(key).alias("owner"), "doc_id", corpus.whole_text())
+    texts = encoding.encode(texts, model.symbols, lambda rows: materialize(rows, "words"))
     n_tasks = max(math.ceil(keyed.count() / DOCUMENTS_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
     totals = _word_totals(texts, model).join(_trigram_totals(texts.drop("doc_id"), model, n_tasks), "owner")
     base_divisor = math.log10(model.symbols.n_tokens + 0.5 * (model.n_distinct_tokens + 1))
@@ -69,8 +69,8 @@ def _trigram_totals(texts: DataFrame, model: LanguageModel, n_tasks: int) -> Dat
     tries, unigram_total = storage.join(model.location, TRIES), model.unigram_total
 
     def ask(lot: blocks.Columns) -> pa.RecordBatch:
-        order = np.argsort(sort_keys(np.stack(lot[:3])))
-        *rows, owners, n_bigrams = (column[order] for column in lot)
+        order = rising_order(sort_keys(np.stack(lot[:3])))
+        *rows, owners, n_bigrams = (column.take(order) for column in lot)
         trigrams = np.stack(rows)
         return blocks.address(shared_symbols.value.shards(trigrams), *encoding.fold(trigrams), owners, n_bigrams)
 
@@ -107,33 +107,14 @@ def _trigram_totals(texts: DataFrame, model: LanguageModel, n_tasks: int) -> Dat
     return runtime.map_batches(returned, add_up, "owner bigint, trigram_steps bigint")
 
 
-def _word_totals(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """What depends on single words. Frequent ones are settled in the scan, and rare ones by a join with all counts.
+def _word_totals(settled: DataFrame, model: LanguageModel) -> DataFrame:
+    """What depends on single words. Frequent ones are settled by encoding, and rare ones by a join with all counts.
 
     The words that share ``RARE`` are smoothed after Witten and Bell: each distinct one adds 1 to the weight of unseen.
     """
-    shared_symbols = runtime.broadcast(model.symbols)
-
-    def settle_frequent(some: pa.Array) -> dict:
-        symbols = shared_symbols.value
-        words, hashes = tokenize(some)
-        ids = symbols.look_up(hashes)
-        rare = words.where(ids == RARE)
-        logs = np.where(ids == RARE, 0.0, np.log10(symbols.counts[ids] + 0.5))
-        end_log = np.log10(symbols.counts[END] + 0.5)
-        return {
-            "n_tokens": words.counts + 1,
-            "n_frequent": words.counts - rare.counts + bool(symbols.counts[END]),
-            "frequent_logs": np.bincount(words.owners, logs[words.codes], len(some)) + end_log,
-            "rare_words": to_lists(hashes[rare.codes], rare.counts),
-        }
-
-    fields = "n_tokens bigint, n_frequent bigint, frequent_logs double, rare_words array<bigint>"
-    settled = texts.select("owner", "doc_id", corpus.text_udf(settle_frequent, fields)("text").alias("settled"))
-    settled = materialize(settled.select("owner", "doc_id", "settled.*"), "words")
     # A rare word travels with nothing but its owner. The rest of what is known about a text joins the sums.
     rare = settled.select("owner", F.explode("rare_words").alias("word"))
-    joined = rare.join(model.word_counts(texts.sparkSession), "word", "left").select("owner", "uses")
+    joined = rare.join(model.word_counts(settled.sparkSession), "word", "left").select("owner", "uses")
     by_uses = joined.repartition("owner").groupBy("owner", "uses").agg(F.count("*").cast("int").alias("n"))
 
     def total(value: Column) -> Column:

@@ -24,6 +24,8 @@ from pixelfold.sources.tables import Store, read_parquet, scratch_tables
 # Building a shard takes about 100 bytes of a worker's memory for each token.
 SHARD_TOKENS = 2**21
 WORDS_PER_BUCKET = 4096
+# Each step stores its result, so Spark need not keep its shuffle files until the next garbage collection.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # What is summed over all shards: how many trigrams and how many bigrams have the count ``key``, how many bigrams end
 # in the id ``key``, and how many words came before the bigram of a spread word ``previous`` and the id ``key``.
@@ -42,6 +44,11 @@ def train(
     """
     if frequent_words < 0:
         raise ValueError("frequent_words must not be negative")
+    with runtime.defaults(docs.sparkSession, SHORT_LIVED_SHUFFLES):
+        return _train(docs, location, frequent_words, shard_tokens)
+
+
+def _train(docs: DataFrame, location: str, frequent_words: int, shard_tokens: int) -> LanguageModel:
     spark = docs.sparkSession
     location, texts = storage.qualify(spark, location), docs.select(corpus.whole_text())
     counts_location = storage.join(location, model.WORD_COUNTS)

@@ -44,12 +44,38 @@ def sort_keys(paths: np.ndarray) -> np.ndarray:
     keys = paths[0].astype(np.int64)
     for ids in paths[1:]:
         if (int(keys.max(initial=0)) + 1) * (int(ids.max(initial=0)) + 1) >= 2**63:
-            keys, ids = (np.unique(values, return_inverse=True)[1] for values in (keys, ids))
+            keys, ids = (_distinct(values[None])[2] for values in (keys, ids))
         keys *= int(ids.max(initial=0)) + 1
         keys += ids
     return keys
 
 
+def rising_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of sort keys. Bare integers sort much faster, so each carries its place in its low bits.
+
+    The bits of a key that leave no room for this follow in a further sort, behind the rank of those before them.
+    """
+    order, place_bits = np.arange(len(keys)), len(keys).bit_length()
+    left, ranks, rank_bits = int(keys.max(initial=0)).bit_length(), None, 0
+    while left:
+        width = min(left, 64 - place_bits - rank_bits)
+        left -= width
+        if ranks is None:
+            tagged = keys >> left
+        else:
+            tagged = ranks << width
+            tagged |= narrowed(keys >> left & (1 << width) - 1).take(order)
+        tagged <<= place_bits
+        tagged |= order
+        tagged.view(np.uint64).sort()
+        np.bitwise_and(tagged, (1 << place_bits) - 1, out=order)
+        if left:
+            tagged >>= place_bits
+            ranks = bounds_of(tagged[1:] != tagged[:-1])
+            rank_bits = int(ranks[-1]).bit_length()
+    return order
+
+
 def sum_by_path(paths: np.ndarray, counts: np.ndarray) -> Counted:
     distinct, order, runs = _grouped(paths)
     return distinct, segment_sums(counts[order], runs)
@@ -64,14 +90,14 @@ def count_paths(paths: np.ndarray) -> Counted:
     runs = run_bounds(keys)
     keys, distinct = keys[runs[:-1]], np.empty((len(paths), len(runs) - 1), paths.dtype)
     for ids, size in zip(distinct[::-1], sizes[::-1]):
-        keys, ids[:] = np.divmod(keys, size)
+        rest = keys // size
+        keys, ids[:] = rest, keys - rest * size
     return distinct, np.diff(runs)
 
 
 def continuation_counts(trigrams: np.ndarray) -> Counted:
     """The bigrams in which distinct trigrams end, each with the number of words that came before it."""
-    bigrams, _, runs = _grouped(_to_bigrams(trigrams))
-    return bigrams, np.diff(runs)
+    return count_paths(_to_bigrams(trigrams))
 
 
 def counts_of_counts(counts: np.ndarray) -> np.ndarray:
@@ -201,8 +227,8 @@ def _to_bigrams(trigrams: np.ndarray) -> np.ndarray:
 def _grouped(paths: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct paths, the order that sorts all paths, and the bounds of equal ones in that order."""
     keys = sort_keys(paths)
-    order = np.argsort(keys)
-    runs = run_bounds(keys[order])
+    order = rising_order(keys)
+    runs = run_bounds(keys.take(order))
     return paths.take(order[runs[:-1]], axis=1), order, runs
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 # Bytes come back from a JVM call one by one. Above this size, a Spark job fetches them sooner.
 SMALL_FILE_BYTES = 2**20
+# Bytes are copied several times on their way to the JVM, so only this many travel at once.
+BYTES_PER_CALL = 2**18
 
 
 def join(folder: str, *names: str) -> str:
@@ -84,7 +86,8 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     filesystem, path = _locate(spark, location)
     stream = filesystem.create(path, True)
     try:
-        stream.write(content)
+        for start in range(0, len(content), BYTES_PER_CALL):
+            stream.write(content[start : start + BYTES_PER_CALL])
     finally:
         stream.close()
 

@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 import zlib
@@ -9,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pixelfold import runtime
 from pixelfold.llm import blocks, queries
 from pixelfold.llm.language_model import encoding, model, scoring, training, trie
-from pixelfold.llm.language_model.elias_fano import EliasFano
+from pixelfold.llm.language_model.elias_fano import EliasFano, PackedIntegers
 from pixelfold.llm.language_model.trie import Trie, to_trigrams
 from tests.llm.support import by_id, documents, lower_words_of
 
@@ -93,6 +95,22 @@ def test_paths_are_counted_however_wide_their_ids_are(shift):
     assert list(zip(map(tuple, distinct.T), counts)) == sorted(Counter(map(tuple, paths.T)).items())
 
 
+@pytest.mark.parametrize("width", [0, 1, 7, 8, 19, 56])
+def test_a_stretch_of_packed_integers_starts_and_stops_anywhere(width):
+    values = np.random.default_rng(0).integers(0, 2**width, 64)
+    packed = PackedIntegers.of(values, width)
+    for start, stop in itertools.combinations_with_replacement(range(65), 2):
+        assert packed.stretch(start, stop).tolist() == values[start:stop].tolist()
+
+
+@pytest.mark.parametrize("bits", [0, 5, 47, 48, 63])
+@pytest.mark.parametrize("n_keys", [0, 1, 2**16, 2**22 + 1])
+def test_keys_of_any_width_are_put_in_stable_order(bits, n_keys):
+    keys = np.random.default_rng(0).integers(0, 2**bits, n_keys)
+    keys[1::2] = keys[:-1:2] ^ keys[1::2] & 1
+    assert (trie.rising_order(keys) == np.argsort(keys, kind="stable")).all()
+
+
 def test_elias_fano_is_compact():
     sequence = EliasFano.of(np.cumsum(np.random.default_rng(0).integers(1, 128, 10_000)))
     assert 8 * (sequence.highs.nbytes + sequence.lows.words.nbytes) / 10_000 < 2 + math.log2(64) + 0.1
@@ -166,6 +184,19 @@ def test_words_without_an_id_seldom_wait_for_the_join(spark, tmp_path):
     assert n_twice == 500 and n_once < 25
 
 
+def test_texts_are_read_twice_to_train_and_once_to_score(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def watch(texts: pa.Array) -> pa.Array:
+        n_read.add(len(texts))
+        return texts
+
+    docs = documents(spark, zipf_texts(0, 50)).withColumn("text", runtime.batch_udf(watch, "string")("text"))
+    trained = training.train(docs, f"{tmp_path}/model", frequent_words=10)
+    assert trained.symbols.n_joined_words and n_read.value == 2 * 50
+    assert len(scoring.score(docs, trained).collect()) == 50 and n_read.value == 3 * 50
+
+
 def test_wide_ids_give_the_same_probabilities():
     ids = np.random.default_rng(0).geometric(0.2, (3, 3000))
 

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from pixelfold import reports, runtime
+from pixelfold import reports, runtime, storage
 
 SETTING = "spark.sql.files.openCostInBytes"
 
@@ -76,6 +76,15 @@ def test_a_model_is_broadcast_once(spark):
     assert [runtime.broadcast(np.full(1, value)).value[0] for value in range(3)] == [0, 1, 2]
 
 
+def test_a_model_file_is_written_without_whole_copies_in_memory(spark, tmp_path):
+    content = np.random.default_rng(0).bytes(8 * 2**20 + 1)
+    tracemalloc.start()
+    storage.write_bytes(spark, str(tmp_path / "model"), content)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(content) and (tmp_path / "model").read_bytes() == content
+
+
 def test_a_task_holds_few_records_of_a_long_batch_at_a_time(spark):
     def traced(records):
         tracemalloc.start()
